@@ -3,3 +3,21 @@
 The folder is either one of raw Parquet exports, which are then cleaned on the fly, or a processed
 folder. Reports on raw rows, uploads or changes need the exports. Amounts come back as doubles.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def catalogue() -> dict[str, Callable]:
+    """Every report of this package by name, grouped by module."""
+    reports = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, value in vars(importlib.import_module(found.name)).items():
+            is_own = inspect.isfunction(value) and value.__module__ == found.name and not name.startswith("_")
+            if is_own and list(inspect.signature(value).parameters)[:2] == ["spark", "folder"]:
+                reports[name] = value
+    return reports

@@ -1,5 +1,5 @@
--- uses: raw_cells, missing_markers
-SELECT feed, column_name, count(*) AS row_count,
+-- uses: raw_cells, missing_markers, required_columns
+SELECT feed, column_name, count(is_missing) AS row_count,
     count(*) FILTER (is_missing) AS missing_count,
     count(*) FILTER (NOT is_missing AND NOT is_readable) AS unreadable_count,
     count(DISTINCT raw_value) FILTER (NOT is_missing) AS distinct_count
@@ -15,4 +15,5 @@ FROM (
              ELSE true END AS is_readable
     FROM raw_cells
 )
+RIGHT JOIN required_columns USING (feed, column_name)
 GROUP BY feed, column_name
