@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from procurelens.operators.patches import as_patch, difference, latest_changes,
 from procurelens.operators.spend import vendor_spend
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources import feeds
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize, materialize_sized
 from procurelens.sources.store import (
     GST_RECON,
     GSTR2A,
@@ -50,104 +50,103 @@ def apply_changes(
     The two source tables are written last. A run that stopped midway therefore finds the same work
     when it is started again, which should be done before the next load.
     """
-    load = _Load(store, as_of, invoice_changes, filing_changes, policy)
+    load = _prepare(store, as_of, invoice_changes, filing_changes, policy)
     updates = {GST_RECON: _update_reconciliation, SCORECARD: _update_scorecard}
     due = [update for table, update in updates.items() if store.exists(table)]
     if due:
-        reach = _reach_of(load)
-        concurrently(store.spark, (partial(update, load, reach) for update in due))
+        touched = _touched_by(load)
+        concurrently(store.spark, (partial(update, load, touched) for update in due))
     if store.exists(RISK_FLAGS):
         _update_flags(load)
-    if filing_changes is not None:
-        store.upsert(GSTR2A, load.filing_patch)
-    if invoice_changes is not None or store.exists(INVOICES):
-        store.upsert(INVOICES, load.invoice_patch)
+    for table, patch in load.patches.items():
+        store.upsert(table, patch)
 
 
-@dataclass
-class _Load:
-    """A load's patches to the two source tables, and those tables as they will be afterwards."""
+class _Load(NamedTuple):
+    """The patches that a load is about to make to the source tables."""
 
     store: TableStore
     as_of: date
-    invoice_changes: DataFrame | None
-    filing_changes: DataFrame | None
     policy: Policy
+    patches: dict[Table, DataFrame]
 
-    @cached_property
-    def old_invoices(self) -> DataFrame:
-        return self.store.read(INVOICES)
-
-    @cached_property
-    def invoice_patch(self) -> DataFrame:
-        """The invoices that the load changes, and those that only fell due since the last one."""
-        changed = materialize(self._winners(feeds.INVOICES, self.invoice_changes))
-        overdue = cleaning.is_overdue(self.as_of)
-        fell_due = self.old_invoices.where(F.isnull("payment_date") & (F.col("is_overdue") != overdue))
-        unchanged = as_patch(fell_due.join(changed, "invoice_id", "left_anti"))
-        return materialize(cleaning.with_payment_record(stack(changed, unchanged), self.as_of, self.policy))
-
-    @cached_property
-    def filing_patch(self) -> DataFrame:
-        return materialize(self._winners(feeds.GSTR2A, self.filing_changes))
-
-    @cached_property
-    def invoices(self) -> DataFrame:
-        return overlay(self.old_invoices, self.invoice_patch, INVOICES.key)
-
-    @cached_property
-    def filings(self) -> DataFrame:
-        return overlay(self.store.read(GSTR2A), self.filing_patch, GSTR2A.key)
-
-    def _winners(self, feed: feeds.Feed, raw_changes: DataFrame | None) -> DataFrame:
-        if raw_changes is None:
-            raw_changes = self.store.spark.createDataFrame([], feed.change_schema).limit(0)
-        columns = ["change_no", "changed_at", "is_deleted", *feed.columns]
-        changes = feed.typed(raw_changes.select(*columns)).dropna(subset=[feed.key])
-        applied = self.store.upserted_rows(clean_table(feed))
-        if applied is not None:
-            changes = stack(changes, applied.select(*columns).join(changes, feed.key, "left_semi"))
-        return latest_changes(changes, [feed.key])
-
-
-@dataclass(frozen=True)
-class _Reach:
-    """The ids of the invoices that a load touches, and of the vendors that had or now have them."""
-
-    invoice_ids: DataFrame
-    vendor_ids: DataFrame
+    def applied_to(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+        """A source table, or some of its rows, as they will be after the load."""
+        rows = self.store.read(table) if rows is None else rows
+        return overlay(rows, self.patches[table], table.key) if table in self.patches else rows
 
 
-def _reach_of(load: _Load) -> _Reach:
-    changed, refiled = concurrently(load.store.spark, [lambda: load.invoice_patch, lambda: load.filing_patch])
-    invoice_ids = changed.select("invoice_id").union(refiled.select("invoice_number"))
-    owners = stack(rows_with_keys(load.old_invoices, invoice_ids), live_rows(changed))
-    return _Reach(invoice_ids, materialize(owners.select("vendor_id").distinct()))
+class _Touched(NamedTuple):
+    """The invoices that a load or its filings touch, as they will be, and the vendors that had or get them."""
 
+    invoices: DataFrame
+    vendor_ids: DataFrame
 
-def _update_reconciliation(load: _Load, reach: _Reach) -> None:
-    store, stored = load.store, load.store.read(GST_RECON)
-    invoices = rows_with_keys(load.invoices, reach.invoice_ids)
-    filings = rows_with_keys(load.filings, reach.invoice_ids.toDF("invoice_number"))
-    redone = reconciliation.reconcile(invoices, filings, store.read(VENDORS), load.policy)
-    patch = materialize(difference(rows_with_keys(stored, reach.invoice_ids), redone, GST_RECON.key))
 
-    summary = reconciliation.itc_summary(overlay(stored, patch, GST_RECON.key))
-    before, after = (rows_with_keys(table, reach.vendor_ids) for table in (store.read(ITC_SUMMARY), summary))
+def _prepare(
+    store: TableStore, as_of: date, invoice_changes: DataFrame | None, filing_changes: DataFrame | None, policy: Policy
+) -> _Load:
+    steps = {}
+    if filing_changes is not None:
+        steps[GSTR2A] = partial(_winning_changes, store, feeds.GSTR2A, filing_changes)
+    if invoice_changes is not None or store.exists(INVOICES):
+        steps[INVOICES] = partial(_invoice_patch, store, invoice_changes, as_of, policy)
+    return _Load(store, as_of, policy, dict(zip(steps, concurrently(store.spark, steps.values()))))
+
+
+def _winning_changes(store: TableStore, feed: feeds.Feed, raw_changes: DataFrame) -> DataFrame:
+    """For each key in a load, the newest change of that load and all earlier ones."""
+    columns = ["change_no", "changed_at", "is_deleted", *feed.columns]
+    changes = feed.typed(raw_changes.select(*columns)).dropna(subset=[feed.key])
+    applied = store.upserted_rows(clean_table(feed))
+    if applied is not None:
+        changes = stack(changes, applied.select(*columns).join(changes, feed.key, "left_semi"))
+    return materialize_sized(latest_changes(changes, [feed.key]))
+
+
+def _invoice_patch(store: TableStore, raw_changes: DataFrame | None, as_of: date, policy: Policy) -> DataFrame:
+    """The invoices that a load changes, and those that merely fell due since the last one."""
+    if raw_changes is None:
+        raw_changes = store.spark.createDataFrame([], feeds.INVOICES.change_schema).limit(0)
+    changed = _winning_changes(store, feeds.INVOICES, raw_changes)
+    unpaid = store.read(INVOICES).where("payment_date IS NULL")
+    fell_due = unpaid.where(F.col("is_overdue") != cleaning.is_overdue(as_of)).join(changed, "invoice_id", "left_anti")
+    return materialize_sized(cleaning.with_payment_record(stack(changed, as_patch(fell_due)), as_of, policy))
+
+
+def _touched_by(load: _Load) -> _Touched:
+    ids = stack(*(patch.select(*table.key).toDF("invoice_id") for table, patch in load.patches.items()))
+    earlier = materialize_sized(rows_with_keys(load.store.read(INVOICES).select(*reconciliation.BOOK_COLUMNS), ids))
+    invoices = load.applied_to(INVOICES, earlier)
+    owners = stack(earlier, live_rows(load.patches[INVOICES])).select("vendor_id")
+    return _Touched(invoices, materialize_sized(owners.distinct()))
+
+
+def _update_reconciliation(load: _Load, touched: _Touched) -> None:
+    """Reconcile the touched invoices again, and total their vendors again."""
+    store = load.store
+    numbers = touched.invoices.selectExpr("invoice_id AS invoice_number")
+    filings = load.applied_to(GSTR2A, store.read(GSTR2A).join(numbers, "invoice_number", "left_semi"))
+    redone = reconciliation.reconcile(touched.invoices, filings, store.read(VENDORS), load.policy)
+    cancelled = load.patches[INVOICES].where("is_deleted").select("invoice_id", "is_deleted")
+    store.upsert(GST_RECON, stack(as_patch(redone), cancelled))
+
+    summaries = (store.read(ITC_SUMMARY), reconciliation.itc_summary(store.read(GST_RECON)))
+    before, after = (rows_with_keys(summary, touched.vendor_ids) for summary in summaries)
     store.upsert(ITC_SUMMARY, difference(before, after, ITC_SUMMARY.key))
-    store.upsert(GST_RECON, patch)
 
 
-def _update_scorecard(load: _Load, reach: _Reach) -> None:
-    """Rescore the touched vendors' invoices and rank everyone again. Deliveries are not read."""
+def _update_scorecard(load: _Load, touched: _Touched) -> None:
+    """Score the touched vendors' invoices again and rank everyone anew. Deliveries are not read."""
     stored = load.store.read(SCORECARD)
-    invoices = lookup(load.invoices, reach.vendor_ids, "vendor_id", how="left_semi")
-    rescored = scoring.invoice_dimensions(invoices, load.filings, policy=load.policy)
-    touched = stored.join(reach.vendor_ids, "vendor_id", "left_semi").drop("payment_score", "gst_score")
-    dimensions = stack(
-        stored.join(reach.vendor_ids, "vendor_id", "left_anti"),
-        touched.join(rescored.select("vendor_id", "payment_score", "gst_score"), "vendor_id", "left"),
+    # Spark moves this restriction down to the invoice scan when the vendors are few enough to broadcast.
+    rescored = (
+        scoring.invoice_dimensions(load.applied_to(INVOICES), load.applied_to(GSTR2A), policy=load.policy)
+        .join(touched.vendor_ids, "vendor_id", "left_semi")
+        .select("vendor_id", "payment_score", "gst_score")
     )
+    untouched, stale = (stored.join(touched.vendor_ids, "vendor_id", how) for how in ("left_anti", "left_semi"))
+    dimensions = stack(untouched, stale.drop("payment_score", "gst_score").join(rescored, "vendor_id", "left"))
     scorecard = scoring.rank_vendors(scoring.grade(dimensions.drop("rank"), load.policy))
     load.store.upsert(SCORECARD, difference(stored, scorecard, SCORECARD.key))
 
@@ -155,7 +154,7 @@ def _update_scorecard(load: _Load, reach: _Reach) -> None:
 def _update_flags(load: _Load) -> None:
     """Record what was raised or cleared, and only then replace the flags that it was compared with."""
     store, stored = load.store, load.store.read(RISK_FLAGS)
-    inputs = (*map(store.read, (SCORECARD, VENDORS, ITC_SUMMARY)), vendor_spend(load.invoices))
+    inputs = (*map(store.read, (SCORECARD, VENDORS, ITC_SUMMARY)), vendor_spend(load.applied_to(INVOICES)))
     current = materialize(flags.risk_flags(*inputs, load.policy))
     alerts = flags.flag_changes(stored, current).withColumn("as_of", F.lit(load.as_of))
     store.upsert(RISK_FLAG_CHANGES, as_patch(alerts))

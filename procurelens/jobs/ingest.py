@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from procurelens.jobs.running import Figures, concurrently, write_and_report
 from procurelens.operators.cleaning import clean_feed
 from procurelens.policy import STANDARD, Policy
-from procurelens.sources.csv_feeds import read_feed, number_lines
+from procurelens.sources.csv_feeds import fixed_splits, number_lines, read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS, Feed
 from procurelens.sources.store import TableStore, clean_table
 
@@ -82,7 +82,8 @@ def ingest_feeds(
     def ingest(feed: Feed) -> FeedReport:
         return faults.get(feed) or _store_feed(store, feed, records[feed], as_of, policy)
 
-    return concurrently(spark, (partial(ingest, feed) for feed in FEEDS))
+    with fixed_splits(spark):
+        return concurrently(spark, (partial(ingest, feed) for feed in FEEDS))
 
 
 def _fault(feed: Feed, records: DataFrame | None) -> FeedReport | None:
@@ -97,4 +98,11 @@ def _store_feed(store: TableStore, feed: Feed, records: DataFrame, as_of: date,
     clean = clean_feed(feed, numbered if feed.key else records, as_of, policy)
     health = {name: F.expr(figure) for name, figure in _HEALTH[feed].items()}
     figures = write_and_report(store, clean_table(feed), clean, **health)
+    if figures.get("invalid_gstins"):
+        _warn_of_invalid_gstins(store.read(clean_table(feed)), figures["invalid_gstins"])
     return FeedReport(feed.name, STORED, rows_read=rows_read, rows_stored=figures.pop("rows"), health=figures)
+
+
+def _warn_of_invalid_gstins(vendors: DataFrame, count: int) -> None:
+    examples = [row.vendor_id for row in vendors.where("NOT gstin_valid").select("vendor_id").take(10)]
+    log.warning("%d vendors have an invalid GSTIN, such as %s; invalid_gstin_report lists them all", count, examples)

@@ -70,15 +70,15 @@ def amount_outliers(invoices: DataFrame, max_deviations: float = 10, min_invoice
     """
     bills = invoices.where("vendor_id IS NOT NULL AND total_amount > 0")
     bills = materialize(bills.select("invoice_id", "vendor_id", "total_amount"))
-    medians = (
-        exact_medians(bills, "vendor_id", F.col("total_amount"))
+    amounts = bills.groupBy("vendor_id", "total_amount").count()
+    medians = materialize(
+        exact_medians(amounts, "vendor_id", F.col("total_amount"))
         .where(F.col("row_count") >= min_invoices)
         .selectExpr("vendor_id", "median AS median_amount")
     )
-    medians = materialize(medians)
     distance = F.expr("abs(total_amount - median_amount)")
     spreads = (
-        exact_medians(lookup(bills, medians, "vendor_id", how="inner"), "vendor_id", distance)
+        exact_medians(lookup(amounts, medians, "vendor_id", how="inner"), "vendor_id", distance)
         .where("median > 0")
         .selectExpr("vendor_id", "median AS median_deviation")
     )

@@ -51,10 +51,12 @@ def running_totals(
     return _with_summaries(sliced, carried, within).select(*rows.columns, *totals)
 
 
-def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Per key, the `row_count` and the `median` of a non-null value: the mean of the middle two if even."""
-    counts = rows.groupBy(key, value.alias("_value")).agg(F.count("*").alias("_copies"))
-    sliced = _sorted_slices(counts, ["_value"], [key])
+def exact_medians(counts: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per key, the `row_count` and the `median` of a non-null value: the mean of the middle two if even.
+
+    Each row stands for `count` rows, so that callers can count equal values together first.
+    """
+    sliced = _sorted_slices(counts.select(key, value.alias("_value"), F.col("count").alias("_copies")), ["_value"], [key])
     group = Window.partitionBy(key)
     in_slice = F.sum("_copies")
     spans = sliced.groupBy("_slice", key).agg(
@@ -63,7 +65,7 @@ def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
         F.sum(in_slice).over(group).alias("row_count"),
     )
     middle_slices = spans.where("row_count BETWEEN 2 * _before AND 2 * (_before + _in_slice)")
-    so_far = F.sum("_copies").over(Window.partitionBy("_slice", key).orderBy("_value"))
+    so_far = F.sum("_copies").over(Window.partitionBy("_slice", key).orderBy("_place"))
     return (
         _with_summaries(sliced, middle_slices, [key])
         .withColumn("_through", F.col("_before") + so_far)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,20 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """The running session, or a new one. Without `master`, the one from spark-submit applies."""
     builder = SparkSession.builder.appName("procurelens").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply settings for the length of a block. Without `override`, those that the session has set stay."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    applied = [name for name in values if override or earlier[name] is None]
+    for name in applied:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            if earlier[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier[name])

@@ -14,6 +14,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_sized(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner can see.
+
+    A checkpoint keeps the estimate of the plan behind it. When a few rows picked from a large table are
+    joined back to it, only the true size lets Spark broadcast them and spare the table a shuffle.
+    A stream passes the same `working_folder` as `path` in every batch, so that its files don't pile up.
+    """
+    path = path or working_folder(df.sparkSession, "rows")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for tables that one run writes and reads back."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelens.session import temporary_settings
 from procurelens.sources import files
 from procurelens.sources.checkpoints import materialize
 from procurelens.sources.feeds import Feed
@@ -30,26 +33,35 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed, multiline: bool
     return spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"')
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark cuts files into tasks the same way every time, even as executors come and go."""
+    return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def number_lines(records: DataFrame) -> tuple[DataFrame, int]:
     """The records of `read_feed` with `line_no` first, by file name and place in the file, and their count.
 
-    This reads the feed once, to count the records of each file split, so an unreadable feed fails here
-    and not halfway through replacing a table. The offsets that result, one row per split, are broadcast;
-    the records are not shuffled. A `line_no` that came with the feed is kept as `source_line_no`.
+    A quick first pass counts the records of each file split, so an unreadable feed fails here and not
+    halfway through replacing a table. The offsets, one row per split, are then broadcast; the records
+    are not shuffled. Both passes must run under `fixed_splits`, and the second fails if splits moved.
+    A `line_no` that came with the feed is kept as `source_line_no`.
     """
     placed = records.select(
         "*",
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
     ).withColumnRenamed("line_no", "source_line_no")
-    last_line = F.sum(F.count("*")).over(Window.orderBy("_split"))
-    splits = materialize(placed.groupBy("_split").agg(last_line.alias("line"), F.max("_place").alias("place")))
-    numbered = (
-        placed.join(F.broadcast(splits.selectExpr("_split", "line - place AS _shift")), "_split")
-        .selectExpr("_place + _shift AS line_no", "*")
-        .drop("_split", "_place", "_shift")
+    splits = materialize(
+        placed.groupBy("_split").agg(
+            F.min("_place").alias("_first"),
+            F.max("_place").alias("_last"),
+            F.sum(F.count("*")).over(Window.orderBy("_split")).alias("_last_line"),
+        )
     )
-    return numbered, splits.agg(F.max("line")).first()[0] or 0
+    line_no = """if(_place BETWEEN _first AND _last, _last_line - (_last - _place),
+                    raise_error('the feed was split differently on its second reading')) AS line_no"""
+    numbered = placed.join(F.broadcast(splits), "_split", "left").selectExpr(line_no, "*")
+    return numbered.drop("_place", *splits.columns), splits.agg(F.max("_last_line")).first()[0] or 0
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:

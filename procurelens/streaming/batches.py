@@ -7,8 +7,7 @@ No watermark is set, because an invoice or filing counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procurelens.operators.keyed import stack
-from procurelens.operators.patches import rows_with_keys
+from procurelens.session import temporary_settings
 from procurelens.sources.store import Table, TableStore
 
 # State has an entry per invoice, so it belongs on disk. These apply unless the session says otherwise.
@@ -54,7 +53,7 @@ def start(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams turn adaptive execution off, but the joins within a batch need it for skew.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}, override=True):
             write_batch(batch, batch_id)
 
     writer = (
@@ -63,8 +62,7 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(run_batch)
     )
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if store.spark.conf.get(name, None) is None}
-    with _settings(store.spark, unset):
+    with temporary_settings(store.spark, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -87,39 +85,11 @@ def first_arrivals(batch: DataFrame, key: str) -> DataFrame:
     )
 
 
-def stored_rows(store: TableStore, table: Table, increments: DataFrame, batch_id: int) -> DataFrame:
-    """The rows that a table of totals had, before this batch, under the keys of `increments`."""
-    if not store.exists(table, before=batch_id):
-        return increments.limit(0)
-    return rows_with_keys(store.read(table, before=batch_id), increments.select(*table.key))
-
-
-def add_up(stored: DataFrame, increments: DataFrame, table: Table) -> DataFrame:
-    """`stored_rows` plus `increments`, key by key and in the same column types."""
+def add_to_stored(store: TableStore, table: Table, increments: DataFrame, batch_id: int) -> DataFrame:
+    """For the keys of `increments`: the totals that a table had before this batch, plus the increments."""
+    rows = increments.withColumn("_is_increment", F.lit(True))
+    if store.exists(table, before=batch_id):
+        rows = stack(rows, store.read(table, before=batch_id))
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in table.key)
-    return stack(increments, stored).groupBy(*table.key).agg(*sums)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch's rows while they are used more than once. Their size is then known to the planner."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    totals = rows.groupBy(*table.key).agg(*sums, F.bool_or("_is_increment").alias("_has_moved"))
+    return totals.where("_has_moved").drop("_has_moved")

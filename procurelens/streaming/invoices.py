@@ -13,20 +13,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from procurelens.functions.numbers import exact, total
 from procurelens.operators.cleaning import with_payment_record
-from procurelens.operators.keyed import keep_first, lookup
+from procurelens.operators.keyed import lookup
 from procurelens.operators.ordering import line_block, running_totals
-from procurelens.operators.patches import as_patch, rows_with_keys
+from procurelens.operators.patches import as_patch
 from procurelens.operators.reconciliation import classify, with_filing, with_vendor
 from procurelens.policy import STANDARD, Policy
+from procurelens.sources.checkpoints import materialize_sized, working_folder
 from procurelens.sources.feeds import INVOICES
 from procurelens.sources.store import GSTR2A, VENDORS, Table, TableStore
-from procurelens.streaming.batches import Inbox, add_up, cached, first_arrivals, start, stored_rows, track_arrivals
+from procurelens.streaming.batches import Inbox, add_to_stored, first_arrivals, start, track_arrivals
 
 LIVE_INVOICES = Table("live_invoices")
 WEEKLY_SPEND = Table("weekly_spend", ("week_start", "category"))
 ITC_ALERTS = Table("itc_alerts")
 ITC_RUNNING_TOTALS = Table("itc_running_totals", ("vendor_id",))
 
+_RUNNING_TOTALS_SCHEMA = "vendor_id string, invoices_seen bigint, itc_at_risk decimal(28,2), is_alerted boolean"
+
 
 def ingest_invoices(
     store: TableStore, inbox: Inbox, as_of: date, policy: Policy = STANDARD, every: str | None = None
@@ -56,9 +59,7 @@ def track_weekly_spend(store: TableStore, inbox: Inbox, every: str | None = None
                 total("gst_amount").alias("itc_claimed"),
             )
         )
-        with cached(weeks):
-            totals = add_up(stored_rows(store, WEEKLY_SPEND, weeks, batch_id), weeks, WEEKLY_SPEND)
-            store.upsert(WEEKLY_SPEND, as_patch(totals), batch_id)
+        store.upsert(WEEKLY_SPEND, as_patch(add_to_stored(store, WEEKLY_SPEND, weeks, batch_id)), batch_id)
 
     arrivals = _arrivals(store, inbox, "invoice_id", "vendor_id", "invoice_date", "total_amount", "gst_amount")
     return start(arrivals, store, WEEKLY_SPEND, write_batch, every)
@@ -72,37 +73,46 @@ def alert_on_itc_at_risk(
     Invoices are reconciled with the stored vendors and filings. A vendor is alerted on once only, even
     if credit notes bring it back under the limit.
     """
+    scratch = working_folder(store.spark, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL")) as invoices:
-            filings = rows_with_keys(store.read(GSTR2A), invoices.selectExpr("invoice_id AS invoice_number"))
-            risks = classify(with_vendor(with_filing(invoices, filings), store.read(VENDORS)), policy).selectExpr(
-                "vendor_id", "line_no", "invoice_id", "coalesce(itc_risk_amount, 0) AS risk"
-            )
-            with cached(risks):
-                _raise_alerts(store, risks, policy.max_itc_at_risk, batch_id)
+        new = materialize_sized(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL"), f"{scratch}/new")
+        filings = store.read(GSTR2A).join(new, F.expr("invoice_number = invoice_id"), "left_semi")
+        risks = classify(with_vendor(with_filing(new, filings), store.read(VENDORS)), policy).selectExpr(
+            "vendor_id", "line_no", "invoice_id", "coalesce(itc_risk_amount, 0) AS risk"
+        )
+        earlier = store.spark.createDataFrame([], _RUNNING_TOTALS_SCHEMA).limit(0)
+        if store.exists(ITC_RUNNING_TOTALS, before=batch_id):
+            earlier = store.read(ITC_RUNNING_TOTALS, before=batch_id)
+        totals = _carry_on(earlier, materialize_sized(risks, f"{scratch}/risks"), policy.max_itc_at_risk)
+        totals = materialize_sized(totals, f"{scratch}/totals")
+        store.append(ITC_ALERTS, totals.where("alert IS NOT NULL").select("vendor_id", "alert.*"), batch_id)
+        store.upsert(ITC_RUNNING_TOTALS, as_patch(totals.drop("alert")), batch_id)
 
-    return start(_arrivals(store, inbox, "invoice_id", "vendor_id", "gst_amount"), store, ITC_ALERTS, write_batch, every)
+    arrivals = _arrivals(store, inbox, "invoice_id", "vendor_id", "gst_amount")
+    return start(arrivals, store, ITC_ALERTS, write_batch, every)
 
 
-def _raise_alerts(store: TableStore, risks: DataFrame, limit: float, batch_id: int) -> None:
-    added = risks.groupBy("vendor_id").agg(
-        F.count("*").alias("invoices"), F.sum("risk").alias("at_risk"), F.expr("0L AS alerts")
-    )
-    stored = stored_rows(store, ITC_RUNNING_TOTALS, added, batch_id)
-    watched = lookup(risks, stored, "vendor_id").where("coalesce(alerts, 0) = 0")
+def _carry_on(earlier: DataFrame, risks: DataFrame, limit: float) -> DataFrame:
+    """The totals of the vendors in a batch after its invoices, with an `alert` where one first passed the limit."""
     terms = {"new_invoices": F.lit(1), "new_risk": F.col("risk")}
-    progress = running_totals(watched, terms, ["line_no"], ["vendor_id"], slice_by=line_block()).selectExpr(
+    in_batch = running_totals(risks, terms, ["line_no"], ["vendor_id"], slice_by=line_block())
+    progress = lookup(in_batch, earlier, "vendor_id").selectExpr(
         "vendor_id",
         "line_no",
         "invoice_id",
-        "coalesce(invoices, 0) + new_invoices AS invoices_seen",
-        "coalesce(at_risk, 0) + new_risk AS itc_at_risk",
+        "coalesce(invoices_seen, 0) + new_invoices AS invoices_seen",
+        "cast(coalesce(itc_at_risk, 0) + new_risk AS decimal(28,2)) AS itc_at_risk",
+        "coalesce(is_alerted, false) AS was_alerted",
+    )
+    is_over, was_alerted = F.col("itc_at_risk") > exact(limit), F.col("was_alerted")
+    moment = F.struct("line_no", "invoice_id", "invoices_seen", "itc_at_risk")
+    return progress.groupBy("vendor_id").agg(
+        F.max("invoices_seen").alias("invoices_seen"),
+        F.max_by("itc_at_risk", "invoices_seen").alias("itc_at_risk"),
+        F.bool_or(was_alerted | is_over).alias("is_alerted"),
+        F.min(F.when(is_over & ~was_alerted, moment)).alias("alert"),
     )
-    with cached(keep_first(progress.where(F.col("itc_at_risk") > exact(limit)), ["vendor_id"], ["line_no"])) as alerts:
-        store.append(ITC_ALERTS, alerts, batch_id)
-        increments = added.unionByName(alerts.selectExpr("vendor_id", "1L AS alerts"), allowMissingColumns=True)
-        store.upsert(ITC_RUNNING_TOTALS, as_patch(add_up(stored, increments, ITC_RUNNING_TOTALS)), batch_id)
 
 
 def _arrivals(store: TableStore, inbox: Inbox, *columns: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from procurelens.functions.numbers import total
 from procurelens.operators.cleaning import is_overdue
 from procurelens.operators.keyed import stack
-from procurelens.operators.patches import live_rows, rows_with_keys
+from procurelens.operators.patches import live_rows
 from procurelens.sources import feeds
+from procurelens.sources.checkpoints import materialize_sized, working_folder
 from procurelens.sources.store import INVOICES, Table, TableStore
-from procurelens.streaming.batches import Inbox, add_up, cached, start, stored_rows
+from procurelens.streaming.batches import Inbox, add_to_stored, start
 
 OPEN_PAYABLES = Table("open_payables", ("vendor_id",))
 # What each unpaid invoice adds to a balance, so that a change can take it out again.
@@ -42,14 +43,15 @@ def track_open_payables(store: TableStore, inbox: Inbox, as_of: date, every: str
         .select("invoice_id", "newest.*")
         .select(*item, F.expr("is_deleted OR payment_date IS NOT NULL AS is_deleted"))
     )
+    scratch = working_folder(store.spark, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as patch:
-            replaced = rows_with_keys(store.read(OPEN_INVOICES, before=batch_id), patch.select("invoice_id"))
-            with cached(_balance_changes(opened=live_rows(patch), closed=replaced)) as moves:
-                balances = add_up(stored_rows(store, OPEN_PAYABLES, moves, batch_id), moves, OPEN_PAYABLES)
-                store.upsert(OPEN_PAYABLES, balances.withColumn("is_deleted", F.expr("open_count = 0")), batch_id)
-            store.upsert(OPEN_INVOICES, patch, batch_id)
+        patch = materialize_sized(batch, scratch)
+        replaced = store.read(OPEN_INVOICES, before=batch_id).join(patch, "invoice_id", "left_semi")
+        moves = _balance_changes(opened=live_rows(patch), closed=replaced)
+        balances = add_to_stored(store, OPEN_PAYABLES, moves, batch_id)
+        store.upsert(OPEN_PAYABLES, balances.withColumn("is_deleted", F.expr("open_count = 0")), batch_id)
+        store.upsert(OPEN_INVOICES, patch, batch_id)
 
     return start(newest, store, OPEN_PAYABLES, write_batch, every)
 

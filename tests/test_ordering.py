@@ -38,7 +38,8 @@ def test_running_totals(rows, within, slice_by):
 
 @pytest.mark.parametrize("value", ["amount", "id", "id div 750"])
 def test_medians(rows, value):
-    medians = ordering.exact_medians(rows, "label", F.expr(value)).selectExpr("label", "row_count", "double(median)")
+    counts = rows.groupBy("label", F.expr(value).alias("value"), F.expr("id % 5")).count()
+    medians = ordering.exact_medians(counts, "label", F.col("value")).selectExpr("label", "row_count", "double(median)")
     assert_same_rows(medians, rows.groupBy("label").agg(F.count("*"), F.median(F.expr(value))))
 
 
