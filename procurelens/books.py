@@ -73,7 +73,7 @@ class Books:
     @cached_property
     def gst_recon(self) -> DataFrame:
         """Every invoice reconciled with the filings."""
-        return reconciliation.reconcile(self.invoices, self.gstr2a, self.vendors, self.policy)
+        return reconciliation.reconcile(self.invoices, self._sorted_filings, self.vendors, self.policy)
 
     @cached_property
     def itc_summary(self) -> DataFrame:
@@ -98,10 +98,15 @@ class Books:
         self.shared()
         return flags.risk_flags(self.scores, self.vendors, self.itc_summary, self.spend, self.policy)
 
+    @cached_property
+    def _sorted_filings(self) -> DataFrame:
+        # Deduplication leaves filings and invoices partitioned and sorted alike, so a merge join is free.
+        return self.gstr2a.hint("merge")
+
     @cached_property
     def _vendor_totals(self) -> DataFrame:
         return (
-            reconciliation.with_filing(self.invoices, self.gstr2a)
+            reconciliation.with_filing(self.invoices, self._sorted_filings)
             .groupBy("vendor_id")
             .agg(
                 *scoring.payment_measures(self.policy),

@@ -21,6 +21,11 @@ def previous_year_start(day: date) -> date:
     return date(day.year - (1 if day.month >= 4 else 2), 4, 1)
 
 
+def claim_deadline(invoice_date: Column | str) -> Column:
+    """The last day on which an invoice's credit can be claimed: 30 November after its financial year."""
+    return F.make_date(F.year(financial_year_start(invoice_date)) + 1, F.lit(11), F.lit(30))
+
+
 def filing_due_date(invoice_date: Column | str) -> Column:
     """The last day on which the supplier can file an invoice in time."""
     return F.date_add(F.last_day(invoice_date), FILING_DUE_DAY)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.numbers import clip
+from procurelens.functions.numbers import clip, total
 from procurelens.operators.keyed import lookup
 from procurelens.policy import STANDARD
 from procurelens.sources.checkpoints import materialize
@@ -18,11 +18,29 @@ _PRIOR_PAYMENTS = 2
 
 def predict_payment_days(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """For invoices dated from `cutoff` on: `predicted_days`, learnt from those dated and paid before it."""
-    predicted = with_predicted_days(invoices, vendors, cutoff).where(F.col("invoice_date") >= F.lit(cutoff))
+    predicted = _with_predicted_days(invoices, vendors, cutoff).where(F.col("invoice_date") >= F.lit(cutoff))
     return predicted.select("invoice_id", "vendor_id", "invoice_date", "days_to_payment", "predicted_days")
 
 
-def with_predicted_days(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
+def forecast_cash_needs(invoices: DataFrame, vendors: DataFrame, as_of: date, stale_days: int = 30) -> DataFrame:
+    """The dated invoices that were open on `as_of`, by the week in which they are expected to be paid.
+
+    An invoice that is a little behind its expected day is taken to be paid next. Those more than
+    `stale_days` behind are seldom paid soon, and are totalled under a null `week_start`.
+    """
+    today, tomorrow = F.lit(as_of), as_of + timedelta(days=1)
+    expected = F.date_add("invoice_date", F.round("predicted_days").try_cast("int"))
+    week = F.when(F.datediff(today, expected) <= stale_days, F.trunc(F.greatest(expected, F.lit(tomorrow)), "week"))
+    is_open = (F.col("invoice_date") <= today) & (F.isnull("payment_date") | (F.col("payment_date") > today))
+    return (
+        _with_predicted_days(invoices, vendors, tomorrow)
+        .where(is_open)
+        .groupBy(week.alias("week_start"))
+        .agg(F.count("*").alias("invoice_count"), total("total_amount").alias("expected_amount"))
+    )
+
+
+def _with_predicted_days(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """Every dated invoice with its credit period times the pace at which its vendor is usually paid.
 
     The pace is the median percentage of the credit period that payments took. A median minimises the

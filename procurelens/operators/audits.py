@@ -86,6 +86,38 @@ def amount_outliers(invoices: DataFrame, max_deviations: float = 10, min_invoice
     return judged.where(distance > F.col("median_deviation") * exact(max_deviations))
 
 
+def first_digit_deviations(invoices: DataFrame, vendors: DataFrame, min_invoices: int = 100) -> DataFrame:
+    """Per category and leading digit of the invoice total: how its share compares with Benford's law.
+
+    Invented or split amounts show as a digit with a large `z_score`. Totals under 10 rupees don't
+    follow the law and aren't counted, and neither are categories with too few invoices to judge.
+    """
+    digit = F.expr("int(left(string(floor(total_amount)), 1))").alias("digit")
+    counts = (
+        invoices.where("total_amount >= 10")
+        .groupBy("vendor_id", digit)
+        .count()
+        .join(vendors.select("vendor_id", "category"), "vendor_id", "left")
+        .groupBy("category")
+        .agg(
+            F.sum("count").alias("all_digits"),
+            F.array(*(total("count", where=F.col("digit") == n) for n in range(1, 10))).alias("per_digit"),
+        )
+    )
+    return (
+        counts.where(F.col("all_digits") >= min_invoices)
+        .selectExpr("category", "all_digits", "posexplode(per_digit) AS (place, invoice_count)")
+        .selectExpr(
+            "category",
+            "place + 1 AS digit",
+            "invoice_count",
+            "invoice_count / all_digits AS share",
+            "log10(1 + 1 / digit) AS expected_share",
+            "(share - expected_share) / sqrt(expected_share * (1 - expected_share) / all_digits) AS z_score",
+        )
+    )
+
+
 def order_matches(invoices: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per vendor and purchase order: what was billed, what was received, and whether the two agree.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numbers import total
-from procurelens.functions.periods import financial_year_start
+from procurelens.functions.periods import claim_deadline, financial_year_start
 from procurelens.operators.keyed import stack
 from procurelens.operators.reconciliation import (
     GSTIN_INVALID,
@@ -123,3 +123,16 @@ def reversals_for_non_payment(
             F.when(F.col("payment_date") <= today, F.col("payment_date")).alias("reclaim_date"),
         )
     )
+
+
+def claim_deadlines(recon: DataFrame, as_of: date, urgent_days: int = 90) -> DataFrame:
+    """Per vendor and deadline, the credit at risk that is lost for good unless it is put right by then."""
+    days_left = F.datediff("claim_deadline", F.lit(as_of))
+    urgency = F.when(days_left < 0, "Lapsed").when(days_left <= urgent_days, "Urgent").otherwise("Open")
+    return (
+        recon.where("itc_risk_amount > 0")
+        .where(F.col("invoice_date") <= F.lit(as_of))
+        .groupBy("vendor_id", claim_deadline("invoice_date").alias("claim_deadline"))
+        .agg(F.count("*").alias("invoice_count"), F.sum("itc_risk_amount").alias("itc_at_risk"))
+        .withColumns({"days_left": days_left, "urgency": urgency})
+    )

@@ -9,7 +9,7 @@ from procurelens.functions.gstin import holder
 from procurelens.functions.numbers import total
 from procurelens.functions.text import ascii_lower
 from procurelens.operators.keyed import lookup
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize, materialize_sized
 
 
 def linked_groups(vendors: DataFrame, spend: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Long chains halve in each pass, the number of edges never grows, and
     a node's neighbours are only ever aggregated, never gathered.
     """
-    edges = materialize(edges.distinct())
+    edges = materialize_sized(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_sized(_small_star(_large_star(edges)))
     return edges
 
 
@@ -59,10 +59,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return lookup(edges, lowest, "high").selectExpr("if(low = lowest, high, low)", "lowest").toDF("high", "low").distinct()
+    moved = lookup(edges, lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+    return moved.distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge downwards has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    return ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS inner_node")).where("inner_node").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()

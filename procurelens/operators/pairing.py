@@ -5,8 +5,8 @@ gives, accepting each whose two sides are still free. Candidates are never liste
 bills at one price would make their number quadratic. Instead the items of one side with the same
 supplier, amount and day form a *cell*, a queue in id order, and only cells are compared.
 
-A supplier with few enough items is paired in one task. Larger ones are first worn down by passes of
-joins that accept, all over the cluster, the pairs that nothing earlier in the order can displace.
+A supplier with few enough items is paired in one task. A larger one is first worn down by passes
+that accept, all over the cluster, the pairs that nothing earlier in the order can displace.
 """
 
 from __future__ import annotations
@@ -14,25 +14,42 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict, deque
 from itertools import product
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from procurelens.operators.filings import OpenItems
 from procurelens.operators.keyed import lookup, stack
 from procurelens.operators.ordering import number_rows
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize, materialize_sized
 
 _CELL = ("gstin", "is_invoice", "paise", "day")
-_PAIR_SCHEMA = "invoice_id string, invoice_number string, vendor_id string, paise_gap bigint, day_gap bigint"
+_PAIR = pa.schema(
+    {
+        "invoice_id": pa.string(),
+        "invoice_number": pa.string(),
+        "vendor_id": pa.string(),
+        "paise_gap": pa.int64(),
+        "day_gap": pa.int64(),
+    }
+)
+
+
+class _Reach(NamedTuple):
+    """The largest gaps that a candidate may have."""
+
+    paise: int
+    day: int
 
 
 def pair_open_items(
-    items: OpenItems, max_amount_gap: float = 1, max_day_gap: int = 7, max_task_items: int = 50_000
+    items: OpenItems, max_amount_gap: float = 1, max_day_gap: int = 7, max_task_items: int = 100_000
 ) -> DataFrame:
     """The accepted pairs, with their `amount_gap` and `day_gap`. `max_task_items` never alters the result."""
-    max_paise_gap = round(max_amount_gap * 100)
+    reach = _Reach(round(max_amount_gap * 100), max_day_gap)
     place = ("gstin", "bigint(gst_amount * 100) AS paise", "bigint(unix_date(invoice_date)) AS day")
     free = stack(
         items.invoices.selectExpr(*place, "true AS is_invoice", "invoice_id AS id", "vendor_id"),
@@ -45,39 +62,38 @@ def pair_open_items(
             (F.count("*") > max_task_items).alias("is_large"),
             F.expr("any(is_invoice) AND any(NOT is_invoice)").alias("has_both"),
         )
-        free = materialize(lookup(free, suppliers.where("has_both").drop("has_both"), "gstin", how="inner"))
-        found.append(_pair_in_tasks(free.where("NOT is_large"), max_paise_gap, max_day_gap))
+        free = materialize_sized(lookup(free, suppliers.where("has_both").drop("has_both"), "gstin", how="inner"))
+        found.append(_pair_in_tasks(free.where("NOT is_large").withColumn("is_cut", F.lit(False)), reach))
         free = free.where("is_large").drop("is_large")
         if free.isEmpty():
             break
-        pairs, free = _pair_by_joins(free, max_paise_gap, max_day_gap)
+        pairs, free = _wear_down(free, reach, max_task_items)
         found.append(pairs)
     return stack(*found).selectExpr(
         "invoice_id", "invoice_number", "vendor_id", "paise_gap * 0.01 AS amount_gap", "int(day_gap) AS day_gap"
     )
 
 
-def _pair_in_tasks(items: DataFrame, max_paise_gap: int, max_day_gap: int) -> DataFrame:
-    """Pair each supplier's items in one task, from a heap that holds every invoice cell's best candidate."""
-    width, days = max_paise_gap + 1, max_day_gap + 1
-    schema = pa.schema(
-        [("invoice_id", pa.string()), ("invoice_number", pa.string()), ("vendor_id", pa.string())]
-        + [("paise_gap", pa.int64()), ("day_gap", pa.int64())]
-    )
+def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
+    """Pair each supplier's items in one task, from a heap that holds every invoice cell's best candidate.
+
+    An item that `is_cut` stands for the unseen rest of its queue; pairing stops when its turn comes.
+    """
+    width, days = reach.paise + 1, reach.day + 1
 
     def pair_supplier(table: pa.Table) -> pa.Table:
-        invoices, filings = defaultdict(deque), defaultdict(lambda: defaultdict(deque))
+        invoices, filing_grid = defaultdict(deque), defaultdict(lambda: defaultdict(deque))
         for item in table.sort_by("id").to_pylist():
             paise, day = item["paise"], item["day"]
-            cells = invoices if item["is_invoice"] else filings[paise // width, day // days]
+            cells = invoices if item["is_invoice"] else filing_grid[paise // width, day // days]
             cells[paise, day].append(item)
 
         def offer(paise: int, day: int) -> None:
             candidates = [
-                (abs(paise - at[0]), abs(day - at[1]), invoices[paise, day][0]["id"], queue[0]["id"], queue)
+                (abs(paise - at[0]), abs(day - at[1]), invoices[paise, day][0]["id"], filings[0]["id"], filings)
                 for across, down in product((-1, 0, 1), repeat=2)
-                for at, queue in filings.get((paise // width + across, day // days + down), {}).items()
-                if queue and abs(paise - at[0]) < width and abs(day - at[1]) < days
+                for at, filings in filing_grid.get((paise // width + across, day // days + down), {}).items()
+                if filings and abs(paise - at[0]) < width and abs(day - at[1]) < days
             ]
             if candidates:
                 heapq.heappush(heap, (*min(candidates), (paise, day)))
@@ -86,60 +102,84 @@ def _pair_in_tasks(items: DataFrame, max_paise_gap: int, max_day_gap: int) -> Da
         for cell in invoices:
             offer(*cell)
         while heap:
-            paise_gap, day_gap, invoice_id, number, queue, cell = heapq.heappop(heap)
-            if queue and queue[0]["id"] == number:
-                queue.popleft()
-                pairs.append((invoice_id, number, invoices[cell].popleft()["vendor_id"], paise_gap, day_gap))
+            paise_gap, day_gap, invoice_id, number, filings, cell = heapq.heappop(heap)
+            if filings and filings[0]["id"] == number:
+                invoice, filing = invoices[cell].popleft(), filings.popleft()
+                if invoice["is_cut"] or filing["is_cut"]:
+                    break
+                pairs.append((invoice_id, number, invoice["vendor_id"], paise_gap, day_gap))
             if invoices[cell]:
                 offer(*cell)
-        return pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema)
+        return pa.Table.from_pylist([dict(zip(_PAIR.names, pair)) for pair in pairs], _PAIR)
 
-    return items.groupBy("gstin").applyInArrow(pair_supplier, _PAIR_SCHEMA)
+    needed = items.select(*_CELL, "id", "vendor_id", "is_cut")
+    return needed.groupBy("gstin").applyInArrow(pair_supplier, from_arrow_schema(_PAIR))
 
 
-def _pair_by_joins(items: DataFrame, max_paise_gap: int, max_day_gap: int) -> tuple[DataFrame, DataFrame]:
-    """One distributed pass: the pairs that are certain, and the items that may still be paired.
+def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[DataFrame, DataFrame]:
+    """One pass over large suppliers: the pairs that are certain, and the items that may still be paired.
 
-    Where two cells are each other's first choice, their queues pair off front to front. A queue gives
-    up only the items below the head of the partner's equally close second choice, which comes next.
+    Where two cells are each other's first choice, a join pairs their queues off front to front. That
+    stalls where equally close cells take turns, so as much of each queue's front as fits one task is
+    paired there too. An item further back than all its partners have items can never be reached.
     """
-    links = materialize(_cell_links(items, max_paise_gap, max_day_gap))
-    preference = Window.partitionBy("cell").orderBy("gaps", "partner_head")
-    tied_head = F.when(F.lead("gaps").over(preference) == F.col("gaps"), F.lead("partner_head").over(preference))
-    choices = links.withColumns({"choice": F.row_number().over(preference), "below": tied_head}).where("choice = 1")
-    chosen_by = choices.select("partner", "cell", "below", F.lit(True)).toDF("cell", "partner", "below", "is_mutual")
-    turns = choices.select("cell", "partner", "gaps").join(chosen_by, ["cell", "partner"], "left")
-
-    linked = lookup(items, turns.select("cell.*", "*"), *_CELL, how="inner")
-    fronts = number_rows(linked.where("is_mutual AND (below IS NULL OR id < below)"), "turn", ["id"], ["cell"])
-    filings = fronts.where("NOT is_invoice").selectExpr("partner AS cell", "turn", "id AS invoice_number")
-    pairs = materialize(
-        fronts.where("is_invoice")
-        .join(filings, ["cell", "turn"])
-        .selectExpr("id AS invoice_id", "invoice_number", "vendor_id", "gaps.*")
-    )
+    cells = materialize(_cell_choices(items, reach))
+    depths = cells.groupBy("gstin").agg(F.floor(max_task_items / F.count("*")).alias("depth"))
+    cells = lookup(cells, depths, "gstin")
+    queued = number_rows(lookup(items, cells, *_CELL, how="inner"), "turn", ["id"], within=_CELL)
+    queued = materialize(queued.where("turn <= partner_items"))
+
+    fronts = queued.where("is_mutual AND (rival_head IS NULL OR id < rival_head)")
+    filings = fronts.where("NOT is_invoice").selectExpr("partner.*", "turn", "id AS invoice_number")
+    joined = fronts.join(filings, [*_CELL, "turn"]).selectExpr("id AS invoice_id", "invoice_number", "vendor_id", "gaps.*")
+    heads = queued.where("turn <= depth AND depth > 1").withColumn("is_cut", F.expr("turn = depth"))
+    pairs = materialize(stack(joined, _pair_in_tasks(heads, reach)).distinct())
+
     taken = pairs.selectExpr("stack(2, true, invoice_id, false, invoice_number) AS (is_invoice, id)")
-    return pairs, materialize(linked.select(*items.columns).join(taken, ["is_invoice", "id"], "left_anti"))
+    return pairs, queued.select(*items.columns).join(taken, ["is_invoice", "id"], "left_anti")
+
+
+def _cell_choices(items: DataFrame, reach: _Reach) -> DataFrame:
+    """Each cell that has partners, with its first choice (`partner`, `gaps`) and all `partner_items`.
+
+    If that choice `is_mutual`, the partner takes this cell's items up to `rival_head`: the lowest id of
+    another cell that is just as close to it, or null if there is none.
+    """
+    partners = Window.partitionBy("cell")
+    preference = partners.orderBy("gaps", "partner_head")
+    is_tied = F.lead("gaps").over(preference) == F.col("gaps")
+    ranking = {
+        "choice": F.row_number().over(preference),
+        "tied_head": F.when(is_tied, F.lead("partner_head").over(preference)),
+        "partner_items": F.sum("partner_size").over(partners),
+    }
+    first = _cell_links(items, reach).withColumns(ranking).where("choice = 1")
+    chosen = first.select("partner", "cell", "tied_head", F.lit(True)).toDF("cell", "partner", "rival_head", "is_mutual")
+    return first.join(chosen, ["cell", "partner"], "left").select(
+        "cell.*", "partner", "gaps", "partner_items", "is_mutual", "rival_head"
+    )
 
 
-def _cell_links(items: DataFrame, max_paise_gap: int, max_day_gap: int) -> DataFrame:
-    """Each cell with each cell of the other side within the tolerances, and that partner's lowest id.
+def _cell_links(items: DataFrame, reach: _Reach) -> DataFrame:
+    """Each cell with each cell of the other side within reach, and that partner's lowest id and size.
 
-    Cells meet on a grid whose squares span the tolerances, so a cell has a bounded number of partners.
+    Cells meet on a grid whose squares span the reach, so a cell is compared with a bounded number of others.
     """
-    cells = items.groupBy(*_CELL).agg(F.min("id").alias("head")).withColumn("cell", F.struct(*_CELL))
-    booked = cells.where("is_invoice").selectExpr("gstin", "cell AS booked", "head AS invoice_id")
-    filed = cells.where("NOT is_invoice").selectExpr("gstin", "cell AS filed", "head AS invoice_number")
-    for axis, reach in (("paise", max_paise_gap), ("day", max_day_gap)):
-        side = 2 * reach + 1
-        squares = f"sequence((booked.{axis} - {reach}) div {side}, (booked.{axis} + {reach}) div {side})"
+    cells = items.groupBy(*_CELL).agg(F.struct(F.min("id").alias("head"), F.count("*").alias("size")).alias("queue"))
+    cells = cells.select("gstin", F.struct(*_CELL).alias("cell"), "queue")
+    booked = cells.where("cell.is_invoice").toDF("gstin", "booked", "invoices")
+    filed = cells.where("NOT cell.is_invoice").toDF("gstin", "filed", "filings")
+    for axis, gap in reach._asdict().items():
+        side = 2 * gap + 1
+        squares = f"sequence((booked.{axis} - {gap}) div {side}, (booked.{axis} + {gap}) div {side})"
         booked = booked.withColumn(axis, F.explode(F.expr(squares)))
         filed = filed.withColumn(axis, F.expr(f"filed.{axis} div {side}"))
     gaps = "struct(abs(booked.paise - filed.paise) AS paise_gap, abs(booked.day - filed.day) AS day_gap)"
-    both_ways = "stack(2, booked, filed, invoice_number, filed, booked, invoice_id) AS (cell, partner, partner_head)"
+    both_ways = """stack(2, booked, filed, filings.head, filings.size, filed, booked, invoices.head, invoices.size)
+                   AS (cell, partner, partner_head, partner_size)"""
     return (
         booked.join(filed, ["gstin", "paise", "day"])
         .withColumn("gaps", F.expr(gaps))
-        .where((F.col("gaps.paise_gap") <= max_paise_gap) & (F.col("gaps.day_gap") <= max_day_gap))
+        .where((F.col("gaps.paise_gap") <= reach.paise) & (F.col("gaps.day_gap") <= reach.day))
         .selectExpr(both_ways, "gaps")
     )

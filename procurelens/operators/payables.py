@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numbers import total
+from procurelens.functions.periods import filing_due_date
+from procurelens.operators.reconciliation import MISSING, classify, has_status, with_filing, with_vendor
 from procurelens.operators.timelines import daily_balances
 from procurelens.policy import STANDARD, Policy
 
@@ -61,6 +63,30 @@ def daily_open_payables(invoices: DataFrame, first_day: date, last_day: date) ->
     return balances.withColumnRenamed("day", "balance_date")
 
 
+def payment_holds(
+    invoices: DataFrame, filings: DataFrame, vendors: DataFrame, as_of: date, policy: Policy = STANDARD
+) -> DataFrame:
+    """The open invoices whose GST should be held back until the supplier has put its credit beyond doubt.
+
+    An unfiled invoice is held only once its filing is overdue, and never for more than its total.
+    """
+    unpaid = invoices.where("payment_date IS NULL AND gst_amount > 0 AND total_amount > 0")
+    may_still_file = F.coalesce(filing_due_date("invoice_date") >= F.lit(as_of), F.lit(False))
+    held = F.least("itc_risk_amount", "total_amount")
+    return (
+        classify(with_vendor(with_filing(unpaid, filings), vendors), policy)
+        .where((held > 0) & ~(has_status(MISSING) & may_still_file))
+        .select(
+            "invoice_id",
+            "vendor_id",
+            "due_date",
+            "recon_status",
+            held.alias("hold_amount"),
+            (F.col("total_amount") - held).alias("pay_amount"),
+        )
+    )
+
+
 def late_payments_by_terms(invoices: DataFrame, vendors: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per vendor, the payments that were late by the flat limit and those late by its own terms.
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.numbers import exact, percent, share_exceeds, total
 from procurelens.functions.periods import financial_year_start
-from procurelens.operators.keyed import join_null_safe
+from procurelens.operators.keyed import join_null_safe, lookup
 from procurelens.operators.ordering import running_totals
-from procurelens.policy import STANDARD
+from procurelens.operators.scoring import best_first
+from procurelens.policy import STANDARD, TIERS
 from procurelens.sources.checkpoints import materialize
 
 # 2^14 registers per sketch give distinct counts a standard error of 0.8%.
@@ -106,6 +107,24 @@ def category_concentration(
     )
 
 
+def alternative_vendors(scores: DataFrame, vendors: DataFrame, spend: DataFrame, per_vendor: int = 3) -> DataFrame:
+    """For each vendor of the lowest tier that has spend, the best vendors of its category and state.
+
+    An alternative is in one of the two top tiers and has a valid GSTIN. A vendor without any keeps one
+    row with nulls, since that dependence is worth knowing.
+    """
+    market = ["category", "state"]
+    best = (
+        scores.where(F.col("tier").isin(*TIERS[:2]))
+        .join(vendors.where("gstin_valid"), "vendor_id", "left_semi")
+        .withColumn("choice", F.row_number().over(Window.partitionBy(*market).orderBy(*best_first())))
+        .where(F.col("choice") <= per_vendor)
+        .selectExpr(*market, "choice", "vendor_id AS alternative_id", "composite_score AS alternative_score")
+    )
+    weak = scores.where(F.col("tier") == TIERS[-1]).join(spend.where("spend > 0"), "vendor_id")
+    return lookup(weak.select("vendor_id", *market, "composite_score", "spend"), best, *market)
+
+
 def active_counts(invoices: DataFrame) -> DataFrame:
     """Estimated numbers of vendors and purchase orders billed per month, per financial year and overall.
 

@@ -32,6 +32,12 @@ def invoice_amount_outliers(spark: SparkSession, folder: str, max_deviations: fl
     return as_report(audits.amount_outliers(open_books(spark, folder).invoices, max_deviations))
 
 
+def first_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading digits of each category's invoice totals against Benford's law."""
+    books = open_books(spark, folder)
+    return audits.first_digit_deviations(books.invoices, books.vendors)
+
+
 def invoice_delivery_match(spark: SparkSession, folder: str) -> DataFrame:
     """Bills against goods receipts, per purchase order."""
     books = open_books(spark, folder)

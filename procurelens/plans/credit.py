@@ -34,3 +34,8 @@ def itc_reversal_unpaid(spark: SparkSession, folder: str, as_of: date = YEAR_END
     """Matched invoices whose credit must be given back because the supplier wasn't paid within 180 days."""
     books = open_books(spark, folder)
     return as_report(credit.reversals_for_non_payment(books.invoices, books.gstr2a, books.vendors, as_of))
+
+
+def itc_claim_deadlines(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+    """Each vendor's credit at risk by the day on which it lapses for good."""
+    return as_report(credit.claim_deadlines(open_books(spark, folder).gst_recon, as_of))

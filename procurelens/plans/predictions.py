@@ -34,6 +34,12 @@ def payment_days_model(spark: SparkSession, folder: str, cutoff: date = SECOND_H
     return payment_days.predict_payment_days(books.invoices, books.vendors, cutoff)
 
 
+def cash_needs_forecast(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+    """The cash that open invoices are expected to take, week by week."""
+    books = open_books(spark, folder)
+    return as_report(payment_days.forecast_cash_needs(books.invoices, books.vendors, as_of))
+
+
 def spend_forecast(spark: SparkSession, folder: str, first_month: date = LAST_QUARTER, months: int = 3) -> DataFrame:
     """Each category's monthly spend a quarter ahead."""
     books = open_books(spark, folder)

@@ -11,6 +11,7 @@ from procurelens.functions.periods import previous_year_start
 from procurelens.operators import payables, spend
 from procurelens.plans.output import as_report
 from procurelens.policy import STANDARD, YEAR_END
+from procurelens.sources.checkpoints import materialize
 
 
 def vendor_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,12 @@ def category_concentration(
     return as_report(spend.category_concentration(books.spend, books.vendors, threshold_pct))
 
 
+def alternative_vendors(spark: SparkSession, folder: str, per_vendor: int = 3) -> DataFrame:
+    """For each poor vendor, the best ones of its category and state to which its spend could move."""
+    books = open_books(spark, folder).shared()
+    return as_report(spend.alternative_vendors(materialize(books.scores), books.vendors, books.spend, per_vendor))
+
+
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different vendors and orders were billed per month, per financial year and overall."""
     return spend.active_counts(open_books(spark, folder).invoices)
@@ -58,6 +65,12 @@ def daily_open_payables(spark: SparkSession, folder: str, as_of: date = YEAR_END
     return as_report(payables.daily_open_payables(invoices, previous_year_start(as_of), as_of))
 
 
+def payment_holds(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+    """The unpaid invoices whose GST should be held back because its credit is at risk."""
+    books = open_books(spark, folder)
+    return as_report(payables.payment_holds(books.invoices, books.gstr2a, books.vendors, as_of))
+
+
 def late_payments_by_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Late payments by each vendor's own terms, against those by the flat limit."""
     books = open_books(spark, folder)

@@ -17,8 +17,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_sized(df: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the planner can see.
 
-    A checkpoint keeps the estimate of the plan behind it. When a few rows picked from a large table are
-    joined back to it, only the true size lets Spark broadcast them and spare the table a shuffle.
+    A checkpoint keeps the size estimate of the plan behind it. When a few rows picked from a large table
+    are joined back to it, only the true size lets Spark broadcast them and spare the table a shuffle.
+    And in a loop of joins the estimates multiply, until planning spends all its time on their digits.
+
     A stream passes the same `working_folder` as `path` in every batch, so that its files don't pile up.
     """
     path = path or working_folder(df.sparkSession, "rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +24,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, ascending; none if it is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from last to first, fetched as they are needed; none if it is absent."""
+    file_system, everything = _locate(spark, f"{folder}/*")
+    sorted_entries = file_system.globStatus(everything) or []
+    for index in reversed(range(len(sorted_entries))):
+        yield sorted_entries[index].getPath().getName()
 
 
 def _locate(spark: SparkSession, path: str):

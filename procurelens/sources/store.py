@@ -112,7 +112,7 @@ class TableStore:
 
     def _patches(self, table: Table, before: int | None = None) -> list[str]:
         folder, names = f"{self.path(table)}/_patches", []
-        for name in reversed(files.list_names(self.spark, folder)):
+        for name in files.names_descending(self.spark, folder):
             if (before is None or _number(name) < before) and files.is_complete(self.spark, f"{folder}/{name}"):
                 names.insert(0, name)
                 if name.endswith(_FOLDED):

@@ -75,6 +75,19 @@ def test_spend_forecast_beats_last_years_mean(spark, sample_folder):
     assert error < 0.8 * sum(abs(row.actual_spend - means.get(row.category, 0)) for row in rows)
 
 
+def test_cash_needs_cover_what_is_open_and_beat_the_due_dates(spark, sample):
+    as_of = date(2024, 12, 1)
+    open_then = sample.invoices.where(
+        f"invoice_id IS NOT NULL AND invoice_date <= '{as_of}' AND NOT coalesce(payment_date <= '{as_of}', false)"
+    )
+    paid, due = (dict(open_then.groupBy(F.trunc(day, "week")).count().collect()) for day in ("payment_date", "due_date"))
+    expected = dict(predictions.cash_needs_forecast(spark, sample.folder, as_of).drop("expected_amount").collect())
+    weeks = [as_of + timedelta(days=1, weeks=n) for n in range(10)]
+    error, baseline_error = (sum(abs(plan.get(w, 0) - paid.get(w, 0)) for w in weeks) for plan in (expected, due))
+    assert sum(expected.values()) == open_then.count()
+    assert error < baseline_error
+
+
 def test_filing_model_never_sees_held_out_filings(awkward):
     held_out = awkward.invoices.where(F.col("invoice_date") >= SECOND_HALF).selectExpr("invoice_id AS invoice_number")
     versions = (awkward.gstr2a, awkward.gstr2a.join(held_out, "invoice_number", "left_anti"))

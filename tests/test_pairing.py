@@ -79,3 +79,14 @@ def test_a_long_run_of_equal_bills_pairs_off_without_listing_candidates(spark):
         run.selectExpr("*", "id AS invoice_number", "DATE '2024-05-03' AS invoice_date"),
     )
     assert pair_open_items(items).where("invoice_id = invoice_number AND day_gap = 2").count() == 60_000
+
+
+@pytest.mark.parametrize("filing_days", [[1, 3, 5], [7]])
+def test_queues_that_take_turns_or_far_outnumber_their_partners(spark, filing_days):
+    chance, first = random.Random(6), date(2024, 5, 1)
+    invoices = [(f"I{n}", "A", Decimal(5), first + timedelta(chance.choice([0, 2, 4, 6]))) for n in range(700)]
+    filings = [
+        (f"F{n}", "A", Decimal(5), first + timedelta(chance.choice(filing_days))) for n in range(8 ** len(filing_days))
+    ]
+    items = as_items(spark, invoices, filings)
+    assert_same_rows(pair_open_items(items, max_task_items=400), walk_all_candidates(items))

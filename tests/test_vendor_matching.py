@@ -34,6 +34,11 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert_same_rows(connected_components(edges), [(node, root(node)) for node in parent])
 
 
+def test_a_chain_of_thousands_takes_few_passes(spark):
+    chain = spark.range(5000).selectExpr("format_string('%05d', id + 1) AS high", "format_string('%05d', id) AS low")
+    assert connected_components(chain).where("low = '00000'").count() == 5000
+
+
 def all_similar_pairs(vendors) -> set[tuple]:
     entries = []
     for row in vendors.dropna(subset=["vendor_id", "vendor_name"]).collect():
