@@ -12,6 +12,7 @@ from procurelens.policy import STANDARD, YEAR_END, Policy
 from procurelens.sources import feeds, store
 from procurelens.sources.checkpoints import materialize
 from procurelens.sources.exports import read_export
+from procurelens.sources.policies import read_policy
 
 
 class Books:
@@ -153,10 +154,10 @@ class StoredBooks(Books):
         return store.TableStore(self.spark, self.folder).read(table)
 
 
-def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END, policy: Policy = STANDARD) -> Books:
-    """The books in a processed folder or in a folder of raw exports, whichever `folder` is.
+def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Books:
+    """The books in a processed folder or a folder of raw exports, whichever it is, under the folder's policy.
 
-    Stored tables keep the day and policy of the job that wrote them.
+    Stored tables keep the `as_of` of the job that wrote them.
     """
     is_processed = store.TableStore(spark, folder).exists(store.INVOICES)
-    return (StoredBooks if is_processed else Books)(spark, folder, as_of, policy)
+    return (StoredBooks if is_processed else Books)(spark, folder, as_of, read_policy(spark, folder))

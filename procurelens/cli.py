@@ -9,16 +9,16 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
-from pathlib import Path
 
 from procurelens import plans
 from procurelens.jobs import refresh
 from procurelens.jobs.changes import apply_changes
 from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.ingest import STORED, IncompleteDrop, ingest_feeds
-from procurelens.policy import STANDARD, Policy
+from procurelens.policy import Policy
 from procurelens.session import get_session
 from procurelens.sources.csv_feeds import write_csv
+from procurelens.sources.policies import read_policy
 from procurelens.sources.store import TableStore
 from procurelens.streaming import deliveries, invoices, payables, reconciliation
 from procurelens.streaming.batches import Inbox
@@ -55,25 +55,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(args: argparse.Namespace) -> int:
     """Clean and store the sound feeds of a CSV drop, and skip the others."""
-    reports = ingest_feeds(get_session(), args.raw, args.processed, args.as_of, args.policy, multiline=args.multiline)
-    return int(any(report.status != STORED for report in reports))
+    return int(any(report.status != STORED for report in _run_on_drop(ingest_feeds, args)))
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Turn a CSV drop into all eight stored tables."""
-    job = refresh.load_or_refresh if args.if_missing else refresh.full_refresh
-    job(get_session(), args.raw, args.processed, args.as_of, args.policy, multiline=args.multiline)
+    _run_on_drop(refresh.load_or_refresh if args.if_missing else refresh.full_refresh, args)
+
+
+def _run_on_drop(job: Callable, args: argparse.Namespace):
+    return job(get_session(), args.raw, args.processed, args.as_of, _policy(args), multiline=args.multiline)
 
 
 def _step(args: argparse.Namespace) -> None:
-    STEPS[args.command](_store(args), args.policy)
+    STEPS[args.command](_store(args), _policy(args))
 
 
 def _apply_changes(args: argparse.Namespace) -> None:
     """Merge invoice and filing changes into the stored tables."""
     store = _store(args)
     loads = (store.spark.read.parquet(path) if path else None for path in (args.invoices, args.filings))
-    apply_changes(store, args.as_of, *loads, policy=args.policy)
+    apply_changes(store, args.as_of, *loads, policy=_policy(args))
 
 
 def _vendor_history(args: argparse.Namespace) -> None:
@@ -84,14 +86,16 @@ def _vendor_history(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     start = STREAMS[args.stream]
-    options = {name: getattr(args, name) for name in _parameters(start) if name != "store"}
+    options = vars(args) | {"store": _store(args), "policy": _policy(args)}
     options |= {name: Inbox(options[name], args.files_per_batch) for name in options if name.endswith("inbox")}
-    start(_store(args), **options).awaitTermination()
+    start(**{name: options[name] for name in _parameters(start)}).awaitTermination()
 
 
 def _report(args: argparse.Namespace) -> None:
     """Show a report's first rows, or write all of it to a new folder."""
-    table = plans.catalogue()[args.name](get_session(), args.folder, **dict(args.set))
+    report = plans.catalogue()[args.name]
+    day = {"as_of": args.as_of} if "as_of" in _parameters(report) else {}
+    table = report(get_session(), args.folder, **(day | dict(args.set)))
     if not args.out:
         table.show(args.rows, truncate=60)
     elif args.format == "csv":
@@ -119,9 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     full = _add_drop_options(command("refresh", _refresh))
     full.add_argument("--if-missing", action="store_true", help="do nothing if all eight tables are there")
     for name, step in STEPS.items():
-        _add_job_options(command(name, _step, step), "policy")
+        _add_job_options(command(name, _step, step))
 
-    changes = _add_job_options(command("apply-changes", _apply_changes), "as_of", "policy")
+    changes = _add_job_options(command("apply-changes", _apply_changes), dated=True)
     changes.add_argument("--invoices", help="Parquet path of invoice changes")
     changes.add_argument("--filings", help="Parquet path of filing changes")
     history = _add_job_options(command("vendor-history", _vendor_history))
@@ -130,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     streams = commands.add_parser("stream", help="Keep a table current as files land.")
     streams = streams.add_subparsers(dest="stream", required=True)
     for name, start in STREAMS.items():
-        stream = _add_job_options(command(name, _stream, start, under=streams), *_parameters(start))
+        stream = _add_job_options(command(name, _stream, start, under=streams), dated="as_of" in _parameters(start))
         for inbox in (option for option in _parameters(start) if option.endswith("inbox")):
             stream.add_argument(f"--{inbox.replace('_', '-')}", required=True, help="folder in which files land")
         stream.add_argument("--every", help="interval such as '5 minutes'; without it, drain the inbox and end")
@@ -140,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=plans.catalogue(), metavar="name", help="see the reports command")
     report.add_argument("folder", help="a processed folder, or a folder of raw Parquet exports")
+    _add_day_option(report)
     report.add_argument("--set", action="append", type=_option, default=[], metavar="OPTION=VALUE")
     report.add_argument("--rows", type=int, default=20, help="how many rows to show")
     report.add_argument("--out", help="folder to create")
@@ -147,15 +152,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(parser: argparse.ArgumentParser, *wanted: str) -> argparse.ArgumentParser:
-    parser.add_argument("--processed", required=True, help="folder of the stored tables")
-    if "as_of" in wanted:
-        parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    if "policy" in wanted:
-        parser.add_argument("--policy", type=_policy, default=STANDARD, help="JSON file of weights and thresholds")
+def _add_job_options(parser: argparse.ArgumentParser, dated: bool = False) -> argparse.ArgumentParser:
+    parser.add_argument("--processed", required=True, help="folder of the stored tables and any policy.json")
+    if dated:
+        _add_day_option(parser)
     return parser
 
 
+def _add_day_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--as-of", type=date.fromisoformat, default=date.today(), help="the day that decides what is overdue (today)"
+    )
+
+
 def _add_drop_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("--raw", required=True, help="folder of the four CSV feeds")
     parser.add_argument(
@@ -164,18 +173,15 @@ def _add_drop_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParse
         action="store_false",
         help="no value holds a line break, so large files may be split between tasks",
     )
-    return _add_job_options(parser, "as_of", "policy")
+    return _add_job_options(parser, dated=True)
 
 
 def _store(args: argparse.Namespace) -> TableStore:
     return TableStore(get_session(), args.processed)
 
 
-def _policy(path: str) -> Policy:
-    try:
-        return Policy.from_json(Path(path).read_text(encoding="utf-8"))
-    except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _policy(args: argparse.Namespace) -> Policy:
+    return read_policy(get_session(), args.processed)
 
 
 def _option(text: str) -> tuple[str, object]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from procurelens.operators.history import RECORD_KEY, latest_records, vendor_records, vendor_versions
+from procurelens.operators.history import RECORD_KEY, latest_records, master_records, vendor_records, vendor_versions
 from procurelens.operators.keyed import stack
 from procurelens.operators.patches import difference, overlay, rows_with_keys
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize_sized
 from procurelens.sources.store import VENDORS, Table, TableStore
 
 VENDOR_HISTORY = Table("vendor_history", ("vendor_id", "version_no"))
@@ -22,16 +22,14 @@ def merge_vendor_updates(store: TableStore, raw_updates: DataFrame) -> None:
     change corrects the periods already stored. The records are written last, which makes a stopped
     run safe to repeat.
     """
-    arrived = vendor_records(store.read(VENDORS), raw_updates)
+    vendors = store.read(VENDORS)
     if not store.exists(VENDOR_RECORDS):
-        records = materialize(latest_records(arrived))
-        store.write(VENDOR_HISTORY, vendor_versions(records))
-        store.write(VENDOR_RECORDS, records)
-        return
+        store.write(VENDOR_HISTORY, vendor_versions(master_records(vendors)))
+        store.write(VENDOR_RECORDS, master_records(vendors))
 
-    known = store.read(VENDOR_RECORDS)
+    known, arrived = store.read(VENDOR_RECORDS), vendor_records(vendors, raw_updates)
     earlier_updates = known.where("effective_date IS NOT NULL")
-    news = materialize(difference(known, latest_records(stack(earlier_updates, arrived)), RECORD_KEY))
+    news = materialize_sized(difference(known, latest_records(stack(earlier_updates, arrived)), RECORD_KEY))
     vendor_ids = news.select("vendor_id")
     versions = vendor_versions(rows_with_keys(overlay(known, news, RECORD_KEY), vendor_ids))
     stored = rows_with_keys(store.read(VENDOR_HISTORY), vendor_ids)

@@ -19,7 +19,7 @@ from procurelens.functions.periods import filing_due_date
 from procurelens.operators.keyed import lookup
 from procurelens.operators.ordering import number_rows
 from procurelens.operators.reconciliation import with_filing
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize, materialize_sized
 
 # Each signal's strength, scaled so that a step of 1 is a difference worth telling apart.
 SIGNALS = {
@@ -43,11 +43,15 @@ def score_invoices(
     shown = ["invoice_id", "vendor_id", "invoice_date", "total_amount"]
     strengths = (F.coalesce(F.expr(signal), F.lit(0)) for signal in SIGNALS.values())
     levels = F.array(*(clip(strength, 0, _LEVELS - 1).cast("int") for strength in strengths))
-    rated = materialize(_with_context(invoices, filings, vendors, deliveries, as_of).select(*shown, levels.alias("levels")))
-    surprised = rated.select(*shown, *_surprises(rated))
-    strongest = F.greatest(*SIGNALS)
-    reason = F.coalesce(*(F.when((strongest > 0) & (strongest == F.col(name)), name) for name in SIGNALS))
-    scored = surprised.select(*shown, F.expr(" + ".join(SIGNALS)).alias("anomaly_score"), reason.alias("main_reason"), *SIGNALS)
+    in_context = _with_context(invoices, filings, vendors, deliveries, as_of)
+    rated = materialize(in_context.select(*shown, levels.alias("levels")))
+    strongest = F.nullifzero(F.greatest(*SIGNALS))
+    scored = rated.select(*shown, *_surprises(rated)).select(
+        *shown,
+        F.expr(" + ".join(SIGNALS)).alias("anomaly_score"),
+        F.coalesce(*(F.when(F.col(name) == strongest, name) for name in SIGNALS)).alias("main_reason"),
+        *SIGNALS,
+    )
     order = [F.desc("anomaly_score"), F.desc_nulls_last("total_amount"), F.asc_nulls_last("invoice_id")]
     return number_rows(scored, "anomaly_rank", order)
 
@@ -56,11 +60,18 @@ def _with_context(
     invoices: DataFrame, filings: DataFrame, vendors: DataFrame, deliveries: DataFrame, as_of: date
 ) -> DataFrame:
     """Each invoice next to its filing, its vendor's habits, and the other papers of its purchase order."""
-    derived = {"log_amount": F.log1p(F.abs("total_amount")), "is_filing_due": filing_due_date("invoice_date") < F.lit(as_of)}
-    bills = materialize(
-        with_filing(invoices, filings)
-        .select("invoice_id", "vendor_id", "po_number", "invoice_date", "days_to_payment", "taxable_amount", "gst_rate", "gst_amount", "total_amount", "gst_2a_amount")
-        .withColumns(derived)
+    order = ["vendor_id", "po_number"]
+    amounts = ["taxable_amount", "gst_rate", "gst_amount", "total_amount", "gst_2a_amount"]
+    bills = materialize_sized(
+        with_filing(invoices, filings).select(
+            "invoice_id",
+            *order,
+            *amounts,
+            "invoice_date",
+            "days_to_payment",
+            F.log1p(F.abs("total_amount")).alias("log_amount"),
+            (filing_due_date("invoice_date") < F.lit(as_of)).alias("is_filing_due"),
+        )
     )
     habits = (
         bills.groupBy("vendor_id")
@@ -72,11 +83,11 @@ def _with_context(
         )
         .join(vendors.select("vendor_id", "onboarded_date"), "vendor_id", "left")
     )
-    order = ["vendor_id", "po_number"]
     received = "coalesce(try_divide(sum(quantity_delivered), sum(quantity_ordered)), sign(count(actual_date)))"
     receipts = deliveries.groupBy(*order).agg(F.expr(received).alias("received_share"))
     repeats = bills.groupBy(*order, "total_amount").agg(F.count("*").alias("like_bills")).where("like_bills > 1")
-    return lookup(lookup(lookup(bills, receipts, *order), habits, "vendor_id"), repeats, *order, "total_amount")
+    with_order = lookup(lookup(bills, receipts, *order), repeats, *order, "total_amount")
+    return lookup(with_order, habits, "vendor_id")
 
 
 def _surprises(rated: DataFrame) -> list[Column]:

@@ -50,5 +50,6 @@ def forecast_spend(invoices: DataFrame, vendors: DataFrame, first_month: date, m
             F.expr("min(ahead) < 0 AS has_history"),
         )
         .where("has_history")
-        .select("category", F.add_months(F.lit(first_month), step).alias("forecast_month"), "actual_spend", "forecast_spend")
+        .withColumn("forecast_month", F.add_months(F.lit(first_month), step))
+        .select("category", "forecast_month", "actual_spend", "forecast_spend")
     )

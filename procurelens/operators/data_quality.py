@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +68,17 @@ def quarantine(raw: DataFrame, feed: Feed) -> DataFrame:
         .where("_copies > 1")
     )
     checks = [
-        _problem(feed.key, "missing_id", read_text(feed.key).isNull()),
-        _problem(feed.key, "repeated_id", F.expr("line_no > _first_line")),
+        (feed.key, "missing_id", read_text(feed.key).isNull()),
+        (feed.key, "repeated_id", F.expr("line_no > _first_line")),
     ]
     for name, read in feed.columns.items():
         if read is not read_text:
             reason = "unreadable_date" if read is read_date else "unreadable_number"
-            checks.append(_problem(name, reason, read_text(name).isNotNull() & read(name).isNull()))
+            checks.append((name, reason, read_text(name).isNotNull() & read(name).isNull()))
     return (
         lookup(raw, first_lines, feed.key)
-        .withColumn("problems", F.array_compact(F.array(*checks)))
-        .where("size(problems) > 0")
+        .where(reduce(operator.or_, (fails for _, _, fails in checks)))
+        .withColumn("problems", F.array_compact(F.array(*(_problem(*check) for check in checks))))
         .drop("_first_line", "_copies")
     )
 

@@ -15,10 +15,14 @@ TRACKED = ("vendor_name", "category", "gstin", "gstin_valid", "state", "payment_
 RECORD_KEY = ("vendor_id", "effective_date")
 
 
+def master_records(vendors: DataFrame) -> DataFrame:
+    """The clean master as records without a date, which hold from the beginning."""
+    return _as_records(vendors.selectExpr("*", "date(NULL) AS effective_date", "bigint(NULL) AS change_no"))
+
+
 def vendor_records(vendors: DataFrame, raw_updates: DataFrame) -> DataFrame:
-    """What is known of each vendor and from when. The master's row, without a date, holds from the start."""
-    records = stack(vendors, with_gstin_check(VENDORS.typed(raw_updates)))
-    return records.where("vendor_id IS NOT NULL").select(*RECORD_KEY, "change_no", *TRACKED)
+    """What is known of each vendor and from when: the master, and the updates cleaned in the same way."""
+    return stack(master_records(vendors), _as_records(with_gstin_check(VENDORS.typed(raw_updates))))
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -70,3 +74,7 @@ def invoices_with_version(invoices: DataFrame, versions: DataFrame, policy: Poli
     terms = F.coalesce("version.payment_terms_days", F.lit(policy.late_after_days))
     is_late = F.coalesce(F.col("days_to_payment") > terms, F.lit(False))
     return lookup(invoices, in_force, *day).select("invoice_id", *day, "version.*", is_late.alias("is_late_by_terms"))
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    return rows.where("vendor_id IS NOT NULL").select(*RECORD_KEY, "change_no", *TRACKED)

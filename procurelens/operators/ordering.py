@@ -56,7 +56,8 @@ def exact_medians(counts: DataFrame, key: str, value: Column) -> DataFrame:
 
     Each row stands for `count` rows, so that callers can count equal values together first.
     """
-    sliced = _sorted_slices(counts.select(key, value.alias("_value"), F.col("count").alias("_copies")), ["_value"], [key])
+    values = counts.select(key, value.alias("_value"), F.col("count").alias("_copies"))
+    sliced = _sorted_slices(values, ["_value"], [key])
     group = Window.partitionBy(key)
     in_slice = F.sum("_copies")
     spans = sliced.groupBy("_slice", key).agg(
@@ -64,6 +65,7 @@ def exact_medians(counts: DataFrame, key: str, value: Column) -> DataFrame:
         in_slice.alias("_in_slice"),
         F.sum(in_slice).over(group).alias("row_count"),
     )
+    # A stretch of rows holds a middle row if half the row count falls within it, its ends included.
     middle_slices = spans.where("row_count BETWEEN 2 * _before AND 2 * (_before + _in_slice)")
     so_far = F.sum("_copies").over(Window.partitionBy("_slice", key).orderBy("_place"))
     return (

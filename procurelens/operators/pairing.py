@@ -131,7 +131,9 @@ def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[Da
 
     fronts = queued.where("is_mutual AND (rival_head IS NULL OR id < rival_head)")
     filings = fronts.where("NOT is_invoice").selectExpr("partner.*", "turn", "id AS invoice_number")
-    joined = fronts.join(filings, [*_CELL, "turn"]).selectExpr("id AS invoice_id", "invoice_number", "vendor_id", "gaps.*")
+    joined = fronts.join(filings, [*_CELL, "turn"]).selectExpr(
+        "id AS invoice_id", "invoice_number", "vendor_id", "gaps.*"
+    )
     heads = queued.where("turn <= depth AND depth > 1").withColumn("is_cut", F.expr("turn = depth"))
     pairs = materialize(stack(joined, _pair_in_tasks(heads, reach)).distinct())
 
@@ -154,7 +156,7 @@ def _cell_choices(items: DataFrame, reach: _Reach) -> DataFrame:
         "partner_items": F.sum("partner_size").over(partners),
     }
     first = _cell_links(items, reach).withColumns(ranking).where("choice = 1")
-    chosen = first.select("partner", "cell", "tied_head", F.lit(True)).toDF("cell", "partner", "rival_head", "is_mutual")
+    chosen = first.selectExpr("partner AS cell", "cell AS partner", "tied_head AS rival_head", "true AS is_mutual")
     return first.join(chosen, ["cell", "partner"], "left").select(
         "cell.*", "partner", "gaps", "partner_items", "is_mutual", "rival_head"
     )

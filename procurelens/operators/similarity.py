@@ -80,8 +80,10 @@ def _candidates(spellings: DataFrame, names: int, threshold: float, miss_rate: f
     A common phrase can crowd a bucket with names that are otherwise unalike. Such a bucket is split by
     its members' rarest trigrams, which loses no true pair; see `_rarest_trigrams`.
     """
-    buckets = _band_keys(F.transform("trigrams", lambda text: F.xxhash64(text)), *band_layout(names, threshold, miss_rate))
-    members = materialize(spellings.select("spelling", F.explode(buckets).alias("bucket")).withColumn("bucket", F.hex("bucket")))
+    hashed = F.expr("transform(trigrams, trigram -> xxhash64(trigram))")
+    band_keys = _band_keys(hashed, *band_layout(names, threshold, miss_rate))
+    signed = materialize(spellings.select("spelling", band_keys.alias("band_keys")))
+    members = signed.selectExpr("spelling", "explode(band_keys) AS key").selectExpr("spelling", "hex(key) AS bucket")
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = materialize(lookup(members, sizes, "bucket", how="inner"))
     is_crowded = F.col("count") > crowded_above

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.books import Books
+from procurelens.books import Books, open_books
 from procurelens.jobs import refresh
 from procurelens.jobs.changes import RISK_FLAG_CHANGES, apply_changes
 from procurelens.jobs.history import VENDOR_HISTORY, merge_vendor_updates
@@ -19,89 +19,90 @@ from procurelens.jobs.running import concurrently
 from procurelens.operators import history
 from procurelens.operators.keyed import join_null_safe
 from procurelens.plans.output import as_report
-from procurelens.policy import NEXT_MONTH_END
+from procurelens.policy import NEXT_MONTH_END, YEAR_END
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import working_folder
 from procurelens.sources.exports import read_changes
-from procurelens.sources.store import (
-    DELIVERIES,
-    GST_RECON,
-    GSTR2A,
-    INVOICES,
-    SCORECARD,
-    VENDORS,
-    Table,
-    TableStore,
-)
-
-
-def invoice_upsert(spark: SparkSession, folder: str, as_of: date = NEXT_MONTH_END) -> DataFrame:
+from procurelens.sources.store import DELIVERIES, GST_RECON, GSTR2A, INVOICES, SCORECARD, VENDORS, Table, TableStore
+
+
+def invoice_upsert(spark: SparkSession, folder: str, merged_on: date = NEXT_MONTH_END) -> DataFrame:
     """The stored purchase book after new, changed and cancelled invoices were merged in."""
-    store = _working_store(spark, folder, INVOICES)
-    apply_changes(store, as_of, invoice_changes=read_changes(spark, folder, feeds.INVOICES))
+    books = open_books(spark, folder)
+    store = _working_copy(books, INVOICES)
+    apply_changes(store, merged_on, invoice_changes=read_changes(spark, folder, feeds.INVOICES), policy=books.policy)
     return as_report(store.read(INVOICES).drop("line_no", "changed_at"))
 
 
 def filing_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored filings after late, amended and withdrawn ones were merged in."""
-    store = _working_store(spark, folder, GSTR2A)
-    apply_changes(store, NEXT_MONTH_END, filing_changes=read_changes(spark, folder, feeds.GSTR2A))
+    books = open_books(spark, folder)
+    store = _working_copy(books, GSTR2A)
+    apply_changes(store, books.as_of, filing_changes=read_changes(spark, folder, feeds.GSTR2A))
     return as_report(store.read(GSTR2A).drop("line_no", "changed_at"))
 
 
 def incremental_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The stored reconciliation after both change feeds, with each invoice's earlier status and risk."""
-    store = _working_store(spark, folder, VENDORS, INVOICES, GSTR2A)
-    refresh.refresh_reconciliation(store)
+    books = open_books(spark, folder)
+    store = _working_copy(books, VENDORS, INVOICES, GSTR2A)
+    refresh.refresh_reconciliation(store, books.policy)
     earlier = store.read(GST_RECON).selectExpr(
         "invoice_id", "recon_status AS previous_status", "itc_risk_amount AS previous_risk_amount"
     )
-    _apply_both(store, folder, NEXT_MONTH_END)
+    _apply_both(books, store, books.as_of)
     current = store.read(GST_RECON).select(
         "invoice_id", "vendor_id", "gst_amount", "gst_2a_amount", "recon_status", "itc_risk_amount"
     )
     return as_report(join_null_safe(current, earlier, GST_RECON.key))
 
 
-def incremental_scorecard(spark: SparkSession, folder: str, as_of: date = NEXT_MONTH_END) -> DataFrame:
+def incremental_scorecard(
+    spark: SparkSession, folder: str, exported_on: date = YEAR_END, merged_on: date = NEXT_MONTH_END
+) -> DataFrame:
     """The stored scorecard after both change feeds, with each vendor's earlier score, tier and rank."""
-    store = _working_store(spark, folder, VENDORS, INVOICES, GSTR2A, DELIVERIES)
-    refresh.refresh_scorecard(store)
+    books = open_books(spark, folder, exported_on)
+    store = _working_copy(books, VENDORS, INVOICES, GSTR2A, DELIVERIES)
+    refresh.refresh_scorecard(store, books.policy)
     earlier = store.read(SCORECARD).selectExpr(
         "vendor_id", "composite_score AS previous_score", "tier AS previous_tier", "rank AS previous_rank"
     )
-    _apply_both(store, folder, as_of)
+    _apply_both(books, store, merged_on)
     current = store.read(SCORECARD).selectExpr("* EXCEPT (rank, vendor_name, category, state)", "rank")
     return join_null_safe(current, earlier, SCORECARD.key)
 
 
-def risk_flag_changes(spark: SparkSession, folder: str, as_of: date = NEXT_MONTH_END) -> DataFrame:
+def risk_flag_changes(
+    spark: SparkSession, folder: str, exported_on: date = YEAR_END, merged_on: date = NEXT_MONTH_END
+) -> DataFrame:
     """The risk flags that both change feeds raise or clear, which are the only ones worth an alert."""
-    store = _working_store(spark, folder, VENDORS, INVOICES, GSTR2A, DELIVERIES)
-    refresh.refresh_derived_tables(store)
-    _apply_both(store, folder, as_of)
+    books = open_books(spark, folder, exported_on)
+    store = _working_copy(books, VENDORS, INVOICES, GSTR2A, DELIVERIES)
+    refresh.refresh_derived_tables(store, books.policy)
+    _apply_both(books, store, merged_on)
     return store.read(RISK_FLAG_CHANGES).drop("as_of")
 
 
 def vendor_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored, dated versions of every vendor after the updates were merged in."""
-    store = _working_store(spark, folder, VENDORS)
+    store = _working_copy(open_books(spark, folder), VENDORS)
     merge_vendor_updates(store, read_changes(spark, folder, feeds.VENDORS))
     return store.read(VENDOR_HISTORY)
 
 
 def invoice_vendor_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice judged by the GSTIN and payment terms that its vendor had on the invoice date."""
-    books = Books(spark, folder)
+    books = open_books(spark, folder)
     records = history.vendor_records(books.vendors, read_changes(spark, folder, feeds.VENDORS))
-    return history.invoices_with_version(books.invoices, history.vendor_versions(records))
+    return history.invoices_with_version(books.invoices, history.vendor_versions(records), books.policy)
 
 
-def _working_store(spark: SparkSession, folder: str, *tables: Table) -> TableStore:
-    books, store = Books(spark, folder), TableStore(spark, working_folder(spark, "processed"))
-    concurrently(spark, (partial(store.write, table, getattr(books, table.name)) for table in tables))
+def _working_copy(books: Books, *tables: Table) -> TableStore:
+    store = TableStore(books.spark, working_folder(books.spark, "processed"))
+    concurrently(books.spark, (partial(store.write, table, getattr(books, table.name)) for table in tables))
     return store
 
 
-def _apply_both(store: TableStore, folder: str, as_of: date) -> None:
-    apply_changes(store, as_of, *(read_changes(store.spark, folder, feed) for feed in (feeds.INVOICES, feeds.GSTR2A)))
+def _apply_both(books: Books, store: TableStore, as_of: date) -> None:
+    loads = (read_changes(books.spark, books.folder, feed) for feed in (feeds.INVOICES, feeds.GSTR2A))
+    apply_changes(store, as_of, *loads, policy=books.policy)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from procurelens.books import open_books
 from procurelens.functions.parsing import read_amount, read_date, read_number, read_text

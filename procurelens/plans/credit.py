@@ -33,7 +33,7 @@ def itc_exposure_at_month_ends(spark: SparkSession, folder: str, as_of: date = Y
 def itc_reversal_unpaid(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Matched invoices whose credit must be given back because the supplier wasn't paid within 180 days."""
     books = open_books(spark, folder)
-    return as_report(credit.reversals_for_non_payment(books.invoices, books.gstr2a, books.vendors, as_of))
+    return as_report(credit.reversals_for_non_payment(books.invoices, books.gstr2a, books.vendors, as_of, books.policy))
 
 
 def itc_claim_deadlines(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from procurelens.operators import reports
 from procurelens.operators.keyed import stack
 from procurelens.operators.reports import ScorecardView
 from procurelens.plans.output import as_report
+from procurelens.policy import YEAR_END
 
 SAVED_VIEWS = (
     ScorecardView(),
@@ -20,20 +22,20 @@ SAVED_VIEWS = (
 )
 
 
-def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The headline figures: vendors, mean score, match rate, total spend and on-time rate."""
-    books = open_books(spark, folder).shared()
+    books = open_books(spark, folder, as_of).shared()
     return reports.overview_kpis(books.scores, books.itc_summary, books.billed, books.deliveries)
 
 
-def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def tier_distribution(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The number of vendors per tier, from best to worst."""
-    return reports.tier_distribution(open_books(spark, folder).scores)
+    return reports.tier_distribution(open_books(spark, folder, as_of).scores)
 
 
-def category_scores(spark: SparkSession, folder: str) -> DataFrame:
+def category_scores(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The purchasing categories, ranked by their vendors' mean composite score."""
-    return as_report(reports.category_scores(open_books(spark, folder).scores))
+    return as_report(reports.category_scores(open_books(spark, folder, as_of).scores))
 
 
 def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +43,18 @@ def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_categories(open_books(spark, folder).vendors)
 
 
-def scorecard_filter(spark: SparkSession, folder: str, views: Sequence[Sequence] = SAVED_VIEWS) -> DataFrame:
+def scorecard_filter(
+    spark: SparkSession, folder: str, views: Sequence[Sequence] = SAVED_VIEWS, as_of: date = YEAR_END
+) -> DataFrame:
     """The scorecard under each view (category, tier, minimum score); `setting` numbers the views from 1."""
-    scorecard = open_books(spark, folder).scorecard
+    scorecard = open_books(spark, folder, as_of).scorecard
     shown = (reports.filter_scorecard(scorecard, ScorecardView(*view)) for view in views)
     return stack(*(rows.select(F.lit(number).alias("setting"), "*") for number, rows in enumerate(shown, 1)))
 
 
-def top_vendors(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+def top_vendors(spark: SparkSession, folder: str, top_n: int = 10, as_of: date = YEAR_END) -> DataFrame:
     """The best vendors with their score breakdown."""
-    return reports.top_vendors(open_books(spark, folder).scores, top_n)
+    return reports.top_vendors(open_books(spark, folder, as_of).scores, top_n)
 
 
 def recon_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +77,11 @@ def itc_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.itc_report(open_books(spark, folder).itc_summary)
 
 
-def flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+def flag_counts(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The number of risk flags by severity."""
-    return reports.flag_counts(open_books(spark, folder).risk_flags)
+    return reports.flag_counts(open_books(spark, folder, as_of).risk_flags)
 
 
-def flag_report(spark: SparkSession, folder: str, severity: str | None = None) -> DataFrame:
+def flag_report(spark: SparkSession, folder: str, severity: str | None = None, as_of: date = YEAR_END) -> DataFrame:
     """The risk flags as a work list, most severe first, or only those of one severity."""
-    return reports.flag_report(open_books(spark, folder).risk_flags, severity)
+    return reports.flag_report(open_books(spark, folder, as_of).risk_flags, severity)

@@ -46,9 +46,9 @@ def spend_forecast(spark: SparkSession, folder: str, first_month: date = LAST_QU
     return as_report(forecast.forecast_spend(books.invoices, books.vendors, first_month, months))
 
 
-def vendor_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def vendor_segments(spark: SparkSession, folder: str, count: int = 5, as_of: date = YEAR_END) -> DataFrame:
     """Vendors clustered by their four dimension scores."""
-    return segments.segment_vendors(open_books(spark, folder).scores, count)
+    return segments.segment_vendors(open_books(spark, folder, as_of).scores, count)
 
 
 def invoice_anomaly_scores(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:

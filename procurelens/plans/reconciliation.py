@@ -58,13 +58,14 @@ def recon_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_rule_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """The invoices that make a vendor's GST score differ from its match rate."""
-    return as_report(filings.match_rule_disagreements(open_books(spark, folder).gst_recon))
+    books = open_books(spark, folder)
+    return as_report(filings.match_rule_disagreements(books.gst_recon, books.policy))
 
 
 def two_way_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Books against filings and filings against books, by supplier GSTIN as well as number."""
-    books = open_books(spark, folder)
-    return as_report(filings.reconcile_both_ways(books.invoices, read_export(spark, folder, GSTR2A), books.vendors))
+    books, raw_filings = open_books(spark, folder), read_export(spark, folder, GSTR2A)
+    return as_report(filings.reconcile_both_ways(books.invoices, raw_filings, books.vendors, books.policy))
 
 
 def filings_not_in_books(spark: SparkSession, folder: str) -> DataFrame:

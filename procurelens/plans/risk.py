@@ -29,9 +29,11 @@ def vendor_risk_digest(spark: SparkSession, folder: str, as_of: date = YEAR_END)
     return as_report(flags.risk_digest(books.risk_flags, books.scores, books.spend, books.itc_summary))
 
 
-def flag_low_score(spark: SparkSession, folder: str, threshold: float = STANDARD.min_composite_score) -> DataFrame:
+def flag_low_score(
+    spark: SparkSession, folder: str, threshold: float = STANDARD.min_composite_score, as_of: date = YEAR_END
+) -> DataFrame:
     """Vendors whose composite score is below the threshold."""
-    return flags.raise_flags(open_books(spark, folder).scores, flags.low_score(threshold))
+    return flags.raise_flags(open_books(spark, folder, as_of).scores, flags.low_score(threshold))
 
 
 def flag_poor_delivery(spark: SparkSession, folder: str, threshold: float = STANDARD.min_delivery_score) -> DataFrame:

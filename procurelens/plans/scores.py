@@ -20,7 +20,8 @@ def vendor_scorecard(spark: SparkSession, folder: str, as_of: date = YEAR_END) -
 
 def payment_score(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Each vendor's payment score, from its late and overdue rates."""
-    return scoring.payment_score(open_books(spark, folder, as_of).invoices)
+    books = open_books(spark, folder, as_of)
+    return scoring.payment_score(books.invoices, books.policy)
 
 
 def delivery_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
 def gst_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's compliance score: the share of its invoices that it filed as booked."""
     books = open_books(spark, folder)
-    return scoring.gst_score(books.invoices, books.gstr2a)
+    return scoring.gst_score(books.invoices, books.gstr2a, books.policy)
 
 
 def payment_rates(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
@@ -47,7 +48,7 @@ def payment_rates(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> D
 def gst_tolerance_match(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each invoice counts as filed for its vendor's compliance score."""
     books = open_books(spark, folder)
-    matched = scoring.is_filed_as_booked().alias("gst_matched")
+    matched = scoring.is_filed_as_booked(books.policy).alias("gst_matched")
     filed = with_filing(books.invoices, books.gstr2a)
     return as_report(filed.select("invoice_id", "vendor_id", "gst_amount", "gst_2a_amount", matched))
 
@@ -84,7 +85,8 @@ def tier_migration(spark: SparkSession, folder: str, as_of: date = YEAR_END) ->
 
 def weight_sensitivity(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Each vendor's score, tier and rank under the standard weights and under three others."""
-    return trends.weight_sensitivity(open_books(spark, folder, as_of).scores)
+    books = open_books(spark, folder, as_of)
+    return trends.weight_sensitivity(books.scores, policy=books.policy)
 
 
 def rolling_delivery_performance(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
@@ -94,4 +96,4 @@ def rolling_delivery_performance(spark: SparkSession, folder: str, days: int = 9
 
 def _quarterly_scores(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     books = open_books(spark, folder, as_of)
-    return trends.quarterly_scores(books.vendors, books.invoices, books.gstr2a, books.deliveries)
+    return trends.quarterly_scores(books.vendors, books.invoices, books.gstr2a, books.deliveries, books.policy)

@@ -29,9 +29,9 @@ def top_spend_vendors(
     return as_report(spend.top_spend_vendors(open_books(spark, folder).spend, top_n, threshold_pct))
 
 
-def spend_pareto(spark: SparkSession, folder: str) -> DataFrame:
+def spend_pareto(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Vendors classed as A, B or C by cumulative spend, next to their tier."""
-    books = open_books(spark, folder).shared()
+    books = open_books(spark, folder, as_of).shared()
     return as_report(spend.pareto_classes(books.spend, books.scores))
 
 
@@ -43,9 +43,9 @@ def category_concentration(
     return as_report(spend.category_concentration(books.spend, books.vendors, threshold_pct))
 
 
-def alternative_vendors(spark: SparkSession, folder: str, per_vendor: int = 3) -> DataFrame:
+def alternative_vendors(spark: SparkSession, folder: str, per_vendor: int = 3, as_of: date = YEAR_END) -> DataFrame:
     """For each poor vendor, the best ones of its category and state to which its spend could move."""
-    books = open_books(spark, folder).shared()
+    books = open_books(spark, folder, as_of).shared()
     return as_report(spend.alternative_vendors(materialize(books.scores), books.vendors, books.spend, per_vendor))
 
 
@@ -68,7 +68,7 @@ def daily_open_payables(spark: SparkSession, folder: str, as_of: date = YEAR_END
 def payment_holds(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The unpaid invoices whose GST should be held back because its credit is at risk."""
     books = open_books(spark, folder)
-    return as_report(payables.payment_holds(books.invoices, books.gstr2a, books.vendors, as_of))
+    return as_report(payables.payment_holds(books.invoices, books.gstr2a, books.vendors, as_of, books.policy))
 
 
 def late_payments_by_terms(spark: SparkSession, folder: str) -> DataFrame:

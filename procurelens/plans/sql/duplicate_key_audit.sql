@@ -1,5 +1,6 @@
 -- uses: exported_rows, missing_markers
-SELECT feed, CASE feed WHEN 'vendors' THEN vendor_id WHEN 'invoices' THEN invoice_id ELSE invoice_number END AS key_value,
+SELECT feed,
+    CASE feed WHEN 'vendors' THEN vendor_id WHEN 'invoices' THEN invoice_id ELSE invoice_number END AS key_value,
     sum(copies)::BIGINT AS row_count, count(*) AS version_count,
     min(first_line) AS kept_line_no, max(last_line) AS last_line_no
 FROM (

@@ -1,7 +1,8 @@
 -- uses: reconciled
 SELECT category, digit, len(list_filter(digits, lambda seen: seen = digit)) AS invoice_count,
     invoice_count / len(digits) AS share, log10(digit + 1) - log10(digit) AS expected_share,
-    (invoice_count - len(digits) * expected_share) / sqrt(len(digits) * expected_share * (1 - expected_share)) AS z_score
+    (invoice_count - len(digits) * expected_share) / sqrt(len(digits) * expected_share * (1 - expected_share))
+        AS z_score
 FROM (
     SELECT category, list(left(total_amount::VARCHAR, 1)::INTEGER) AS digits, unnest(range(1, 10))::INTEGER AS digit
     FROM reconciled

@@ -3,7 +3,8 @@ SELECT run, vendor_id, vendor_name, 'Low composite score' AS flag, 'High' AS sev
     printf('Score: %.1f', composite_score) AS detail
 FROM scorecard_by_run WHERE composite_score < 60
 UNION ALL
-SELECT run, vendor_id, vendor_name, 'Poor delivery performance', 'Medium', printf('Delivery score: %.1f', delivery_score)
+SELECT run, vendor_id, vendor_name, 'Poor delivery performance', 'Medium',
+    printf('Delivery score: %.1f', delivery_score)
 FROM scorecard_by_run WHERE delivery_score < 65
 UNION ALL
 SELECT run, vendor_id, vendor_name, 'Low GST compliance', 'Medium', printf('GST score: %.1f', gst_score)

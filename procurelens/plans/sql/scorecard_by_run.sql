@@ -3,7 +3,8 @@ SELECT run, row_number() OVER (PARTITION BY run ORDER BY composite DESC, vendor_
     vendor_id, vendor_name, category, state, COLUMNS('_score$')::DOUBLE, composite::DOUBLE AS composite_score,
     ['Poor', 'Average', 'Good', 'Excellent'][len(list_filter([0, 60, 75, 90], lambda low: composite >= low))] AS tier
 FROM (
-    SELECT *, round(0.25 * payment_score + 0.30 * delivery_score + 0.25 * quality_score + 0.20 * gst_score, 1) AS composite
+    SELECT *,
+        round(0.25 * payment_score + 0.30 * delivery_score + 0.25 * quality_score + 0.20 * gst_score, 1) AS composite
     FROM (
         SELECT run, vendor_id, vendor_name, category, state,
             round(if(COLUMNS('_score$') IS NULL, 50, COLUMNS('_score$'))::DECIMAL(18, 9), 1)

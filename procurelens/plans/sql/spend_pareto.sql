@@ -5,7 +5,8 @@ SELECT vendor_id, amount::DOUBLE AS spend, spend_rank, 100 * so_far / everything
          ELSE 'C' END AS spend_class,
     tier
 FROM (
-    SELECT *, row_number() OVER largest AS spend_rank, sum(amount) OVER largest AS so_far, sum(amount) OVER () AS everything
+    SELECT *, row_number() OVER largest AS spend_rank, sum(amount) OVER largest AS so_far,
+        sum(amount) OVER () AS everything
     FROM spend_by_vendor
     WHERE amount > 0
     WINDOW largest AS (ORDER BY amount DESC, vendor_id)

@@ -5,11 +5,11 @@ SELECT scenario, vendor_id, composite::DOUBLE AS composite_score,
     standard_rank - rank AS rank_change
 FROM (
     SELECT scenario, vendor_id, rank AS standard_rank,
-        round((w[1] * payment_score + w[2] * delivery_score + w[3] * quality_score + w[4] * gst_score)::DECIMAL(18, 9), 1)
-            AS composite
+        round((list_dot_product(percents, dimensions) / 100)::DECIMAL(18, 9), 1) AS composite
     FROM (
-        SELECT *, unnest(['standard', 'equal', 'operations', 'compliance']) AS scenario,
-            unnest([[0.25, 0.30, 0.25, 0.20], [0.25, 0.25, 0.25, 0.25], [0.1, 0.4, 0.4, 0.1], [0.2, 0.2, 0.2, 0.4]]) AS w
+        SELECT *, [payment_score, delivery_score, quality_score, gst_score] AS dimensions,
+            unnest(['standard', 'equal', 'operations', 'compliance']) AS scenario,
+            unnest([[25, 30, 25, 20], [25, 25, 25, 25], [10, 40, 40, 10], [20, 20, 20, 40]]) AS percents
         FROM vendor_scorecard
     )
 )

@@ -15,7 +15,8 @@ from procurelens.sources.feeds import FEEDS
 # A quote opens a quoted field only at the field's start, and a lone CR is ordinary text. The
 # quantifiers are possessive, which keeps matching linear and off the stack for any length of field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# A record, after any byte order mark and empty lines before it.
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from procurelens.functions.numbers import total
 from procurelens.operators.cleaning import is_overdue
 from procurelens.operators.keyed import stack
-from procurelens.operators.patches import live_rows
+from procurelens.operators.patches import as_patch, live_rows
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import materialize_sized, working_folder
 from procurelens.sources.store import INVOICES, Table, TableStore
@@ -21,34 +21,40 @@ OPEN_PAYABLES = Table("open_payables", ("vendor_id",))
 # What each unpaid invoice adds to a balance, so that a change can take it out again.
 OPEN_INVOICES = Table("open_invoices", ("invoice_id",))
 
+_TERMS = ("vendor_id", "total_amount", "due_date", "payment_date")
+
 
 def track_open_payables(store: TableStore, inbox: Inbox, as_of: date, every: str | None = None) -> StreamingQuery:
     """Keep `open_payables` current, starting from the stored invoices. A vendor with nothing open has no row.
 
     The state holds the newest change of each invoice, so repeated and overtaken changes do nothing.
-    `as_of` decides what is overdue and must stay the same when the stream is resumed.
+    `as_of` decides what is overdue. If the stream is resumed with a later day, its next batch catches up.
     """
-    item = ["invoice_id", "vendor_id", "total_amount", is_overdue(as_of).alias("is_overdue")]
-    if not store.exists(OPEN_PAYABLES):
+    overdue = is_overdue(as_of)
+    item = ["invoice_id", *_TERMS, overdue.alias("is_overdue")]
+    is_new = not store.exists(OPEN_PAYABLES)
+    if is_new:
         store.write(OPEN_INVOICES, store.read(INVOICES).where("payment_date IS NULL").select(*item))
         opening = store.read(OPEN_INVOICES)
         store.write(OPEN_PAYABLES, _balance_changes(opened=opening, closed=opening.limit(0)))
 
-    version = F.struct("changed_at", "change_no", "is_deleted", "vendor_id", "total_amount", "due_date", "payment_date")
     newest = (
         feeds.INVOICES.typed(inbox.read(store.spark, feeds.INVOICES.change_schema))
         .where("invoice_id IS NOT NULL")
         .groupBy("invoice_id")
-        .agg(F.max(version).alias("newest"))
+        .agg(F.max(F.struct("changed_at", "change_no", "is_deleted", *_TERMS)).alias("newest"))
         .select("invoice_id", "newest.*")
         .select(*item, F.expr("is_deleted OR payment_date IS NOT NULL AS is_deleted"))
     )
-    scratch = working_folder(store.spark, "batch")
+    scratch, is_caught_up = working_folder(store.spark, "batch"), is_new
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        patch = materialize_sized(batch, scratch)
-        replaced = store.read(OPEN_INVOICES, before=batch_id).join(patch, "invoice_id", "left_semi")
-        moves = _balance_changes(opened=live_rows(patch), closed=replaced)
+        nonlocal is_caught_up
+        patch, stored = materialize_sized(batch, scratch), store.read(OPEN_INVOICES, before=batch_id)
+        if not is_caught_up:
+            fell_due = stored.where(F.col("is_overdue") != overdue).join(patch, "invoice_id", "left_anti")
+            patch, is_caught_up = stack(patch, as_patch(fell_due.select(*item))), True
+        moves = _balance_changes(opened=live_rows(patch), closed=stored.join(patch, "invoice_id", "left_semi"))
         balances = add_to_stored(store, OPEN_PAYABLES, moves, batch_id)
         store.upsert(OPEN_PAYABLES, balances.withColumn("is_deleted", F.expr("open_count = 0")), batch_id)
         store.upsert(OPEN_INVOICES, patch, batch_id)

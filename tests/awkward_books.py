@@ -15,8 +15,9 @@ from tests.builders import change, delivery, filing, invoice, vendor, vendor_upd
 MISSING = [None, "", "NA", "#N/A N/A", "null", "-nan", "1.#IND", "<NA>"]
 ODD_DATES = ["2024-02-30", "01/02/2024", " 2024-02-29 ", "2024-1-5", "2024", "2024-05-01\n", "0000-01-01", "1999-12-31"]
 ODD_DATES += ["2024-05-01 10:00", "\t2024-05-01", "2025-03-31", "2025-04-01", "2023-03-31", "2031-01-01", "TBD"]
-ODD_NUMBERS = ["0", "-0", "1e3", "1.5E-2", " 12 ", "+7", ".5", "5.", "0.005", "-0.005", "1.994999", "1e15", "99999999999.99"]
-ODD_NUMBERS += ["1,000", "₹5", "(5)", "inf", "Infinity", "1d", "0x10", "१२", "1e", "1 2", "12\n", "1e999", "1_0", "-1000"]
+ODD_NUMBERS = ["0", "-0", "1e3", "1.5E-2", " 12 ", "+7", ".5", "5.", "0.005", "-0.005", "1.994999", "-1000"]
+ODD_NUMBERS += ["1,000", "₹5", "(5)", "inf", "Infinity", "1d", "0x10", "१२", "1e", "1 2", "12\n", "1_0"]
+ODD_NUMBERS += ["1e15", "99999999999.99", "1e999"]
 ODD_TEXTS = [" ", "na", "Ünï 名", "😀", "～", 'say "hi", twice', "two\nlines", "back\\slash", "#note", " padded "]
 GSTINS = [f"{state}ABCDE{number}F1Z{check}" for state in (41, 42) for number in range(1230, 1242) for check in "5A"]
 
@@ -45,14 +46,15 @@ def write_awkward_exports(folder: Path, seed: int) -> str:
             vendor_id,
             category=pick(["Packaging", "Packaging", "Freight", "freight", "Zinc"]),
             state=pick(["North", "South"]),
-            gstin=pick([gstin] * 6 + [f"\t{gstin.lower()} ", gstin[1:], f"{gstin}\n"]),
+            gstin=pick([gstin] * 6 + [f"\t{gstin.lower()}\N{NBSP}", gstin[1:], f"{gstin}\n"]),
             payment_terms_days=pick([15, 30, 45, 30.0, 30.5, 3e9, -5]),
             contact_email=pick([f"desk{chance.randrange(60)}@firm.example", " DESK1@firm.example", "not given"]),
         )
         return spoil(row)
 
     def some_invoice(number: int) -> dict:
-        day, amount, rate = some_day(), pick([1000, 1000, 1010, 990, 1250, 20000, 5_000_000, -500]), pick([0, 5, 18, 18])
+        day, rate = some_day(), pick([0, 5, 18, 18])
+        amount = pick([1000, 1000, 1010, 990, 1250, 20000, 5_000_000, -500])
         gst = Decimal(amount * rate) / 100 + pick([0] * 6 + [1, Decimal("1.01"), Decimal("0.5")])
         paid = pick([None, *(day + timedelta(days) for days in (-3, 0, 20, 30, 31, pick([46, 180, 181])))])
         return invoice(

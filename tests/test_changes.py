@@ -57,7 +57,8 @@ def test_loads_may_overlap_and_come_in_any_order(store, loads, awkward_folder):
     store.max_patches = 2
     apply_changes(store, date(2025, 4, 10), invoice_changes.where("change_no >= 70"))
     apply_changes(store, date(2025, 4, 20), filing_changes=filing_changes.where("change_no % 2 = 0"))
-    apply_changes(store, NEXT_MONTH_END, invoice_changes.where("change_no < 90"), filing_changes.where("change_no % 2 = 1"))
+    rest = (invoice_changes.where("change_no < 90"), filing_changes.where("change_no % 2 = 1"))
+    apply_changes(store, NEXT_MONTH_END, *rest)
     assert_up_to_date(store, awkward_folder)
 
 
@@ -93,7 +94,8 @@ def test_a_backdated_update_corrects_stored_periods(spark, exports, store):
     folder = exports(vendors=[vendor()], vendor_updates=updates)
     store.write(VENDORS, Books(spark, folder).vendors)
     march, june, always = date(2024, 3, 1), date(2024, 6, 1), [(1, None, None, 30)]
-    for number, periods in enumerate([always, [(1, None, march, 30), (2, march, june, 60), (3, june, None, 30)], always], 1):
+    interrupted = [(1, None, march, 30), (2, march, june, 60), (3, june, None, 30)]
+    for number, periods in enumerate([always, interrupted, always], 1):
         merge_vendor_updates(store, read_changes(spark, folder, feeds.VENDORS).where(f"change_no = {number}"))
         stored = store.read(VENDOR_HISTORY).select("version_no", "valid_from", "valid_to", "payment_terms_days")
         assert_same_rows(stored, periods)

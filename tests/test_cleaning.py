@@ -24,8 +24,8 @@ def test_the_first_row_of_a_key_wins_whole(spark, exports):
 
 
 def test_a_later_row_neither_mends_a_vendor_nor_amends_a_filing(spark, exports):
-    folder = exports(vendors=[vendor(gstin=None), vendor()], gstr2a=[filing(supplier_gstin=" x "), filing(gst_amount=1)])
-    books = Books(spark, folder)
+    filings = [filing(supplier_gstin=" x "), filing(gst_amount=1)]
+    books = Books(spark, exports(vendors=[vendor(gstin=None), vendor()], gstr2a=filings))
     assert_same_rows(books.vendors.select("gstin", "gstin_valid"), [(None, False)])
     assert_same_rows(books.gstr2a.select("supplier_gstin", "gst_amount"), [(" x ", 180)])
 
@@ -56,7 +56,8 @@ def test_payment_flags(spark, exports):
 
 
 def test_the_late_payment_limit_follows_the_policy(spark, exports):
-    assert Books(spark, exports(invoices=[invoice()]), policy=Policy(late_after_days=18)).invoices.first().is_late_payment
+    books = Books(spark, exports(invoices=[invoice()]), policy=Policy(late_after_days=18))
+    assert books.invoices.first().is_late_payment
 
 
 def test_deliveries_keep_repeats_and_get_their_measures(spark, exports):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from procurelens import plans
@@ -14,9 +16,10 @@ from tests.builders import arrow_table, change, delivery, filing, invoice, vendo
 
 
 def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path, capsys):
-    drop = write_drop(tmp_path / "raw", {VENDORS: [vendor()], INVOICES: [invoice()], GSTR2A: [], DELIVERIES: [delivery()]})
-    loads = exports(gstr2a_updates=[change(1, 1, filing())], vendor_updates=[vendor_update(1, "2024-01-01", vendor(state="South"))])
-    (tmp_path / "policy.json").write_text('{"max_itc_at_risk": 100}')
+    feeds = {VENDORS: [vendor()], INVOICES: [invoice()], GSTR2A: [], DELIVERIES: [delivery()]}
+    drop = write_drop(tmp_path / "raw", feeds)
+    moved = vendor_update(1, "2024-01-01", vendor(state="South"))
+    loads = exports(gstr2a_updates=[change(1, 1, filing())], vendor_updates=[moved])
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("invoices", [invoice()]), tmp_path / "inbox" / "first.parquet")
 
@@ -28,9 +31,10 @@ def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path
 
     run(f"refresh --raw {drop} --as-of 2025-03-31")
     assert credit_flags() == 0
-    run(f"flag --policy {tmp_path}/policy.json")
+    Path(store.folder, "policy.json").write_text('{\n"max_itc_at_risk": 100\n}')
+    run("flag")
     assert credit_flags() == 1
-    run(f"apply-changes --filings {loads}/gstr2a_updates.parquet --policy {tmp_path}/policy.json")
+    run(f"apply-changes --filings {loads}/gstr2a_updates.parquet")
     assert credit_flags() == 0
     run(f"vendor-history --updates {loads}/vendor_updates.parquet")
     assert store.read(VENDOR_HISTORY).count() == 2
@@ -40,7 +44,7 @@ def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path
     assert main(["report", "top_vendors", store.folder, "--set", "top_n=1"]) == 0
     assert "Excellent" in capsys.readouterr().out
     out = str(tmp_path / "payables")
-    main(["report", "daily_open_payables", store.folder, "--set", "as_of=2024-04-30", "--out", out, "--format", "csv"])
+    main(["report", "daily_open_payables", store.folder, "--as-of", "2024-04-30", "--out", out, "--format", "csv"])
     assert spark.read.csv(out, header=True).count() == 396
 
 

@@ -21,7 +21,8 @@ def test_active_counts_are_within_five_percent(spark, exports, sample_folder, aw
     periods = defaultdict(list)
     for row in Books(spark, folder).invoices.where("invoice_date IS NOT NULL").collect():
         day = row.invoice_date
-        for period in [("month", day.replace(day=1)), ("year", date(day.year - (day.month < 4), 4, 1)), ("total", None)]:
+        year_start = date(day.year - (day.month < 4), 4, 1)
+        for period in [("month", day.replace(day=1)), ("year", year_start), ("total", None)]:
             periods[period].append(row)
 
     estimates = approx_active_counts(spark, folder).collect()

@@ -17,7 +17,13 @@ from tests.comparison import assert_same_rows, rows_of
     ("rule", "column", "silent", "firing", "expected"),
     [
         (flags.low_score, "composite_score double", 60.0, 59.9, ("Low composite score", "High", "Score: 59.9")),
-        (lambda: flags.low_score(46), "composite_score double", 46.0, 45.0, ("Low composite score", "High", "Score: 45.0")),
+        (
+            lambda: flags.low_score(46),
+            "composite_score double",
+            46.0,
+            45.0,
+            ("Low composite score", "High", "Score: 45.0"),
+        ),
         (
             flags.poor_delivery,
             "delivery_score double",

@@ -30,13 +30,14 @@ def test_only_exact_markers_are_missing(check):
 
 
 def test_dates_must_be_real_iso_days(check):
-    unreadable = ["2023-02-29", "2024", "2024-1-5", "05-01-2024", "2024-05-01T10:00", "2024-05-01\n", "0000-01-01", None]
+    unreadable = ["2023-02-29", "2024", "2024-1-5", "05-01-2024", "2024-05-01T10:00", "2024-05-01\n", "0000-01-01"]
     readable = {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
-    check(parsing.read_date("value"), dict.fromkeys(unreadable) | readable)
+    check(parsing.read_date("value"), dict.fromkeys([*unreadable, None]) | readable)
 
 
 def test_numbers_must_be_plain_numerals_in_range(check):
-    unreadable = ["NaN", "inf", "1d", "0x1p3", "1,000", "१२", "\t1", "1\n", ".", "1e", "1e15", "-1000000000000000", "1e999"]
+    unreadable = ["NaN", "inf", "1d", "0x1p3", "1,000", "१२", "\t1", "1\n", ".", "1e", None]
+    unreadable += ["1e15", "-1000000000000000", "1e999"]
     readable = {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "2E3": 2000.0, "0000000000000000007": 7.0, "9.9e14": 9.9e14}
     check(parsing.read_number("value"), dict.fromkeys(unreadable) | readable)
 
@@ -55,11 +56,13 @@ def test_amounts_round_half_away_from_zero_from_their_text(check):
 
 
 def test_whole_numbers_must_fit_an_int(check):
-    check(parsing.read_whole_number("value"), {"30.0": 30, "3e1": 30, "-5": -5, "30.5": None, "3e9": None, "Net 30": None})
+    cases = {"30.0": 30, "3e1": 30, "-5": -5, "30.5": None, "3e9": None, "Net 30": None}
+    check(parsing.read_whole_number("value"), cases)
 
 
 def test_scores_round_half_up_despite_float_error(check):
-    check(numbers.round_score(F.col("value")), {74.14999999999999: 74.2, 74.1499: 74.1, 0.25: 0.3, None: None}, "double")
+    cases = {74.14999999999999: 74.2, 74.1499: 74.1, 0.25: 0.3, None: None}
+    check(numbers.round_score(F.col("value")), cases, "double")
 
 
 def test_clip_keeps_null(check):
@@ -82,7 +85,7 @@ def test_canonical_invoice_numbers(check):
 
 
 def test_gstins_are_tidied_before_the_format_check(check):
-    valid = [GSTIN, f"\t {GSTIN.lower()} ", f"{GSTIN}\n"]
+    valid = [GSTIN, f"\t {GSTIN.lower()}\N{NBSP}\N{EM SPACE}", f"{GSTIN}\n"]
     invalid = [None, GSTIN[:14], GSTIN + "A", "41ABCDE1234FAZA", "४१ABCDE1234F1ZA", "41ABCDE 1234F1ZA"]
     expression = gstin.is_well_formed(gstin.tidy_gstin(F.col("value")))
     check(expression, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
@@ -93,7 +96,8 @@ def test_check_character(check):
 
 
 def test_tax_calendar(check):
-    years = {date(2025, 3, 31): date(2024, 4, 1), date(2025, 4, 1): date(2025, 4, 1), date(2024, 5, 31): date(2024, 4, 1)}
+    years = {date(2025, 3, 31): date(2024, 4, 1), date(2024, 5, 31): date(2024, 4, 1)}
+    years[date(2025, 4, 1)] = date(2025, 4, 1)
     check(periods.financial_year_start("value"), years, "date")
     check(periods.filing_due_date("value"), {date(2024, 12, 31): date(2025, 1, 11)}, "date")
     assert periods.previous_year_start(date(2025, 3, 31)) == date(2023, 4, 1)

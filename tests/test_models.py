@@ -45,13 +45,15 @@ def per_vendor_baseline(training, held_out: pd.DataFrame, statistic: str) -> pd.
 
 def test_missing_filings_are_ranked_as_well_as_by_vendor_share(spark, sample):
     held_out = predictions.missing_filing_model(spark, sample.folder).where("year(invoice_date) = 2024").toPandas()
-    training = sample.gst_recon.where(F.col("invoice_date") < SECOND_HALF).selectExpr("vendor_id", "isnull(gst_2a_amount)")
+    earlier = sample.gst_recon.where(F.col("invoice_date") < SECOND_HALF)
+    training = earlier.selectExpr("vendor_id", "gst_2a_amount IS NULL")
     baseline = area_under_curve(held_out.is_unfiled, per_vendor_baseline(training, held_out, "mean"))
     assert area_under_curve(held_out.is_unfiled, held_out.probability) >= baseline - 0.01
 
 
 def test_missed_deliveries_are_ranked_as_well_as_by_vendor_share(spark, sample):
-    held_out = predictions.late_delivery_model(spark, sample.folder).where(F.col("promised_date") <= YEAR_END).toPandas()
+    predicted = predictions.late_delivery_model(spark, sample.folder)
+    held_out = predicted.where(F.col("promised_date") <= YEAR_END).toPandas()
     training = sample.deliveries.where(F.col("promised_date") < SECOND_HALF).selectExpr("vendor_id", "NOT on_time")
     baseline = area_under_curve(held_out.is_missed, per_vendor_baseline(training, held_out, "mean"))
     assert area_under_curve(held_out.is_missed, held_out.probability) >= baseline - 0.01
@@ -62,8 +64,8 @@ def test_payment_days_are_about_as_close_as_the_vendor_median(spark, sample):
     held_out = predictions.payment_days_model(spark, sample.folder).dropna(subset="days_to_payment").toPandas()
     training = sample.invoices.where((F.col("invoice_date") < SECOND_HALF) & (F.col("payment_date") < SECOND_HALF))
     baseline = per_vendor_baseline(training.select("vendor_id", "days_to_payment"), held_out, "median")
-    error, baseline_error = ((held_out.days_to_payment - days).abs().mean() for days in (held_out.predicted_days, baseline))
-    assert error <= 1.02 * baseline_error
+    actual = held_out.days_to_payment
+    assert (actual - held_out.predicted_days).abs().mean() <= 1.02 * (actual - baseline).abs().mean()
 
 
 def test_spend_forecast_beats_last_years_mean(spark, sample_folder):
@@ -80,7 +82,8 @@ def test_cash_needs_cover_what_is_open_and_beat_the_due_dates(spark, sample):
     open_then = sample.invoices.where(
         f"invoice_id IS NOT NULL AND invoice_date <= '{as_of}' AND NOT coalesce(payment_date <= '{as_of}', false)"
     )
-    paid, due = (dict(open_then.groupBy(F.trunc(day, "week")).count().collect()) for day in ("payment_date", "due_date"))
+    paid = dict(open_then.groupBy(F.trunc("payment_date", "week")).count().collect())
+    due = dict(open_then.groupBy(F.trunc("due_date", "week")).count().collect())
     expected = dict(predictions.cash_needs_forecast(spark, sample.folder, as_of).drop("expected_amount").collect())
     weeks = [as_of + timedelta(days=1, weeks=n) for n in range(10)]
     error, baseline_error = (sum(abs(plan.get(w, 0) - paid.get(w, 0)) for w in weeks) for plan in (expected, due))
@@ -125,8 +128,9 @@ def test_forecast_never_sees_the_forecast_months(awkward):
 
 
 def test_young_books_are_forecast_at_their_level(spark, exports):
-    rows = [invoice("I1", invoice_date="2024-11-05", total_amount=100), invoice("I2", invoice_date="2024-12-05", total_amount=300)]
-    assert [row.forecast_spend for row in predictions.spend_forecast(spark, exports(invoices=rows)).collect()] == [200] * 3
+    bills = {"2024-11-05": 100, "2024-12-05": 300}
+    folder = exports(invoices=[invoice(day, invoice_date=day, total_amount=amount) for day, amount in bills.items()])
+    assert [row.forecast_spend for row in predictions.spend_forecast(spark, folder).collect()] == [200] * 3
 
 
 def test_models_answer_without_any_history(spark, exports):
@@ -152,7 +156,8 @@ def test_segments_are_settled_and_tighter_than_tiers(request, source):
     assert list(means.index) == [0, 1, 2, 3, 4] and len(result) == len(tiered)
     assert np.allclose(result.distance, distances[result.index, result.segment])
     assert (result.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.99
-    assert (result.distance**2).sum() <= ((tiered[axes] - tiered.groupby("tier")[axes].transform("mean")) ** 2).sum().sum()
+    from_tier_means = tiered[axes] - tiered.groupby("tier")[axes].transform("mean")
+    assert (result.distance**2).sum() <= (from_tier_means**2).sum().sum()
     assert_same_rows(segment_vendors(scores.repartition(5)), segmented)
 
 

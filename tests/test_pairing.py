@@ -21,7 +21,13 @@ def walk_all_candidates(items: OpenItems) -> list[tuple]:
     for filed in items.filings.dropna(subset=["gstin", "gst_amount", "invoice_date"]).collect():
         filings.setdefault(filed.gstin, []).append(filed)
     candidates = sorted(
-        (abs(b.gst_amount - f.gst_amount), abs((b.invoice_date - f.invoice_date).days), b.invoice_id, f.invoice_number, b.vendor_id)
+        (
+            abs(b.gst_amount - f.gst_amount),
+            abs((b.invoice_date - f.invoice_date).days),
+            b.invoice_id,
+            f.invoice_number,
+            b.vendor_id,
+        )
         for b in items.invoices.dropna(subset=["gst_amount", "invoice_date"]).collect()
         for f in filings.get(b.gstin, [])
     )
@@ -66,7 +72,9 @@ def test_sample_books(spark, sample_folder):
     assert_same_rows(pair_open_items(items), walk_all_candidates(items))
 
 
-@pytest.mark.parametrize(("seed", "count", "max_task_items"), [(1, 400, 10_000), (2, 60, 10_000), (3, 150, 60), (4, 40, 0)])
+@pytest.mark.parametrize(
+    ("seed", "count", "max_task_items"), [(1, 400, 10_000), (2, 60, 10_000), (3, 150, 60), (4, 40, 0)]
+)
 def test_ties_are_settled_alike_in_tasks_and_by_joins(spark, seed, count, max_task_items):
     items = crowded_items(spark, seed, count)
     assert_same_rows(pair_open_items(items, max_task_items=max_task_items), walk_all_candidates(items))

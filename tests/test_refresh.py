@@ -75,7 +75,7 @@ def test_a_faulty_drop_spoils_no_table(spark, store, tmp_path):
     header = [*reversed(VENDORS.columns), "the.note", "line_no"]
     write_csv_file(faulty / "vendors.csv", header, [vendor("V9", gstin="41") | {"the.note": "x", "line_no": "z"}])
     write_csv_file(faulty / "invoices.csv", [name for name in INVOICES.columns if "gst" not in name], [])
-    (faulty / "deliveries.csv").write_text("﻿" + ",".join(DELIVERIES.columns) + "\r\nshort,V1\r\n\r\n" + "long," * 12)
+    (faulty / "deliveries.csv").write_text("\N{BOM}" + ",".join(DELIVERIES.columns) + "\r\nshort,V1\r\n\r\n" + "long," * 12)
 
     reports = ingest_feeds(spark, str(faulty), store.folder, YEAR_END)
 
@@ -119,3 +119,12 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path,
     numbered, count = number_lines(read_feed(spark, str(tmp_path), INVOICES, multiline))
     assert count == 209
     assert_same_rows(numbered.select("line_no", "invoice_id"), [(n, str(n)) for n in range(1, 210)])
+
+
+def test_files_with_different_headers_fail_the_feed_before_its_table_is_touched(spark, store, tmp_path):
+    ingest_feeds(spark, write_drop(tmp_path / "sound", SMALL_DROP), store.folder, YEAR_END)
+    for part, header in enumerate([list(DELIVERIES.columns), list(reversed(DELIVERIES.columns))]):
+        write_csv_file(tmp_path / "mixed" / "deliveries.csv" / f"{part}.csv", header, [delivery()])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest_feeds(spark, str(tmp_path / "mixed"), store.folder, YEAR_END)
+    assert store.read(clean_table(DELIVERIES)).count() == 1

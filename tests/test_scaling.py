@@ -51,7 +51,8 @@ def test_a_lookup_splits_a_dominant_key_even_between_steps_on_that_key(spark, as
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id % 999)) AS key", "hash(id) AS n")
+    skewed_key = "string(if(id % 3 = 0, 0, id % 999)) AS key"
+    facts = spark.range(60_000, numPartitions=8).selectExpr(skewed_key, "hash(id) AS n")
     dimension = keep_first(spark.range(999).selectExpr("string(id) AS key", "id"), ["key"], ["id"])
     totals = lookup(facts, dimension, "key").groupBy("key", "id").sum("n")
     totals.collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,7 +80,8 @@ def test_reconciliation(store, books, replay):
 def test_delivery_scores(store, books, replay):
     replay(deliveries.score_deliveries, "deliveries")
     delivery, quality = round_score(F.col("delivery_score")), round_score(F.col("quality_score"))
-    expected = scoring.delivery_dimensions(books.deliveries).select("vendor_id", "delivery_count", delivery, quality, delivery < 65)
+    scores = scoring.delivery_dimensions(books.deliveries)
+    expected = scores.select("vendor_id", "delivery_count", delivery, quality, delivery < 65)
     assert_same_rows(store.read(deliveries.LIVE_DELIVERY_SCORES), expected)
 
 
@@ -111,12 +113,12 @@ def test_itc_alerts(store, books, replay):
 def test_an_alert_is_raised_once_despite_credit_notes_and_a_crash(store, books, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
     for number, amounts in enumerate([[10_000], [1, -9_000], [9_500]]):
-        rows = [invoice(f"N{number}{n}", "new", gst_amount=gst, line_no=2 * number + n) for n, gst in enumerate(amounts)]
+        rows = [invoice(f"N{n}", "new", gst_amount=gst, line_no=n) for n, gst in enumerate(amounts, 2 * number)]
         land(inbox, "invoices", number, rows)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         invoices.alert_on_itc_at_risk(InterruptedStore(store, invoices.ITC_RUNNING_TOTALS, 1), inbox).awaitTermination()
     invoices.alert_on_itc_at_risk(store, inbox).awaitTermination()
-    assert_same_rows(store.read(invoices.ITC_ALERTS), [("new", 2, "N10", 2, 10_001)])
+    assert_same_rows(store.read(invoices.ITC_ALERTS), [("new", 2, "N2", 2, 10_001)])
 
 
 def test_open_payables(spark, store, books, replay):
@@ -135,7 +137,17 @@ def test_a_vendor_with_nothing_open_loses_its_row(spark, exports, store, tmp_pat
     unpaid = [invoice("I1", "pays", payment_date=None), invoice("I2", "wrong", payment_date=None)]
     store.write(INVOICES, Books(spark, exports(invoices=unpaid)).invoices)
     inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
-    land(inbox, "invoice_updates", 0, [change(1, 5, invoice("I1", "pays")), change(2, 5, unpaid[1] | {"vendor_id": None})])
+    paid, reassigned = invoice("I1", "pays"), unpaid[1] | {"vendor_id": None}
+    land(inbox, "invoice_updates", 0, [change(1, 5, paid), change(2, 5, reassigned)])
     land(inbox, "invoice_updates", 1, [change(3, 4, unpaid[0])])
     payables.track_open_payables(store, inbox, NEXT_MONTH_END).awaitTermination()
     assert_same_rows(store.read(payables.OPEN_PAYABLES), [(None, 1, 1180, 1, 1180)])
+
+
+def test_invoices_fall_due_when_the_stream_resumes_on_a_later_day(spark, exports, store, tmp_path):
+    store.write(INVOICES, Books(spark, exports(invoices=[invoice("I1", "quiet", payment_date=None)])).invoices)
+    inbox = Inbox(str(tmp_path / "inbox"))
+    for number, day in enumerate([date(2024, 5, 30), date(2024, 5, 31)]):
+        land(inbox, "invoice_updates", number, [change(number, 5, invoice("I2", "other"))])
+        payables.track_open_payables(store, inbox, day).awaitTermination()
+        assert_same_rows(store.read(payables.OPEN_PAYABLES), [("quiet", 1, 1180, number, 1180 * number)])
