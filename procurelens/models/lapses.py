@@ -7,7 +7,9 @@ before its own. Training thus poses the same question as prediction, and no outc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,78 +18,108 @@ from pyspark.sql import functions as F
 
 from procurelens.operators.keyed import lookup
 from procurelens.operators.reconciliation import with_filing
-from procurelens.sources.checkpoints import materialize
+from procurelens.sources.checkpoints import materialize, materialize_sized
 
 _QUARTER_DAYS = 91
+# A vendor's cases in one quarter tend to fail together, so they weigh as no more than this many.
+_QUARTER_WEIGHT = 30
 # A rate is blended with a broader one, which weighs as much as this many cases.
 _VENDOR_PRIOR = 4
 _CATEGORY_PRIOR = 5000
 
 
+class _Question(NamedTuple):
+    """A case's date and outcome columns, and the inputs from which the outcome is predicted.
+
+    Inputs may use `long_run` and `recent`, the log odds of the vendor's lapses over all earlier quarters
+    and over the last one.
+    """
+
+    day: str
+    outcome: str
+    inputs: Sequence[str]
+
+
+# Suppliers stop filing for a few months and then resume, so their last quarter would mislead.
+_UNFILED = _Question("invoice_date", "is_unfiled", ["long_run", "gstin_valid <=> false"])
+_MISSED = _Question(
+    "promised_date",
+    "is_missed",
+    [
+        "long_run",
+        "recent - long_run",
+        "log1p(abs(coalesce(quantity_ordered, 0)))",
+        *(f"month(promised_date) = {month}" for month in range(1, 13)),
+    ],
+)
+
+
 def predict_missing_filings(invoices: DataFrame, filings: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """For invoices dated from `cutoff` on: `is_unfiled`, and its `probability` as learnt from earlier ones."""
     cases = with_filing(invoices.dropna(subset=["invoice_id", "invoice_date"]), filings).selectExpr(
-        "invoice_id", "vendor_id", "invoice_date", "gst_2a_amount IS NULL AS is_unfiled", "total_amount AS size"
+        "invoice_id", "vendor_id", "invoice_date", "gst_2a_amount IS NULL AS is_unfiled"
     )
-    return _predict(cases, "invoice_date", "is_unfiled", vendors, cutoff)
+    return _predict(cases, _UNFILED, vendors, cutoff)
 
 
 def predict_missed_deliveries(deliveries: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """For deliveries promised from `cutoff` on: `is_missed`, and its `probability` as learnt from earlier ones."""
     cases = deliveries.where("promised_date IS NOT NULL").selectExpr(
-        "delivery_id", "vendor_id", "promised_date", "NOT on_time AS is_missed", "quantity_ordered AS size"
+        "delivery_id", "vendor_id", "promised_date", "NOT on_time AS is_missed", "quantity_ordered"
     )
-    return _predict(cases, "promised_date", "is_missed", vendors, cutoff)
+    return _predict(cases, _MISSED, vendors, cutoff).drop("quantity_ordered")
 
 
-def _predict(cases: DataFrame, day: str, outcome: str, vendors: DataFrame, cutoff: date) -> DataFrame:
-    shown = [name for name in cases.columns if name != "size"]
-    quarter = F.least(F.floor(F.datediff(day, F.lit(cutoff)) / _QUARTER_DAYS), F.lit(0))
-    label = F.when(quarter < 0, F.col(outcome).cast("int"))
-    cases = materialize(cases.withColumns({"quarter": quarter, "label": label}))
+def _predict(cases: DataFrame, question: _Question, vendors: DataFrame, cutoff: date) -> DataFrame:
+    shown = cases.columns
+    quarter = F.least(F.floor(F.datediff(question.day, F.lit(cutoff)) / _QUARTER_DAYS), F.lit(0))
+    label = F.when(quarter < 0, F.col(question.outcome).cast("int"))
+    cases = materialize_sized(cases.withColumns({"quarter": quarter, "label": label}))
     known, lapses = cases.selectExpr("count(label)", "count_if(label = 1)").first()
-    base_rate = (lapses + 1) / (known + 2)
+    base_rate = F.lit((lapses + 1) / (known + 2))
     if lapses in (0, known):
-        return cases.where("quarter = 0").select(*shown, F.lit(base_rate).alias("probability"))
-
-    long_run, recent = (_log_odds(F.coalesce(rate, F.lit(base_rate))) for rate in ("long_run", "recent"))
-    inputs = F.array(
-        long_run,
-        recent - long_run,
-        F.expr("log1p(abs(coalesce(double(size), 0)))"),
-        F.expr("double(gstin_valid <=> false)"),
-        *(F.expr(f"double(month({day}) = {month})") for month in range(1, 13)),
+        return cases.where("label IS NULL").select(*shown, base_rate.alias("probability"))
+
+    examples = (
+        lookup(cases, materialize_sized(_track_records(cases, vendors, base_rate)), "vendor_id", "quarter")
+        .withColumns({rate: _log_odds(F.coalesce(rate, base_rate)) for rate in ("long_run", "recent")})
+        .fillna({"weight": 1.0})
     )
-    examples = lookup(cases, _track_records(cases, vendors, base_rate), "vendor_id", "quarter")
-    examples = materialize(examples.select(*shown, "label", inputs.alias("inputs")))
-    training = examples.where("label IS NOT NULL").select("label", array_to_vector("inputs").alias("features"))
-    model = LogisticRegression(regParam=10 / known, maxIter=30, tol=1e-5).fit(training)
+    inputs = [f"double({expression})" for expression in question.inputs]
+    features = array_to_vector(F.array(*map(F.expr, inputs)))
+    training = examples.where("label IS NOT NULL").withColumn("features", features)
+    model = LogisticRegression(weightCol="weight", regParam=10 / known, maxIter=30, tol=1e-5).fit(training)
 
     # The fitted formula is applied as a plain expression, so no model object travels to the executors.
-    terms = (f"{weight!r}D * inputs[{place}]" for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    terms = (f"{factor!r}D * {value}" for factor, value in zip(model.coefficients.toArray().tolist(), inputs))
     probability = F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))), 6)")
     return examples.where("label IS NULL").select(*shown, probability.alias("probability"))
 
 
-def _track_records(cases: DataFrame, vendors: DataFrame, base_rate: float) -> DataFrame:
-    """Per vendor and quarter: its lapse rate over all earlier quarters, and over the one just before.
+def _track_records(cases: DataFrame, vendors: DataFrame, base_rate: Column) -> DataFrame:
+    """Per vendor and quarter: the `weight` of its cases, and its `long_run` and `recent` lapse rates.
 
     The recent rate leans on the long-run one, and that on the rate of the vendor's category.
     """
+    weight = F.least(F.lit(1.0), _QUARTER_WEIGHT / F.count("*"))
     tallies = materialize(
         cases.groupBy("vendor_id", "quarter")
-        .agg(F.count("label").alias("known"), F.sum("label").alias("lapses"))
+        .agg(
+            weight.alias("weight"),
+            (weight * F.count("label")).alias("known"),
+            (weight * F.sum("label")).alias("lapses"),
+        )
         .join(vendors.select("vendor_id", "category", "gstin_valid"), "vendor_id", "left")
     )
     by_category = (
         tallies.groupBy("category", "quarter")
         .agg(F.sum("known").alias("known"), F.sum("lapses").alias("lapses"))
-        .select("category", "quarter", _earlier_rate("category", F.lit(base_rate), _CATEGORY_PRIOR).alias("usual"))
+        .select("category", "quarter", _earlier_rate("category", base_rate, _CATEGORY_PRIOR).alias("usual"))
     )
-    long_run = _earlier_rate("vendor_id", F.coalesce("usual", F.lit(base_rate)), _VENDOR_PRIOR)
+    long_run = _earlier_rate("vendor_id", F.coalesce("usual", base_rate), _VENDOR_PRIOR)
     recent = _earlier_rate("vendor_id", long_run, _VENDOR_PRIOR, first_quarter=-1)
     return lookup(tallies, by_category, "category", "quarter").select(
-        "vendor_id", "quarter", "gstin_valid", long_run.alias("long_run"), recent.alias("recent")
+        "vendor_id", "quarter", "weight", "gstin_valid", long_run.alias("long_run"), recent.alias("recent")
     )
 
 
