@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from procurelens import plans
 from procurelens.jobs import refresh
 from procurelens.jobs.changes import apply_changes
@@ -42,13 +44,13 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a feed was skipped or a table is absent."""
+    """Run one command. The exit status is 1 if a feed was skipped or an input is absent or unfit."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except (IncompleteDrop, FileNotFoundError) as error:
+    except (IncompleteDrop, FileNotFoundError, AnalysisException) as error:
         log.error("stopped: %s", error)
         return 1
 
@@ -94,7 +96,10 @@ def _stream(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Show a report's first rows, or write all of it to a new folder."""
     report = plans.catalogue()[args.name]
-    day = {"as_of": args.as_of} if "as_of" in _parameters(report) else {}
+    known = _parameters(report)[2:]
+    if unknown := sorted(dict(args.set).keys() - known):
+        raise SystemExit(f"{args.name} has no option {', '.join(unknown)}; it takes {', '.join(known) or 'none'}")
+    day = {"as_of": args.as_of} if "as_of" in known else {}
     table = report(get_session(), args.folder, **(day | dict(args.set)))
     if not args.out:
         table.show(args.rows, truncate=60)

@@ -93,7 +93,7 @@ def late_payments_by_terms(invoices: DataFrame, vendors: DataFrame, policy: Poli
     A vendor without known terms is held to the flat limit.
     """
     days, flat_limit = F.col("days_to_payment"), F.lit(policy.late_after_days)
-    days_over = days - F.col("terms_days")
+    days_over = days - F.col("terms_days").cast("long")
     late_count = total("invoices", where=days_over > 0)
     late_days = total(days_over * F.col("invoices"), where=days_over > 0)
     return (

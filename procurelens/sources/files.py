@@ -19,7 +19,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Give a folder the marker that Spark leaves after a committed write."""
+    """Give a folder the marker of a committed write, which some clusters tell Spark to leave out."""
     file_system, location = _locate(spark, f"{folder}/_SUCCESS")
     file_system.createNewFile(location)
 

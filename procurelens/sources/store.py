@@ -68,11 +68,11 @@ class TableStore:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        self._commit(rows, self.path(table))
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Add a batch to a table that only grows. Writing a batch again replaces it."""
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/append_batch={batch}")
+        self._commit(rows, f"{self.path(table)}/append_batch={batch}")
         files.mark_complete(self.spark, self.path(table))
 
     def upsert(self, table: Table, patch: DataFrame, number: int | None = None) -> None:
@@ -87,7 +87,7 @@ class TableStore:
         if len(earlier) >= self.max_patches:
             rows = self._read_patches(table, earlier).unionByName(patch, allowMissingColumns=True)
             name, patch = name + _FOLDED, keep_first(rows, table.key, [F.desc("_patch")])
-        patch.write.mode("overwrite").parquet(f"{self.path(table)}/_patches/{name}")
+        self._commit(patch, f"{self.path(table)}/_patches/{name}")
 
     def read(self, table: Table, before: int | None = None) -> DataFrame:
         """The table's rows, or those that it had before the patch with a given number.
@@ -110,6 +110,10 @@ class TableStore:
         rows = self._read_patches(table, names)
         return (rows if len(names) == 1 else keep_first(rows, table.key, [F.desc("_patch")])).drop("_patch")
 
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        files.mark_complete(self.spark, folder)
+
     def _patches(self, table: Table, before: int | None = None) -> list[str]:
         folder, names = f"{self.path(table)}/_patches", []
         for name in files.names_descending(self.spark, folder):

@@ -16,7 +16,9 @@ from tests.builders import write_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 6g pyspark-shell")
+    # Hundreds of short queries need room for generated code more than they need a large heap.
+    java_options = "-Xmx4g -Xmn512m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("_JAVA_OPTIONS", java_options)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

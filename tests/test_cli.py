@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from procurelens import plans
 from procurelens.cli import main
@@ -51,6 +52,9 @@ def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path
 def test_faults_give_a_failing_exit_status(store, tmp_path):
     for command in (f"ingest --raw {tmp_path}", f"refresh --raw {tmp_path}", "score"):
         assert main([*command.split(), "--processed", store.folder]) == 1
+    assert main(["report", "top_vendors", store.folder]) == 1
+    with pytest.raises(SystemExit, match="no option top; it takes top_n"):
+        main(["report", "top_vendors", store.folder, "--set", "top=3"])
 
 
 def test_every_report_is_listed_with_a_description(capsys):
