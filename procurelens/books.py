@@ -18,8 +18,8 @@ from procurelens.sources.policies import read_policy
 class Books:
     """The books worked out from a folder of raw exports. A table is planned when it is first asked for.
 
-    `scores`, `itc_summary`, `spend` and `billed` all come from one per-vendor aggregate of the
-    invoices, of which Spark computes only the columns in use. To read several, call `shared` first.
+    `scores`, `itc_summary`, `spend` and `billed` each aggregate the invoices by vendor. To read several
+    of them from one pass, call `shared` first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = YEAR_END, policy: Policy = STANDARD):
@@ -76,6 +76,11 @@ class Books:
         """Every invoice reconciled with the filings."""
         return reconciliation.reconcile(self.invoices, self._sorted_filings, self.vendors, self.policy)
 
+    def recon_subtotals(self, *months_of: str) -> DataFrame:
+        """The cheapest rows that add up to `gst_recon` per vendor, status and month of the given dates."""
+        tables = (self.invoices, self._sorted_filings, self.vendors)
+        return reconciliation.reconcile_subtotals(*tables, months_of, self.policy)
+
     @cached_property
     def itc_summary(self) -> DataFrame:
         """The tax credit claimed and at risk per vendor."""
@@ -144,6 +149,9 @@ class StoredBooks(Books):
     def risk_flags(self) -> DataFrame:
         return self._read(store.RISK_FLAGS)
 
+    def recon_subtotals(self, *months_of: str) -> DataFrame:
+        return self.gst_recon
+
     def shared(self) -> Books:
         return self
 

@@ -16,6 +16,7 @@ from procurelens.operators.reconciliation import (
     MISMATCH,
     MISSING,
     classify,
+    count_invoices,
     has_status,
     with_filing,
     with_vendor,
@@ -30,7 +31,7 @@ PAYMENT_LIMIT_DAYS = 180
 def monthly_statement(recon: DataFrame) -> DataFrame:
     """Per tax month: credit claimed, split into safe and three causes of risk, and the year's risk so far."""
     months = recon.groupBy(F.trunc("invoice_date", "month").alias("tax_month")).agg(
-        F.count("*").alias("invoice_count"),
+        count_invoices(recon).alias("invoice_count"),
         total("gst_amount").alias("itc_claimed"),
         total("gst_amount", where=has_status(MATCHED)).alias("itc_safe"),
         total("itc_risk_amount", where=has_status(GSTIN_INVALID)).alias("risk_invalid_gstin"),
@@ -48,8 +49,8 @@ def by_state_and_category(recon: DataFrame, vendors: DataFrame) -> DataFrame:
     Invoices shrink to one row per vendor before they meet the master and are counted at four grains.
     """
     measures = {
-        "invoice_count": F.count("*"),
-        "matched_count": F.count_if(has_status(MATCHED)),
+        "invoice_count": count_invoices(recon),
+        "matched_count": count_invoices(recon, has_status(MATCHED)),
         "spend": F.sum("total_amount"),
         "itc_claimed": F.sum("gst_amount"),
         "itc_at_risk": F.sum("itc_risk_amount"),
@@ -83,9 +84,9 @@ def exposure_at_month_ends(recon: DataFrame, first_day: date, last_day: date) ->
         recon.where("invoice_date IS NOT NULL")
         .groupBy(F.last_day("invoice_date").alias("booked_on"), filed_on.alias("filed_on"))
         .agg(
-            F.count("*").alias("invoices"),
-            F.count_if(may_match).alias("awaited"),
-            F.count_if(has_status(MATCHED)).alias("matched"),
+            count_invoices(recon).alias("invoices"),
+            count_invoices(recon, may_match).alias("awaited"),
+            count_invoices(recon, has_status(MATCHED)).alias("matched"),
             total("gst_amount").alias("gst"),
             total("gst_amount", where=has_status(MATCHED)).alias("matched_gst"),
         )

@@ -6,10 +6,12 @@ GSTIN and filed about the same amount. Otherwise the whole credit is at risk, no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.numbers import exact, percent, round_score
+from procurelens.functions.numbers import exact, percent, round_score, total
 from procurelens.operators.keyed import lookup
 from procurelens.policy import STANDARD, Policy
 
@@ -35,6 +37,28 @@ def reconcile(invoices: DataFrame, filings: DataFrame, vendors: DataFrame, polic
     return classify(rows.select(*BOOK_COLUMNS, *VENDOR_COLUMNS, *FILING_COLUMNS), policy)
 
 
+def reconcile_subtotals(
+    invoices: DataFrame, filings: DataFrame, vendors: DataFrame, months_of: Sequence[str], policy: Policy = STANDARD
+) -> DataFrame:
+    """The reconciliation added up per vendor, status and month end of each date column in `months_of`.
+
+    Rows hold an `invoice_count` and sums under the names of the amounts. Statements that need no finer
+    grain take these in place of `reconcile`, and no invoice has to be shuffled by vendor for them.
+    """
+    month_ends = (F.last_day(name).alias(name) for name in months_of)
+    subtotals = (
+        with_filing(invoices.select(*BOOK_COLUMNS), filings)
+        .groupBy("vendor_id", _status_by_filing(policy).alias("recon_status"), *month_ends)
+        .agg(F.count("*").alias("invoice_count"), *(F.sum(name).alias(name) for name in ("gst_amount", "total_amount")))
+    )
+    return _with_verdict(with_vendor(subtotals, vendors), F.col("recon_status"))
+
+
+def count_invoices(recon: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the number of invoices behind the rows of `reconcile` or of `reconcile_subtotals`."""
+    return total("invoice_count" if "invoice_count" in recon.columns else F.lit(1), where)
+
+
 def with_filing(invoices: DataFrame, filings: DataFrame) -> DataFrame:
     """Add the filing that has the invoice's id as its number, whoever filed it."""
     filed = filings.selectExpr(
@@ -48,13 +72,12 @@ def with_filing(invoices: DataFrame, filings: DataFrame) -> DataFrame:
 
 def with_vendor(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Add the vendor's name and GSTIN, which are null for a vendor that the master lacks."""
-    return lookup(invoices, vendors.select("vendor_id", *VENDOR_COLUMNS), "vendor_id")
+    return lookup(invoices.drop(*VENDOR_COLUMNS), vendors.select("vendor_id", *VENDOR_COLUMNS), "vendor_id")
 
 
 def classify(rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add `recon_status` and `itc_risk_amount`. An unknown vendor does not count as an invalid GSTIN."""
-    status = F.when(~F.col("gstin_valid"), GSTIN_INVALID).otherwise(_status_by_filing(policy))
-    return rows.withColumn("recon_status", status).withColumn("itc_risk_amount", _risk(has_status(MATCHED)))
+    return _with_verdict(rows, _status_by_filing(policy))
 
 
 def amounts_differ(booked: Column, filed: Column, policy: Policy = STANDARD) -> Column:
@@ -117,6 +140,11 @@ def _status_by_filing(policy: Policy) -> Column:
     return F.when(filed.isNull(), MISSING).when(amounts_differ(booked, filed, policy), MISMATCH).otherwise(MATCHED)
 
 
+def _with_verdict(rows: DataFrame, status_by_filing: Column) -> DataFrame:
+    status = F.when(~F.col("gstin_valid"), GSTIN_INVALID).otherwise(status_by_filing)
+    return rows.withColumn("recon_status", status).withColumn("itc_risk_amount", _risk(has_status(MATCHED)))
+
+
 def _risk(is_safe: Column) -> Column:
     return F.when(is_safe, 0).otherwise(F.col("gst_amount"))
 

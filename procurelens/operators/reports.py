@@ -15,7 +15,7 @@ from procurelens.functions.text import one_decimal, rupees
 from procurelens.operators.flags import HIGH, MEDIUM, by_severity
 from procurelens.operators.keyed import side_by_side
 from procurelens.operators.ordering import number_rows
-from procurelens.operators.reconciliation import MATCHED, MISMATCH, MISSING, by_exposure, has_status
+from procurelens.operators.reconciliation import MATCHED, MISMATCH, MISSING, by_exposure, count_invoices, has_status
 from procurelens.operators.scoring import DIMENSIONS, best_first
 from procurelens.policy import TIERS
 
@@ -112,16 +112,16 @@ def top_vendors(scores: DataFrame, top_n: int = 10) -> DataFrame:
 def recon_kpis(recon: DataFrame) -> DataFrame:
     """One row: matched, mismatched and missing invoices, and all credit at risk, invalid GSTINs included."""
     return recon.agg(
-        F.count_if(has_status(MATCHED)).alias("matched_count"),
-        F.count_if(has_status(MISMATCH)).alias("mismatch_count"),
-        F.count_if(has_status(MISSING)).alias("missing_count"),
+        count_invoices(recon, has_status(MATCHED)).alias("matched_count"),
+        count_invoices(recon, has_status(MISMATCH)).alias("mismatch_count"),
+        count_invoices(recon, has_status(MISSING)).alias("missing_count"),
         total("itc_risk_amount").alias("itc_at_risk"),
     )
 
 
 def recon_status_counts(recon: DataFrame) -> DataFrame:
     """The number of invoices in each of the (at most four) statuses that occur, most frequent first."""
-    counts = recon.groupBy("recon_status").agg(F.count("*").alias("invoice_count"))
+    counts = recon.groupBy("recon_status").agg(count_invoices(recon).alias("invoice_count"))
     position = F.row_number().over(Window.orderBy(F.desc("invoice_count"), "recon_status"))
     return counts.select(position.alias("position"), "*")
 

@@ -15,18 +15,18 @@ from procurelens.policy import YEAR_END
 
 def monthly_itc_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Per tax month: the credit claimed, the credit at risk by cause, and the financial year's risk so far."""
-    return as_report(credit.monthly_statement(open_books(spark, folder).gst_recon))
+    return as_report(credit.monthly_statement(open_books(spark, folder).recon_subtotals("invoice_date")))
 
 
 def itc_by_state_and_category(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and credit at risk by vendor state and category, with subtotals."""
     books = open_books(spark, folder)
-    return as_report(credit.by_state_and_category(books.gst_recon, books.vendors))
+    return as_report(credit.by_state_and_category(books.recon_subtotals(), books.vendors))
 
 
 def itc_exposure_at_month_ends(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The credit at risk at each month end of this financial year and the one before, as it was known then."""
-    recon = open_books(spark, folder).gst_recon
+    recon = open_books(spark, folder).recon_subtotals("invoice_date", "supplier_filing_date")
     return as_report(credit.exposure_at_month_ends(recon, previous_year_start(as_of), as_of))
 
 

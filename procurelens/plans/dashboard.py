@@ -59,12 +59,12 @@ def top_vendors(spark: SparkSession, folder: str, top_n: int = 10, as_of: date =
 
 def recon_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciliation's headline counts and the total credit at risk."""
-    return as_report(reports.recon_kpis(open_books(spark, folder).gst_recon))
+    return as_report(reports.recon_kpis(open_books(spark, folder).recon_subtotals()))
 
 
 def recon_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of invoices per reconciliation status, most frequent first."""
-    return reports.recon_status_counts(open_books(spark, folder).gst_recon)
+    return reports.recon_status_counts(open_books(spark, folder).recon_subtotals())
 
 
 def recon_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins on a dominant vendor are split at run time; see `operators.keyed.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With thousands of partitions Spark records only average block sizes, which would hide that vendor.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark drops a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reports share their cleaning stages, so keep the generated code for those compiled.

@@ -28,7 +28,7 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed, multiline: bool
     large feed should come as many files. Without it, Spark also splits single files between tasks.
     """
     path = feed_path(raw_folder, feed)
-    if not files.exists(spark, path):
+    if not files.holds_data(spark, path):
         return None
     return spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"')
 

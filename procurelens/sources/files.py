@@ -13,6 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with something in it that Spark doesn't take for a marker."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write of a folder was committed."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -49,16 +49,19 @@ def track_weekly_spend(store: TableStore, inbox: Inbox, every: str | None = None
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = first_arrivals(batch, INVOICES.key).where("invoice_date IS NOT NULL")
-        weeks = (
-            lookup(dated, store.read(VENDORS).select("vendor_id", "category"), "vendor_id")
-            .groupBy(F.trunc("invoice_date", "week").alias("week_start"), "category")
+        by_vendor = (
+            first_arrivals(batch, INVOICES.key)
+            .where("invoice_date IS NOT NULL")
+            .groupBy("vendor_id", F.trunc("invoice_date", "week").alias("week_start"))
             .agg(
                 F.count("*").alias("invoice_count"),
                 total("total_amount").alias("spend"),
                 total("gst_amount").alias("itc_claimed"),
             )
         )
+        weeks = by_vendor.join(store.read(VENDORS).select("vendor_id", "category"), "vendor_id", "left").select(
+            *WEEKLY_SPEND.key, "invoice_count", "spend", "itc_claimed"
+        )
         store.upsert(WEEKLY_SPEND, as_patch(add_to_stored(store, WEEKLY_SPEND, weeks, batch_id)), batch_id)
 
     arrivals = _arrivals(store, inbox, "invoice_id", "vendor_id", "invoice_date", "total_amount", "gst_amount")

@@ -75,6 +75,7 @@ def test_a_faulty_drop_spoils_no_table(spark, store, tmp_path):
     header = [*reversed(VENDORS.columns), "the.note", "line_no"]
     write_csv_file(faulty / "vendors.csv", header, [vendor("V9", gstin="41") | {"the.note": "x", "line_no": "z"}])
     write_csv_file(faulty / "invoices.csv", [name for name in INVOICES.columns if "gst" not in name], [])
+    (faulty / "gstr2a.csv").mkdir()
     (faulty / "deliveries.csv").write_text("\N{BOM}" + ",".join(DELIVERIES.columns) + "\r\nshort,V1\r\n\r\n" + "long," * 12)
 
     reports = ingest_feeds(spark, str(faulty), store.folder, YEAR_END)

@@ -21,7 +21,7 @@ def comparisons(request, spark, sample_folder, awkward_folder, tmp_path_factory)
     folder = folders.get(request.param) or write_exports(tmp_path_factory.mktemp("empty"))
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     names = [case["name"] for case in selected if case["comparisons"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(assert_agrees_with_sql, spark, REPORTS[name], folder) for name in names}
 
 
