@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.operators import cleaning, flags, reconciliation, scoring, spend
 from procurelens.policy import STANDARD, YEAR_END, Policy
-from procurelens.sources import feeds, store
+from procurelens.sources import feeds, tables
 from procurelens.sources.checkpoints import materialize
 from procurelens.sources.exports import read_export
 from procurelens.sources.policies import read_policy
+from procurelens.sources.store import TableStore
 
 
 class Books:
@@ -78,8 +79,8 @@ class Books:
 
     def recon_subtotals(self, *months_of: str) -> DataFrame:
         """The cheapest rows that add up to `gst_recon` per vendor, status and month of the given dates."""
-        tables = (self.invoices, self._sorted_filings, self.vendors)
-        return reconciliation.reconcile_subtotals(*tables, months_of, self.policy)
+        inputs = (self.invoices, self._sorted_filings, self.vendors)
+        return reconciliation.reconcile_subtotals(*inputs, months_of, self.policy)
 
     @cached_property
     def itc_summary(self) -> DataFrame:
@@ -135,19 +136,19 @@ class StoredBooks(Books):
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return self._read(store.SCORECARD)
+        return self._read(tables.SCORECARD)
 
     @cached_property
     def gst_recon(self) -> DataFrame:
-        return self._read(store.GST_RECON)
+        return self._read(tables.GST_RECON)
 
     @cached_property
     def itc_summary(self) -> DataFrame:
-        return self._read(store.ITC_SUMMARY)
+        return self._read(tables.ITC_SUMMARY)
 
     @cached_property
     def risk_flags(self) -> DataFrame:
-        return self._read(store.RISK_FLAGS)
+        return self._read(tables.RISK_FLAGS)
 
     def recon_subtotals(self, *months_of: str) -> DataFrame:
         return self.gst_recon
@@ -156,10 +157,10 @@ class StoredBooks(Books):
         return self
 
     def _clean_table(self, feed: feeds.Feed) -> DataFrame:
-        return self._read(store.clean_table(feed))
+        return self._read(tables.clean_table(feed))
 
-    def _read(self, table: store.Table) -> DataFrame:
-        return store.TableStore(self.spark, self.folder).read(table)
+    def _read(self, table: tables.Table) -> DataFrame:
+        return TableStore(self.spark, self.folder).read(table)
 
 
 def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Books:
@@ -167,5 +168,5 @@ def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Book
 
     Stored tables keep the `as_of` of the job that wrote them.
     """
-    is_processed = store.TableStore(spark, folder).exists(store.INVOICES)
+    is_processed = TableStore(spark, folder).exists(tables.INVOICES)
     return (StoredBooks if is_processed else Books)(spark, folder, as_of, read_policy(spark, folder))

@@ -11,6 +11,7 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from procurelens import plans
 from procurelens.jobs import refresh
@@ -22,6 +23,7 @@ from procurelens.session import get_session
 from procurelens.sources.csv_feeds import write_csv
 from procurelens.sources.policies import read_policy
 from procurelens.sources.store import TableStore
+from procurelens.sources.tables import TABLES
 from procurelens.streaming import deliveries, invoices, payables, reconciliation
 from procurelens.streaming.batches import Inbox
 
@@ -100,7 +102,15 @@ def _report(args: argparse.Namespace) -> None:
     if unknown := sorted(dict(args.set).keys() - known):
         raise SystemExit(f"{args.name} has no option {', '.join(unknown)}; it takes {', '.join(known) or 'none'}")
     day = {"as_of": args.as_of} if "as_of" in known else {}
-    table = report(get_session(), args.folder, **(day | dict(args.set)))
+    _put_out(report(get_session(), args.folder, **(day | dict(args.set))), args)
+
+
+def _table(args: argparse.Namespace) -> None:
+    """Show a stored table's first rows, or copy it with its patches applied to a new folder."""
+    _put_out(_store(args).read(TABLES[args.name]), args)
+
+
+def _put_out(table: DataFrame, args: argparse.Namespace) -> None:
     if not args.out:
         table.show(args.rows, truncate=60)
     elif args.format == "csv":
@@ -151,9 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("folder", help="a processed folder, or a folder of raw Parquet exports")
     _add_day_option(report)
     report.add_argument("--set", action="append", type=_option, default=[], metavar="OPTION=VALUE")
-    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    report.add_argument("--out", help="folder to create")
-    report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    table = _add_job_options(command("table", _table))
+    table.add_argument("name", choices=TABLES)
+    for output in (report, table):
+        output.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        output.add_argument("--out", help="folder to create")
+        output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     return parser
 
 

@@ -1,12 +1,14 @@
 """Reading raw text values. Whatever is missing or unreadable becomes null; nothing raises.
 
 Spark's own casts are too forgiving for accounts (they take `2024`, `1d` and `Infinity`), so each
-value is checked against a pattern first. The functions take a column name and state their rule as
-SQL text, because every plan applies them to dozens of columns and text is the cheapest to build.
+value is checked against a pattern first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import update_wrapper
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,38 +28,54 @@ _NUMERAL = r"r'^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z'
 _SHORT_NUMERAL = r"r'^ *[+-]?[0-9]{1,15}+(?:\.[0-9]*+)? *\z'"
 
 
-def read_text(name: str) -> Column:
+class Reading:
+    """A rule for reading a text column, called with the column's name.
+
+    Rules are stated as SQL text, because every plan applies them to dozens of columns and one
+    `selectExpr` over their `sql` is several times quicker to build than as many `Column` objects.
+    """
+
+    def __init__(self, sql: Callable[[str], str]):
+        self.sql = sql
+        update_wrapper(self, sql)
+
+    def __call__(self, name: str) -> Column:
+        return F.expr(self.sql(name))
+
+
+@Reading
+def read_text(name: str) -> str:
     """The text unchanged, or null for a missing marker."""
-    return F.expr(f"CASE WHEN `{name}` NOT IN ({_MARKER_LIST}) THEN `{name}` END")
+    return f"CASE WHEN {name} NOT IN ({_MARKER_LIST}) THEN {name} END"
 
 
-def read_date(name: str) -> Column:
+@Reading
+def read_date(name: str) -> str:
     """A real `yyyy-MM-dd` day; outer spaces are ignored."""
-    return F.expr(f"CASE WHEN `{name}` RLIKE {_ISO_DAY} THEN try_cast(`{name}` AS date) END")
+    return f"CASE WHEN {name} RLIKE {_ISO_DAY} THEN try_cast({name} AS date) END"
 
 
-def read_number(name: str) -> Column:
+@Reading
+def read_number(name: str) -> str:
     """A decimal numeral below 1e15 in size, with optional sign, fraction and exponent, as a double."""
-    value = f"try_cast(`{name}` AS double)"
-    return F.expr(
-        f"""CASE WHEN `{name}` RLIKE {_SHORT_NUMERAL} OR (`{name}` RLIKE {_NUMERAL} AND abs({value}) < 1e15)
-                 THEN {value} END"""
-    )
+    value = f"try_cast({name} AS double)"
+    return f"""CASE WHEN {name} RLIKE {_SHORT_NUMERAL} OR ({name} RLIKE {_NUMERAL} AND abs({value}) < 1e15)
+                    THEN {value} END"""
 
 
-def read_amount(name: str) -> Column:
+@Reading
+def read_amount(name: str) -> str:
     """A number as money, rounded half away from zero straight from its text.
 
     Values too small to round to a paisa skip the decimal cast, which an extreme exponent would stall.
     """
-    size, money = f"abs(try_cast(`{name}` AS double))", f"try_cast(`{name}` AS {MONEY})"
-    return F.expr(
-        f"""CASE WHEN `{name}` RLIKE {_SHORT_NUMERAL} THEN {money}
-                 WHEN `{name}` RLIKE {_NUMERAL} AND {size} < 1e15 THEN if({size} < 1e-3, 0, {money}) END"""
-    )
+    size, money = f"abs(try_cast({name} AS double))", f"try_cast({name} AS {MONEY})"
+    return f"""CASE WHEN {name} RLIKE {_SHORT_NUMERAL} THEN {money}
+                    WHEN {name} RLIKE {_NUMERAL} AND {size} < 1e15 THEN if({size} < 1e-3, 0, {money}) END"""
 
 
-def read_whole_number(name: str) -> Column:
+@Reading
+def read_whole_number(name: str) -> str:
     """A number without a fraction that fits an int, so `30.0` is 30."""
-    number = read_number(name)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = read_number.sql(name)
+    return f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS int) END"

@@ -12,27 +12,33 @@ from pyspark.sql import functions as F
 from procurelens.jobs.running import concurrently
 from procurelens.operators import cleaning, flags, reconciliation, scoring
 from procurelens.operators.keyed import stack
-from procurelens.operators.patches import as_patch, difference, latest_changes, live_rows, overlay, rows_with_keys
+from procurelens.operators.patches import (
+    as_patch,
+    difference,
+    latest_changes,
+    live_rows,
+    newer_changes,
+    overlay,
+    rows_with_keys,
+)
 from procurelens.operators.spend import vendor_spend
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import materialize, materialize_sized
-from procurelens.sources.store import (
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import (
     GST_RECON,
     GSTR2A,
     INVOICES,
     ITC_SUMMARY,
+    RISK_FLAG_CHANGES,
     RISK_FLAGS,
     SCORECARD,
     VENDORS,
     Table,
-    TableStore,
     clean_table,
 )
 
-# The flags that each load raised or cleared, for alerting.
-RISK_FLAG_CHANGES = Table("risk_flag_changes", ("as_of", "flag", "vendor_id"))
-
 
 def apply_changes(
     store: TableStore,
@@ -95,13 +101,11 @@ def _prepare(
 
 
 def _winning_changes(store: TableStore, feed: feeds.Feed, raw_changes: DataFrame) -> DataFrame:
-    """For each key in a load, the newest change of that load and all earlier ones."""
-    columns = ["change_no", "changed_at", "is_deleted", *feed.columns]
-    changes = feed.typed(raw_changes.select(*columns)).dropna(subset=[feed.key])
+    """Each key's newest change in a load, unless an earlier load already brought it or a newer one."""
+    changes = feed.typed(raw_changes.select("change_no", "changed_at", "is_deleted", *feed.columns))
+    winners = latest_changes(changes.dropna(subset=[feed.key]), [feed.key])
     applied = store.upserted_rows(clean_table(feed))
-    if applied is not None:
-        changes = stack(changes, applied.select(*columns).join(changes, feed.key, "left_semi"))
-    return materialize_sized(latest_changes(changes, [feed.key]))
+    return materialize_sized(winners if applied is None else newer_changes(winners, applied, feed.key))
 
 
 def _invoice_patch(store: TableStore, raw_changes: DataFrame | None, as_of: date, policy: Policy) -> DataFrame:

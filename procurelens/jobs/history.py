@@ -8,11 +8,8 @@ from procurelens.operators.history import RECORD_KEY, latest_records, master_rec
 from procurelens.operators.keyed import stack
 from procurelens.operators.patches import difference, overlay, rows_with_keys
 from procurelens.sources.checkpoints import materialize_sized
-from procurelens.sources.store import VENDORS, Table, TableStore
-
-VENDOR_HISTORY = Table("vendor_history", ("vendor_id", "version_no"))
-# Every dated record, also those that changed nothing: a backdated change can make them matter.
-VENDOR_RECORDS = Table("vendor_records", RECORD_KEY)
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import VENDOR_HISTORY, VENDOR_RECORDS, VENDORS
 
 
 def merge_vendor_updates(store: TableStore, raw_updates: DataFrame) -> None:

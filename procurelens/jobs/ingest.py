@@ -15,7 +15,8 @@ from procurelens.operators.cleaning import clean_feed
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.csv_feeds import fixed_splits, number_lines, read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS, Feed
-from procurelens.sources.store import TableStore, clean_table
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import clean_table
 
 log = logging.getLogger(__name__)
 

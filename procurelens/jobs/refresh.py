@@ -17,7 +17,8 @@ from procurelens.jobs.running import Figures, concurrently, write_and_report
 from procurelens.operators import flags, reconciliation, scoring
 from procurelens.operators.spend import vendor_spend
 from procurelens.policy import STANDARD, TIERS, Policy
-from procurelens.sources.store import (
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import (
     CORE_TABLES,
     DELIVERIES,
     GST_RECON,
@@ -27,7 +28,6 @@ from procurelens.sources.store import (
     RISK_FLAGS,
     SCORECARD,
     VENDORS,
-    TableStore,
 )
 
 log = logging.getLogger(__name__)

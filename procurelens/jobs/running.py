@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.sources.store import Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.numbers import total
-from procurelens.functions.parsing import read_date, read_number, read_text
+from procurelens.functions.parsing import Reading, read_date, read_number, read_text
 from procurelens.functions.text import ascii_upper
 from procurelens.operators.keyed import lookup, stack
 from procurelens.sources.feeds import Feed
@@ -47,7 +46,7 @@ def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def readings(raw: DataFrame, feed: Feed, read: Callable[[str], Column]) -> DataFrame:
+def readings(raw: DataFrame, feed: Feed, read: Reading) -> DataFrame:
     """Each different text in the columns that a feed reads with `read`, with its `value` and its count."""
     names = [name for name, reader in feed.columns.items() if reader is read]
     return (

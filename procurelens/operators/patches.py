@@ -15,6 +15,12 @@ def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return keep_first(changes, key, [F.desc("changed_at"), F.desc("change_no")])
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """The changes that would win against the one already applied to their key, if any."""
+    versions = applied.selectExpr(f"{key} AS _key", "struct(changed_at, change_no) AS _version")
+    return changes.join(versions, F.expr(f"{key} = _key AND struct(changed_at, change_no) <= _version"), "left_anti")
+
+
 def as_patch(rows: DataFrame) -> DataFrame:
     """A patch that inserts or replaces all of `rows`."""
     return rows.withColumn("is_deleted", F.lit(False))

@@ -108,11 +108,14 @@ def delivery_dimensions(deliveries: DataFrame, *periods: Column) -> DataFrame:
 
 
 def vendor_dimensions(vendors: DataFrame, by_invoices: DataFrame, by_deliveries: DataFrame) -> DataFrame:
-    """Each vendor of the master with its four unrounded dimensions, null where it has no record."""
+    """Each vendor of the master with its four unrounded dimensions, null where it has no record.
+
+    The totals come partitioned by vendor, so they are merged where they lie and never broadcast.
+    """
     return (
         vendors.select("vendor_id", "vendor_name", "category", "state")
-        .join(by_invoices, "vendor_id", "left")
-        .join(by_deliveries, "vendor_id", "left")
+        .join(by_invoices.hint("merge"), "vendor_id", "left")
+        .join(by_deliveries.hint("merge"), "vendor_id", "left")
         .select("vendor_id", "vendor_name", "category", "state", *DIMENSIONS)
     )
 

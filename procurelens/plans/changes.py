@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.books import Books, open_books
 from procurelens.jobs import refresh
-from procurelens.jobs.changes import RISK_FLAG_CHANGES, apply_changes
-from procurelens.jobs.history import VENDOR_HISTORY, merge_vendor_updates
+from procurelens.jobs.changes import apply_changes
+from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.running import concurrently
 from procurelens.operators import history
 from procurelens.operators.keyed import join_null_safe
@@ -23,7 +23,18 @@ from procurelens.policy import NEXT_MONTH_END, YEAR_END
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import working_folder
 from procurelens.sources.exports import read_changes
-from procurelens.sources.store import DELIVERIES, GST_RECON, GSTR2A, INVOICES, SCORECARD, VENDORS, Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import (
+    DELIVERIES,
+    GST_RECON,
+    GSTR2A,
+    INVOICES,
+    RISK_FLAG_CHANGES,
+    SCORECARD,
+    VENDOR_HISTORY,
+    VENDORS,
+    Table,
+)
 
 
 def invoice_upsert(spark: SparkSession, folder: str, merged_on: date = NEXT_MONTH_END) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.books import open_books
-from procurelens.functions.parsing import read_amount, read_date, read_number, read_text
+from procurelens.functions.parsing import Reading, read_amount, read_date, read_number, read_text
 from procurelens.operators.cleaning import first_rows
 from procurelens.operators.data_quality import readings
 from procurelens.operators.keyed import stack
@@ -17,7 +16,8 @@ from procurelens.policy import YEAR_END
 from procurelens.sources.checkpoints import working_folder
 from procurelens.sources.exports import read_export
 from procurelens.sources.feeds import FEEDS, INVOICES
-from procurelens.sources.store import TableStore, clean_table
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import clean_table
 
 
 def clean_vendors(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +99,6 @@ def fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.select("delivery_id", "quantity_ordered", "quantity_delivered", "fill_rate_pct")
 
 
-def _readings(spark: SparkSession, folder: str, *readers: Callable[[str], Column]) -> DataFrame:
+def _readings(spark: SparkSession, folder: str, *readers: Reading) -> DataFrame:
     pairs = [(feed, read) for feed in FEEDS for read in readers if read in feed.columns.values()]
     return stack(*(as_report(readings(read_export(spark, folder, feed), feed, read)) for feed, read in pairs))

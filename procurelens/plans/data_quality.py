@@ -16,9 +16,8 @@ from procurelens.sources import uploads
 from procurelens.sources.checkpoints import working_folder
 from procurelens.sources.exports import read_export
 from procurelens.sources.feeds import FEEDS, INVOICES
-from procurelens.sources.store import Table, TableStore
-
-QUARANTINED_INVOICES = Table("quarantined_invoices")
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import QUARANTINED_INVOICES
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from procurelens.functions.parsing import read_amount, read_date, read_number, read_text, read_whole_number
+from procurelens.functions.parsing import Reading, read_amount, read_date, read_number, read_text, read_whole_number
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,7 +20,7 @@ class Feed:
 
     name: str
     key: str | None
-    columns: Mapping[str, Callable[[str], Column]]
+    columns: Mapping[str, Reading]
 
     @property
     def raw_schema(self) -> str:
@@ -38,7 +38,9 @@ class Feed:
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """`raw` with the required columns read into their types. Other columns pass through."""
-        return raw.withColumns({name: read(name) for name, read in self.columns.items()})
+        unchanged = {name: "`{}`".format(name.replace("`", "``")) for name in raw.columns}
+        read = {name: f"{reading.sql(name)} AS {name}" for name, reading in self.columns.items()}
+        return raw.selectExpr(*(unchanged | read).values())
 
     def _schema(self, *leading: str) -> str:
         return ", ".join([*leading, *(f"{name} string" for name in self.columns)])

@@ -8,44 +8,17 @@ starts afresh. A table or patch counts only once its write was committed.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.operators.keyed import keep_first
 from procurelens.operators.patches import live_rows, overlay
 from procurelens.sources import files
-from procurelens.sources.feeds import Feed
-
-
-class Table(NamedTuple):
-    """A stored table and the columns that identify its rows."""
-
-    name: str
-    key: tuple[str, ...] = ()
-
-
-VENDORS = Table("vendors", ("vendor_id",))
-INVOICES = Table("invoices", ("invoice_id",))
-GSTR2A = Table("gstr2a", ("invoice_number",))
-DELIVERIES = Table("deliveries")
-SCORECARD = Table("scorecard", ("vendor_id",))
-GST_RECON = Table("gst_recon", ("invoice_id",))
-ITC_SUMMARY = Table("itc_summary", ("vendor_id",))
-RISK_FLAGS = Table("risk_flags", ("flag", "vendor_id"))
-
-# What a full refresh stores.
-CORE_TABLES = (VENDORS, INVOICES, GSTR2A, DELIVERIES, SCORECARD, GST_RECON, ITC_SUMMARY, RISK_FLAGS)
+from procurelens.sources.tables import Table
 
 _FOLDED = ".folded"
 
 
-def clean_table(feed: Feed) -> Table:
-    """The table in which a feed is stored once it is clean."""
-    return Table(feed.name, (feed.key,) if feed.key else ())
-
-
 class TableStore:
     """Reads and writes the tables of one processed folder. A table has one writer at a time.
 

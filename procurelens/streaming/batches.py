@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from procurelens.operators.keyed import stack
 from procurelens.session import temporary_settings
-from procurelens.sources.store import Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import Table
 
 # State has an entry per invoice, so it belongs on disk. These apply unless the session says otherwise.
 _STATE_SETTINGS = {

@@ -13,11 +13,10 @@ from procurelens.operators.patches import as_patch
 from procurelens.operators.scoring import delivery_dimensions
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.feeds import DELIVERIES
-from procurelens.sources.store import Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import LIVE_DELIVERY_SCORES
 from procurelens.streaming.batches import Inbox, start
 
-LIVE_DELIVERY_SCORES = Table("live_delivery_scores", ("vendor_id",))
-
 
 def score_deliveries(
     store: TableStore, inbox: Inbox, policy: Policy = STANDARD, every: str | None = None

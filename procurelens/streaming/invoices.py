@@ -20,14 +20,10 @@ from procurelens.operators.reconciliation import classify, with_filing, with_ven
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.checkpoints import materialize_sized, working_folder
 from procurelens.sources.feeds import INVOICES
-from procurelens.sources.store import GSTR2A, VENDORS, Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import GSTR2A, ITC_ALERTS, ITC_RUNNING_TOTALS, LIVE_INVOICES, VENDORS, WEEKLY_SPEND
 from procurelens.streaming.batches import Inbox, add_to_stored, first_arrivals, start, track_arrivals
 
-LIVE_INVOICES = Table("live_invoices")
-WEEKLY_SPEND = Table("weekly_spend", ("week_start", "category"))
-ITC_ALERTS = Table("itc_alerts")
-ITC_RUNNING_TOTALS = Table("itc_running_totals", ("vendor_id",))
-
 _RUNNING_TOTALS_SCHEMA = "vendor_id string, invoices_seen bigint, itc_at_risk decimal(28,2), is_alerted boolean"
 
 

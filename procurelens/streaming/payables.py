@@ -14,13 +14,10 @@ from procurelens.operators.keyed import stack
 from procurelens.operators.patches import as_patch, live_rows
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import materialize_sized, working_folder
-from procurelens.sources.store import INVOICES, Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import INVOICES, OPEN_INVOICES, OPEN_PAYABLES
 from procurelens.streaming.batches import Inbox, add_to_stored, start
 
-OPEN_PAYABLES = Table("open_payables", ("vendor_id",))
-# What each unpaid invoice adds to a balance, so that a change can take it out again.
-OPEN_INVOICES = Table("open_invoices", ("invoice_id",))
-
 _TERMS = ("vendor_id", "total_amount", "due_date", "payment_date")
 
 

@@ -11,11 +11,10 @@ from procurelens.operators.patches import as_patch
 from procurelens.operators.reconciliation import classify, with_vendor
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.feeds import GSTR2A, INVOICES
-from procurelens.sources.store import VENDORS, Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import LIVE_GST_RECON, VENDORS
 from procurelens.streaming.batches import Inbox, start
 
-LIVE_GST_RECON = Table("live_gst_recon", ("invoice_id",))
-
 
 def reconcile_continuously(
     store: TableStore, invoice_inbox: Inbox, filing_inbox: Inbox, policy: Policy = STANDARD, every: str | None = None

@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
     os.environ.setdefault("_JAVA_OPTIONS", java_options)
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

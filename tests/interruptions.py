@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from procurelens.sources.store import Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import Table
 
 
 class Interrupted(Exception):

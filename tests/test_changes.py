@@ -8,8 +8,8 @@ from datetime import date
 import pytest
 
 from procurelens.books import Books
-from procurelens.jobs.changes import RISK_FLAG_CHANGES, apply_changes
-from procurelens.jobs.history import VENDOR_HISTORY, VENDOR_RECORDS, merge_vendor_updates
+from procurelens.jobs.changes import apply_changes
+from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.refresh import refresh_derived_tables
 from procurelens.plans import changes
 from procurelens.plans.output import as_report
@@ -17,7 +17,18 @@ from procurelens.plans.sql import statement_of
 from procurelens.policy import NEXT_MONTH_END
 from procurelens.sources import feeds
 from procurelens.sources.exports import read_changes
-from procurelens.sources.store import CORE_TABLES, GST_RECON, GSTR2A, INVOICES, RISK_FLAGS, VENDORS, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import (
+    CORE_TABLES,
+    GST_RECON,
+    GSTR2A,
+    INVOICES,
+    RISK_FLAG_CHANGES,
+    RISK_FLAGS,
+    VENDOR_HISTORY,
+    VENDOR_RECORDS,
+    VENDORS,
+)
 from tests.builders import change, invoice, vendor, vendor_update
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import Interrupted, InterruptedStore

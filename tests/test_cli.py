@@ -9,10 +9,8 @@ import pytest
 
 from procurelens import plans
 from procurelens.cli import main
-from procurelens.jobs.history import VENDOR_HISTORY
 from procurelens.sources.feeds import DELIVERIES, GSTR2A, INVOICES, VENDORS
-from procurelens.sources.store import RISK_FLAGS
-from procurelens.streaming.invoices import WEEKLY_SPEND
+from procurelens.sources.tables import RISK_FLAGS, VENDOR_HISTORY, WEEKLY_SPEND
 from tests.builders import arrow_table, change, delivery, filing, invoice, vendor, vendor_update, write_drop
 
 
@@ -41,6 +39,8 @@ def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path
     assert store.read(VENDOR_HISTORY).count() == 2
     run(f"stream weekly-spend --inbox {tmp_path}/inbox")
     assert store.read(WEEKLY_SPEND).first().spend == 1180
+    run(f"table gst_recon --out {tmp_path}/plain")
+    assert pq.read_table(tmp_path / "plain")["recon_status"].to_pylist() == ["Matched"]
 
     assert main(["report", "top_vendors", store.folder, "--set", "top_n=1"]) == 0
     assert "Excellent" in capsys.readouterr().out

@@ -14,7 +14,7 @@ from procurelens.plans import dashboard, risk, spend
 from procurelens.policy import YEAR_END
 from procurelens.sources.csv_feeds import number_lines, read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS
-from procurelens.sources.store import CORE_TABLES, SCORECARD, clean_table
+from procurelens.sources.tables import CORE_TABLES, SCORECARD, clean_table
 from tests.builders import delivery, exported_rows, filing, invoice, vendor, write_csv_file, write_drop
 from tests.comparison import assert_same_rows
 
@@ -76,7 +76,8 @@ def test_a_faulty_drop_spoils_no_table(spark, store, tmp_path):
     write_csv_file(faulty / "vendors.csv", header, [vendor("V9", gstin="41") | {"the.note": "x", "line_no": "z"}])
     write_csv_file(faulty / "invoices.csv", [name for name in INVOICES.columns if "gst" not in name], [])
     (faulty / "gstr2a.csv").mkdir()
-    (faulty / "deliveries.csv").write_text("\N{BOM}" + ",".join(DELIVERIES.columns) + "\r\nshort,V1\r\n\r\n" + "long," * 12)
+    ragged = ["\N{BOM}" + ",".join(DELIVERIES.columns), "short,V1", "", "long," * 12]
+    (faulty / "deliveries.csv").write_bytes("\r\n".join(ragged).encode())
 
     reports = ingest_feeds(spark, str(faulty), store.folder, YEAR_END)
 

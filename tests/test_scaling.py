@@ -13,7 +13,7 @@ from procurelens.operators.patches import as_patch
 from procurelens.plans import dashboard, reconciliation, risk, scores, spend
 from procurelens.sources.csv_feeds import number_lines, read_feed
 from procurelens.sources.feeds import INVOICES
-from procurelens.sources.store import Table
+from procurelens.sources.tables import Table
 from tests.builders import invoice, write_csv_file
 from tests.comparison import assert_agrees_with_sql
 

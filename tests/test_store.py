@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from procurelens.sources.checkpoints import checkpoint_folder, working_folder
-from procurelens.sources.store import Table, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import Table
 from tests.comparison import assert_same_rows
 
 PRICES = Table("prices", ("item",))

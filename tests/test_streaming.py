@@ -19,7 +19,19 @@ from procurelens.operators import scoring
 from procurelens.plans.changes import invoice_upsert
 from procurelens.plans.output import as_report
 from procurelens.policy import NEXT_MONTH_END, YEAR_END
-from procurelens.sources.store import GSTR2A, INVOICES, VENDORS, TableStore
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import (
+    GSTR2A,
+    INVOICES,
+    ITC_ALERTS,
+    ITC_RUNNING_TOTALS,
+    LIVE_DELIVERY_SCORES,
+    LIVE_GST_RECON,
+    LIVE_INVOICES,
+    OPEN_PAYABLES,
+    VENDORS,
+    WEEKLY_SPEND,
+)
 from procurelens.streaming import deliveries, invoices, payables, reconciliation
 from procurelens.streaming.batches import Inbox
 from tests.builders import arrow_table, change, exported_rows, invoice
@@ -68,12 +80,12 @@ def replay(store: TableStore, awkward_folder, tmp_path):
 
 def test_clean_invoices(store, books, replay):
     replay(invoices.ingest_invoices, "invoices", as_of=YEAR_END)
-    assert_same_rows(store.read(invoices.LIVE_INVOICES), books.invoices)
+    assert_same_rows(store.read(LIVE_INVOICES), books.invoices)
 
 
 def test_reconciliation(store, books, replay):
     replay(reconciliation.reconcile_continuously, "invoices", "gstr2a")
-    live = store.read(reconciliation.LIVE_GST_RECON)
+    live = store.read(LIVE_GST_RECON)
     assert_same_rows(live, books.gst_recon.select(*live.columns))
 
 
@@ -82,7 +94,7 @@ def test_delivery_scores(store, books, replay):
     delivery, quality = round_score(F.col("delivery_score")), round_score(F.col("quality_score"))
     scores = scoring.delivery_dimensions(books.deliveries)
     expected = scores.select("vendor_id", "delivery_count", delivery, quality, delivery < 65)
-    assert_same_rows(store.read(deliveries.LIVE_DELIVERY_SCORES), expected)
+    assert_same_rows(store.read(LIVE_DELIVERY_SCORES), expected)
 
 
 def test_weekly_spend(store, books, replay):
@@ -93,7 +105,7 @@ def test_weekly_spend(store, books, replay):
         .groupBy(F.expr("invoice_date - weekday(invoice_date)"), "category")
         .agg(F.count("*"), total("total_amount"), total("gst_amount"))
     )
-    assert_same_rows(store.read(invoices.WEEKLY_SPEND), expected)
+    assert_same_rows(store.read(WEEKLY_SPEND), expected)
 
 
 def test_itc_alerts(store, books, replay):
@@ -107,7 +119,7 @@ def test_itc_alerts(store, books, replay):
         .groupBy("vendor_id")
         .agg(F.min(F.struct("line_no", "invoice_id", "seen", "risk")).alias("first"))
     )
-    assert_same_rows(store.read(invoices.ITC_ALERTS), expected.select("vendor_id", "first.*"))
+    assert_same_rows(store.read(ITC_ALERTS), expected.select("vendor_id", "first.*"))
 
 
 def test_an_alert_is_raised_once_despite_credit_notes_and_a_crash(store, books, tmp_path):
@@ -116,9 +128,9 @@ def test_an_alert_is_raised_once_despite_credit_notes_and_a_crash(store, books,
         rows = [invoice(f"N{n}", "new", gst_amount=gst, line_no=n) for n, gst in enumerate(amounts, 2 * number)]
         land(inbox, "invoices", number, rows)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
-        invoices.alert_on_itc_at_risk(InterruptedStore(store, invoices.ITC_RUNNING_TOTALS, 1), inbox).awaitTermination()
+        invoices.alert_on_itc_at_risk(InterruptedStore(store, ITC_RUNNING_TOTALS, 1), inbox).awaitTermination()
     invoices.alert_on_itc_at_risk(store, inbox).awaitTermination()
-    assert_same_rows(store.read(invoices.ITC_ALERTS), [("new", 2, "N2", 2, 10_001)])
+    assert_same_rows(store.read(ITC_ALERTS), [("new", 2, "N2", 2, 10_001)])
 
 
 def test_open_payables(spark, store, books, replay):
@@ -130,7 +142,7 @@ def test_open_payables(spark, store, books, replay):
         .groupBy("vendor_id")
         .agg(F.count("*"), total("total_amount"), F.count_if(overdue), total("total_amount", where=overdue))
     )
-    assert_same_rows(as_report(store.read(payables.OPEN_PAYABLES)), expected)
+    assert_same_rows(as_report(store.read(OPEN_PAYABLES)), expected)
 
 
 def test_a_vendor_with_nothing_open_loses_its_row(spark, exports, store, tmp_path):
@@ -141,7 +153,7 @@ def test_a_vendor_with_nothing_open_loses_its_row(spark, exports, store, tmp_pat
     land(inbox, "invoice_updates", 0, [change(1, 5, paid), change(2, 5, reassigned)])
     land(inbox, "invoice_updates", 1, [change(3, 4, unpaid[0])])
     payables.track_open_payables(store, inbox, NEXT_MONTH_END).awaitTermination()
-    assert_same_rows(store.read(payables.OPEN_PAYABLES), [(None, 1, 1180, 1, 1180)])
+    assert_same_rows(store.read(OPEN_PAYABLES), [(None, 1, 1180, 1, 1180)])
 
 
 def test_invoices_fall_due_when_the_stream_resumes_on_a_later_day(spark, exports, store, tmp_path):
@@ -150,4 +162,4 @@ def test_invoices_fall_due_when_the_stream_resumes_on_a_later_day(spark, exports
     for number, day in enumerate([date(2024, 5, 30), date(2024, 5, 31)]):
         land(inbox, "invoice_updates", number, [change(number, 5, invoice("I2", "other"))])
         payables.track_open_payables(store, inbox, day).awaitTermination()
-        assert_same_rows(store.read(payables.OPEN_PAYABLES), [("quiet", 1, 1180, number, 1180 * number)])
+        assert_same_rows(store.read(OPEN_PAYABLES), [("quiet", 1, 1180, number, 1180 * number)])
