@@ -135,19 +135,17 @@ def _update_reconciliation(load: _Load, touched: _Touched) -> None:
     cancelled = load.patches[INVOICES].where("is_deleted").select("invoice_id", "is_deleted")
     store.upsert(GST_RECON, stack(as_patch(redone), cancelled))
 
-    summaries = (store.read(ITC_SUMMARY), reconciliation.itc_summary(store.read(GST_RECON)))
-    before, after = (rows_with_keys(summary, touched.vendor_ids) for summary in summaries)
+    before = rows_with_keys(store.read(ITC_SUMMARY), touched.vendor_ids)
+    after = reconciliation.itc_summary(rows_with_keys(store.read(GST_RECON), touched.vendor_ids))
     store.upsert(ITC_SUMMARY, difference(before, after, ITC_SUMMARY.key))
 
 
 def _update_scorecard(load: _Load, touched: _Touched) -> None:
     """Score the touched vendors' invoices again and rank everyone anew. Deliveries are not read."""
     stored = load.store.read(SCORECARD)
-    # Spark moves this restriction down to the invoice scan when the vendors are few enough to broadcast.
-    rescored = (
-        scoring.invoice_dimensions(load.applied_to(INVOICES), load.applied_to(GSTR2A), policy=load.policy)
-        .join(touched.vendor_ids, "vendor_id", "left_semi")
-        .select("vendor_id", "payment_score", "gst_score")
+    invoices = rows_with_keys(load.applied_to(INVOICES), touched.vendor_ids)
+    rescored = scoring.invoice_dimensions(invoices, load.applied_to(GSTR2A), policy=load.policy).select(
+        "vendor_id", "payment_score", "gst_score"
     )
     untouched, stale = (stored.join(touched.vendor_ids, "vendor_id", how) for how in ("left_anti", "left_semi"))
     dimensions = stack(untouched, stale.drop("payment_score", "gst_score").join(rescored, "vendor_id", "left"))

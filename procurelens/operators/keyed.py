@@ -35,7 +35,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on a key in which null equals null. The result has the key columns once."""
+    """Join on a key in which null equals null. The result has the key columns once.
+
+    Spark shuffles such a join on derived keys, so it stays splittable in the way that `lookup` does.
+    """
     theirs = {name: f"_right_{name}" for name in key}
     same_key = reduce(operator.and_, (F.expr(f"{ours} <=> {other}") for ours, other in theirs.items()))
     joined = left.join(right.withColumnsRenamed(theirs), same_key, how)
