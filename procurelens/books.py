@@ -7,7 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.operators import cleaning, flags, reconciliation, scoring, spend
+from procurelens.operators import cleaning, flags, reconciliation, scoring
+from procurelens.operators.spend import spend_measure, vendor_spend
 from procurelens.policy import STANDARD, YEAR_END, Policy
 from procurelens.sources import feeds, tables
 from procurelens.sources.checkpoints import materialize
@@ -92,7 +93,7 @@ class Books:
         """The spend per vendor."""
         if self._is_shared:
             return self._vendor_totals.where("vendor_id IS NOT NULL").select("vendor_id", "spend")
-        return spend.vendor_spend(self.invoices)
+        return vendor_spend(self.invoices)
 
     @cached_property
     def billed(self) -> DataFrame:
@@ -119,7 +120,7 @@ class Books:
                 *scoring.payment_measures(self.policy),
                 *scoring.gst_measures(self.policy),
                 *reconciliation.credit_measures(self.policy),
-                spend.spend_measure(),
+                spend_measure(),
             )
         )
 

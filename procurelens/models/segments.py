@@ -30,18 +30,22 @@ def segment_vendors(scores: DataFrame, segments: int = 5, tolerance: float = 0.0
         return vendors.selectExpr("vendor_id", *DIMENSIONS, "0 AS segment", "0D AS distance")
     segments = min(segments, sum(tier.points for tier in tiers))
     may_move = tolerance * sum(tier.vendors for tier in tiers)
+    centres, means = _settle(points, [tier.mean for tier in tiers][:segments], segments, may_move)
+    assigned = vendors.select("vendor_id", *DIMENSIONS, _nearest(centres).alias("segment"))
+    return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "segment")))
+
 
-    centres, means = [], [tier.mean for tier in tiers][:segments]
+def _settle(points: DataFrame, start: Centres, segments: int, may_move: float) -> tuple[Centres, Centres]:
+    """The centres that define the final segments, and the means of those segments."""
+    centres, means = [], start
     while True:
-        is_complete = len(centres) == len(means) == segments
+        none_was_empty = len(centres) == len(means) == segments
         while len(means) < segments:
-            means.append(_distant_point(points, means))
+            means = [*means, _distant_point(points, means)]
         next_means, moved = _reassign(points, centres or means, means)
-        if is_complete and moved <= may_move:
-            break
+        if none_was_empty and moved <= may_move:
+            return centres, means
         centres, means = means, next_means
-    assigned = vendors.select("vendor_id", *DIMENSIONS, _nearest(centres).alias("segment"))
-    return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "segment")))
 
 
 def _reassign(points: DataFrame, earlier: Centres, centres: Centres) -> tuple[Centres, int]:

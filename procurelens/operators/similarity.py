@@ -38,22 +38,18 @@ def similar_names(
         .selectExpr("vendor_id", "gstin", f"{trigrams} AS trigrams")
         .withColumn("spelling", F.md5(F.concat_ws("", "trigrams")))
     )
-    spellings = named.select("spelling", "trigrams").distinct()
+    spellings = named.select("spelling", "trigrams").dropDuplicates(["spelling"])
     similarity = "size(array_intersect(trigrams_a, trigrams_b)) / size(array_union(trigrams_a, trigrams_b))"
+    candidates = _candidates(spellings, named.count(), threshold, miss_rate, crowded_above)
     near = (
-        _candidates(spellings, named.count(), threshold, miss_rate, crowded_above)
-        .join(_suffixed(spellings, "a"), "spelling_a")
-        .join(_suffixed(spellings, "b"), "spelling_b")
+        _with_both_sides(candidates, spellings)
         .selectExpr("spelling_a", "spelling_b", f"{similarity} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
     repeated = named.groupBy("spelling").count().where("count > 1")
     same = repeated.selectExpr("spelling AS spelling_a", "spelling AS spelling_b", "1D AS similarity")
-    entries = named.drop("trigrams")
     return (
-        stack(near, same)
-        .join(_suffixed(entries, "a"), "spelling_a")
-        .join(_suffixed(entries, "b"), "spelling_b")
+        _with_both_sides(stack(near, same), named.drop("trigrams"))
         .where("spelling_a != spelling_b OR vendor_id_a < vendor_id_b")
         .select(
             F.least("vendor_id_a", "vendor_id_b").alias("vendor_id_a"),
@@ -124,5 +120,9 @@ def _band_keys(hashed_trigrams: Column, bands: int, band_size: int) -> Column:
     return F.pandas_udf(sign, "array<bigint>")(hashed_trigrams)
 
 
-def _suffixed(table: DataFrame, side: str) -> DataFrame:
-    return table.toDF(*(f"{name}_{side}" for name in table.columns))
+def _with_both_sides(pairs: DataFrame, by_spelling: DataFrame) -> DataFrame:
+    """Join a table to each side of pairs of spellings, with `_a` and `_b` added to its column names."""
+    for side in "ab":
+        renamed = by_spelling.toDF(*(f"{name}_{side}" for name in by_spelling.columns))
+        pairs = lookup(pairs, renamed, f"spelling_{side}", how="inner")
+    return pairs

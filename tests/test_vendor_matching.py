@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -75,6 +76,14 @@ def test_similar_names_among_many_with_a_common_phrase(spark, exports, crowded_a
     assert_finds_the_similar_pairs(vendors, crowded_above=crowded_above)
 
 
+def test_pairs_right_on_the_threshold_are_hardly_ever_missed(spark, exports):
+    chance, rows = random.Random(9), []
+    for number in range(3000):
+        name = "".join(chance.sample(ascii_lowercase, 22))
+        rows += [vendor(f"{number} long", vendor_name=name), vendor(f"{number} short", vendor_name=name[:18])]
+    assert similar_names(Books(spark, exports(vendors=rows)).vendors).where("similarity = 0.8").count() >= 2985
+
+
 @pytest.mark.parametrize("names", [0, 10**3, 10**9])
 def test_bands_hold_the_miss_rate_at_any_size(names):
     bands, band_size = band_layout(names, threshold=0.8, miss_rate=0.001)
