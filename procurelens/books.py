@@ -164,10 +164,11 @@ class StoredBooks(Books):
         return TableStore(self.spark, self.folder).read(table)
 
 
-def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Books:
+def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END, **amendments: object) -> Books:
     """The books in a processed folder or a folder of raw exports, whichever it is, under the folder's policy.
 
-    Stored tables keep the `as_of` of the job that wrote them.
+    `amendments` replace fields of that policy. Stored tables keep the `as_of` and policy of the job that wrote them.
     """
     is_processed = TableStore(spark, folder).exists(tables.INVOICES)
-    return (StoredBooks if is_processed else Books)(spark, folder, as_of, read_policy(spark, folder))
+    policy = read_policy(spark, folder).amended(**amendments)
+    return (StoredBooks if is_processed else Books)(spark, folder, as_of, policy)

@@ -1,4 +1,7 @@
-"""Risk flags: all six rules together, each rule alone, and a digest for alerting."""
+"""Risk flags: all six rules together, each rule alone, and a digest for alerting.
+
+A threshold that isn't given is that of the folder's policy.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from procurelens.books import open_books
 from procurelens.operators import flags
 from procurelens.operators.ordering import number_rows
 from procurelens.plans.output import as_report
-from procurelens.policy import STANDARD, YEAR_END
+from procurelens.policy import YEAR_END
 
 
 def risk_flags(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
@@ -30,20 +33,23 @@ def vendor_risk_digest(spark: SparkSession, folder: str, as_of: date = YEAR_END)
 
 
 def flag_low_score(
-    spark: SparkSession, folder: str, threshold: float = STANDARD.min_composite_score, as_of: date = YEAR_END
+    spark: SparkSession, folder: str, threshold: float | None = None, as_of: date = YEAR_END
 ) -> DataFrame:
     """Vendors whose composite score is below the threshold."""
-    return flags.raise_flags(open_books(spark, folder, as_of).scores, flags.low_score(threshold))
+    books = open_books(spark, folder, as_of, min_composite_score=threshold)
+    return flags.raise_flags(books.scores, flags.low_score(books.policy.min_composite_score))
 
 
-def flag_poor_delivery(spark: SparkSession, folder: str, threshold: float = STANDARD.min_delivery_score) -> DataFrame:
+def flag_poor_delivery(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:
     """Vendors whose delivery score is below the threshold."""
-    return flags.raise_flags(open_books(spark, folder).scores, flags.poor_delivery(threshold))
+    books = open_books(spark, folder, min_delivery_score=threshold)
+    return flags.raise_flags(books.scores, flags.poor_delivery(books.policy.min_delivery_score))
 
 
-def flag_low_gst_compliance(spark: SparkSession, folder: str, threshold: float = STANDARD.min_gst_score) -> DataFrame:
+def flag_low_gst_compliance(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:
     """Vendors whose GST score is below the threshold."""
-    return flags.raise_flags(open_books(spark, folder).scores, flags.low_gst_compliance(threshold))
+    books = open_books(spark, folder, min_gst_score=threshold)
+    return flags.raise_flags(books.scores, flags.low_gst_compliance(books.policy.min_gst_score))
 
 
 def flag_invalid_gstin(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +57,16 @@ def flag_invalid_gstin(spark: SparkSession, folder: str) -> DataFrame:
     return flags.raise_flags(open_books(spark, folder).vendors, flags.invalid_gstin())
 
 
-def flag_itc_at_risk(spark: SparkSession, folder: str, threshold: float = STANDARD.max_itc_at_risk) -> DataFrame:
+def flag_itc_at_risk(spark: SparkSession, folder: str, threshold: float | None = None) -> DataFrame:
     """Vendors with more rupees of credit at risk than the threshold."""
-    return flags.raise_flags(open_books(spark, folder).itc_summary, flags.itc_at_risk(threshold))
+    books = open_books(spark, folder, max_itc_at_risk=threshold)
+    return flags.raise_flags(books.itc_summary, flags.itc_at_risk(books.policy.max_itc_at_risk))
 
 
 def flag_spend_concentration(
-    spark: SparkSession,
-    folder: str,
-    top_n: int = STANDARD.concentration_vendors,
-    threshold_pct: float = STANDARD.max_concentration_pct,
+    spark: SparkSession, folder: str, top_n: int | None = None, threshold_pct: float | None = None
 ) -> DataFrame:
     """One flag if the largest vendors together hold more of all spend than the threshold."""
-    return flags.flag_spend_concentration(open_books(spark, folder).spend, top_n, threshold_pct)
+    books = open_books(spark, folder, concentration_vendors=top_n, max_concentration_pct=threshold_pct)
+    policy = books.policy
+    return flags.flag_spend_concentration(books.spend, policy.concentration_vendors, policy.max_concentration_pct)

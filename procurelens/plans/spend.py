@@ -10,7 +10,7 @@ from procurelens.books import open_books
 from procurelens.functions.periods import previous_year_start
 from procurelens.operators import payables, spend
 from procurelens.plans.output import as_report
-from procurelens.policy import STANDARD, YEAR_END
+from procurelens.policy import YEAR_END
 from procurelens.sources.checkpoints import materialize
 
 
@@ -20,13 +20,12 @@ def vendor_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_spend_vendors(
-    spark: SparkSession,
-    folder: str,
-    top_n: int = STANDARD.concentration_vendors,
-    threshold_pct: float = STANDARD.max_concentration_pct,
+    spark: SparkSession, folder: str, top_n: int | None = None, threshold_pct: float | None = None
 ) -> DataFrame:
-    """The vendors with the most spend, and whether they hold too large a share."""
-    return as_report(spend.top_spend_vendors(open_books(spark, folder).spend, top_n, threshold_pct))
+    """The vendors with the most spend, and whether they hold a larger share than given or than the policy allows."""
+    books = open_books(spark, folder, concentration_vendors=top_n, max_concentration_pct=threshold_pct)
+    policy = books.policy
+    return as_report(spend.top_spend_vendors(books.spend, policy.concentration_vendors, policy.max_concentration_pct))
 
 
 def spend_pareto(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
@@ -35,12 +34,10 @@ def spend_pareto(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> Da
     return as_report(spend.pareto_classes(books.spend, books.scores))
 
 
-def category_concentration(
-    spark: SparkSession, folder: str, threshold_pct: float = STANDARD.max_concentration_pct
-) -> DataFrame:
+def category_concentration(spark: SparkSession, folder: str, threshold_pct: float | None = None) -> DataFrame:
     """The categories in which buying depends on few vendors."""
-    books = open_books(spark, folder)
-    return as_report(spend.category_concentration(books.spend, books.vendors, threshold_pct))
+    books = open_books(spark, folder, max_concentration_pct=threshold_pct)
+    return as_report(spend.category_concentration(books.spend, books.vendors, books.policy.max_concentration_pct))
 
 
 def alternative_vendors(spark: SparkSession, folder: str, per_vendor: int = 3, as_of: date = YEAR_END) -> DataFrame:
@@ -74,7 +71,7 @@ def payment_holds(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> D
 def late_payments_by_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Late payments by each vendor's own terms, against those by the flat limit."""
     books = open_books(spark, folder)
-    return payables.late_payments_by_terms(books.invoices, books.vendors)
+    return payables.late_payments_by_terms(books.invoices, books.vendors, books.policy)
 
 
 def payment_day_quantiles(spark: SparkSession, folder: str) -> DataFrame:

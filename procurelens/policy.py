@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 
 # The days on which reports judge open invoices unless told otherwise: the close of the financial
@@ -60,6 +60,10 @@ class Policy:
         if len(floors) != len(TIERS) - 1 or floors != sorted(floors, reverse=True):
             raise ValueError(f"tier_floors must be {len(TIERS) - 1} descending scores, got {floors}")
 
+    def amended(self, **fields: object) -> Policy:
+        """This policy with other values for some fields. None leaves a field as it is."""
+        return replace(self, **{name: value for name, value in fields.items() if value is not None})
+
     @classmethod
     def from_json(cls, text: str) -> Policy:
         """The standard policy with the fields of a JSON object put in place of its own."""
