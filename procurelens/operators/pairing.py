@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict, deque
-from itertools import product
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ _PAIR = pa.schema(
         "day_gap": pa.int64(),
     }
 )
+_PAIRS_PER_BATCH = 10_000
 
 
 class _Reach(NamedTuple):
@@ -78,12 +80,13 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
     """Pair each supplier's items in one task, from a heap that holds every invoice cell's best candidate.
 
     An item that `is_cut` stands for the unseen rest of its queue; pairing stops when its turn comes.
+    Most suppliers have a handful of items, so they stream through Python in shared batches.
     """
     width, days = reach.paise + 1, reach.day + 1
 
-    def pair_supplier(table: pa.Table) -> pa.Table:
+    def pair_supplier(in_id_order: Iterable[dict]) -> Iterator[tuple]:
         invoices, filing_grid = defaultdict(deque), defaultdict(lambda: defaultdict(deque))
-        for item in table.sort_by("id").to_pylist():
+        for item in in_id_order:
             paise, day = item["paise"], item["day"]
             cells = invoices if item["is_invoice"] else filing_grid[paise // width, day // days]
             cells[paise, day].append(item)
@@ -98,7 +101,7 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
             if candidates:
                 heapq.heappush(heap, (*min(candidates), (paise, day)))
 
-        heap, pairs = [], []
+        heap = []
         for cell in invoices:
             offer(*cell)
         while heap:
@@ -107,13 +110,18 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
                 invoice, filing = invoices[cell].popleft(), filings.popleft()
                 if invoice["is_cut"] or filing["is_cut"]:
                     break
-                pairs.append((invoice_id, number, invoice["vendor_id"], paise_gap, day_gap))
+                yield invoice_id, number, invoice["vendor_id"], paise_gap, day_gap
             if invoices[cell]:
                 offer(*cell)
-        return pa.Table.from_pylist([dict(zip(_PAIR.names, pair)) for pair in pairs], _PAIR)
 
-    needed = items.select(*_CELL, "id", "vendor_id", "is_cut")
-    return needed.groupBy("gstin").applyInArrow(pair_supplier, from_arrow_schema(_PAIR))
+    def pair_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suppliers = groupby((item for batch in batches for item in batch.to_pylist()), lambda item: item["gstin"])
+        pairs = (pair for _, supplier in suppliers for pair in pair_supplier(supplier))
+        while chunk := list(islice(pairs, _PAIRS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=_PAIR)
+
+    by_supplier = items.select(*_CELL, "id", "vendor_id", "is_cut").repartition("gstin")
+    return by_supplier.sortWithinPartitions("gstin", "id").mapInArrow(pair_partition, from_arrow_schema(_PAIR))
 
 
 def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[DataFrame, DataFrame]:
