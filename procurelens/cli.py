@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from procurelens import plans
 from procurelens.jobs import refresh
 from procurelens.jobs.changes import apply_changes
+from procurelens.jobs.controls import control_totals
 from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.ingest import STORED, IncompleteDrop, ingest_feeds
 from procurelens.policy import Policy
@@ -68,7 +69,8 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _run_on_drop(job: Callable, args: argparse.Namespace):
-    return job(get_session(), args.raw, args.processed, args.as_of, _policy(args), multiline=args.multiline)
+    options = {"multiline": args.multiline, "buckets": args.buckets}
+    return job(get_session(), args.raw, args.processed, args.as_of, _policy(args), **options)
 
 
 def _step(args: argparse.Namespace) -> None:
@@ -110,6 +112,11 @@ def _table(args: argparse.Namespace) -> None:
     _put_out(_store(args).read(TABLES[args.name]), args)
 
 
+def _controls(args: argparse.Namespace) -> None:
+    """Show the row count and control total of each of the eight stored tables."""
+    _put_out(control_totals(_store(args)), args)
+
+
 def _put_out(table: DataFrame, args: argparse.Namespace) -> None:
     if not args.out:
         table.show(args.rows, truncate=60)
@@ -163,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--set", action="append", type=_option, default=[], metavar="OPTION=VALUE")
     table = _add_job_options(command("table", _table))
     table.add_argument("name", choices=TABLES)
-    for output in (report, table):
+    for output in (report, table, _add_job_options(command("controls", _controls))):
         output.add_argument("--rows", type=int, default=20, help="how many rows to show")
         output.add_argument("--out", help="folder to create")
         output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -191,6 +198,7 @@ def _add_drop_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParse
         action="store_false",
         help="no value holds a line break, so large files may be split between tasks",
     )
+    parser.add_argument("--buckets", type=int, help="store invoices and filings in buckets, to join without a shuffle")
     return _add_job_options(parser, dated=True)
 
 

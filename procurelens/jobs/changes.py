@@ -57,11 +57,12 @@ def apply_changes(
     when it is started again, which should be done before the next load.
     """
     load = _prepare(store, as_of, invoice_changes, filing_changes, policy)
-    updates = {GST_RECON: _update_reconciliation, SCORECARD: _update_scorecard}
-    due = [update for table, update in updates.items() if store.exists(table)]
-    if due:
+    if store.exists(GST_RECON) or store.exists(SCORECARD):
         touched = _touched_by(load)
-        concurrently(store.spark, (partial(update, load, touched) for update in due))
+        if store.exists(GST_RECON):
+            _update_reconciliation(load, touched)
+        totals = {ITC_SUMMARY: _update_itc_summary, SCORECARD: _update_scorecard}
+        concurrently(store.spark, (partial(totals[table], load, touched) for table in totals if store.exists(table)))
     if store.exists(RISK_FLAGS):
         _update_flags(load)
     for table, patch in load.patches.items():
@@ -78,8 +79,10 @@ class _Load(NamedTuple):
 
     def applied_to(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """A source table, or some of its rows, as they will be after the load."""
-        rows = self.store.read(table) if rows is None else rows
-        return overlay(rows, self.patches[table], table.key) if table in self.patches else rows
+        patch = self.patches.get(table)
+        if rows is None:
+            return self.store.read(table, pending=patch)
+        return rows if patch is None else overlay(rows, patch, table.key)
 
 
 class _Touched(NamedTuple):
@@ -120,14 +123,15 @@ def _invoice_patch(store: TableStore, raw_changes: DataFrame | None, as_of: date
 
 def _touched_by(load: _Load) -> _Touched:
     ids = stack(*(patch.select(*table.key).toDF("invoice_id") for table, patch in load.patches.items()))
-    earlier = materialize_sized(rows_with_keys(load.store.read(INVOICES).select(*reconciliation.BOOK_COLUMNS), ids))
+    booked = load.store.read(INVOICES).select(*reconciliation.BOOK_COLUMNS)
+    earlier = materialize_sized(booked.join(ids, "invoice_id", "left_semi"))
     invoices = load.applied_to(INVOICES, earlier)
     owners = stack(earlier, live_rows(load.patches[INVOICES])).select("vendor_id")
     return _Touched(invoices, materialize_sized(owners.distinct()))
 
 
 def _update_reconciliation(load: _Load, touched: _Touched) -> None:
-    """Reconcile the touched invoices again, and total their vendors again."""
+    """Reconcile the touched invoices again."""
     store = load.store
     numbers = touched.invoices.selectExpr("invoice_id AS invoice_number")
     filings = load.applied_to(GSTR2A, store.read(GSTR2A).join(numbers, "invoice_number", "left_semi"))
@@ -135,6 +139,10 @@ def _update_reconciliation(load: _Load, touched: _Touched) -> None:
     cancelled = load.patches[INVOICES].where("is_deleted").select("invoice_id", "is_deleted")
     store.upsert(GST_RECON, stack(as_patch(redone), cancelled))
 
+
+def _update_itc_summary(load: _Load, touched: _Touched) -> None:
+    """Total the touched vendors' reconciled invoices again."""
+    store = load.store
     before = rows_with_keys(store.read(ITC_SUMMARY), touched.vendor_ids)
     after = reconciliation.itc_summary(rows_with_keys(store.read(GST_RECON), touched.vendor_ids))
     store.upsert(ITC_SUMMARY, difference(before, after, ITC_SUMMARY.key))
@@ -143,16 +151,26 @@ def _update_reconciliation(load: _Load, touched: _Touched) -> None:
 def _update_scorecard(load: _Load, touched: _Touched) -> None:
     """Score the touched vendors' invoices again and rank everyone anew. Deliveries are not read."""
     stored = load.store.read(SCORECARD)
-    invoices = rows_with_keys(load.applied_to(INVOICES), touched.vendor_ids)
-    rescored = scoring.invoice_dimensions(invoices, load.applied_to(GSTR2A), policy=load.policy).select(
-        "vendor_id", "payment_score", "gst_score"
-    )
+    rescored = _invoice_dimensions(load, touched.vendor_ids).select("vendor_id", "payment_score", "gst_score")
     untouched, stale = (stored.join(touched.vendor_ids, "vendor_id", how) for how in ("left_anti", "left_semi"))
     dimensions = stack(untouched, stale.drop("payment_score", "gst_score").join(rescored, "vendor_id", "left"))
     scorecard = scoring.rank_vendors(scoring.grade(dimensions.drop("rank"), load.policy))
     load.store.upsert(SCORECARD, difference(stored, scorecard, SCORECARD.key))
 
 
+def _invoice_dimensions(load: _Load, vendor_ids: DataFrame) -> DataFrame:
+    """Some vendors' payment and compliance scores after the load.
+
+    A stored reconciliation has every invoice's filed amount, which spares joining all filings again.
+    """
+    invoices = rows_with_keys(load.applied_to(INVOICES), vendor_ids)
+    if not load.store.exists(GST_RECON):
+        return scoring.invoice_dimensions(invoices, load.applied_to(GSTR2A), policy=load.policy)
+    reconciled = rows_with_keys(load.store.read(GST_RECON), vendor_ids)
+    compliance = reconciled.groupBy("vendor_id").agg(*scoring.gst_measures(load.policy))
+    return scoring.payment_score(invoices, load.policy).join(compliance, "vendor_id")
+
+
 def _update_flags(load: _Load) -> None:
     """Record what was raised or cleared, and only then replace the flags that it was compared with."""
     store, stored = load.store, load.store.read(RISK_FLAGS)

@@ -65,11 +65,15 @@ def ingest_feeds(
     *,
     require_all: bool = False,
     multiline: bool = True,
+    buckets: int | None = None,
 ) -> list[FeedReport]:
     """Replace the clean table of every sound feed in a drop, and report on all four.
 
     A feed that is absent or lacks required columns is skipped and keeps its earlier table. With
     `require_all`, such a feed raises `IncompleteDrop` before anything is written.
+
+    With `buckets`, invoices and filings are stored in that many buckets by invoice number, and every
+    later join of the two runs without a shuffle.
     """
     store = TableStore(spark, processed_folder)
     readers = (partial(read_feed, spark, raw_folder, feed, multiline) for feed in FEEDS)
@@ -81,7 +85,7 @@ def ingest_feeds(
         raise IncompleteDrop(list(faults.values()))
 
     def ingest(feed: Feed) -> FeedReport:
-        return faults.get(feed) or _store_feed(store, feed, records[feed], as_of, policy)
+        return faults.get(feed) or _store_feed(store, feed, records[feed], as_of, policy, buckets)
 
     with fixed_splits(spark):
         return concurrently(spark, (partial(ingest, feed) for feed in FEEDS))
@@ -94,11 +98,14 @@ def _fault(feed: Feed, records: DataFrame | None) -> FeedReport | None:
     return FeedReport(feed.name, MISSING_COLUMNS, tuple(missing)) if missing else None
 
 
-def _store_feed(store: TableStore, feed: Feed, records: DataFrame, as_of: date, policy: Policy) -> FeedReport:
+def _store_feed(
+    store: TableStore, feed: Feed, records: DataFrame, as_of: date, policy: Policy, buckets: int | None
+) -> FeedReport:
     numbered, rows_read = number_lines(records)
     clean = clean_feed(feed, numbered if feed.key else records, as_of, policy)
     health = {name: F.expr(figure) for name, figure in _HEALTH[feed].items()}
-    figures = write_and_report(store, clean_table(feed), clean, **health)
+    is_numbered_by_invoice = feed in (INVOICES, GSTR2A)
+    figures = write_and_report(store, clean_table(feed), clean, buckets if is_numbered_by_invoice else None, **health)
     if figures.get("invalid_gstins"):
         _warn_of_invalid_gstins(store.read(clean_table(feed)), figures["invalid_gstins"])
     return FeedReport(feed.name, STORED, rows_read=rows_read, rows_stored=figures.pop("rows"), health=figures)

@@ -27,11 +27,13 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
         return [run.result() for run in runs]
 
 
-def write_and_report(store: TableStore, table: Table, rows: DataFrame, **figures: Column) -> Figures:
+def write_and_report(
+    store: TableStore, table: Table, rows: DataFrame, buckets: int | None = None, **figures: Column
+) -> Figures:
     """Replace a table, and log and return its `rows` and other aggregates, gathered during the write."""
     observation = Observation()
     measures = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())
-    store.write(table, rows.observe(observation, *measures))
+    store.write(table, rows.observe(observation, *measures), buckets)
     observed = observation.get
     log.info("stored %s: %s", table.name, ", ".join(f"{name}={value}" for name, value in observed.items()))
     return observed

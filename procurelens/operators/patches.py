@@ -36,6 +36,22 @@ def overlay(table: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame
     return stack(join_null_safe(table, patch.select(*key), key, "left_anti"), live_rows(patch))
 
 
+def overlay_bucketed(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+    """`overlay` for a table that is bucketed by its key, where even a large patch is all that gets shuffled.
+
+    A null-safe join can't use buckets, so the null key is tested apart.
+    """
+    patched = patch.selectExpr(f"{key} AS _patched")
+    null_is_patched = patched.selectExpr("count(*) > count(_patched)").scalar()
+    untouched = table.join(patched, F.col(key) == F.col("_patched"), "left_anti")
+    return stack(untouched.where(F.isnotnull(key) | ~null_is_patched), live_rows(patch))
+
+
+def combine(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One patch with the effect of two in a row."""
+    return stack(join_null_safe(earlier, later.select(*key), key, "left_anti"), later)
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table's rows that agree with a row of `keys` in all of its columns, null included."""
     return join_null_safe(table, keys, keys.columns, "left_semi")

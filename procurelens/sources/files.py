@@ -25,16 +25,33 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def completed_at(spark: SparkSession, folder: str) -> int:
+    """When the write of a complete folder was committed, in milliseconds."""
+    file_system, location = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Give a folder the marker of a committed write, which some clusters tell Spark to leave out."""
-    file_system, location = _locate(spark, f"{folder}/_SUCCESS")
+    touch(spark, f"{folder}/_SUCCESS")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless the path is taken."""
+    file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder from last to first, fetched as they are needed; none if it is absent."""
-    file_system, everything = _locate(spark, f"{folder}/*")
-    sorted_entries = file_system.globStatus(everything) or []
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def names_descending(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
+    """The names in a folder that have a prefix, from last to first and fetched as needed; none if it is absent."""
+    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    sorted_entries = file_system.globStatus(pattern) or []
     for index in reversed(range(len(sorted_entries))):
         yield sorted_entries[index].getPath().getName()
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from procurelens.operators.keyed import keep_first
-from procurelens.operators.patches import live_rows, overlay
+from procurelens.operators.patches import combine, live_rows, overlay, overlay_bucketed
 from procurelens.sources import files
+from procurelens.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from procurelens.sources.tables import Table
 
 _FOLDED = ".folded"
@@ -30,6 +32,8 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder)
         self.max_patches = max_patches
+        # Finding out a schema costs a Spark job, so it is remembered by folder and time of commit.
+        self._schemas: dict[tuple[str, int], StructType] = {}
 
     def path(self, table: Table) -> str:
         """The table's folder."""
@@ -39,13 +43,18 @@ class TableStore:
         """Whether `read` would find the table. A half-written table counts as absent."""
         return files.is_complete(self.spark, self.path(table)) or bool(self._patches(table, before))
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table."""
-        self._commit(rows, self.path(table))
+    def write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
+        """Replace the table. One with a single key column can be stored in `buckets` by that column."""
+        folder = self.path(table)
+        if buckets:
+            write_bucketed(rows, folder, *table.key, buckets)
+            files.mark_complete(self.spark, folder)
+        else:
+            self._commit(rows, folder)
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Add a batch to a table that only grows. Writing a batch again replaces it."""
-        self._commit(rows, f"{self.path(table)}/append_batch={batch}")
+        rows.write.mode("overwrite").parquet(f"{self.path(table)}/append_batch={batch}")
         files.mark_complete(self.spark, self.path(table))
 
     def upsert(self, table: Table, patch: DataFrame, number: int | None = None) -> None:
@@ -60,20 +69,26 @@ class TableStore:
         if len(earlier) >= self.max_patches:
             rows = self._read_patches(table, earlier).unionByName(patch, allowMissingColumns=True)
             name, patch = name + _FOLDED, keep_first(rows, table.key, [F.desc("_patch")])
+            self._schemas.clear()
         self._commit(patch, f"{self.path(table)}/_patches/{name}")
 
-    def read(self, table: Table, before: int | None = None) -> DataFrame:
-        """The table's rows, or those that it had before the patch with a given number.
+    def read(self, table: Table, before: int | None = None, pending: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Later upserts don't alter the DataFrame that is returned.
 
-        Later upserts don't alter the DataFrame that is returned.
+        They can also be had as they were `before` a patch number, or as a `pending` patch would leave them.
         """
-        patch = self.upserted_rows(table, before)
-        if files.is_complete(self.spark, self.path(table)):
-            rows = self.spark.read.parquet(self.path(table)).drop("append_batch")
-            return rows if patch is None else overlay(rows, patch, table.key)
-        if patch is None:
-            raise FileNotFoundError(f"no complete table at {self.path(table)}")
-        return live_rows(patch)
+        folder, patch = self.path(table), self.upserted_rows(table, before)
+        if pending is not None:
+            patch = pending if patch is None else combine(patch, pending, table.key)
+        if not files.is_complete(self.spark, folder):
+            if patch is None:
+                raise FileNotFoundError(f"no complete table at {folder}")
+            return live_rows(patch)
+        rows = self._scan(folder).drop("append_batch")
+        if buckets := bucket_count(self.spark, folder):
+            rows = read_bucketed(self.spark, folder, rows.schema, *table.key, buckets)
+            return rows if patch is None else overlay_bucketed(rows, patch, *table.key)
+        return rows if patch is None else overlay(rows, patch, table.key)
 
     def upserted_rows(self, table: Table, before: int | None = None) -> DataFrame | None:
         """Each key's last upsert since the table was written, deletions included; None without any."""
@@ -86,6 +101,15 @@ class TableStore:
     def _commit(self, rows: DataFrame, folder: str) -> None:
         rows.write.mode("overwrite").parquet(folder)
         files.mark_complete(self.spark, folder)
+        self._schemas[folder, files.completed_at(self.spark, folder)] = rows.schema
+
+    def _scan(self, *folders: str) -> DataFrame:
+        newest = folders[-1], files.completed_at(self.spark, folders[-1])
+        if schema := self._schemas.get(newest):
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.parquet(*folders)
+        self._schemas[newest] = rows.schema
+        return rows
 
     def _patches(self, table: Table, before: int | None = None) -> list[str]:
         folder, names = f"{self.path(table)}/_patches", []
@@ -97,7 +121,7 @@ class TableStore:
         return names
 
     def _read_patches(self, table: Table, names: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path(table)}/_patches/{name}" for name in names))
+        return self._scan(*(f"{self.path(table)}/_patches/{name}" for name in names))
 
 
 def _number(patch_name: str) -> int:

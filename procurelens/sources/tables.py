@@ -23,7 +23,9 @@ SCORECARD = Table("scorecard", ("vendor_id",))
 GST_RECON = Table("gst_recon", ("invoice_id",))
 ITC_SUMMARY = Table("itc_summary", ("vendor_id",))
 RISK_FLAGS = Table("risk_flags", ("flag", "vendor_id"))
-CORE_TABLES = (VENDORS, INVOICES, GSTR2A, DELIVERIES, SCORECARD, GST_RECON, ITC_SUMMARY, RISK_FLAGS)
+CLEAN_TABLES = (VENDORS, INVOICES, GSTR2A, DELIVERIES)
+DERIVED_TABLES = (SCORECARD, GST_RECON, ITC_SUMMARY, RISK_FLAGS)
+CORE_TABLES = CLEAN_TABLES + DERIVED_TABLES
 
 # The flags that each change load raised or cleared, for alerting.
 RISK_FLAG_CHANGES = Table("risk_flag_changes", ("as_of", "flag", "vendor_id"))

@@ -9,7 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from procurelens.jobs.refresh import refresh_derived_tables
+from procurelens.plans import changes
+from procurelens.plans.output import as_report
 from procurelens.plans.sql import statement_of
+from procurelens.sources.store import TableStore
+from procurelens.sources.tables import CLEAN_TABLES, DERIVED_TABLES, GSTR2A, INVOICES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -39,6 +44,19 @@ def assert_agrees_with_sql(spark: SparkSession, report: Callable, folder: str) -
     assert_same_rows(result, expected)
 
 
+def assert_up_to_date(store: TableStore, exports_folder: str) -> None:
+    """A store must hold all exported changes, and the derived tables that a fresh run makes of them."""
+    for table, report in ((INVOICES, changes.invoice_upsert), (GSTR2A, changes.filing_upsert)):
+        merged = as_report(store.read(table).drop("line_no", "changed_at"))
+        assert_same_rows(merged, run_sql(statement_of(report), exports_folder)[1])
+    fresh = TableStore(store.spark, f"{store.folder}-fresh")
+    for table in CLEAN_TABLES:
+        fresh.write(table, store.read(table))
+    refresh_derived_tables(fresh)
+    for table in DERIVED_TABLES:
+        assert_same_rows(store.read(table), fresh.read(table))
+
+
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Rows must be equal in any order, floats up to the error of adding them in another order."""
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))

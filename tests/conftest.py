@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.session import get_session
 from procurelens.sources.store import TableStore
@@ -16,14 +16,15 @@ from tests.builders import write_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    # Hundreds of short queries need room for generated code more than they need a large heap.
-    java_options = "-Xmx4g -Xmn512m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    # Hundreds of short queries need room for generated code, compiled quickly, more than they need a large heap.
+    java_options = "-Xmx4g -Xmn512m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
     os.environ.setdefault("_JAVA_OPTIONS", java_options)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -71,3 +72,14 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 def as_on_a_cluster(configure) -> None:
     """Treat small tables like large ones: keep them in many partitions and broadcast none."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def plan_of(capsys) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame, as text."""
+
+    def explain(table: DataFrame) -> str:
+        table.explain()
+        return capsys.readouterr().out
+
+    return explain

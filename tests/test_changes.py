@@ -12,17 +12,16 @@ from procurelens.jobs.changes import apply_changes
 from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.refresh import refresh_derived_tables
 from procurelens.plans import changes
-from procurelens.plans.output import as_report
 from procurelens.plans.sql import statement_of
 from procurelens.policy import NEXT_MONTH_END
 from procurelens.sources import feeds
 from procurelens.sources.exports import read_changes
 from procurelens.sources.store import TableStore
 from procurelens.sources.tables import (
-    CORE_TABLES,
+    CLEAN_TABLES,
     GST_RECON,
-    GSTR2A,
     INVOICES,
+    ITC_SUMMARY,
     RISK_FLAG_CHANGES,
     RISK_FLAGS,
     VENDOR_HISTORY,
@@ -30,16 +29,14 @@ from procurelens.sources.tables import (
     VENDORS,
 )
 from tests.builders import change, invoice, vendor, vendor_update
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, assert_up_to_date, run_sql
 from tests.interruptions import Interrupted, InterruptedStore
 
-CLEAN, DERIVED = CORE_TABLES[:4], CORE_TABLES[4:]
-
 
 @pytest.fixture(scope="module")
 def refreshed_folder(spark, awkward_folder, tmp_path_factory):
     store = TableStore(spark, str(tmp_path_factory.mktemp("refreshed")))
-    for table in CLEAN:
+    for table in CLEAN_TABLES:
         store.write(table, getattr(Books(spark, awkward_folder), table.name))
     refresh_derived_tables(store)
     return store.folder
@@ -51,18 +48,6 @@ def loads(spark, awkward_folder, refreshed_folder, store):
     return [read_changes(spark, awkward_folder, feed) for feed in (feeds.INVOICES, feeds.GSTR2A)]
 
 
-def assert_up_to_date(store: TableStore, exports_folder: str) -> None:
-    for table, report in ((INVOICES, changes.invoice_upsert), (GSTR2A, changes.filing_upsert)):
-        merged = as_report(store.read(table).drop("line_no", "changed_at"))
-        assert_same_rows(merged, run_sql(statement_of(report), exports_folder)[1])
-    fresh = TableStore(store.spark, f"{store.folder}-fresh")
-    for table in CLEAN:
-        fresh.write(table, store.read(table))
-    refresh_derived_tables(fresh)
-    for table in DERIVED:
-        assert_same_rows(store.read(table), fresh.read(table))
-
-
 def test_loads_may_overlap_and_come_in_any_order(store, loads, awkward_folder):
     invoice_changes, filing_changes = loads
     store.max_patches = 2
@@ -74,7 +59,7 @@ def test_loads_may_overlap_and_come_in_any_order(store, loads, awkward_folder):
 
 
 def test_stopped_and_repeated_runs_alter_nothing_and_alert_once(store, loads, awkward_folder):
-    for table in (GST_RECON, RISK_FLAGS, INVOICES):
+    for table in (GST_RECON, ITC_SUMMARY, RISK_FLAGS, INVOICES):
         with pytest.raises(Interrupted):
             apply_changes(InterruptedStore(store, table), NEXT_MONTH_END, *loads)
     for _ in range(2):

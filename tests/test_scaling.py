@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from procurelens.books import Books
 from procurelens.operators.keyed import keep_first, lookup
@@ -18,15 +17,6 @@ from tests.builders import invoice, write_csv_file
 from tests.comparison import assert_agrees_with_sql
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(table: DataFrame) -> str:
-        table.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_scoring_reads_each_feed_once_and_shuffles_each_fact_once(spark, awkward_folder, as_on_a_cluster, plan_of):
     plan = plan_of(Books(spark, awkward_folder).scores)
     shuffle_keys = re.findall(r"Exchange (?:hashpartitioning\()?(\w+)", plan)

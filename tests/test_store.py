@@ -40,6 +40,21 @@ def test_upserts_insert_replace_and_delete(store, prices, patch):
     assert_same_rows(store.read(PRICES), [("b", 5)])
 
 
+def test_a_pending_patch_shows_without_being_stored(store, prices, patch):
+    store.write(PRICES, prices(("a", 1), ("b", 2), ("c", 3)))
+    store.upsert(PRICES, patch(("a", None), ("b", 20), ("c", None), (None, 4)))
+    pending = patch(("a", 10), ("b", None), (None, 40))
+    assert_same_rows(store.read(PRICES, pending=pending), [("a", 10), (None, 40)])
+    assert_same_rows(store.read(PRICES), [("b", 20), (None, 4)])
+
+
+def test_a_reader_sees_the_columns_that_another_writer_added(spark, store, prices):
+    store.write(PRICES, prices(("a", 1)))
+    assert store.read(PRICES).columns == ["item", "price"]
+    TableStore(spark, store.folder).write(PRICES, prices(("a", 1)).selectExpr("*", "'kg' AS unit"))
+    assert_same_rows(store.read(PRICES), [("a", 1, "kg")])
+
+
 def test_folding_keeps_deletions_and_bounds_the_patches_read(spark, tmp_path, prices, patch):
     store = TableStore(spark, str(tmp_path), max_patches=2)
     store.write(PRICES, prices(("gone", 1)))
