@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.gstin import check_character
 from procurelens.functions.numbers import exact, total
 from procurelens.operators.keyed import lookup, stack
-from procurelens.operators.ordering import exact_medians, line_block, with_previous
+from procurelens.operators.ordering import exact_medians, leading_rows, line_block, with_previous
 from procurelens.sources.checkpoints import materialize
 
 # Summed quantities that differ by less than this differ by float error only.
@@ -153,17 +153,15 @@ def stratified_sample(recon: DataFrame, per_status: int = 200, seed: int = 0) ->
     """A random sample of `per_status` invoices from each reconciliation status, with sampling weights.
 
     The invoices drawn are those whose id hashes lowest under the seed, so the sample is repeatable
-    however the rows are stored, and each task can discard all but its lowest before the shuffle.
+    however the rows are stored. There are four statuses, so their sizes can be broadcast.
     """
-    frame = recon.where("invoice_id IS NOT NULL").select(
-        "invoice_id", "vendor_id", "recon_status", "gst_amount", "itc_risk_amount"
-    )
+    shown = ["invoice_id", "vendor_id", "recon_status", "gst_amount", "itc_risk_amount"]
+    frame = materialize(recon.where("invoice_id IS NOT NULL").select(*shown))
     strata = frame.groupBy("recon_status").agg(F.count("*").alias("stratum_size"))
-    draw = Window.partitionBy("recon_status").orderBy(F.xxhash64(F.lit(seed), "invoice_id"), "invoice_id")
+    by_chance = [F.xxhash64(F.lit(seed), "invoice_id"), "invoice_id"]
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_status))
     return (
-        frame.withColumn("draw", F.row_number().over(draw))
-        .where(F.col("draw") <= per_status)
+        leading_rows(frame, per_status, "draw", by_chance, within=["recon_status"])
         .join(F.broadcast(strata), "recon_status")
-        .select(*frame.columns, "stratum_size", weight.alias("sample_weight"))
+        .select(*shown, "stratum_size", weight.alias("sample_weight"))
     )

@@ -12,7 +12,15 @@ from procurelens.functions.numbers import total
 from procurelens.functions.periods import filing_due_date
 from procurelens.functions.text import canonical_invoice_number
 from procurelens.operators.keyed import keep_first, lookup
-from procurelens.operators.reconciliation import MATCHED, MISMATCH, amounts_differ, has_status, with_filing, with_vendor
+from procurelens.operators.reconciliation import (
+    MATCHED,
+    MISMATCH,
+    amounts_differ,
+    classify,
+    has_status,
+    with_filing,
+    with_vendor,
+)
 from procurelens.operators.scoring import is_filed_as_booked
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.checkpoints import materialize
@@ -61,6 +69,40 @@ def reconcile_both_ways(
     )
 
 
+def amendment_effects(
+    invoices: DataFrame, raw_filings: DataFrame, vendors: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """The invoices whose status would change if their supplier's last filing counted in place of its first.
+
+    Cleaning keeps only the first, so this starts from the raw filings. Another supplier's use of the
+    same number is no amendment. Only the few amended invoices are joined to the vendor master.
+    """
+    by_supplier = (
+        _with_tidy_supplier(GSTR2A.typed(raw_filings))
+        .groupBy(F.col("invoice_number").alias("invoice_id"), "supplier_gstin")
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.min_by("gst_amount", "line_no").alias("first_filed_gst"),
+            F.max_by("gst_amount", "line_no").alias("last_filed_gst"),
+        )
+    )
+    amended = keep_first(by_supplier, ["invoice_id"], ["first_line"]).where("NOT first_filed_gst <=> last_filed_gst")
+    rows = with_vendor(invoices.join(amended, "invoice_id"), vendors)
+    for version in ("first", "last"):
+        judged = classify(rows.withColumn("gst_2a_amount", F.col(f"{version}_filed_gst")), policy)
+        rows = judged.withColumnsRenamed({"recon_status": f"{version}_status", "itc_risk_amount": f"{version}_risk"})
+    return rows.where("first_status != last_status").selectExpr(
+        "invoice_id",
+        "vendor_id",
+        "gst_amount",
+        "first_filed_gst",
+        "last_filed_gst",
+        "first_status",
+        "last_status",
+        "last_risk - first_risk AS risk_change",
+    )
+
+
 def unclaimed_filings(invoices: DataFrame, filings: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per supplier GSTIN, the filed credit that no booked invoice claims, and the vendor to ask about it."""
     unbooked = filings.join(invoices.selectExpr("invoice_id AS invoice_number"), "invoice_number", "left_anti")

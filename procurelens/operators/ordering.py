@@ -26,6 +26,19 @@ def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str]
     return _with_summaries(sliced, shifts, within).select(F.expr("_place + _shift").alias(name), *rows.columns)
 
 
+def leading_rows(rows: DataFrame, count: int, name: str, order: Order, within: Sequence[str]) -> DataFrame:
+    """The first `count` rows of each group, numbered as by `number_rows`.
+
+    Up to a limit, Spark lets each task discard all but its own first rows before the shuffle, so that
+    a plain window is safe.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*")
+    else:
+        numbered = number_rows(rows, name, order, within)
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+
+
 def running_totals(
     rows: DataFrame,
     terms: Mapping[str, Column],

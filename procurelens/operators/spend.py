@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from procurelens.functions.numbers import exact, percent, share_exceeds, total
 from procurelens.functions.periods import financial_year_start
 from procurelens.operators.keyed import join_null_safe, lookup
-from procurelens.operators.ordering import running_totals
+from procurelens.operators.ordering import leading_rows, running_totals
 from procurelens.operators.scoring import best_first
 from procurelens.policy import STANDARD, TIERS
 from procurelens.sources.checkpoints import materialize
@@ -114,12 +114,9 @@ def alternative_vendors(scores: DataFrame, vendors: DataFrame, spend: DataFrame,
     row with nulls, since that dependence is worth knowing.
     """
     market = ["category", "state"]
-    best = (
-        scores.where(F.col("tier").isin(*TIERS[:2]))
-        .join(vendors.where("gstin_valid"), "vendor_id", "left_semi")
-        .withColumn("choice", F.row_number().over(Window.partitionBy(*market).orderBy(*best_first())))
-        .where(F.col("choice") <= per_vendor)
-        .selectExpr(*market, "choice", "vendor_id AS alternative_id", "composite_score AS alternative_score")
+    sound = scores.where(F.col("tier").isin(*TIERS[:2])).join(vendors.where("gstin_valid"), "vendor_id", "left_semi")
+    best = leading_rows(sound, per_vendor, "choice", best_first(), within=market).selectExpr(
+        *market, "choice", "vendor_id AS alternative_id", "composite_score AS alternative_score"
     )
     weak = scores.where(F.col("tier") == TIERS[-1]).join(spend.where("spend > 0"), "vendor_id")
     return lookup(weak.select("vendor_id", *market, "composite_score", "spend"), best, *market)

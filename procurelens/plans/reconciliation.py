@@ -68,6 +68,12 @@ def two_way_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return as_report(filings.reconcile_both_ways(books.invoices, raw_filings, books.vendors, books.policy))
 
 
+def amended_filing_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices that a supplier's later amendment clears or puts at risk, unseen by the reconciliation."""
+    books, raw_filings = open_books(spark, folder), read_export(spark, folder, GSTR2A)
+    return as_report(filings.amendment_effects(books.invoices, raw_filings, books.vendors, books.policy))
+
+
 def filings_not_in_books(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplier, the filed tax credit that no booked invoice claims."""
     books = open_books(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.books import open_books
 from procurelens.functions.periods import previous_year_start
-from procurelens.operators import payables, spend
+from procurelens.operators import payables, spend, withholding
 from procurelens.plans.output import as_report
 from procurelens.policy import YEAR_END
 from procurelens.sources.checkpoints import materialize
@@ -68,6 +68,12 @@ def payment_holds(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> D
     return as_report(payables.payment_holds(books.invoices, books.gstr2a, books.vendors, as_of, books.policy))
 
 
+def purchase_tax_withholding(spark: SparkSession, folder: str, threshold: float = withholding.THRESHOLD) -> DataFrame:
+    """The sellers on whose purchases income tax must be withheld in a financial year, from when and how much."""
+    books = open_books(spark, folder)
+    return as_report(withholding.withholding_due(books.invoices, books.vendors, threshold))
+
+
 def late_payments_by_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Late payments by each vendor's own terms, against those by the flat limit."""
     books = open_books(spark, folder)

@@ -126,3 +126,36 @@ def test_new_terms_apply_from_their_effective_day(spark, exports):
     )
     judged = changes.invoice_vendor_as_of(spark, folder).select("invoice_id", "version_no", "is_late_by_terms")
     assert_same_rows(judged, [("before", 1, False), ("on", 2, True), ("undated", None, False)])
+
+
+def test_only_the_same_suppliers_last_filing_amends_an_invoice(spark, exports):
+    histories = {"cleared": [90, 95, 180], "reopened": [180, None], "still near": [180, 181], "reused": [180]}
+    filed = [filing(number, gst_amount=gst) for number, amounts in histories.items() for gst in amounts]
+    filed.append(filing("reused", supplier_gstin=OTHER_GSTIN, gst_amount=1))
+    folder = exports(vendors=[vendor()], invoices=[invoice(number) for number in histories], gstr2a=filed)
+    effects = reconciliation.amended_filing_effects(spark, folder)
+    assert_same_rows(
+        effects.select("invoice_id", "first_status", "last_status", "risk_change"),
+        [("cleared", "Amount Mismatch", "Matched", -180.0), ("reopened", "Matched", "Missing in GSTR-2A", 180.0)],
+    )
+
+
+def test_entries_of_one_seller_pass_the_withholding_threshold_together(spark, exports):
+    bills = [
+        ("head office", "2024-03-31", 5_000_000),
+        ("head office", "2024-04-01", 3_000_000),
+        ("branch", "2024-06-01", 2_500_000),
+        ("branch", "2024-07-01", -100_000),
+        ("unknown", "2024-05-01", 5_000_100),
+    ]
+    folder = exports(
+        vendors=[vendor("head office"), vendor("branch", gstin="43" + GSTIN[2:])],
+        invoices=[invoice(day, seller, invoice_date=day, taxable_amount=amount) for seller, day, amount in bills],
+    )
+    assert_same_rows(
+        spend.purchase_tax_withholding(spark, folder),
+        [
+            (GSTIN[2:12], None, date(2024, 4, 1), 5_400_000.0, date(2024, 6, 1), 400.0),
+            (None, "unknown", date(2024, 4, 1), 5_000_100.0, date(2024, 5, 1), 5.0),
+        ],
+    )

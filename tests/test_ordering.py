@@ -28,6 +28,14 @@ def test_row_numbers(rows, within):
     assert_same_rows(ordering.number_rows(rows, "place", order, within), expected)
 
 
+@pytest.mark.parametrize("top_k_limit", ["1000", "2"])
+def test_leading_rows_within_and_beyond_sparks_own_limit(rows, configure, top_k_limit):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": top_k_limit})
+    order = [F.desc("amount"), "id"]
+    numbered = rows.select(F.row_number().over(Window.partitionBy("label").orderBy(*order)).alias("place"), "*")
+    assert_same_rows(ordering.leading_rows(rows, 3, "place", order, ["label"]), numbered.where("place <= 3"))
+
+
 @pytest.mark.parametrize("within", [[], ["label"]])
 @pytest.mark.parametrize("slice_by", [None, "id div 70"])
 def test_running_totals(rows, within, slice_by):
