@@ -21,6 +21,7 @@ from procurelens.sources.store import TableStore
 from procurelens.sources.tables import (
     CORE_TABLES,
     DELIVERIES,
+    DERIVED_TABLES,
     GST_RECON,
     GSTR2A,
     INVOICES,
@@ -75,7 +76,7 @@ def load_or_refresh(
 ) -> Loaded:
     """Open the stored books for reporting, after a full refresh if any table is absent or half-written.
 
-    A complete folder is left untouched, however old it is.
+    A complete folder is left untouched, however old it is; `stale_tables` only earn a warning.
     """
     store = TableStore(spark, processed_folder)
     absent, rebuilt = [table.name for table in CORE_TABLES if not store.exists(table)], []
@@ -83,9 +84,20 @@ def load_or_refresh(
         log.info("refreshing, since these tables are absent: %s", ", ".join(absent))
         figures = full_refresh(spark, raw_folder, processed_folder, as_of, policy, multiline=multiline, buckets=buckets)
         rebuilt = list(figures)
+    elif stale := stale_tables(store):
+        log.warning("these tables are older than their inputs and need a refresh: %s", ", ".join(stale))
     return Loaded(StoredBooks(spark, processed_folder, as_of, policy), absent, rebuilt)
 
 
+def stale_tables(store: TableStore) -> list[str]:
+    """The derived tables of a complete folder that rest on replaced inputs, as after a refresh stopped midway."""
+    written, stale = {table: store.written_at(table) for table in CORE_TABLES}, []
+    for table, inputs in DERIVED_TABLES.items():
+        if any(source in stale or written[source] > written[table] for source in inputs):
+            stale.append(table)
+    return [table.name for table in stale]
+
+
 def refresh_derived_tables(store: TableStore, policy: Policy = STANDARD) -> dict[str, Figures]:
     """Score and reconcile side by side, then flag."""
     steps = (partial(step, store, policy) for step in (refresh_scorecard, refresh_reconciliation))

@@ -8,6 +8,8 @@ starts afresh. A table or patch counts only once its write was committed.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,20 +20,31 @@ from procurelens.sources import files
 from procurelens.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from procurelens.sources.tables import Table
 
-_FOLDED = ".folded"
+
+class _Patch(NamedTuple):
+    """A stored patch. It stands for all upserts from number `first` up to its own."""
+
+    number: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.first:010d}"
 
 
 class TableStore:
     """Reads and writes the tables of one processed folder. A table has one writer at a time.
 
-    When a table has `max_patches` patches, the next one takes in their rows, which bounds the
-    number that a read opens. Patches before the newest `.folded` one are no longer read.
+    Every `fold_every` patches are folded into one, as many of those into a larger one, and so on. Both
+    the patches that a read opens and the times that a row is rewritten thus grow only logarithmically.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_patches: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 16):
+        if fold_every < 2:
+            raise ValueError(f"it takes at least 2 patches to fold, got {fold_every}")
         self.spark = spark
         self.folder = str(folder)
-        self.max_patches = max_patches
+        self.fold_every = fold_every
         # Finding out a schema costs a Spark job, so it is remembered by folder and time of commit.
         self._schemas: dict[tuple[str, int], StructType] = {}
 
@@ -43,6 +56,10 @@ class TableStore:
         """Whether `read` would find the table. A half-written table counts as absent."""
         return files.is_complete(self.spark, self.path(table)) or bool(self._patches(table, before))
 
+    def written_at(self, table: Table) -> int:
+        """When the table was last replaced, in milliseconds."""
+        return files.completed_at(self.spark, self.path(table))
+
     def write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace the table. One with a single key column can be stored in `buckets` by that column."""
         folder = self.path(table)
@@ -64,13 +81,16 @@ class TableStore:
         """
         earlier = self._patches(table, before=number)
         if number is None:
-            number = _number(earlier[-1]) + 1 if earlier else 0
-        name, patch = f"{number:010d}", patch.withColumn("_patch", F.lit(number).cast("long"))
-        if len(earlier) >= self.max_patches:
-            rows = self._read_patches(table, earlier).unionByName(patch, allowMissingColumns=True)
-            name, patch = name + _FOLDED, keep_first(rows, table.key, [F.desc("_patch")])
+            number = earlier[-1].number + 1 if earlier else 0
+        span = 1
+        while (number + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        rows, first = patch.withColumn("_patch", F.lit(number).cast("long")), number
+        if folded := [old for old in earlier if old.number > number - span]:
+            rows = self._read_patches(table, folded).unionByName(rows, allowMissingColumns=True)
+            rows, first = keep_first(rows, table.key, [F.desc("_patch")]), folded[0].first
             self._schemas.clear()
-        self._commit(patch, f"{self.path(table)}/_patches/{name}")
+        self._commit(rows, self._patch_path(table, _Patch(number, first)))
 
     def read(self, table: Table, before: int | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The table's rows. Later upserts don't alter the DataFrame that is returned.
@@ -92,11 +112,11 @@ class TableStore:
 
     def upserted_rows(self, table: Table, before: int | None = None) -> DataFrame | None:
         """Each key's last upsert since the table was written, deletions included; None without any."""
-        names = self._patches(table, before)
-        if not names:
+        patches = self._patches(table, before)
+        if not patches:
             return None
-        rows = self._read_patches(table, names)
-        return (rows if len(names) == 1 else keep_first(rows, table.key, [F.desc("_patch")])).drop("_patch")
+        rows = self._read_patches(table, patches)
+        return (rows if len(patches) == 1 else keep_first(rows, table.key, [F.desc("_patch")])).drop("_patch")
 
     def _commit(self, rows: DataFrame, folder: str) -> None:
         rows.write.mode("overwrite").parquet(folder)
@@ -111,18 +131,21 @@ class TableStore:
         self._schemas[newest] = rows.schema
         return rows
 
-    def _patches(self, table: Table, before: int | None = None) -> list[str]:
-        folder, names = f"{self.path(table)}/_patches", []
-        for name in files.names_descending(self.spark, folder):
-            if (before is None or _number(name) < before) and files.is_complete(self.spark, f"{folder}/{name}"):
-                names.insert(0, name)
-                if name.endswith(_FOLDED):
-                    break
-        return names
-
-    def _read_patches(self, table: Table, names: list[str]) -> DataFrame:
-        return self._scan(*(f"{self.path(table)}/_patches/{name}" for name in names))
-
-
-def _number(patch_name: str) -> int:
-    return int(patch_name.removesuffix(_FOLDED))
+    def _patches(self, table: Table, before: int | None = None) -> list[_Patch]:
+        """The committed patches that no later one has folded in, oldest first."""
+        patches = []
+        for name in files.names_descending(self.spark, f"{self.path(table)}/_patches"):
+            patch = _Patch(*map(int, name.split("-")))
+            is_wanted = before is None or patch.number < before
+            if is_wanted and files.is_complete(self.spark, self._patch_path(table, patch)):
+                patches.insert(0, patch)
+                before = patch.first
+            if before == 0:
+                break
+        return patches
+
+    def _read_patches(self, table: Table, patches: list[_Patch]) -> DataFrame:
+        return self._scan(*(self._patch_path(table, patch) for patch in patches))
+
+    def _patch_path(self, table: Table, patch: _Patch) -> str:
+        return f"{self.path(table)}/_patches/{patch.name}"

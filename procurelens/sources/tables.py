@@ -24,8 +24,14 @@ GST_RECON = Table("gst_recon", ("invoice_id",))
 ITC_SUMMARY = Table("itc_summary", ("vendor_id",))
 RISK_FLAGS = Table("risk_flags", ("flag", "vendor_id"))
 CLEAN_TABLES = (VENDORS, INVOICES, GSTR2A, DELIVERIES)
-DERIVED_TABLES = (SCORECARD, GST_RECON, ITC_SUMMARY, RISK_FLAGS)
-CORE_TABLES = CLEAN_TABLES + DERIVED_TABLES
+# Each derived table, with the tables that it is built from.
+DERIVED_TABLES = {
+    SCORECARD: CLEAN_TABLES,
+    GST_RECON: (INVOICES, GSTR2A, VENDORS),
+    ITC_SUMMARY: (GST_RECON,),
+    RISK_FLAGS: (SCORECARD, VENDORS, ITC_SUMMARY, INVOICES),
+}
+CORE_TABLES = (*CLEAN_TABLES, *DERIVED_TABLES)
 
 # The flags that each change load raised or cleared, for alerting.
 RISK_FLAG_CHANGES = Table("risk_flag_changes", ("as_of", "flag", "vendor_id"))

@@ -14,7 +14,7 @@ class InterruptedStore(TableStore):
     """The same folder as `store`, but upserts to one table fail, from a given batch on."""
 
     def __init__(self, store: TableStore, table: Table, from_batch: int = 0):
-        super().__init__(store.spark, store.folder, store.max_patches)
+        super().__init__(store.spark, store.folder, store.fold_every)
         self.failing_table = table
         self.from_batch = from_batch
 

@@ -50,7 +50,7 @@ def loads(spark, awkward_folder, refreshed_folder, store):
 
 def test_loads_may_overlap_and_come_in_any_order(store, loads, awkward_folder):
     invoice_changes, filing_changes = loads
-    store.max_patches = 2
+    store.fold_every = 2
     apply_changes(store, date(2025, 4, 10), invoice_changes.where("change_no >= 70"))
     apply_changes(store, date(2025, 4, 20), filing_changes=filing_changes.where("change_no % 2 = 0"))
     rest = (invoice_changes.where("change_no < 90"), filing_changes.where("change_no % 2 = 1"))

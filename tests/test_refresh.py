@@ -9,7 +9,7 @@ import pytest
 
 from procurelens.books import Books, StoredBooks
 from procurelens.jobs.ingest import IncompleteDrop, ingest_feeds
-from procurelens.jobs.refresh import full_refresh, load_or_refresh
+from procurelens.jobs.refresh import full_refresh, load_or_refresh, stale_tables
 from procurelens.plans import dashboard, risk, spend
 from procurelens.policy import YEAR_END
 from procurelens.sources.csv_feeds import number_lines, read_feed
@@ -99,12 +99,15 @@ def test_a_faulty_drop_spoils_no_table(spark, store, tmp_path):
     assert modification_times(store.folder) == before
 
 
-def test_the_loader_rebuilds_only_an_incomplete_folder(spark, store, tmp_path):
+def test_the_loader_rebuilds_only_an_incomplete_folder(spark, store, tmp_path, caplog):
     drop = write_drop(tmp_path / "raw", SMALL_DROP)
     assert len(load_or_refresh(spark, drop, store.folder, YEAR_END).absent) == 8
+    assert stale_tables(store) == []
 
+    ingest_feeds(spark, write_drop(tmp_path / "receipts only", {DELIVERIES: []}), store.folder, YEAR_END)
     before = modification_times(store.folder)
     assert load_or_refresh(spark, drop, store.folder, YEAR_END).rebuilt == []
+    assert "need a refresh: scorecard, risk_flags" in caplog.text
     assert modification_times(store.folder) == before
 
     Path(store.path(SCORECARD), "_SUCCESS").unlink()

@@ -56,7 +56,7 @@ def test_a_reader_sees_the_columns_that_another_writer_added(spark, store, price
 
 
 def test_folding_keeps_deletions_and_bounds_the_patches_read(spark, tmp_path, prices, patch):
-    store = TableStore(spark, str(tmp_path), max_patches=2)
+    store = TableStore(spark, str(tmp_path), fold_every=2)
     store.write(PRICES, prices(("gone", 1)))
     store.upsert(PRICES, patch(("gone", None)))
     for price in range(5):
@@ -65,6 +65,16 @@ def test_folding_keeps_deletions_and_bounds_the_patches_read(spark, tmp_path, pr
     assert len({Path(file).parent for file in store.upserted_rows(PRICES).inputFiles()}) <= 2
 
 
+def test_a_small_fold_leaves_a_larger_one_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), fold_every=2)
+    for number in (0, 1, 2, 3, 4, 5, 5, 6):
+        row = spark.range(1).selectExpr(f"'{number}' AS item", f"{number} AS price", "false AS is_deleted")
+        store.upsert(PRICES, row, number)
+    folders = sorted({file.rpartition("/")[0] for file in store.read(PRICES).inputFiles()})
+    assert [spark.read.parquet(folder).count() for folder in folders] == [4, 2, 1]
+    assert_same_rows(store.read(PRICES, before=3), [(str(number), number) for number in range(3)])
+
+
 def test_a_batch_written_twice_counts_once(store, prices, patch):
     log = Table("log")
     for price in (1, 2):

@@ -47,7 +47,7 @@ def few_state_partitions(configure):
 @pytest.fixture
 def books(spark, awkward_folder, store) -> Books:
     books = Books(spark, awkward_folder)
-    store.max_patches = 2
+    store.fold_every = 2
     for table in (VENDORS, INVOICES, GSTR2A):
         store.write(table, getattr(books, table.name))
     return books
