@@ -97,28 +97,33 @@ def _prepare(
 ) -> _Load:
     steps = {}
     if filing_changes is not None:
-        steps[GSTR2A] = partial(_winning_changes, store, feeds.GSTR2A, filing_changes)
+        steps[GSTR2A] = partial(_filing_patch, store, filing_changes)
     if invoice_changes is not None or store.exists(INVOICES):
         steps[INVOICES] = partial(_invoice_patch, store, invoice_changes, as_of, policy)
     return _Load(store, as_of, policy, dict(zip(steps, concurrently(store.spark, steps.values()))))
 
 
-def _winning_changes(store: TableStore, feed: feeds.Feed, raw_changes: DataFrame) -> DataFrame:
-    """Each key's newest change in a load, unless an earlier load already brought it or a newer one."""
-    changes = feed.typed(raw_changes.select("change_no", "changed_at", "is_deleted", *feed.columns))
-    winners = latest_changes(changes.dropna(subset=[feed.key]), [feed.key])
-    applied = store.upserted_rows(clean_table(feed))
-    return materialize_sized(winners if applied is None else newer_changes(winners, applied, feed.key))
+def _filing_patch(store: TableStore, raw_changes: DataFrame) -> DataFrame:
+    """The newest change that a load has for each filing."""
+    return materialize_sized(latest_changes(_news(store, feeds.GSTR2A, raw_changes), GSTR2A.key))
 
 
 def _invoice_patch(store: TableStore, raw_changes: DataFrame | None, as_of: date, policy: Policy) -> DataFrame:
-    """The invoices that a load changes, and those that merely fell due since the last one."""
+    """The newest change that a load has for each invoice, and the other invoices that fell due since the last load."""
     if raw_changes is None:
         raw_changes = store.spark.createDataFrame([], feeds.INVOICES.change_schema).limit(0)
-    changed = _winning_changes(store, feeds.INVOICES, raw_changes)
     unpaid = store.read(INVOICES).where("payment_date IS NULL")
-    fell_due = unpaid.where(F.col("is_overdue") != cleaning.is_overdue(as_of)).join(changed, "invoice_id", "left_anti")
-    return materialize_sized(cleaning.with_payment_record(stack(changed, as_patch(fell_due)), as_of, policy))
+    fell_due = unpaid.where(F.col("is_overdue") != cleaning.is_overdue(as_of))
+    # A stored row has an older version than any news, or none, so it wins only where there is no news.
+    winners = latest_changes(stack(_news(store, feeds.INVOICES, raw_changes), as_patch(fell_due)), INVOICES.key)
+    return materialize_sized(cleaning.with_payment_record(winners, as_of, policy))
+
+
+def _news(store: TableStore, feed: feeds.Feed, raw_changes: DataFrame) -> DataFrame:
+    """The changes of a load, except where an earlier load already brought them or newer ones."""
+    changes = feed.typed(raw_changes.select("change_no", "changed_at", "is_deleted", *feed.columns))
+    changes, applied = changes.dropna(subset=[feed.key]), store.upserted_rows(clean_table(feed))
+    return changes if applied is None else newer_changes(latest_changes(changes, [feed.key]), applied, feed.key)
 
 
 def _touched_by(load: _Load) -> _Touched:
