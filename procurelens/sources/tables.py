@@ -48,6 +48,7 @@ LIVE_GST_RECON = Table("live_gst_recon", ("invoice_id",))
 LIVE_DELIVERY_SCORES = Table("live_delivery_scores", ("vendor_id",))
 WEEKLY_SPEND = Table("weekly_spend", ("week_start", "category"))
 ITC_ALERTS = Table("itc_alerts")
+# Each vendor's credit at risk, up to the batch in which it was alerted on.
 ITC_RUNNING_TOTALS = Table("itc_running_totals", ("vendor_id",))
 OPEN_PAYABLES = Table("open_payables", ("vendor_id",))
 # What each unpaid invoice adds to its vendor's balance, so that a change can take it out again.

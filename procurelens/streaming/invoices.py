@@ -70,20 +70,21 @@ def alert_on_itc_at_risk(
     """Add a row to `itc_alerts` at the invoice that first takes a vendor's credit at risk over the limit.
 
     Invoices are reconciled with the stored vendors and filings. A vendor is alerted on once only, even
-    if credit notes bring it back under the limit.
+    if credit notes bring it back under the limit, so its later invoices are dropped before they are reconciled.
     """
     scratch = working_folder(store.spark, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = materialize_sized(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL"), f"{scratch}/new")
-        filings = store.read(GSTR2A).join(new, F.expr("invoice_number = invoice_id"), "left_semi")
-        risks = classify(with_vendor(with_filing(new, filings), store.read(VENDORS)), policy).selectExpr(
-            "vendor_id", "line_no", "invoice_id", "coalesce(itc_risk_amount, 0) AS risk"
-        )
         earlier = store.spark.createDataFrame([], _RUNNING_TOTALS_SCHEMA).limit(0)
         if store.exists(ITC_RUNNING_TOTALS, before=batch_id):
             earlier = store.read(ITC_RUNNING_TOTALS, before=batch_id)
-        totals = _carry_on(earlier, materialize_sized(risks, f"{scratch}/risks"), policy.max_itc_at_risk)
+        new = lookup(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL"), earlier, "vendor_id")
+        new = materialize_sized(new.where("is_alerted IS NOT TRUE"), f"{scratch}/new")
+        filings = store.read(GSTR2A).join(new, F.expr("invoice_number = invoice_id"), "left_semi")
+        risks = classify(with_vendor(with_filing(new, filings), store.read(VENDORS)), policy).selectExpr(
+            "vendor_id", "line_no", "invoice_id", "invoices_seen", "itc_at_risk", "coalesce(itc_risk_amount, 0) AS risk"
+        )
+        totals = _carry_on(materialize_sized(risks, f"{scratch}/risks"), policy.max_itc_at_risk)
         totals = materialize_sized(totals, f"{scratch}/totals")
         store.append(ITC_ALERTS, totals.where("alert IS NOT NULL").select("vendor_id", "alert.*"), batch_id)
         store.upsert(ITC_RUNNING_TOTALS, as_patch(totals.drop("alert")), batch_id)
@@ -92,25 +93,26 @@ def alert_on_itc_at_risk(
     return start(arrivals, store, ITC_ALERTS, write_batch, every)
 
 
-def _carry_on(earlier: DataFrame, risks: DataFrame, limit: float) -> DataFrame:
-    """The totals of the vendors in a batch after its invoices, with an `alert` where one first passed the limit."""
+def _carry_on(risks: DataFrame, limit: float) -> DataFrame:
+    """The totals of the vendors in a batch after its invoices, with an `alert` where one first passed the limit.
+
+    Each row of `risks` holds an invoice's `risk` and any totals that its vendor had before the batch.
+    """
     terms = {"new_invoices": F.lit(1), "new_risk": F.col("risk")}
-    in_batch = running_totals(risks, terms, ["line_no"], ["vendor_id"], slice_by=line_block())
-    progress = lookup(in_batch, earlier, "vendor_id").selectExpr(
+    progress = running_totals(risks, terms, ["line_no"], ["vendor_id"], slice_by=line_block()).selectExpr(
         "vendor_id",
         "line_no",
         "invoice_id",
         "coalesce(invoices_seen, 0) + new_invoices AS invoices_seen",
         "cast(coalesce(itc_at_risk, 0) + new_risk AS decimal(28,2)) AS itc_at_risk",
-        "coalesce(is_alerted, false) AS was_alerted",
     )
-    is_over, was_alerted = F.col("itc_at_risk") > exact(limit), F.col("was_alerted")
+    is_over = F.col("itc_at_risk") > exact(limit)
     moment = F.struct("line_no", "invoice_id", "invoices_seen", "itc_at_risk")
     return progress.groupBy("vendor_id").agg(
         F.max("invoices_seen").alias("invoices_seen"),
         F.max_by("itc_at_risk", "invoices_seen").alias("itc_at_risk"),
-        F.bool_or(was_alerted | is_over).alias("is_alerted"),
-        F.min(F.when(is_over & ~was_alerted, moment)).alias("alert"),
+        F.bool_or(is_over).alias("is_alerted"),
+        F.min(F.when(is_over, moment)).alias("alert"),
     )
 
 
