@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
+        # Some tests lose the only machine many times within one stage.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,7 +1,13 @@
-"""A store that stops a job at a chosen write, as a lost machine would."""
+"""Stopping a job at a chosen write, and losing the executors under a running one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event, Thread
+
+from pyspark.sql import SparkSession
+
 from procurelens.sources.store import TableStore
 from procurelens.sources.tables import Table
 
@@ -22,3 +28,30 @@ class InterruptedStore(TableStore):
         if table == self.failing_table and (number or 0) >= self.from_batch:
             raise Interrupted(table.name)
         super().upsert(table, patch, number)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """A block in which all shuffle output is lost again and again, at growing intervals so that work can end.
+
+    It fails unless some stage had to be run again.
+    """
+    context, has_ended = spark.sparkContext._jsc.sc(), Event()
+    host, tracker = context.env().blockManager().blockManagerId().host(), spark.sparkContext.statusTracker()
+
+    def keep_losing() -> None:
+        pause = 0.5
+        while not has_ended.wait(pause):
+            context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+            pause *= 1.1
+
+    first_job, saboteur = context.dagScheduler().numTotalJobs(), Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        has_ended.set()
+        saboteur.join()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId > 0 for stage in stages), "no loss hit a running job"
