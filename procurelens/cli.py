@@ -196,7 +196,7 @@ def _add_drop_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParse
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no value holds a line break, so large files may be split between tasks",
+        help="promise that no value holds a line break, which spares searching large files for one",
     )
     parser.add_argument("--buckets", type=int, help="store invoices and filings in buckets, to join without a shuffle")
     return _add_job_options(parser, dated=True)

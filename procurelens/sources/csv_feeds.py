@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,15 @@ from procurelens.sources import files
 from procurelens.sources.checkpoints import materialize
 from procurelens.sources.feeds import Feed
 
+log = logging.getLogger(__name__)
+
+# A file above this size holds up the cluster if one task has to read it.
+LARGE_FILE_BYTES = 2**28
+
+_QUOTED = r'"(?:[^"]++|"")*+'
+# Whole fields, and then one whose quote is still open at the end of the line.
+_UNFINISHED_LINE = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def feed_path(raw_folder: str, feed: Feed) -> str:
     """Where a drop holds a feed."""
@@ -24,13 +34,14 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed, multiline: bool
     Short records are padded with nulls and long ones cut. A file whose header differs from that of
     the feed's other files fails the read, where it could otherwise put values in the wrong columns.
 
-    With `multiline`, quoted values may hold line breaks, but each file is read by one task, so a
-    large feed should come as many files. Without it, Spark also splits single files between tasks.
+    Spark can split a file between tasks only if no value holds a line break, so a feed with a large
+    file is searched for such values first. Turning `multiline` off promises that there are none.
     """
     path = feed_path(raw_folder, feed)
     if not files.holds_data(spark, path):
         return None
-    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"')
+    by_whole_files = multiline and not _should_split(spark, path)
+    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=by_whole_files, escape='"')
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:
@@ -69,3 +80,14 @@ def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
     table.write.csv(
         path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a feed has a large file, and every record is one line."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    if lines.where(lines.value.contains('"') & lines.value.rlike(_UNFINISHED_LINE)).isEmpty():
+        return True
+    log.warning("values in %s hold line breaks, so one task reads each large file; smaller files would be faster", path)
+    return False

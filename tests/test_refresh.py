@@ -126,6 +126,21 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path,
     assert_same_rows(numbered.select("line_no", "invoice_id"), [(n, str(n)) for n in range(1, 210)])
 
 
+@pytest.mark.parametrize(
+    ("remark", "is_split"),
+    [('see "terms", page 2', True), ('"' * 5001, True), ("two\nlines", False), ('a ""\n"", b', False)],
+    ids=["quoted", "all quotes", "line break", "line break between quotes"],
+)
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, configure, monkeypatch, tmp_path, remark, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr("procurelens.sources.csv_feeds.LARGE_FILE_BYTES", 3000)
+    statuses = list(enumerate(["Paid"] * 70 + [remark] + ["Late"] * 30, 1))
+    drop = write_drop(tmp_path, {INVOICES: [invoice(n, status=status) for n, status in statuses]})
+    records = read_feed(spark, drop, INVOICES)
+    assert (records.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(number_lines(records)[0].select("line_no", "status"), statuses)
+
+
 def test_files_with_different_headers_fail_the_feed_before_its_table_is_touched(spark, store, tmp_path):
     ingest_feeds(spark, write_drop(tmp_path / "sound", SMALL_DROP), store.folder, YEAR_END)
     for part, header in enumerate([list(DELIVERIES.columns), list(reversed(DELIVERIES.columns))]):
