@@ -35,13 +35,15 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 def _doubling_levels(sequences: DataFrame) -> dict[int, DataFrame]:
     """By span, the suffixes still being ordered, each with a `key`: the ranks of its next prefixes of that span.
 
-    Their `keys` chain those of all levels so far, which also orders suffixes that drop out at different levels.
+    Beyond the end of a sequence the rank is null, which sorts first. A suffix's `keys` chain those of all levels so
+    far, which also orders suffixes that drop out at different levels.
     """
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
     suffixes = sequences.select("sequence", F.posexplode("symbols").alias("position", "symbol"), "symbols")
-    level = suffixes.selectExpr(
-        "sequence", "position", "size(symbols) AS length", f"slice(symbols, position + 1, {_RANKS_PER_KEY}) AS key"
-    ).withColumn("keys", F.col("key"))
+    key = F.array(*(F.get("symbols", F.col("position") + step) for step in range(_RANKS_PER_KEY)))
+    level = suffixes.select(
+        "sequence", "position", F.size("symbols").alias("length"), key.alias("key"), key.alias("keys")
+    )
 
     levels, span = {1: level}, _RANKS_PER_KEY
     in_sequence = Window.partitionBy("sequence").orderBy("position")
