@@ -28,8 +28,8 @@ def remove_repeated_lines(
 
     A run counts if it has at least `min_lines` lines and `min_chars` characters, so a short line such as `}` goes
     only as part of a longer repeat. Lines end at line feeds and are compared without the white space around them.
-    Blank lines neither count nor interrupt a run, and go only from inside one. Earlier means further up in the same
-    text or in a document with a smaller id; a null id comes last, and texts that share an id are ordered by a hash.
+    Blank lines neither count nor interrupt a run, and go only from between two deleted lines. Earlier means further
+    up in the same text or in a document with a smaller id; null comes last, and a hash orders texts that share an id.
 
     Repeated rows are one document and get the same text. A null text stays null, a wholly repeated one keeps only
     its outer blank lines, and no rows give no rows. If `runs_column` is given, that column lists the deleted runs,
@@ -44,7 +44,7 @@ def remove_repeated_lines(
     )
     originals = materialize_sized(keep_first(stretches, ["symbols"], [*key_order(), F.col("lines")[0]]))
     whole_copies = stretches.join(originals, "sequence", "left_anti").selectExpr(
-        *KEY, "lines[0] AS first_line", "element_at(lines, -1) AS last_line"
+        *KEY, "place", "size(lines) AS depth", "lines[0] AS first_line", "element_at(lines, -1) AS last_line"
     )
     inner_copies = _later_copies(_tight_runs(originals, min_lines, min_chars), suffix_array(originals))
 
@@ -56,7 +56,10 @@ def remove_repeated_lines(
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The maximal stretches of repeated lines: their ids (`symbols`), their numbers, and running character counts."""
+    """The maximal stretches of repeated lines: their ids (`symbols`), their numbers, and running character counts.
+
+    A `place` is counted in lines that aren't blank.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     described = F.transform(
         trimmed,
@@ -79,9 +82,10 @@ def _stretches(docs: DataFrame) -> DataFrame:
         .withColumn("stretch", F.col("place") - F.row_number().over(in_document))
         .withColumn("chars_through", F.sum("chars").over(in_document))
         .groupBy(*KEY, "stretch")
-        .agg(F.expr("sort_array(collect_list(struct(line, symbol, chars, chars_through))) AS members"))
+        .agg(F.expr("sort_array(collect_list(struct(place, line, symbol, chars, chars_through))) AS members"))
         .selectExpr(
             *KEY,
+            "members[0].place AS place",
             "members.symbol AS symbols",
             "members.line AS lines",
             "concat(array(members[0].chars_through - members[0].chars), members.chars_through) AS chars_before",
@@ -100,10 +104,11 @@ def _tight_runs(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFra
         return f"({length} >= {min_lines} AND {chars} >= {min_chars})"
 
     lengths = f"sequence(1, least(size(lines) - position, {max(min_lines, min_chars)}))"
-    is_tight = f"{counts('position', 'n')} AND NOT ({counts('position', 'n - 1')} AND {counts('position + 1', 'n - 1')})"
+    has_slack = f"{counts('position', 'n - 1')} AND {counts('position + 1', 'n - 1')}"
+    is_tight = f"{counts('position', 'n')} AND NOT ({has_slack})"
     run = "struct(position, n AS depth, first_line, lines[position + n - 1] AS last_line)"
     runs = f"transform(lines, (first_line, position) -> transform(filter({lengths}, n -> {is_tight}), n -> {run}))"
-    return stretches.selectExpr(*KEY, "sequence", f"inline(flatten({runs})) AS (position, depth, first_line, last_line)")
+    return stretches.selectExpr(*KEY, "sequence", "place", f"inline(flatten({runs}))")
 
 
 def _later_copies(runs: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -115,15 +120,16 @@ def _later_copies(runs: DataFrame, suffixes: DataFrame) -> DataFrame:
     opens_interval = {"interval": F.expr("int(lcp < depth)")}
     intervals = running_totals(runs, opens_interval, ["rank"], within=["depth"], slice_by=F.shiftright("rank", 14))
     earliest = keep_first(intervals, ["depth", "interval"], [*key_order(), "first_line"])
-    return runs.join(earliest, ["rank", "depth"], "left_anti").select(*KEY, "first_line", "last_line")
+    later = runs.join(earliest, ["rank", "depth"], "left_anti")
+    return later.selectExpr(*KEY, "place + position AS place", "depth", "first_line", "last_line")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Each document's `runs` in order, with those that overlap or touch merged."""
-    in_order = Window.partitionBy(*KEY).orderBy("first_line", "last_line")
-    reached = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy(*KEY).orderBy("place", "depth")
+    reached = F.max(F.col("place") + F.col("depth")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        copies.withColumn("is_apart", F.col("first_line") > reached + 1)
+        copies.withColumn("is_apart", F.col("place") > reached)
         .withColumn("run", F.count_if("is_apart").over(in_order))
         .groupBy(*KEY, "run")
         .agg(F.expr("struct(min(first_line) AS first_line, max(last_line) AS last_line) AS lines"))

@@ -26,7 +26,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     """
     levels = _doubling_levels(sequences)
     finished = [level.where(F.col("length") <= span * _RANKS_PER_KEY) for span, level in levels.items()]
-    suffixes = stack(*finished).select("sequence", "position", "keys")
+    suffixes = stack(*finished).select("sequence", "position", "length", "keys")
     ranked = number_rows(suffixes, "rank", ["keys", "sequence", "position"]).drop("keys")
     before = ranked.selectExpr("rank + 1 AS rank", "sequence AS other_sequence", "position AS other_position")
     return _with_common_prefixes(ranked.join(before, "rank", "left"), levels)
@@ -74,4 +74,4 @@ def _with_common_prefixes(pairs: DataFrame, levels: dict[int, DataFrame]) -> Dat
             is_next = F.expr(f"{side}sequence = at_sequence AND {side}position + lcp = at_position")
             pairs = pairs.join(keys, is_next, "left").drop("at_sequence", "at_position")
         pairs = pairs.withColumn("lcp", F.col("lcp") + span * agreeing).drop("key", "other_key")
-    return pairs.select("sequence", "position", "rank", "lcp")
+    return pairs.selectExpr("sequence", "position", "rank", "least(lcp, length - position) AS lcp")
