@@ -77,9 +77,11 @@ class Term:
 def page_expression(page: Block) -> Term:
     """The narrowest wrapper for one page."""
     root = _term_of(page)
-    texts = [term for term in root.walk() if term.tag == TEXT]
-    article = zlib.crc32(_longest_text(page).encode())
-    for term in texts:
+    terms = root.walk()
+    # Titles and the longest text tell one article from another, whatever the furniture around them.
+    titles = [block for term in terms if term.tag == "h1" for block in term.blocks]
+    article = zlib.crc32(" ".join(map(_longest_text, [page, *titles])).encode())
+    for term in (term for term in terms if term.tag == TEXT):
         term.digest, term.articles = zlib.crc32(" ".join(block.text for block in term.blocks).encode()), [article]
     return root
 
@@ -162,7 +164,8 @@ def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
     if not is_same_page:
         ours.pages += theirs.pages
         ours.digest = ours.digest if ours.digest == theirs.digest else None
-        ours.articles = [] if ours.digest is None else sorted({*ours.articles, *theirs.articles})[:_ARTICLES_FOR_CONSTANT]
+        articles = () if ours.digest is None else {*ours.articles, *theirs.articles}
+        ours.articles = sorted(articles)[:_ARTICLES_FOR_CONSTANT]
     if ours.tag == TEXT:
         return
 
@@ -223,6 +226,5 @@ def _quantified(term: Term, is_optional: bool) -> str:
 
 
 def _longest_text(block: Block) -> str:
-    """What tells one article from another, whatever the furniture around it."""
     inner = (_longest_text(child) for child in block.children if not child.is_furniture)
     return max(inner, key=len, default=block.text)
