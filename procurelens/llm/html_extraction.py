@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.markup import HEADINGS, PROSE, TEXT, Block, parse_page
-from procurelens.llm.wrappers import Term, bind, from_json, generalise, page_expression, to_json
+from procurelens.llm.wrappers import Term, bind, dump_wrapper, generalise, load_wrapper, page_expression
 from procurelens.operators.keyed import lookup
 from procurelens.sources.checkpoints import materialize_sized
 
-_WRAPPER = "host string, wrapper string"
+_WRAPPER = "host string, wrapper binary"
 _HOSTS_IN_MEMORY = 128
 _MERGE_TASKS_PER_HOST = 256
 # How much more an element's prose counts inside `article` or `main`, or beside the title; how much less in records.
@@ -49,7 +50,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """From `url` and `html`: each `host` with its `wrapper`, which `wrappers.from_json` reads."""
+    """From `url` and `html`: each `host` with its `wrapper`, which `wrappers.load_wrapper` reads."""
     learned = pages.select(_host(), F.make_valid_utf8("html").alias("html")).mapInArrow(_learn, _WRAPPER)
     for spread in ([F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_TASKS_PER_HOST))], []):
         learned = learned.repartition("host", *spread).sortWithinPartitions("host", "wrapper")
@@ -77,7 +78,7 @@ def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _fold_by_host((host, from_json(wrapper)) for host, wrapper in _rows(batches))
+    return _fold_by_host((host, load_wrapper(wrapper)) for host, wrapper in _rows(batches))
 
 
 def _fold_by_host(expressions: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def _fold_by_host(expressions: Iterable[tuple[str, Term]]) -> Iterator[pa.Record
     wrappers = {}
 
     def send_on() -> pa.RecordBatch:
-        return pa.record_batch({"host": list(wrappers), "wrapper": [to_json(term) for term in wrappers.values()]})
+        return pa.record_batch({"host": list(wrappers), "wrapper": [dump_wrapper(term) for term in wrappers.values()]})
 
     for host, expression in expressions:
         if host not in wrappers and len(wrappers) >= _HOSTS_IN_MEMORY:
@@ -101,7 +102,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _extract_batch(sources: pa.Array, wrappers: pa.Array) -> pa.Array:
-    load = lru_cache(_HOSTS_IN_MEMORY)(lambda stored: stored and from_json(stored))
+    load = lru_cache(_HOSTS_IN_MEMORY)(lambda stored: stored and load_wrapper(stored))
     texts = (main_text(source.as_py(), load(wrapper.as_py())) for source, wrapper in zip(sources, wrappers))
     return pa.array(texts, pa.string(), size=len(sources))
 
@@ -150,7 +151,7 @@ def _article_at(path: tuple[Block, ...]) -> list[Block]:
 def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
     """The `h1` among the first siblings of the last block of `path`, if only furniture lies between the two."""
     siblings = [block for block in path[-2].children[:10] if not block.is_furniture]
-    return next((title for title, block in zip(siblings, siblings[1:]) if title.tag == "h1" and block is path[-1]), None)
+    return next((title for title, block in pairwise(siblings) if title.tag == "h1" and block is path[-1]), None)
 
 
 def _prose(block: Block, terms: dict[Block, Term]) -> Iterator[str]:

@@ -98,7 +98,8 @@ class _Builder:
             if tag in ("br", "hr"):
                 self._run.append(" ")
             return
-        label, is_furniture = _describe(tag, attributes)
+        # In source code, class names such as `comment` only choose a colour.
+        label, is_furniture = _describe(tag, "" if self._open_counts["pre"] else attributes)
         is_block = tag in PROSE or tag in _LAYOUT or tag in ("nav", "header", "footer", "aside", "form")
         if is_block:
             while self._blocks[-1].tag == "p" or self._blocks[-1].tag in _CLOSES.get(tag, ()):
@@ -156,7 +157,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return tag, is_furniture
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or section usually repeats its words, and so says nothing about its role.
+    # The id of a heading usually repeats its words, and so says nothing about its role.
     sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = [name for source in sources for name in values.get(source, "").split()]
     for name in names:

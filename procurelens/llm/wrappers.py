@@ -110,14 +110,14 @@ def bind(expression: Term, wrapper: Term | None) -> dict[Block, Term]:
     return terms
 
 
-def to_json(wrapper: Term) -> str:
-    """A wrapper as text, for storing and shuffling."""
-    return json.dumps(wrapper, default=lambda term: {"term": list(vars(term).values())}, separators=(",", ":"))
+def dump_wrapper(wrapper: Term) -> bytes:
+    """A wrapper as compressed JSON, for storing and joining to pages."""
+    return zlib.compress(json.dumps(wrapper, default=lambda term: {"term": list(vars(term).values())}).encode())
 
 
-def from_json(text: str) -> Term:
-    """The wrapper that `to_json` wrote."""
-    return json.loads(text, object_hook=lambda stored: Term(*stored["term"]))
+def load_wrapper(dumped: bytes) -> Term:
+    """The wrapper that `dump_wrapper` wrote."""
+    return json.loads(zlib.decompress(dumped), object_hook=lambda stored: Term(*stored["term"]))
 
 
 def _term_of(block: Block) -> Term:
