@@ -25,8 +25,9 @@ from procurelens.operators.spend import vendor_spend
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources import feeds
 from procurelens.sources.checkpoints import materialize, materialize_sized
-from procurelens.sources.store import TableStore
+from procurelens.sources.store import AS_OF, TableStore
 from procurelens.sources.tables import (
+    CORE_TABLES,
     GST_RECON,
     GSTR2A,
     INVOICES,
@@ -34,6 +35,8 @@ from procurelens.sources.tables import (
     RISK_FLAG_CHANGES,
     RISK_FLAGS,
     SCORECARD,
+    VENDOR_HISTORY,
+    VENDOR_RECORDS,
     VENDORS,
     Table,
     clean_table,
@@ -67,6 +70,19 @@ def apply_changes(
         _update_flags(load)
     for table, patch in load.patches.items():
         store.upsert(table, patch)
+    if INVOICES in load.patches:
+        store.note(INVOICES, AS_OF, as_of.isoformat())
+
+
+def compact_tables(store: TableStore) -> list[str]:
+    """Fold the patches of all change loads and vendor updates into their tables, and name those that had any.
+
+    Afterwards every Parquet reader sees current rows, and reads no longer pay for laying patches over them.
+    Run it between loads, once the patches are a noticeable share of their tables.
+    """
+    tables = (*CORE_TABLES, RISK_FLAG_CHANGES, VENDOR_HISTORY, VENDOR_RECORDS)
+    had_patches = concurrently(store.spark, (partial(store.compact, table) for table in tables))
+    return [table.name for table, was_compacted in zip(tables, had_patches) if was_compacted]
 
 
 class _Load(NamedTuple):
@@ -122,7 +138,7 @@ def _invoice_patch(store: TableStore, raw_changes: DataFrame | None, as_of: date
 def _news(store: TableStore, feed: feeds.Feed, raw_changes: DataFrame) -> DataFrame:
     """The changes of a load, except where an earlier load already brought them or newer ones."""
     changes = feed.typed(raw_changes.select("change_no", "changed_at", "is_deleted", *feed.columns))
-    changes, applied = changes.dropna(subset=[feed.key]), store.upserted_rows(clean_table(feed))
+    changes, applied = changes.dropna(subset=[feed.key]), store.versions(clean_table(feed))
     return changes if applied is None else newer_changes(latest_changes(changes, [feed.key]), applied, feed.key)
 
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from procurelens.operators.keyed import join_null_safe, keep_first, stack
 
+# The columns that tell which of two changes to a key is the newer.
+VERSION = ("changed_at", "change_no")
+
 
 def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The change that wins for each key: the one made last, and of those the one that arrived last."""
-    return keep_first(changes, key, [F.desc("changed_at"), F.desc("change_no")])
+    return keep_first(changes, key, [F.desc(name) for name in VERSION])
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """The changes that would win against the one already applied to their key, if any."""
+    """The changes that would win against all already applied to their key, if any."""
     versions = applied.selectExpr(f"{key} AS _key", "struct(changed_at, change_no) AS _version")
     return changes.join(versions, F.expr(f"{key} = _key AND struct(changed_at, change_no) <= _version"), "left_anti")
 

@@ -42,6 +42,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its file system and from the root."""
     file_system, location = _locate(spark, path)

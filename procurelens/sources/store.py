@@ -1,25 +1,32 @@
 """The processed folder: one Parquet folder per table.
 
-A full write replaces a table's folder. Parquet files can't be edited, and rewriting a large table
-for every small load would cost far more than the load, so `upsert` puts just the changed rows in a
-numbered patch inside the folder and `read` lays the patches over the table. The next full write
-starts afresh. A table or patch counts only once its write was committed.
+A full write is made under `_staging` and swapped in once it is committed; the earlier table moves to
+`_replaced`. So a failed write loses nothing, and a table can be rewritten from itself.
+
+Parquet files can't be edited, and rewriting a large table for every small load would cost far more than the
+load, so `upsert` puts just the changed rows in a numbered patch inside the folder and `read` lays the patches
+over the table, until `compact` folds them in. A table or patch counts only once its write was committed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from procurelens.operators.keyed import keep_first
-from procurelens.operators.patches import combine, live_rows, overlay, overlay_bucketed
+from procurelens.operators.keyed import keep_first, stack
+from procurelens.operators.patches import VERSION, combine, latest_changes, live_rows, overlay, overlay_bucketed
 from procurelens.sources import files
 from procurelens.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from procurelens.sources.tables import Table
 
+# Notes on a table: the day that its overdue marks refer to, and the time of the full write that it was compacted from.
+AS_OF, _WRITTEN_AT = "as_of", "written_at"
+
 
 class _Patch(NamedTuple):
     """A stored patch. It stands for all upserts from number `first` up to its own."""
@@ -57,17 +64,47 @@ class TableStore:
         return files.is_complete(self.spark, self.path(table)) or bool(self._patches(table, before))
 
     def written_at(self, table: Table) -> int:
-        """When the table was last replaced, in milliseconds."""
-        return files.completed_at(self.spark, self.path(table))
+        """When the table was last replaced, in milliseconds. Compaction doesn't count."""
+        return int(self.noted(table, _WRITTEN_AT) or files.completed_at(self.spark, self.path(table)))
 
     def write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace the table. One with a single key column can be stored in `buckets` by that column."""
-        folder = self.path(table)
-        if buckets:
-            write_bucketed(rows, folder, *table.key, buckets)
-            files.mark_complete(self.spark, folder)
-        else:
-            self._commit(rows, folder)
+        self._swap_in(table, self._stage(table, rows, buckets), rows.schema)
+
+    def compact(self, table: Table) -> bool:
+        """Rewrite a patched table as plain Parquet that equals `read`. Returns whether it had patches.
+
+        Its buckets, notes and `versions` stay. Patch numbers start afresh, so this is not for a stream's tables.
+        """
+        if not self._patches(table):
+            return False
+        folder, rows = self.path(table), self.read(table)
+        staged = self._stage(table, rows, bucket_count(self.spark, folder))
+        if (versions := self.versions(table)) is not None:
+            self._commit(latest_changes(versions, table.key), f"{staged}/_versions")
+        written_at = self.written_at(table) if files.is_complete(self.spark, folder) else None
+        for name, value in {AS_OF: self.noted(table, AS_OF), _WRITTEN_AT: written_at}.items():
+            if value is not None:
+                self._note_in(staged, name, value)
+        self._swap_in(table, staged, rows.schema)
+        return True
+
+    def versions(self, table: Table) -> DataFrame | None:
+        """The key and `VERSION` of the changes upserted since the last full write, deletions included, if any."""
+        compacted = f"{self.path(table)}/_versions"
+        parts = [self._scan(compacted)] if files.is_complete(self.spark, compacted) else []
+        if (patch := self.upserted_rows(table)) is not None and set(VERSION) <= set(patch.columns):
+            parts.append(patch.select(*table.key, *VERSION))
+        return stack(*parts) if parts else None
+
+    def note(self, table: Table, name: str, value: str) -> None:
+        """Attach a short value to a table, until it is noted anew or the table is replaced."""
+        self._note_in(self.path(table), name, value)
+
+    def noted(self, table: Table, name: str) -> str | None:
+        """The value last noted under a name."""
+        latest = next(files.names_descending(self.spark, self.path(table), f"_{name}@"), None)
+        return latest and latest.rpartition("@")[2]
 
     def append(self, table: Table, rows: DataFrame, batch: int) -> None:
         """Add a batch to a table that only grows. Writing a batch again replaces it."""
@@ -118,6 +155,33 @@ class TableStore:
         rows = self._read_patches(table, patches)
         return (rows if len(patches) == 1 else keep_first(rows, table.key, [F.desc("_patch")])).drop("_patch")
 
+    def _stage(self, table: Table, rows: DataFrame, buckets: int | None) -> str:
+        staged = f"{self.folder}/_staging/{table.name}-{uuid.uuid4().hex}"
+        if buckets:
+            write_bucketed(rows, staged, *table.key, buckets)
+        else:
+            rows.write.parquet(staged)
+        files.mark_complete(self.spark, staged)
+        return staged
+
+    def _swap_in(self, table: Table, staged: str, schema: StructType) -> None:
+        folder, replaced = self.path(table), f"{self.folder}/_replaced/{table.name}-{time.time_ns()}"
+        has_earlier = files.exists(self.spark, folder)
+        if has_earlier:
+            files.move(self.spark, folder, replaced)
+        try:
+            files.move(self.spark, staged, folder)
+        except Exception:
+            if has_earlier:
+                files.move(self.spark, replaced, folder)
+            raise
+        self._schemas[folder, files.completed_at(self.spark, folder)] = schema
+
+    def _note_in(self, folder: str, name: str, value: object) -> None:
+        latest = next(files.names_descending(self.spark, folder, f"_{name}@"), None)
+        number = int(latest.split("@")[1]) + 1 if latest else 0
+        files.touch(self.spark, f"{folder}/_{name}@{number:010d}@{value}")
+
     def _commit(self, rows: DataFrame, folder: str) -> None:
         rows.write.mode("overwrite").parquet(folder)
         files.mark_complete(self.spark, folder)

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from procurelens.books import Books
-from procurelens.jobs.changes import apply_changes
+from procurelens.jobs.changes import apply_changes, compact_tables
 from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.refresh import refresh_derived_tables
 from procurelens.plans import changes
@@ -53,6 +53,7 @@ def test_loads_may_overlap_and_come_in_any_order(store, loads, awkward_folder):
     store.fold_every = 2
     apply_changes(store, date(2025, 4, 10), invoice_changes.where("change_no >= 70"))
     apply_changes(store, date(2025, 4, 20), filing_changes=filing_changes.where("change_no % 2 = 0"))
+    compact_tables(store)
     rest = (invoice_changes.where("change_no < 90"), filing_changes.where("change_no % 2 = 1"))
     apply_changes(store, NEXT_MONTH_END, *rest)
     assert_up_to_date(store, awkward_folder)
@@ -70,13 +71,16 @@ def test_stopped_and_repeated_runs_alter_nothing_and_alert_once(store, loads, aw
     assert_same_rows(store.read(RISK_FLAG_CHANGES).drop("as_of"), alerts)
 
 
-def test_an_older_change_never_revives_a_deleted_invoice(spark, exports, store):
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_an_older_change_never_revives_a_deleted_invoice(spark, exports, store, is_compacted):
     updates = [change(1, 9, {"invoice_id": "I1"}, is_deleted=True), change(2, 8, invoice()), change(3, 9, invoice())]
     folder = exports(invoices=[invoice()], invoice_updates=updates)
     store.write(INVOICES, Books(spark, folder).invoices)
     counts = []
     for number in (1, 2, 3):
         apply_changes(store, NEXT_MONTH_END, read_changes(spark, folder, feeds.INVOICES).where(f"change_no = {number}"))
+        if is_compacted:
+            assert compact_tables(store) == ["invoices"]
         counts.append(store.read(INVOICES).count())
     assert counts == [0, 0, 1]
 

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from procurelens.sources.buckets import bucket_count
 from procurelens.sources.checkpoints import checkpoint_folder, working_folder
-from procurelens.sources.store import TableStore
+from procurelens.sources.store import AS_OF, TableStore
 from procurelens.sources.tables import Table
 from tests.comparison import assert_same_rows
 
@@ -40,6 +41,30 @@ def test_upserts_insert_replace_and_delete(store, prices, patch):
     assert_same_rows(store.read(PRICES), [("b", 5)])
 
 
+def test_a_failed_write_keeps_the_earlier_table_and_its_patches(store, prices, patch):
+    store.write(PRICES, prices(("a", 1)))
+    store.upsert(PRICES, patch(("b", 2)))
+    with pytest.raises(Exception, match="failing for a test"):
+        store.write(PRICES, prices(("c", 3)).selectExpr("item", "int(raise_error('failing for a test')) AS price"))
+    assert_same_rows(store.read(PRICES), [("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_after_compaction_any_parquet_reader_sees_the_current_rows(spark, store, prices, patch, buckets):
+    store.write(PRICES, prices(("a", 1), ("b", 2), (None, 3)), buckets)
+    assert not store.compact(PRICES)
+    store.upsert(PRICES, patch(("a", None), ("c", 4), (None, 30)))
+    for day in ("2025-04-30", "2025-03-31"):
+        store.note(PRICES, AS_OF, day)
+    written_at = store.written_at(PRICES)
+
+    assert store.compact(PRICES)
+    for rows in (store.read(PRICES), spark.read.parquet(store.path(PRICES))):
+        assert_same_rows(rows, [("b", 2), ("c", 4), (None, 30)])
+    assert (store.written_at(PRICES), store.noted(PRICES, AS_OF)) == (written_at, "2025-03-31")
+    assert bucket_count(spark, store.path(PRICES)) == buckets
+
+
 def test_a_pending_patch_shows_without_being_stored(store, prices, patch):
     store.write(PRICES, prices(("a", 1), ("b", 2), ("c", 3)))
     store.upsert(PRICES, patch(("a", None), ("b", 20), ("c", None), (None, 4)))
