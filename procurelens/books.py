@@ -14,14 +14,14 @@ from procurelens.sources import feeds, tables
 from procurelens.sources.checkpoints import materialize
 from procurelens.sources.exports import read_export
 from procurelens.sources.policies import read_policy
-from procurelens.sources.store import TableStore
+from procurelens.sources.store import AS_OF, TableStore
 
 
 class Books:
     """The books worked out from a folder of raw exports. A table is planned when it is first asked for.
 
-    `scores`, `itc_summary`, `spend` and `billed` each aggregate the invoices by vendor. To read several
-    of them from one pass, call `shared` first.
+    `scores`, `itc_summary`, `spend`, `billed` and `delivered` each aggregate a feed by vendor. To read
+    several of them from one pass over each feed, call `shared` first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = YEAR_END, policy: Policy = STANDARD):
@@ -29,12 +29,17 @@ class Books:
         self.folder = folder
         self.as_of = as_of
         self.policy = policy
-        self._is_shared = False
+        self._ledger: DataFrame | None = None
 
     def shared(self) -> Books:
-        """Compute the per-vendor totals now, so that what is planned from here on reads invoices no more."""
-        if not self._is_shared:
-            self._vendor_totals, self._is_shared = materialize(self._vendor_totals), True
+        """Put the master and all per-vendor totals side by side now, so that later plans read no feed again."""
+        if self._ledger is None:
+            described = ("vendor_id", "category", "state", *reconciliation.VENDOR_COLUMNS)
+            self._ledger = materialize(
+                self.vendors.selectExpr(*described, "true AS is_in_master")
+                .join(self._vendor_totals, "vendor_id", "full")
+                .join(scoring.delivery_dimensions(self.deliveries), "vendor_id", "full")
+            )
         return self
 
     @cached_property
@@ -60,6 +65,8 @@ class Books:
     @cached_property
     def dimensions(self) -> DataFrame:
         """Each vendor's four dimension scores, before defaults and rounding."""
+        if self._ledger is not None:
+            return self._ledger.where("is_in_master").select(*scoring.VENDOR_LABELS, *scoring.DIMENSIONS)
         by_deliveries = scoring.delivery_dimensions(self.deliveries)
         return scoring.vendor_dimensions(self.vendors, self._vendor_totals, by_deliveries)
 
@@ -86,25 +93,35 @@ class Books:
     @cached_property
     def itc_summary(self) -> DataFrame:
         """The tax credit claimed and at risk per vendor."""
-        return reconciliation.itc_summary_from_totals(self._vendor_totals, self.vendors)
+        if self._ledger is not None:
+            return reconciliation.itc_summary_from_totals(self._ledger.where("invoice_count IS NOT NULL"))
+        vendors = self.vendors.select("vendor_id", *reconciliation.VENDOR_COLUMNS)
+        return reconciliation.itc_summary_from_totals(self._vendor_totals.join(vendors, "vendor_id", "left"))
 
     @cached_property
     def spend(self) -> DataFrame:
         """The spend per vendor."""
-        if self._is_shared:
-            return self._vendor_totals.where("vendor_id IS NOT NULL").select("vendor_id", "spend")
+        if self._ledger is not None:
+            return self._ledger.select("vendor_id", "spend").dropna()
         return vendor_spend(self.invoices)
 
     @cached_property
     def billed(self) -> DataFrame:
         """Rows whose `total_amount` adds up to that of all invoices."""
-        return self._vendor_totals.selectExpr("spend AS total_amount") if self._is_shared else self.invoices
+        return self.invoices if self._ledger is None else self._ledger.selectExpr("spend AS total_amount")
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Rows whose `delivery_count` and `on_time_count` add up to those of all deliveries."""
+        if self._ledger is not None:
+            return self._ledger.select("delivery_count", "on_time_count")
+        return self.deliveries.selectExpr("1 AS delivery_count", "int(on_time) AS on_time_count")
 
     @cached_property
     def risk_flags(self) -> DataFrame:
         """The flags of all six risk rules."""
-        self.shared()
-        return flags.risk_flags(self.scores, self.vendors, self.itc_summary, self.spend, self.policy)
+        master = self.shared()._ledger.where("is_in_master")
+        return flags.risk_flags(self.scores, master, self.itc_summary, self.spend, self.policy)
 
     @cached_property
     def _sorted_filings(self) -> DataFrame:
@@ -128,16 +145,12 @@ class Books:
         return cleaning.clean_feed(feed, read_export(self.spark, self.folder, feed), self.as_of, self.policy)
 
 
-class StoredBooks(Books):
-    """The books as the jobs left them in a processed folder."""
-
-    @cached_property
-    def scores(self) -> DataFrame:
-        return self.scorecard.drop("rank")
+class RedatedBooks(Books):
+    """The books of a processed folder on any day. What depends on the day is worked out from the stored tables."""
 
     @cached_property
-    def scorecard(self) -> DataFrame:
-        return self._read(tables.SCORECARD)
+    def invoices(self) -> DataFrame:
+        return self._read(tables.INVOICES).withColumn("is_overdue", cleaning.is_overdue(self.as_of))
 
     @cached_property
     def gst_recon(self) -> DataFrame:
@@ -147,16 +160,9 @@ class StoredBooks(Books):
     def itc_summary(self) -> DataFrame:
         return self._read(tables.ITC_SUMMARY)
 
-    @cached_property
-    def risk_flags(self) -> DataFrame:
-        return self._read(tables.RISK_FLAGS)
-
     def recon_subtotals(self, *months_of: str) -> DataFrame:
         return self.gst_recon
 
-    def shared(self) -> Books:
-        return self
-
     def _clean_table(self, feed: feeds.Feed) -> DataFrame:
         return self._read(tables.clean_table(feed))
 
@@ -164,11 +170,39 @@ class StoredBooks(Books):
         return TableStore(self.spark, self.folder).read(table)
 
 
-def open_books(spark: SparkSession, folder: str, as_of: date = YEAR_END, **amendments: object) -> Books:
+class StoredBooks(RedatedBooks):
+    """The books of a processed folder on the day to which the jobs brought them, so scores and flags are read too."""
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return self._read(tables.INVOICES)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self.scorecard.drop("rank")
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        return self._read(tables.SCORECARD)
+
+    @cached_property
+    def risk_flags(self) -> DataFrame:
+        return self._read(tables.RISK_FLAGS)
+
+    def shared(self) -> Books:
+        return self
+
+
+def open_books(spark: SparkSession, folder: str, as_of: date | None = None, **amendments: object) -> Books:
     """The books in a processed folder or a folder of raw exports, whichever it is, under the folder's policy.
 
-    `amendments` replace fields of that policy. Stored tables keep the `as_of` and policy of the job that wrote them.
+    Without `as_of`, a processed folder is taken on the day of its last job and exports at `YEAR_END`.
+    `amendments` replace fields of the policy. Stored tables keep the policy of the job that wrote them.
     """
-    is_processed = TableStore(spark, folder).exists(tables.INVOICES)
-    policy = read_policy(spark, folder).amended(**amendments)
-    return (StoredBooks if is_processed else Books)(spark, folder, as_of, policy)
+    store, policy = TableStore(spark, folder), read_policy(spark, folder).amended(**amendments)
+    if not store.exists(tables.INVOICES):
+        return Books(spark, folder, as_of or YEAR_END, policy)
+    noted = store.noted(tables.INVOICES, AS_OF)
+    if as_of is None or as_of.isoformat() == noted:
+        return StoredBooks(spark, folder, date.fromisoformat(noted) if noted else YEAR_END, policy)
+    return RedatedBooks(spark, folder, as_of, policy)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from procurelens.operators.cleaning import with_gstin_check
 from procurelens.operators.keyed import keep_first, lookup, stack
 from procurelens.policy import STANDARD, Policy
+from procurelens.sources.checkpoints import materialize
 from procurelens.sources.feeds import VENDORS
 
 # A change to any of these starts a new version.
@@ -58,6 +59,7 @@ def invoices_with_version(invoices: DataFrame, versions: DataFrame, policy: Poli
     up their vendor and day. A range join would compare every invoice with every version of its vendor.
     """
     day = ["vendor_id", "invoice_date"]
+    invoices = materialize(invoices.select("invoice_id", *day, "days_to_payment"))
     starts = versions.selectExpr(
         "vendor_id",
         "valid_from AS invoice_date",

@@ -118,13 +118,13 @@ def credit_measures(policy: Policy = STANDARD) -> list[Column]:
     ]
 
 
-def itc_summary_from_totals(totals: DataFrame, vendors: DataFrame) -> DataFrame:
-    """`itc_summary` from per-vendor `credit_measures`.
+def itc_summary_from_totals(totals: DataFrame) -> DataFrame:
+    """`itc_summary` from per-vendor `credit_measures` with the `VENDOR_COLUMNS` beside them.
 
     GSTIN validity is the same for all of a vendor's invoices, so the master can be joined to the
     totals, and no invoice has to be shuffled by vendor.
     """
-    summary = totals.join(vendors.select("vendor_id", *VENDOR_COLUMNS), "vendor_id", "left").selectExpr(
+    summary = totals.selectExpr(
         "vendor_id",
         "vendor_name",
         "invoice_count AS total_invoices",

@@ -44,17 +44,18 @@ class ScorecardView(NamedTuple):
     min_score: float = 0
 
 
-def overview_kpis(scores: DataFrame, itc_summary: DataFrame, billed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def overview_kpis(scores: DataFrame, itc_summary: DataFrame, billed: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row: vendors, mean score, match rate, spend in crore and on-time rate.
 
-    `billed` is the invoices, or any subtotals of their `total_amount`.
+    `billed` is the invoices, or any subtotals of their `total_amount`. `delivered` holds subtotals of
+    `delivery_count` and `on_time_count`.
     """
     match_rate = percent(F.sum("matched_count"), F.sum("total_invoices"))
     return side_by_side(
         scores.agg(F.count("*").alias("total_vendors"), round_score(F.avg("composite_score")).alias("avg_score")),
         itc_summary.agg(round_score(match_rate).alias("gst_match_rate_pct")),
         billed.agg(round_score(total("total_amount").cast("double") / CRORE).alias("total_spend_crore")),
-        deliveries.agg(round_score(percent(F.count_if("on_time"), F.count("*"))).alias("on_time_pct")),
+        delivered.agg(round_score(percent(F.sum("on_time_count"), F.sum("delivery_count"))).alias("on_time_pct")),
     )
 
 

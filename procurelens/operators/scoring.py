@@ -17,6 +17,7 @@ from procurelens.operators.ordering import number_rows
 from procurelens.operators.reconciliation import with_filing
 from procurelens.policy import STANDARD, TIERS, Policy, Weights
 
+VENDOR_LABELS = ("vendor_id", "vendor_name", "category", "state")
 DIMENSIONS = ("payment_score", "delivery_score", "quality_score", "gst_score")
 
 # What is assumed of a vendor whose deliveries never state a fill rate, a mark or a defect rate.
@@ -103,8 +104,8 @@ def invoice_dimensions(
 
 def delivery_dimensions(deliveries: DataFrame, *periods: Column) -> DataFrame:
     """The delivery and quality dimensions in one pass, per vendor and any further grouping."""
-    measures = [F.count("*").alias("delivery_count"), *delivery_measures(), *quality_measures()]
-    return deliveries.groupBy("vendor_id", *periods).agg(*measures)
+    counts = [F.count("*").alias("delivery_count"), F.count_if("on_time").alias("on_time_count")]
+    return deliveries.groupBy("vendor_id", *periods).agg(*counts, *delivery_measures(), *quality_measures())
 
 
 def vendor_dimensions(vendors: DataFrame, by_invoices: DataFrame, by_deliveries: DataFrame) -> DataFrame:
@@ -113,10 +114,10 @@ def vendor_dimensions(vendors: DataFrame, by_invoices: DataFrame, by_deliveries:
     The totals come partitioned by vendor, so they are merged where they lie and never broadcast.
     """
     return (
-        vendors.select("vendor_id", "vendor_name", "category", "state")
+        vendors.select(*VENDOR_LABELS)
         .join(by_invoices.hint("merge"), "vendor_id", "left")
         .join(by_deliveries.hint("merge"), "vendor_id", "left")
-        .select("vendor_id", "vendor_name", "category", "state", *DIMENSIONS)
+        .select(*VENDOR_LABELS, *DIMENSIONS)
     )
 
 

@@ -25,7 +25,7 @@ SAVED_VIEWS = (
 def overview_kpis(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """The headline figures: vendors, mean score, match rate, total spend and on-time rate."""
     books = open_books(spark, folder, as_of).shared()
-    return reports.overview_kpis(books.scores, books.itc_summary, books.billed, books.deliveries)
+    return reports.overview_kpis(books.scores, books.itc_summary, books.billed, books.delivered)
 
 
 def tier_distribution(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
