@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procurelens.operators.keyed import stack
+from procurelens.operators.patches import rows_with_keys
 from procurelens.session import temporary_settings
+from procurelens.sources.checkpoints import materialize_sized
 from procurelens.sources.store import TableStore
 from procurelens.sources.tables import Table
 
@@ -27,17 +29,24 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark would ignore a file that is a week older than the newest one, and moved or synced files keep their dates.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet exports land. They are read oldest first, `files_per_batch` at a time."""
+    """A folder in which Parquet exports land. They are read oldest first, `files_per_batch` at a time.
+
+    Every file counts, however long ago it was last modified.
+    """
 
     folder: str
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the files, as a stream."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        return spark.readStream.schema(schema).options(**options).parquet(self.folder)
 
 
 def start(
@@ -86,11 +95,15 @@ def first_arrivals(batch: DataFrame, key: str) -> DataFrame:
     )
 
 
-def add_to_stored(store: TableStore, table: Table, increments: DataFrame, batch_id: int) -> DataFrame:
-    """For the keys of `increments`: the totals that a table had before this batch, plus the increments."""
-    rows = increments.withColumn("_is_increment", F.lit(True))
+def add_to_stored(store: TableStore, table: Table, increments: DataFrame, batch_id: int, scratch: str) -> DataFrame:
+    """For the keys of `increments`: the totals that a table had before this batch, plus the increments.
+
+    The increments are put in the folder `scratch` first. Spark then sees when they are few, and picks their keys
+    out of the table as it is scanned, so that only those rows are shuffled.
+    """
+    rows = increments
     if store.exists(table, before=batch_id):
-        rows = stack(rows, store.read(table, before=batch_id))
+        increments = materialize_sized(increments, scratch)
+        rows = stack(increments, rows_with_keys(store.read(table, before=batch_id), increments.select(*table.key)))
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in table.key)
-    totals = rows.groupBy(*table.key).agg(*sums, F.bool_or("_is_increment").alias("_has_moved"))
-    return totals.where("_has_moved").drop("_has_moved")
+    return rows.groupBy(*table.key).agg(*sums)

@@ -43,6 +43,7 @@ def track_weekly_spend(store: TableStore, inbox: Inbox, every: str | None = None
 
     An invoice that is booked late still counts in the week of its own date.
     """
+    scratch = working_folder(store.spark, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         by_vendor = (
@@ -58,7 +59,7 @@ def track_weekly_spend(store: TableStore, inbox: Inbox, every: str | None = None
         weeks = by_vendor.join(store.read(VENDORS).select("vendor_id", "category"), "vendor_id", "left").select(
             *WEEKLY_SPEND.key, "invoice_count", "spend", "itc_claimed"
         )
-        store.upsert(WEEKLY_SPEND, as_patch(add_to_stored(store, WEEKLY_SPEND, weeks, batch_id)), batch_id)
+        store.upsert(WEEKLY_SPEND, as_patch(add_to_stored(store, WEEKLY_SPEND, weeks, batch_id, scratch)), batch_id)
 
     arrivals = _arrivals(store, inbox, "invoice_id", "vendor_id", "invoice_date", "total_amount", "gst_amount")
     return start(arrivals, store, WEEKLY_SPEND, write_batch, every)
@@ -75,13 +76,14 @@ def alert_on_itc_at_risk(
     scratch = working_folder(store.spark, "batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = materialize_sized(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL"), f"{scratch}/new")
         earlier = store.spark.createDataFrame([], _RUNNING_TOTALS_SCHEMA).limit(0)
         if store.exists(ITC_RUNNING_TOTALS, before=batch_id):
             earlier = store.read(ITC_RUNNING_TOTALS, before=batch_id)
-        new = lookup(first_arrivals(batch, INVOICES.key).where("vendor_id IS NOT NULL"), earlier, "vendor_id")
-        new = materialize_sized(new.where("is_alerted IS NOT TRUE"), f"{scratch}/new")
+        earlier, vendors = (rows.join(new, "vendor_id", "left_semi") for rows in (earlier, store.read(VENDORS)))
         filings = store.read(GSTR2A).join(new, F.expr("invoice_number = invoice_id"), "left_semi")
-        risks = classify(with_vendor(with_filing(new, filings), store.read(VENDORS)), policy).selectExpr(
+        watched = lookup(new, earlier, "vendor_id").where("is_alerted IS NOT TRUE")
+        risks = classify(with_vendor(with_filing(watched, filings), vendors), policy).selectExpr(
             "vendor_id", "line_no", "invoice_id", "invoices_seen", "itc_at_risk", "coalesce(itc_risk_amount, 0) AS risk"
         )
         totals = _carry_on(materialize_sized(risks, f"{scratch}/risks"), policy.max_itc_at_risk)

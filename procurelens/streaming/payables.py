@@ -47,12 +47,12 @@ def track_open_payables(store: TableStore, inbox: Inbox, as_of: date, every: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal is_caught_up
-        patch, stored = materialize_sized(batch, scratch), store.read(OPEN_INVOICES, before=batch_id)
+        patch, stored = materialize_sized(batch, f"{scratch}/patch"), store.read(OPEN_INVOICES, before=batch_id)
         if not is_caught_up:
             fell_due = stored.where(F.col("is_overdue") != overdue).join(patch, "invoice_id", "left_anti")
             patch, is_caught_up = stack(patch, as_patch(fell_due.select(*item))), True
         moves = _balance_changes(opened=live_rows(patch), closed=stored.join(patch, "invoice_id", "left_semi"))
-        balances = add_to_stored(store, OPEN_PAYABLES, moves, batch_id)
+        balances = add_to_stored(store, OPEN_PAYABLES, moves, batch_id, f"{scratch}/moves")
         store.upsert(OPEN_PAYABLES, balances.withColumn("is_deleted", F.expr("open_count = 0")), batch_id)
         store.upsert(OPEN_INVOICES, patch, batch_id)
 

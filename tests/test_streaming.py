@@ -53,24 +53,28 @@ def books(spark, awkward_folder, store) -> Books:
     return books
 
 
-def land(inbox: Inbox, kind: str, number: int, rows: list[dict]) -> None:
+def land(inbox: Inbox, kind: str, number: int, rows: list[dict], days_back: int = 0) -> None:
     file = Path(inbox.folder, f"{number}.parquet")
     file.parent.mkdir(exist_ok=True)
     pq.write_table(arrow_table(kind, rows), file)
-    os.utime(file, (10**9 + number,) * 2)
+    os.utime(file, (10**9 + number - days_back * 86_400,) * 2)
 
 
 @pytest.fixture
 def replay(store: TableStore, awkward_folder, tmp_path):
-    """Feed a stream in thirds. It stops after the second, having written it but not recorded that it has."""
+    """Feed a stream in thirds. It stops after the second, having written it but not recorded that it has.
+
+    The last third lands after the restart, in a file dated 30 days before the others.
+    """
 
     def run(start: Callable, *kinds: str, **options) -> None:
         inboxes = [Inbox(str(tmp_path / kind), files_per_batch=1) for kind in kinds]
-        for numbers in ([0, 1], [2]):
+        for numbers, days_back in (([0, 1], 0), ([2], 30)):
             for kind, inbox in zip(kinds, inboxes):
                 rows = exported_rows(awkward_folder, kind)
                 for number in numbers:
-                    land(inbox, kind, number, rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3])
+                    third = rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3]
+                    land(inbox, kind, number, third, days_back)
             for commit in Path(store.folder).glob("_streams/*/commits/*1*"):
                 commit.unlink()
             start(store, *inboxes, **options).awaitTermination()
