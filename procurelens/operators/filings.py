@@ -11,7 +11,7 @@ from procurelens.functions.gstin import tidy_gstin
 from procurelens.functions.numbers import total
 from procurelens.functions.periods import filing_due_date
 from procurelens.functions.text import canonical_invoice_number
-from procurelens.operators.keyed import keep_first, lookup
+from procurelens.operators.keyed import keep_first, lookup, spread_join
 from procurelens.operators.reconciliation import (
     MATCHED,
     MISMATCH,
@@ -144,12 +144,9 @@ def near_number_matches(items: OpenItems) -> DataFrame:
         canonical_invoice_number("invoice_number").alias("canonical_number"),
         F.col("gst_amount").alias("filed_gst"),
     )
-    return (
-        booked.join(filed, ["gstin", "canonical_number"])
-        .where("canonical_number != ''")
-        .selectExpr(
-            "invoice_id", "invoice_number", "vendor_id", "canonical_number", "gst_amount AS booked_gst", "filed_gst"
-        )
+    sides = (materialize(rows.where("canonical_number != ''")) for rows in (booked, filed))
+    return spread_join(*sides, "gstin", "canonical_number").selectExpr(
+        "invoice_id", "invoice_number", "vendor_id", "canonical_number", "gst_amount AS booked_gst", "filed_gst"
     )
 
 

@@ -47,6 +47,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*theirs.values())
 
 
+def spread_join(left: DataFrame, right: DataFrame, *key: str, block_rows: int = 1000) -> DataFrame:
+    """An inner join, on a key as in `lookup`, where both sides may repeat a key many times. Both are read twice.
+
+    Such a key's output is large while its input is too small for Spark to notice. So each side's rows of a key are
+    cut into blocks of about `block_rows`, and every pair of blocks is joined on its own.
+    """
+    counted = stack(*(rows.select(*key, F.lit(1).alias(side)) for side, rows in (("_left", left), ("_right", right))))
+    blocks = counted.groupBy(*key).agg(
+        *(F.ceil(F.count(side) / block_rows).alias(f"{side}_blocks") for side in ("_left", "_right"))
+    )
+    blocks, tile = blocks.where("_left_blocks > 0 AND _right_blocks > 0"), [*key, "_left", "_right"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")).alias(own)
+        other_blocks = F.expr(f"explode(sequence(0L, {other}_blocks - 1)) AS {other}")
+        return lookup(rows, blocks, *key, how="inner").select(*rows.columns, own_block, other_blocks)
+
+    sides = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return sides[0].repartition(tasks, *tile).join(sides[1].repartition(tasks, *tile), tile).drop("_left", "_right")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of several tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

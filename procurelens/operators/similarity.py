@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.text import plain_name
-from procurelens.operators.keyed import lookup, stack
+from procurelens.operators.keyed import lookup, spread_join, stack
 from procurelens.sources.checkpoints import materialize
 
 # About how similar two unrelated company names are, given shared words such as "pvt ltd".
@@ -48,8 +48,10 @@ def similar_names(
     )
     repeated = named.groupBy("spelling").count().where("count > 1")
     same = repeated.selectExpr("spelling AS spelling_a", "spelling AS spelling_b", "1D AS similarity")
+    entries = named.drop("trigrams")
+    with_first = materialize(lookup(_as_side(entries, "a"), stack(near, same), "spelling_a", how="inner"))
     return (
-        _with_both_sides(stack(near, same), named.drop("trigrams"))
+        spread_join(with_first, _as_side(entries, "b"), "spelling_b")
         .where("spelling_a != spelling_b OR vendor_id_a < vendor_id_b")
         .select(
             F.least("vendor_id_a", "vendor_id_b").alias("vendor_id_a"),
@@ -74,7 +76,8 @@ def _candidates(spellings: DataFrame, names: int, threshold: float, miss_rate: f
     """Pairs of spellings that share a bucket.
 
     A common phrase can crowd a bucket with names that are otherwise unalike. Such a bucket is split by
-    its members' rarest trigrams, which loses no true pair; see `_rarest_trigrams`.
+    its members' rarest trigrams, which loses no true pair; see `_rarest_trigrams`. A part that is still
+    large is compared block by block, in many tasks.
     """
     hashed = F.expr("transform(trigrams, trigram -> xxhash64(trigram))")
     band_keys = _band_keys(hashed, *band_layout(names, threshold, miss_rate))
@@ -84,12 +87,14 @@ def _candidates(spellings: DataFrame, names: int, threshold: float, miss_rate: f
     shared = materialize(lookup(members, sizes, "bucket", how="inner"))
     is_crowded = F.col("count") > crowded_above
     keys = shared.where(~is_crowded).select("spelling", "bucket")
+    pairs = keys.toDF("spelling_a", "bucket").join(keys.toDF("spelling_b", "bucket"), "bucket")
     crowded = shared.where(is_crowded)
     if not crowded.isEmpty():
         rarest = _rarest_trigrams(spellings.join(crowded, "spelling", "left_semi"), threshold)
         split = crowded.join(rarest, "spelling").select("spelling", F.concat("bucket", "trigram").alias("bucket"))
-        keys = stack(keys, materialize(split))
-    pairs = keys.toDF("spelling_a", "bucket").join(keys.toDF("spelling_b", "bucket"), "bucket")
+        keys = materialize(split)
+        sides = (keys.toDF(f"spelling_{side}", "bucket") for side in "ab")
+        pairs = stack(pairs, spread_join(*sides, "bucket"))
     return pairs.where("spelling_a < spelling_b").drop("bucket").distinct()
 
 
@@ -120,9 +125,12 @@ def _band_keys(hashed_trigrams: Column, bands: int, band_size: int) -> Column:
     return F.pandas_udf(sign, "array<bigint>")(hashed_trigrams)
 
 
-def _with_both_sides(pairs: DataFrame, by_spelling: DataFrame) -> DataFrame:
-    """Join a table to each side of pairs of spellings, with `_a` and `_b` added to its column names."""
+def _with_both_sides(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Look up each side of pairs of spellings in a table with one row per spelling."""
     for side in "ab":
-        renamed = by_spelling.toDF(*(f"{name}_{side}" for name in by_spelling.columns))
-        pairs = lookup(pairs, renamed, f"spelling_{side}", how="inner")
+        pairs = lookup(pairs, _as_side(spellings, side), f"spelling_{side}", how="inner")
     return pairs
+
+
+def _as_side(table: DataFrame, side: str) -> DataFrame:
+    return table.toDF(*(f"{name}_{side}" for name in table.columns))
