@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from procurelens import plans
 from procurelens.jobs import refresh
-from procurelens.jobs.changes import apply_changes
+from procurelens.jobs.changes import apply_changes, compact_tables
 from procurelens.jobs.controls import control_totals
 from procurelens.jobs.history import merge_vendor_updates
 from procurelens.jobs.ingest import STORED, IncompleteDrop, ingest_feeds
@@ -69,7 +69,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _run_on_drop(job: Callable, args: argparse.Namespace):
-    options = {"multiline": args.multiline, "buckets": args.buckets}
+    options = {"date_format": args.date_format, "buckets": args.buckets}
     return job(get_session(), args.raw, args.processed, args.as_of, _policy(args), **options)
 
 
@@ -84,6 +84,11 @@ def _apply_changes(args: argparse.Namespace) -> None:
     apply_changes(store, args.as_of, *loads, policy=_policy(args))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Fold the patches of change loads into their tables, so that any Parquet reader sees current rows."""
+    log.info("compacted: %s", ", ".join(compact_tables(_store(args))) or "nothing")
+
+
 def _vendor_history(args: argparse.Namespace) -> None:
     """Merge vendor updates into the stored history of the master."""
     store = _store(args)
@@ -150,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     changes = _add_job_options(command("apply-changes", _apply_changes), dated=True)
     changes.add_argument("--invoices", help="Parquet path of invoice changes")
     changes.add_argument("--filings", help="Parquet path of filing changes")
+    _add_job_options(command("compact", _compact))
     history = _add_job_options(command("vendor-history", _vendor_history))
     history.add_argument("--updates", required=True, help="Parquet path of vendor updates")
 
@@ -192,12 +198,7 @@ def _add_day_option(parser: argparse.ArgumentParser) -> None:
 
 def _add_drop_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("--raw", required=True, help="folder of the four CSV feeds")
-    parser.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="promise that no value holds a line break, which spares searching large files for one",
-    )
+    parser.add_argument("--date-format", help="a Spark pattern such as dd/MM/yyyy, read besides yyyy-MM-dd")
     parser.add_argument("--buckets", type=int, help="store invoices and filings in buckets, to join without a shuffle")
     return _add_job_options(parser, dated=True)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from procurelens.jobs.running import Figures, concurrently, write_and_report
 from procurelens.operators.cleaning import clean_feed
 from procurelens.policy import STANDARD, Policy
-from procurelens.sources.csv_feeds import fixed_splits, number_lines, read_feed
+from procurelens.sources.csv_feeds import FeedRecords, UnreadableFeed, fixed_splits, read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS, Feed
-from procurelens.sources.store import TableStore
+from procurelens.sources.store import AS_OF, TableStore
 from procurelens.sources.tables import clean_table
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 STORED = "stored"
 MISSING_FILE = "missing_file"
 MISSING_COLUMNS = "missing_columns"
+UNREADABLE = "unreadable"
 
 # The health figures that are reported with each clean table.
 _HEALTH = {
@@ -43,13 +44,14 @@ class FeedReport:
     rows_read: int | None = None
     rows_stored: int | None = None
     health: Figures = field(default_factory=dict)
+    reason: str = ""
 
     def __str__(self) -> str:
-        return f"{self.feed}: {self.status} {','.join(self.missing_columns)}".rstrip()
+        return f"{self.feed}: {self.status} {self.reason or ','.join(self.missing_columns)}".rstrip()
 
 
 class IncompleteDrop(Exception):
-    """A drop lacks feeds or required columns, where the job needs all four feeds."""
+    """A drop lacks readable feeds or required columns, where the job needs all four feeds."""
 
     def __init__(self, faults: list[FeedReport]):
         super().__init__("; ".join(map(str, faults)))
@@ -64,51 +66,62 @@ def ingest_feeds(
     policy: Policy = STANDARD,
     *,
     require_all: bool = False,
-    multiline: bool = True,
+    date_format: str | None = None,
     buckets: int | None = None,
 ) -> list[FeedReport]:
     """Replace the clean table of every sound feed in a drop, and report on all four.
 
-    A feed that is absent or lacks required columns is skipped and keeps its earlier table. With
-    `require_all`, such a feed raises `IncompleteDrop` before anything is written.
+    A feed that is absent, unreadable or without required columns is skipped and keeps its earlier table.
+    With `require_all`, such a feed raises `IncompleteDrop` before anything is written.
+
+    Dates are `yyyy-MM-dd`, or also in `date_format`, a Spark pattern such as `dd/MM/yyyy`.
 
     With `buckets`, invoices and filings are stored in that many buckets by invoice number, and every
     later join of the two runs without a shuffle.
     """
     store = TableStore(spark, processed_folder)
-    readers = (partial(read_feed, spark, raw_folder, feed, multiline) for feed in FEEDS)
-    records = dict(zip(FEEDS, concurrently(spark, readers)))
-    faults = {feed: fault for feed in FEEDS if (fault := _fault(feed, records[feed]))}
-    for fault in faults.values():
-        log.error("skipping %s", fault)
-    if faults and require_all:
-        raise IncompleteDrop(list(faults.values()))
 
-    def ingest(feed: Feed) -> FeedReport:
-        return faults.get(feed) or _store_feed(store, feed, records[feed], as_of, policy, buckets)
+    def ingest(feed: Feed, records: FeedRecords | FeedReport) -> FeedReport:
+        if isinstance(records, FeedReport):
+            return records
+        raw = records.rows if feed.key else records.rows.drop("line_no")
+        clean = clean_feed(feed, feed.with_iso_dates(raw, date_format) if date_format else raw, as_of, policy)
+        write = partial(_store_feed, store, feed, clean, as_of, buckets)
+        figures, rows_read = concurrently(spark, [write, records.count]) if feed.key else (write(), None)
+        rows_stored = figures.pop("rows")
+        return FeedReport(feed.name, STORED, (), rows_read or rows_stored, rows_stored, figures)
 
     with fixed_splits(spark):
-        return concurrently(spark, (partial(ingest, feed) for feed in FEEDS))
-
-
-def _fault(feed: Feed, records: DataFrame | None) -> FeedReport | None:
+        opened = concurrently(spark, (partial(_open_feed, spark, raw_folder, feed) for feed in FEEDS))
+        faults = [outcome for outcome in opened if isinstance(outcome, FeedReport)]
+        for fault in faults:
+            log.error("skipping %s", fault)
+        if faults and require_all:
+            raise IncompleteDrop(faults)
+        return concurrently(spark, (partial(ingest, feed, outcome) for feed, outcome in zip(FEEDS, opened)))
+
+
+def _open_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords | FeedReport:
+    """A sound feed's records, or else the report of its fault."""
+    try:
+        records = read_feed(spark, raw_folder, feed)
+    except UnreadableFeed as error:
+        return FeedReport(feed.name, UNREADABLE, reason=str(error))
     if records is None:
         return FeedReport(feed.name, MISSING_FILE)
-    missing = feed.missing_columns(records.columns)
-    return FeedReport(feed.name, MISSING_COLUMNS, tuple(missing)) if missing else None
+    missing = feed.missing_columns(records.rows.columns)
+    return FeedReport(feed.name, MISSING_COLUMNS, tuple(missing)) if missing else records
 
 
-def _store_feed(
-    store: TableStore, feed: Feed, records: DataFrame, as_of: date, policy: Policy, buckets: int | None
-) -> FeedReport:
-    numbered, rows_read = number_lines(records)
-    clean = clean_feed(feed, numbered if feed.key else records, as_of, policy)
-    health = {name: F.expr(figure) for name, figure in _HEALTH[feed].items()}
+def _store_feed(store: TableStore, feed: Feed, clean: DataFrame, as_of: date, buckets: int | None) -> Figures:
+    table, health = clean_table(feed), {name: F.expr(figure) for name, figure in _HEALTH[feed].items()}
     is_numbered_by_invoice = feed in (INVOICES, GSTR2A)
-    figures = write_and_report(store, clean_table(feed), clean, buckets if is_numbered_by_invoice else None, **health)
+    figures = write_and_report(store, table, clean, buckets if is_numbered_by_invoice else None, **health)
+    if feed is INVOICES:
+        store.note(table, AS_OF, as_of.isoformat())
     if figures.get("invalid_gstins"):
-        _warn_of_invalid_gstins(store.read(clean_table(feed)), figures["invalid_gstins"])
-    return FeedReport(feed.name, STORED, rows_read=rows_read, rows_stored=figures.pop("rows"), health=figures)
+        _warn_of_invalid_gstins(store.read(table), figures["invalid_gstins"])
+    return figures
 
 
 def _warn_of_invalid_gstins(vendors: DataFrame, count: int) -> None:

@@ -49,16 +49,16 @@ def full_refresh(
     as_of: date,
     policy: Policy = STANDARD,
     *,
-    multiline: bool = True,
+    date_format: str | None = None,
     buckets: int | None = None,
 ) -> dict[str, Figures]:
     """Turn a drop of four CSV feeds into all eight stored tables, and return each table's figures.
 
-    An absent or incomplete feed raises `IncompleteDrop` and leaves the folder as it was, because the
-    later steps would otherwise mix an old table with new ones.
+    An absent, unreadable or incomplete feed raises `IncompleteDrop` and leaves the folder as it was, because
+    the later steps would otherwise mix an old table with new ones.
     """
     feeds = ingest_feeds(
-        spark, raw_folder, processed_folder, as_of, policy, require_all=True, multiline=multiline, buckets=buckets
+        spark, raw_folder, processed_folder, as_of, policy, require_all=True, date_format=date_format, buckets=buckets
     )
     ingested = {report.feed: {"rows": report.rows_stored, **report.health} for report in feeds}
     return ingested | refresh_derived_tables(TableStore(spark, processed_folder), policy)
@@ -71,7 +71,7 @@ def load_or_refresh(
     as_of: date,
     policy: Policy = STANDARD,
     *,
-    multiline: bool = True,
+    date_format: str | None = None,
     buckets: int | None = None,
 ) -> Loaded:
     """Open the stored books for reporting, after a full refresh if any table is absent or half-written.
@@ -82,8 +82,8 @@ def load_or_refresh(
     absent, rebuilt = [table.name for table in CORE_TABLES if not store.exists(table)], []
     if absent:
         log.info("refreshing, since these tables are absent: %s", ", ".join(absent))
-        figures = full_refresh(spark, raw_folder, processed_folder, as_of, policy, multiline=multiline, buckets=buckets)
-        rebuilt = list(figures)
+        options = {"date_format": date_format, "buckets": buckets}
+        rebuilt = list(full_refresh(spark, raw_folder, processed_folder, as_of, policy, **options))
     elif stale := stale_tables(store):
         log.warning("these tables are older than their inputs and need a refresh: %s", ", ".join(stale))
     return Loaded(StoredBooks(spark, processed_folder, as_of, policy), absent, rebuilt)

@@ -1,47 +1,58 @@
-"""A drop of CSV feeds: `<feed>.csv`, each one file or a folder of files that share a header."""
+"""A drop of CSV feeds: `<feed>.csv`, each one file or a folder of files that share a header.
+
+Spark's CSV reader can split a file between tasks only if no value holds a line break, and its two modes disagree
+about line ends. So feeds are read as lines, which always split, and are parsed in one way at every size.
+
+A first pass sums up each *chunk* of lines: how many there are, and which record is unfinished at its end. Chaining
+those summaries tells every task the numbers of its lines and whether it starts inside a quoted value.
+"""
 
 from __future__ import annotations
 
-import logging
+import csv
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelens.functions.csv_syntax import opens_quote, raw_fields, stays_in_quote, unquote
+from procurelens.operators.keyed import stack
 from procurelens.session import temporary_settings
 from procurelens.sources import files
-from procurelens.sources.checkpoints import materialize
 from procurelens.sources.feeds import Feed
 
-log = logging.getLogger(__name__)
+# The columns that the jobs add to a feed's rows.
+_RESERVED = ("line_no", "change_no", "changed_at", "is_deleted", "_place")
+_CHUNK = ["file", "split", "part"]
+_CHUNK_PLACES = pa.schema(
+    {"file": pa.string()} | dict.fromkeys([*_CHUNK[1:], "first", "last", "shift", "header_no", "open_no"], pa.int64())
+)
+# Stands, in a chunk's summary, for a record that began before the chunk.
+_EARLIER = -1
 
-# A file above this size holds up the cluster if one task has to read it.
-LARGE_FILE_BYTES = 2**28
 
-_QUOTED = r'"(?:[^"]++|"")*+'
-# Whole fields, and then one whose quote is still open at the end of the line.
-_UNFINISHED_LINE = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+class UnreadableFeed(Exception):
+    """A feed's files can't be read without losing or mixing up values."""
 
 
-def feed_path(raw_folder: str, feed: Feed) -> str:
-    """Where a drop holds a feed."""
-    return f"{raw_folder}/{feed.name}.csv"
+class FeedRecords(NamedTuple):
+    """A feed's records, and their number if the first pass could tell it."""
 
+    rows: DataFrame
+    known_count: int | None
 
-def read_feed(spark: SparkSession, raw_folder: str, feed: Feed, multiline: bool = True) -> DataFrame | None:
-    """A feed's records as text, named by its header; None if the drop lacks the feed.
+    def count(self) -> int:
+        """The number of records."""
+        return self.rows.count() if self.known_count is None else self.known_count
 
-    Short records are padded with nulls and long ones cut. A file whose header differs from that of
-    the feed's other files fails the read, where it could otherwise put values in the wrong columns.
 
-    Spark can split a file between tasks only if no value holds a line break, so a feed with a large
-    file is searched for such values first. Turning `multiline` off promises that there are none.
-    """
-    path = feed_path(raw_folder, feed)
-    if not files.holds_data(spark, path):
-        return None
-    by_whole_files = multiline and not _should_split(spark, path)
-    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=by_whole_files, escape='"')
+def feed_path(raw_folder: str, feed: Feed) -> str:
+    """Where a drop holds a feed."""
+    return f"{raw_folder}/{feed.name}.csv"
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:
@@ -49,30 +60,41 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
 
 
-def number_lines(records: DataFrame) -> tuple[DataFrame, int]:
-    """The records of `read_feed` with `line_no` first, by file name and place in the file, and their count.
+def read_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords | None:
+    """A feed's records as text, after a `line_no` that orders them by file name and place; None without the feed.
+
+    Empty lines are skipped, empty fields are null, short records are padded and long ones cut. An extra column
+    without a name is called `_c<position>`, and one whose name is taken, in any case, gets the prefix `source_`.
+    Damaged files, files with different headers and quotes that are never closed raise `UnreadableFeed`.
 
-    A quick first pass counts the records of each file split, so an unreadable feed fails here and not
-    halfway through replacing a table. The offsets, one row per split, are then broadcast; the records
-    are not shuffled. Both passes must run under `fixed_splits`, and the second fails if splits moved.
-    A `line_no` that came with the feed is kept as `source_line_no`.
+    This call and the reading of its rows must share a `fixed_splits` block; the reading fails if splits moved.
     """
-    placed = records.select(
-        "*",
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-    ).withColumnRenamed("line_no", "source_line_no")
-    splits = materialize(
-        placed.groupBy("_split").agg(
-            F.min("_place").alias("_first"),
-            F.max("_place").alias("_last"),
-            F.sum(F.count("*")).over(Window.orderBy("_split")).alias("_last_line"),
-        )
+    path = feed_path(raw_folder, feed)
+    if not files.holds_data(spark, path):
+        return None
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("part", F.shiftright("place", 20))
     )
-    line_no = """if(_place BETWEEN _first AND _last, _last_line - (_last - _place),
-                    raise_error('the feed was split differently on its second reading')) AS line_no"""
-    numbered = placed.join(F.broadcast(splits), "_split", "left").selectExpr(line_no, "*")
-    return numbered.drop("_place", *splits.columns), splits.agg(F.max("_last_line")).first()[0] or 0
+    summaries = _summarise_files(lines)
+    places = spark.createDataFrame(pa.Table.from_pylist(list(_chain_chunks(summaries)), _CHUNK_PLACES))
+
+    line_no = "if(place BETWEEN first AND last, place + shift, raise_error('the feed was split differently this time'))"
+    records = lines.join(F.broadcast(places), _CHUNK, "left").withColumn("line_no", F.expr(line_no))
+    headers = [summary.header for summary in summaries if summary.header]
+    count = sum(chunk.filled for summary in summaries for chunk in summary.chunks) - len(headers)
+    if any(summary.has_breaks for summary in summaries):
+        records, count = _join_broken_records(records), None
+    if any(header.opens for header in headers):
+        headers = records.where("line_no = header_no").select("value").distinct().collect()
+
+    names = _column_names(feed, {header.value for header in headers})
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    fields = records.where(_is_filled() & F.expr("NOT line_no <=> header_no")).withColumn("raw", raw_fields(text))
+    columns = (F.nullif(unquote(F.get("raw", place)), F.lit("")).alias(name) for place, name in enumerate(names))
+    return FeedRecords(fields.select("line_no", *columns), count)
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -82,12 +104,106 @@ def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a feed has a large file, and every record is one line."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    if lines.where(lines.value.contains('"') & lines.value.rlike(_UNFINISHED_LINE)).isEmpty():
-        return True
-    log.warning("values in %s hold line breaks, so one task reads each large file; smaller files would be faster", path)
-    return False
+def _summarise_files(lines: DataFrame) -> list[Row]:
+    """Each file, by name, with the first line of its `header` and a few numbers for each of its `chunks`.
+
+    For a chunk that starts outside quotes, and for one that starts inside, they give the place at which the
+    record begins that is unfinished at its end. Only the lines that can open or close a quote matter for that.
+    """
+
+    def unfinished(at_start: str) -> Column:
+        step = "CASE WHEN since IS NULL THEN if(line.opens, line.place, NULL) WHEN line.stays THEN since END"
+        return F.expr(f"aggregate(turns, bigint({at_start}), (since, line) -> {step})")
+
+    chunks = _with_quote_effects(lines).groupBy(*_CHUNK).agg(
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.count_if(_is_filled()).alias("filled"),
+        F.min(F.when(_is_filled(), F.struct("split", "place", "value", "opens"))).alias("top"),
+        F.bool_or("opens").alias("has_breaks"),
+        F.expr("sort_array(collect_list(if(opens OR NOT stays, struct(place, opens, stays), NULL))) AS turns"),
+    )
+    endings = unfinished("NULL").alias("from_outside"), unfinished(str(_EARLIER)).alias("from_inside")
+    summaries = chunks.groupBy("file").agg(
+        F.min("top").alias("header"),
+        F.bool_or("has_breaks").alias("has_breaks"),
+        F.sort_array(F.collect_list(F.struct(*_CHUNK[1:], "first", "last", "filled", *endings))).alias("chunks"),
+    )
+    try:
+        return sorted(summaries.collect())
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in (reason := str(error.java_exception)):
+            raise
+        raise UnreadableFeed(reason.splitlines()[0]) from error
+
+
+def _chain_chunks(summaries: Iterable[Row]) -> Iterator[dict]:
+    """For each chunk: the `shift` from places to line numbers, and the numbers of its header and of any open record."""
+    line_count = 0
+    for file, header, _, chunks in summaries:
+        header_no = open_no = None
+        for chunk in chunks:
+            shift = line_count + 1 - chunk.first
+            if header and header.split == chunk.split and chunk.first <= header.place <= chunk.last:
+                header_no, shift = line_count, line_count - header.place
+            yield {"file": file, **chunk.asDict(), "shift": shift, "header_no": header_no, "open_no": open_no}
+            since = chunk.from_outside if open_no is None else chunk.from_inside
+            if since != _EARLIER:
+                open_no = None if since is None else since + shift
+            if header_no is not None:
+                line_count = chunk.last + shift
+        if open_no is not None:
+            raise UnreadableFeed(f"{file} never closes a quote, {open_no - header_no} lines below its header")
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, under the number of its first.
+
+    A line either settles whether a quote is open after it, whatever came before, or flips that, or leaves it.
+    """
+    in_chunk = Window.partitionBy(*_CHUNK).orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(before)
+    is_inside = (F.coalesce(settled, F.expr("int(open_no IS NOT NULL)")) + F.col("flips")) % 2 == 1
+    first_no = F.coalesce(F.max(F.expr("if(is_inside, NULL, line_no)")).over(in_chunk), "open_no")
+    placed = (
+        _with_quote_effects(lines)
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(before))
+        .withColumn("is_inside", is_inside)
+        .withColumn("first_no", first_no)
+    )
+    joined = (
+        placed.where("is_inside OR opens")
+        .groupBy("first_no", "header_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"))
+        .withColumnRenamed("first_no", "line_no")
+    )
+    return stack(placed.where("NOT (is_inside OR opens)").select(*joined.columns), joined)
+
+
+def _with_quote_effects(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"opens": opens_quote(F.col("value")), "stays": stays_in_quote(F.col("value"))})
+
+
+def _is_filled() -> Column:
+    return ~F.col("value").isin("", "\r")
+
+
+def _column_names(feed: Feed, header_records: set[str]) -> list[str]:
+    """A name for each position that Spark, which ignores case, can tell from all others."""
+    try:
+        headers = {tuple(next(csv.reader([record]))) for record in header_records}
+    except csv.Error as error:
+        raise UnreadableFeed(f"the header is not a line of CSV: {error}") from error
+    if len(headers) > 1:
+        raise UnreadableFeed("the files have different headers")
+    header, names = next(iter(headers), ()), []
+    taken = {*feed.columns, *_RESERVED}
+    for place, name in enumerate(header):
+        if name not in feed.columns or header.index(name) != place:
+            name = name or f"_c{place}"
+            while name.lower() in taken:
+                name = f"source_{name}"
+        taken.add(name.lower())
+        names.append(name)
+    return names

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from procurelens.functions.parsing import Reading, read_amount, read_date, read_number, read_text, read_whole_number
 
@@ -42,6 +43,12 @@ class Feed:
         read = {name: f"{reading.sql(name)} AS {name}" for name, reading in self.columns.items()}
         return raw.selectExpr(*(unchanged | read).values())
 
+    def with_iso_dates(self, raw: DataFrame, date_format: str) -> DataFrame:
+        """`raw` with the dates that fit a Spark pattern, such as `dd/MM/yyyy HH:mm`, rewritten as `yyyy-MM-dd`."""
+        dates = [name for name, reading in self.columns.items() if reading is read_date]
+        days = {name: F.try_to_date(F.trim(name), date_format).cast("string") for name in dates}
+        return raw.withColumns({name: F.coalesce(day, name) for name, day in days.items()})
+
     def _schema(self, *leading: str) -> str:
         return ", ".join([*leading, *(f"{name} string" for name in self.columns)])
 

@@ -9,15 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.functions.csv_syntax import RECORD, raw_fields, unquote
 from procurelens.functions.parsing import read_text
 from procurelens.sources.feeds import FEEDS
 
-# A quote opens a quoted field only at the field's start, and a lone CR is ordinary text. The
-# quantifiers are possessive, which keeps matching linear and off the stack for any length of field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-# A record, after any byte order mark and empty lines before it.
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The table of uploads in a folder of exports."""
@@ -49,9 +44,9 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
         .select("file_id", "feed", "content", F.expr(places).alias("places"))
         .select("file_id", "feed", "places", F.posexplode(_records()).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", raw_fields(F.col("record")))
         .select("file_id", "feed", "record_no", "fields", F.inline("places"))
-        .withColumn("field", _unquote(F.expr("get(fields, int(place) - 1)")))
+        .withColumn("field", unquote(F.expr("get(fields, int(place) - 1)")))
         .select(
             "file_id",
             "feed",
@@ -69,20 +64,12 @@ def _with_header(uploads: DataFrame) -> DataFrame:
                      WHEN size(absent) > 0 THEN 'missing_columns'
                      ELSE 'ok' END"""
     return (
-        uploads.withColumns({"required": required, "first_record": F.regexp_extract("content", _RECORD, 1)})
-        .withColumn("header", F.transform(_fields(F.col("first_record")), _unquote))
+        uploads.withColumns({"required": required, "first_record": F.regexp_extract("content", RECORD, 1)})
+        .withColumn("header", F.transform(raw_fields(F.col("first_record")), unquote))
         .withColumn("absent", F.sort_array(F.array_except("required", "header")))
         .withColumn("status", F.expr(status))
     )
 
 
 def _records() -> Column:
-    return F.regexp_extract_all("content", F.lit(_RECORD), 1)
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+    return F.regexp_extract_all("content", F.lit(RECORD), 1)

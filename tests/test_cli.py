@@ -41,6 +41,8 @@ def test_a_day_in_the_life_of_a_processed_folder(spark, store, exports, tmp_path
     assert store.read(WEEKLY_SPEND).first().spend == 1180
     run(f"table gst_recon --out {tmp_path}/plain")
     assert pq.read_table(tmp_path / "plain")["recon_status"].to_pylist() == ["Matched"]
+    run("compact")
+    assert pq.read_table(f"{store.folder}/gst_recon.parquet")["recon_status"].to_pylist() == ["Matched"]
     run(f"controls --out {tmp_path}/controls")
     controls = {row.pop("table_name"): row for row in pq.read_table(tmp_path / "controls").to_pylist()}
     assert len(controls) == 8 and controls["gstr2a"] == {"row_count": 1, "control_total": 180}

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from procurelens.books import Books, StoredBooks
+from procurelens.books import Books, RedatedBooks, StoredBooks, open_books
 from procurelens.jobs.ingest import IncompleteDrop, ingest_feeds
 from procurelens.jobs.refresh import full_refresh, load_or_refresh, stale_tables
-from procurelens.plans import dashboard, risk, spend
-from procurelens.policy import YEAR_END
-from procurelens.sources.csv_feeds import number_lines, read_feed
+from procurelens.plans import cleaning, dashboard, risk, scores, spend
+from procurelens.policy import NEXT_MONTH_END, YEAR_END
+from procurelens.sources.csv_feeds import read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS
 from procurelens.sources.tables import CORE_TABLES, SCORECARD, clean_table
 from tests.builders import delivery, exported_rows, filing, invoice, vendor, write_csv_file, write_drop
@@ -116,35 +117,30 @@ def test_the_loader_rebuilds_only_an_incomplete_folder(spark, store, tmp_path, c
     assert loaded.books.invoices.count() == loaded.books.scorecard.count() == 1
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path, multiline):
+def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
     for part, numbers in enumerate([range(1, 4), range(0), range(4, 200), range(200, 210)]):
         write_csv_file(tmp_path / "invoices.csv" / f"{part}.csv", list(INVOICES.columns), [invoice(n) for n in numbers])
-    numbered, count = number_lines(read_feed(spark, str(tmp_path), INVOICES, multiline))
+    numbered, count = read_feed(spark, str(tmp_path), INVOICES)
     assert count == 209
     assert_same_rows(numbered.select("line_no", "invoice_id"), [(n, str(n)) for n in range(1, 210)])
 
 
-@pytest.mark.parametrize(
-    ("remark", "is_split"),
-    [('see "terms", page 2', True), ('"' * 5001, True), ("two\nlines", False), ('a ""\n"", b', False)],
-    ids=["quoted", "all quotes", "line break", "line break between quotes"],
-)
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, configure, monkeypatch, tmp_path, remark, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
-    monkeypatch.setattr("procurelens.sources.csv_feeds.LARGE_FILE_BYTES", 3000)
-    statuses = list(enumerate(["Paid"] * 70 + [remark] + ["Late"] * 30, 1))
-    drop = write_drop(tmp_path, {INVOICES: [invoice(n, status=status) for n, status in statuses]})
-    records = read_feed(spark, drop, INVOICES)
-    assert (records.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(number_lines(records)[0].select("line_no", "status"), statuses)
+@pytest.mark.parametrize("report", [cleaning.overdue_invoices, scores.vendor_scorecard, dashboard.flag_report])
+def test_a_processed_folder_answers_for_another_day_as_the_exports_do(spark, awkward_folder, refreshed, report):
+    day = date(2024, 6, 30)
+    expected = report(spark, awkward_folder, as_of=day).collect()
+    assert set(expected) != set(report(spark, refreshed[0]).collect())
+    assert_same_rows(report(spark, refreshed[0], as_of=day), expected)
 
 
-def test_files_with_different_headers_fail_the_feed_before_its_table_is_touched(spark, store, tmp_path):
-    ingest_feeds(spark, write_drop(tmp_path / "sound", SMALL_DROP), store.folder, YEAR_END)
-    for part, header in enumerate([list(DELIVERIES.columns), list(reversed(DELIVERIES.columns))]):
-        write_csv_file(tmp_path / "mixed" / "deliveries.csv" / f"{part}.csv", header, [delivery()])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ingest_feeds(spark, str(tmp_path / "mixed"), store.folder, YEAR_END)
-    assert store.read(clean_table(DELIVERIES)).count() == 1
+def test_stored_scores_serve_only_the_day_of_their_job(spark, refreshed):
+    kinds = [type(open_books(spark, refreshed[0], day)) for day in (None, YEAR_END, NEXT_MONTH_END)]
+    assert kinds == [StoredBooks, StoredBooks, RedatedBooks]
+
+
+def test_a_stored_invoice_falls_due_on_a_later_day_and_survives_being_stored_over_itself(spark, exports, store):
+    cleaning.stored_invoices(spark, exports(invoices=[invoice(payment_date=None, due_date="2025-04-30")]), store.folder)
+    assert cleaning.stored_invoices(spark, store.folder, store.folder).count() == 1
+    marks = [cleaning.overdue_invoices(spark, store.folder, day).first() for day in (YEAR_END, NEXT_MONTH_END)]
+    assert [mark.is_overdue for mark in marks] == [False, True]

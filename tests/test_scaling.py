@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from procurelens.books import Books
-from procurelens.operators.keyed import keep_first, lookup
+from procurelens.operators.keyed import keep_first, lookup, spread_join
 from procurelens.operators.patches import as_patch
-from procurelens.plans import dashboard, reconciliation, risk, scores, spend
-from procurelens.sources.csv_feeds import number_lines, read_feed
+from procurelens.plans import changes, dashboard, reconciliation, risk, scores, spend
+from procurelens.session import temporary_settings
+from procurelens.sources.csv_feeds import read_feed
 from procurelens.sources.feeds import INVOICES
 from procurelens.sources.tables import Table
+from procurelens.streaming.batches import add_to_stored
 from tests.builders import invoice, write_csv_file
-from tests.comparison import assert_agrees_with_sql
+from tests.comparison import assert_agrees_with_sql, assert_same_rows
 
 
 def test_scoring_reads_each_feed_once_and_shuffles_each_fact_once(spark, awkward_folder, as_on_a_cluster, plan_of):
@@ -49,6 +52,41 @@ def test_a_lookup_splits_a_dominant_key_even_between_steps_on_that_key(spark, as
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize(
+    ("report", "feeds"),
+    [
+        (dashboard.overview_kpis, ["deliveries", "gstr2a", "invoices", "vendors"]),
+        (risk.risk_flags, ["deliveries", "gstr2a", "invoices", "vendors"]),
+        (changes.invoice_vendor_as_of, ["invoices", "vendors"]),
+    ],
+)
+def test_a_report_and_its_checkpoints_scan_each_feed_once(spark, awkward_folder, plan_of, monkeypatch, report, feeds):
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan_of(report(spark, awkward_folder)))
+    assert sorted(re.findall(r"raw_(\w+)\.parquet", "".join(plans))) == feeds
+
+
+def test_a_key_that_both_sides_repeat_is_joined_in_many_tasks(spark):
+    left, right = (spark.range(600).selectExpr("if(id < 599, 'hot', NULL) AS key", f"id AS {side}") for side in "ab")
+    pairs = spread_join(left, right, "key", block_rows=50).selectExpr("spark_partition_id() AS task", "a * 599 + b AS n")
+    per_task = pairs.groupBy("task").agg(F.count("*").alias("pairs"), F.sum("n").alias("total")).collect()
+    assert sum(row.total for row in per_task) == sum(range(599**2))
+    assert max(row.pairs for row in per_task) < 599**2 / 4
+
+
+def test_a_small_batch_shuffles_only_its_own_keys(spark, store, configure, plan_of, tmp_path):
+    table, rows = Table("totals", ("id",)), spark.range(50_000).selectExpr("id", "id AS amount")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    store.write(table, rows)
+    totals = add_to_stored(store, table, rows.where("id IN (3, 7)"), 0, str(tmp_path / "scratch"))
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan_of(totals), re.DOTALL)
+    assert plan_of(totals).count("Exchange hashpartitioning") == 1
+    assert_same_rows(totals, [(3, 6), (7, 14)])
+
+
 def test_a_small_patch_costs_its_table_no_shuffle(spark, store, plan_of):
     table, rows = Table("numbers", ("id",)), spark.range(100)
     store.write(table, rows)
@@ -59,7 +97,7 @@ def test_a_small_patch_costs_its_table_no_shuffle(spark, store, plan_of):
 def test_line_numbering_fails_rather_than_miscount_when_splits_move(spark, configure, tmp_path):
     for part in "ab":
         write_csv_file(tmp_path / "invoices.csv" / f"{part}.csv", list(INVOICES.columns), [invoice(part)])
-    numbered, _ = number_lines(read_feed(spark, str(tmp_path), INVOICES))
+    numbered = read_feed(spark, str(tmp_path), INVOICES).rows
     configure({"spark.sql.files.minPartitionNum": "1"})
     with pytest.raises(Exception, match="split differently"):
         numbered.collect()
