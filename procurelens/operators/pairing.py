@@ -5,29 +5,36 @@ gives, accepting each whose two sides are still free. Candidates are never liste
 bills at one price would make their number quadratic. Instead the items of one side with the same
 supplier, amount and day form a *cell*, a queue in id order, and only cells are compared.
 
-A supplier with few enough items is paired in one task. A larger one is first worn down by passes
-that accept, all over the cluster, the pairs that nothing earlier in the order can displace.
+Items are paired in *lots* that no candidate connects. A lot is at first a supplier. One with few enough
+items is cut wherever amounts or days lie out of reach; a lone invoice and filing are then paired by Spark, and
+only contested lots go through Python. A larger lot is cut into the connected groups of its cells. What is still
+too large is worn down by accepting, all over the cluster, the pairs that nothing earlier in the order can
+displace, and is then cut again.
 """
 
 from __future__ import annotations
 
 import heapq
+import logging
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice, product
+from itertools import count, groupby, islice, product
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from procurelens.operators.filings import OpenItems
 from procurelens.operators.keyed import lookup, stack
+from procurelens.operators.linkage import connected_components
 from procurelens.operators.ordering import number_rows
 from procurelens.sources.checkpoints import materialize, materialize_sized
 
-_CELL = ("gstin", "is_invoice", "paise", "day")
+log = logging.getLogger(__name__)
+
+_CELL = ("lot", "is_invoice", "paise", "day")
 _PAIR = pa.schema(
     {
         "invoice_id": pa.string(),
@@ -52,39 +59,80 @@ def pair_open_items(
 ) -> DataFrame:
     """The accepted pairs, with their `amount_gap` and `day_gap`. `max_task_items` never alters the result."""
     reach = _Reach(round(max_amount_gap * 100), max_day_gap)
-    place = ("gstin", "bigint(gst_amount * 100) AS paise", "bigint(unix_date(invoice_date)) AS day")
+    place = ("gstin AS lot", "bigint(gst_amount * 100) AS paise", "bigint(unix_date(invoice_date)) AS day")
     free = stack(
         items.invoices.selectExpr(*place, "true AS is_invoice", "invoice_id AS id", "vendor_id"),
         items.filings.selectExpr(*place, "false AS is_invoice", "invoice_number AS id"),
-    ).dropna(subset=["gstin", "paise", "day"])
+    ).dropna(subset=["lot", "paise", "day"])
 
     found = []
-    while True:
-        suppliers = free.groupBy("gstin").agg(
+    for passes in count(1):
+        lots = free.groupBy("lot").agg(
             (F.count("*") > max_task_items).alias("is_large"),
             F.expr("any(is_invoice) AND any(NOT is_invoice)").alias("has_both"),
         )
-        free = materialize_sized(lookup(free, suppliers.where("has_both").drop("has_both"), "gstin", how="inner"))
-        found.append(_pair_in_tasks(free.where("NOT is_large").withColumn("is_cut", F.lit(False)), reach))
+        free = materialize_sized(lookup(free, lots.where("has_both").drop("has_both"), "lot", how="inner"))
+        found.append(_pair_small_lots(free.where("NOT is_large"), reach))
         free = free.where("is_large").drop("is_large")
         if free.isEmpty():
             break
-        pairs, free = _wear_down(free, reach, max_task_items)
-        found.append(pairs)
+        if passes > 1:
+            pairs, free = _wear_down(free, reach, max_task_items)
+            found.append(pairs)
+        free = _connected_lots(free, reach)
+    log.info("paired open items in %d passes", passes)
     return stack(*found).selectExpr(
         "invoice_id", "invoice_number", "vendor_id", "paise_gap * 0.01 AS amount_gap", "int(day_gap) AS day_gap"
     )
 
 
+def _pair_small_lots(items: DataFrame, reach: _Reach) -> DataFrame:
+    """Cut lots at the gaps between their amounts and then between their days, and pair each piece."""
+    piece = ["lot"]
+    for axis, gap in reach._asdict().items():
+        in_order = Window.partitionBy(*piece).orderBy(axis)
+        items = items.withColumn("is_apart", F.col(axis) - F.lag(axis).over(in_order) > gap)
+        piece.append(f"{axis}_piece")
+        items = items.withColumn(piece[-1], F.count_if("is_apart").over(in_order))
+    together, is_filing = Window.partitionBy(*piece), ~F.col("is_invoice")
+    items = items.withColumns(
+        {
+            "candidates": F.count_if("is_invoice").over(together) * F.count_if(is_filing).over(together),
+            "filed": F.max(F.when(is_filing, F.struct("id", "paise", "day"))).over(together),
+        }
+    )
+    gaps = "abs(paise - filed.paise) AS paise_gap", "abs(day - filed.day) AS day_gap"
+    uncontested = (
+        items.where("candidates = 1 AND is_invoice")
+        .selectExpr("id AS invoice_id", "filed.id AS invoice_number", "vendor_id", *gaps)
+        .where(F.col("paise_gap") <= reach.paise)
+    )
+    contested = items.where("candidates > 1").withColumns({"lot": F.concat_ws(" ", *piece), "is_cut": F.lit(False)})
+    return stack(uncontested, _pair_in_tasks(contested, reach))
+
+
+def _connected_lots(items: DataFrame, reach: _Reach) -> DataFrame:
+    """The items with each connected group of cells as a lot of its own."""
+
+    def name_of(cell: Column | str) -> Column:
+        return F.md5(F.to_json(cell))
+
+    ends = name_of("cell"), name_of("partner")
+    links = _cell_links(items, reach).where("cell.is_invoice").select(F.greatest(*ends), F.least(*ends))
+    groups = connected_components(links.toDF("high", "low"))
+    named = lookup(items.withColumn("high", name_of(F.struct(*_CELL))), groups, "high")
+    return named.withColumn("lot", F.coalesce("low", "high")).select(*items.columns)
+
+
 def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
-    """Pair each supplier's items in one task, from a heap that holds every invoice cell's best candidate.
+    """Pair each lot's items in one task, from a heap that holds every invoice cell's best candidate.
 
     An item that `is_cut` stands for the unseen rest of its queue; pairing stops when its turn comes.
-    Most suppliers have a handful of items, so they stream through Python in shared batches.
+    Most lots have a handful of items, so they stream through Python in shared batches.
     """
     width, days = reach.paise + 1, reach.day + 1
 
-    def pair_supplier(in_id_order: Iterable[dict]) -> Iterator[tuple]:
+    def pair_lot(in_id_order: Iterable[dict]) -> Iterator[tuple]:
         invoices, filing_grid = defaultdict(deque), defaultdict(lambda: defaultdict(deque))
         for item in in_id_order:
             paise, day = item["paise"], item["day"]
@@ -115,25 +163,25 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
                 offer(*cell)
 
     def pair_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suppliers = groupby((item for batch in batches for item in batch.to_pylist()), lambda item: item["gstin"])
-        pairs = (pair for _, supplier in suppliers for pair in pair_supplier(supplier))
+        lots = groupby((item for batch in batches for item in batch.to_pylist()), lambda item: item["lot"])
+        pairs = (pair for _, lot in lots for pair in pair_lot(lot))
         while chunk := list(islice(pairs, _PAIRS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=_PAIR)
 
-    by_supplier = items.select(*_CELL, "id", "vendor_id", "is_cut").repartition("gstin")
-    return by_supplier.sortWithinPartitions("gstin", "id").mapInArrow(pair_partition, from_arrow_schema(_PAIR))
+    by_lot = items.select(*_CELL, "id", "vendor_id", "is_cut").repartition("lot")
+    return by_lot.sortWithinPartitions("lot", "id").mapInArrow(pair_partition, from_arrow_schema(_PAIR))
 
 
 def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[DataFrame, DataFrame]:
-    """One pass over large suppliers: the pairs that are certain, and the items that may still be paired.
+    """One pass over large lots: the pairs that are certain, and the items that may still be paired.
 
     Where two cells are each other's first choice, a join pairs their queues off front to front. That
     stalls where equally close cells take turns, so as much of each queue's front as fits one task is
     paired there too. An item further back than all its partners have items can never be reached.
     """
     cells = materialize(_cell_choices(items, reach))
-    depths = cells.groupBy("gstin").agg(F.floor(max_task_items / F.count("*")).alias("depth"))
-    cells = lookup(cells, depths, "gstin")
+    depths = cells.groupBy("lot").agg(F.floor(max_task_items / F.count("*")).alias("depth"))
+    cells = lookup(cells, depths, "lot")
     queued = number_rows(lookup(items, cells, *_CELL, how="inner"), "turn", ["id"], within=_CELL)
     queued = materialize(queued.where("turn <= partner_items"))
 
@@ -176,9 +224,9 @@ def _cell_links(items: DataFrame, reach: _Reach) -> DataFrame:
     Cells meet on a grid whose squares span the reach, so a cell is compared with a bounded number of others.
     """
     cells = items.groupBy(*_CELL).agg(F.struct(F.min("id").alias("head"), F.count("*").alias("size")).alias("queue"))
-    cells = cells.select("gstin", F.struct(*_CELL).alias("cell"), "queue")
-    booked = cells.where("cell.is_invoice").toDF("gstin", "booked", "invoices")
-    filed = cells.where("NOT cell.is_invoice").toDF("gstin", "filed", "filings")
+    cells = cells.select("lot", F.struct(*_CELL).alias("cell"), "queue")
+    booked = cells.where("cell.is_invoice").toDF("lot", "booked", "invoices")
+    filed = cells.where("NOT cell.is_invoice").toDF("lot", "filed", "filings")
     for axis, gap in reach._asdict().items():
         side = 2 * gap + 1
         squares = f"sequence((booked.{axis} - {gap}) div {side}, (booked.{axis} + {gap}) div {side})"
@@ -188,7 +236,7 @@ def _cell_links(items: DataFrame, reach: _Reach) -> DataFrame:
     both_ways = """stack(2, booked, filed, filings.head, filings.size, filed, booked, invoices.head, invoices.size)
                    AS (cell, partner, partner_head, partner_size)"""
     return (
-        booked.join(filed, ["gstin", "paise", "day"])
+        booked.join(filed, ["lot", "paise", "day"])
         .withColumn("gaps", F.expr(gaps))
         .where((F.col("gaps.paise_gap") <= reach.paise) & (F.col("gaps.day_gap") <= reach.day))
         .selectExpr(both_ways, "gaps")

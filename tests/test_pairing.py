@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from procurelens.books import Books
+from procurelens.operators import pairing
 from procurelens.operators.filings import OpenItems, open_items
 from procurelens.operators.pairing import pair_open_items
 from tests.comparison import assert_same_rows
@@ -98,3 +99,25 @@ def test_queues_that_take_turns_or_far_outnumber_their_partners(spark, filing_da
     ]
     items = as_items(spark, invoices, filings)
     assert_same_rows(pair_open_items(items, max_task_items=400), walk_all_candidates(items))
+
+
+def test_a_large_supplier_with_many_tied_chains_takes_two_passes(spark, caplog):
+    def side(prefix: str, first_day: int) -> list[tuple]:
+        steps = [(chain, step) for chain in range(40) for step in range(4)]
+        return [(f"{prefix}{c:02d}{s}", "A", Decimal(5 * c), date(2024, 5, first_day + 2 * s)) for c, s in steps]
+
+    items = as_items(spark, side("I", 1), side("F", 2))
+    with caplog.at_level("INFO", "procurelens.operators.pairing"):
+        assert_same_rows(pair_open_items(items, max_task_items=8), walk_all_candidates(items))
+    assert "in 2 passes" in caplog.text
+
+
+def test_uncontested_pairs_never_reach_python(spark, monkeypatch):
+    def side(prefix: str, *amounts: int) -> list[tuple]:
+        return [(f"{prefix}{n}", "A", Decimal(amount), date(2024, 5, 1)) for n, amount in enumerate(amounts)]
+
+    sent, pair_in_tasks = [], pairing._pair_in_tasks
+    monkeypatch.setattr(pairing, "_pair_in_tasks", lambda rows, reach: sent.append(rows) or pair_in_tasks(rows, reach))
+    items = as_items(spark, side("I", 10, 20, 30, 30), side("F", 11, 25, 30))
+    assert_same_rows(pair_open_items(items), walk_all_candidates(items))
+    assert sorted(row.id for rows in sent for row in rows.collect()) == ["F2", "I2", "I3"]
