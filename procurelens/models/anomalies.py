@@ -9,12 +9,13 @@ discounts faults that are common in these books, and tells which signal weighed
 from __future__ import annotations
 
 import math
+import sys
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.numbers import clip
 from procurelens.functions.periods import filing_due_date
 from procurelens.operators.keyed import lookup
 from procurelens.operators.ordering import number_rows
@@ -33,7 +34,8 @@ SIGNALS = {
     "not_received": "20 * (1 - coalesce(received_share, 0))",
     "billed_again": "like_bills - 1",
 }
-_LEVELS = 64
+# Up to this strength each step is a level. Beyond it each doubling adds a few, so levels stay few without a ceiling.
+_LINEAR_LEVELS, _LEVELS_PER_DOUBLING = 32, 16
 
 
 def score_invoices(
@@ -42,7 +44,7 @@ def score_invoices(
     """Every invoice with its `anomaly_rank`, `anomaly_score`, `main_reason` and the surprise of each signal."""
     shown = ["invoice_id", "vendor_id", "invoice_date", "total_amount"]
     strengths = (F.coalesce(F.expr(signal), F.lit(0)) for signal in SIGNALS.values())
-    levels = F.array(*(clip(strength, 0, _LEVELS - 1).cast("int") for strength in strengths))
+    levels = F.array(*(_level(strength) for strength in strengths))
     in_context = _with_context(invoices, filings, vendors, deliveries, as_of)
     rated = materialize(in_context.select(*shown, levels.alias("levels")))
     strongest = F.nullifzero(F.greatest(*SIGNALS))
@@ -90,13 +92,21 @@ def _with_context(
     return lookup(with_order, habits, "vendor_id")
 
 
+def _level(strength: Column) -> Column:
+    strength = F.least(F.greatest(strength.cast("double"), F.lit(0.0)), F.lit(sys.float_info.max))
+    beyond = _LEVELS_PER_DOUBLING * F.log2(F.greatest(strength / _LINEAR_LEVELS, F.lit(1.0)))
+    return (F.least(strength, F.lit(_LINEAR_LEVELS)) + beyond).cast("int")
+
+
 def _surprises(rated: DataFrame) -> list[Column]:
     """Each signal's surprise, looked up by level in a table made from one count per signal and level."""
-    counts = [[0] * _LEVELS for _ in SIGNALS]
+    counts = [{} for _ in SIGNALS]
     for signal, level, invoices in rated.select(F.posexplode("levels")).groupBy("pos", "col").count().collect():
         counts[signal][level] = invoices
     columns = []
     for signal, (name, by_level) in enumerate(zip(SIGNALS, counts)):
-        table = (math.log(max(sum(by_level), 1) / max(sum(by_level[level:]), 1)) for level in range(_LEVELS))
+        from_the_top = (by_level.get(level, 0) for level in range(max(by_level, default=0), -1, -1))
+        at_least = [max(invoices, 1) for invoices in accumulate(from_the_top)][::-1]
+        table = (math.log(at_least[0] / invoices) for invoices in at_least)
         columns.append(F.expr(f"array({', '.join(f'{value!r}D' for value in table)})[levels[{signal}]] AS {name}"))
     return columns

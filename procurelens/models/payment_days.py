@@ -7,65 +7,66 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.numbers import clip, total
-from procurelens.operators.keyed import lookup
+from procurelens.functions.numbers import total
+from procurelens.operators.keyed import lookup, stack
 from procurelens.policy import STANDARD
 from procurelens.sources.checkpoints import materialize
 
-# A vendor's own pace is blended with the overall one, which weighs as much as this many payments.
-_PRIOR_PAYMENTS = 2
-
 
 def predict_payment_days(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
-    """For invoices dated from `cutoff` on: `predicted_days`, learnt from those dated and paid before it."""
-    predicted = _with_predicted_days(invoices, vendors, cutoff).where(F.col("invoice_date") >= F.lit(cutoff))
-    return predicted.select("invoice_id", "vendor_id", "invoice_date", "days_to_payment", "predicted_days")
+    """For invoices with an id, dated from `cutoff` on: `predicted_days`, learnt from those dated and paid before it."""
+    predicted = _with_predicted_days(invoices.dropna(subset=["invoice_id", "invoice_date"]), vendors, cutoff)
+    return predicted.where(F.col("invoice_date") >= F.lit(cutoff)).select(
+        "invoice_id", "vendor_id", "invoice_date", "days_to_payment", "predicted_days"
+    )
 
 
-def forecast_cash_needs(invoices: DataFrame, vendors: DataFrame, as_of: date, stale_days: int = 30) -> DataFrame:
-    """The dated invoices that were open on `as_of`, by the week in which they are expected to be paid.
+def forecast_cash_needs(invoices: DataFrame, vendors: DataFrame, as_of: date, stale_days: int | None = 30) -> DataFrame:
+    """All invoices that were open on `as_of`, totalled by `outlook` and the week in which they should be paid.
 
-    An invoice that is a little behind its expected day is taken to be paid next. Those more than
-    `stale_days` behind are seldom paid soon, and are totalled under a null `week_start`.
+    An `Expected` invoice that is behind its day is taken to be paid next. Those more than `stale_days` behind
+    are seldom paid soon; they are `Stale` and have no week, unless that limit is None. Nor have `Undated` ones.
     """
     today, tomorrow = F.lit(as_of), as_of + timedelta(days=1)
     expected = F.date_add("invoice_date", F.round("predicted_days").try_cast("int"))
-    week = F.when(F.datediff(today, expected) <= stale_days, F.trunc(F.greatest(expected, F.lit(tomorrow)), "week"))
-    is_open = (F.col("invoice_date") <= today) & (F.isnull("payment_date") | (F.col("payment_date") > today))
+    is_stale = F.datediff(today, expected) > F.lit(stale_days)
+    outlook = F.when(expected.isNull(), "Undated").when(is_stale, "Stale").otherwise("Expected")
+    week = F.when(outlook == "Expected", F.trunc(F.greatest(expected, F.lit(tomorrow)), "week"))
+    is_open = (F.coalesce("invoice_date", today) <= today) & (F.coalesce("payment_date", F.lit(tomorrow)) > today)
     return (
         _with_predicted_days(invoices, vendors, tomorrow)
         .where(is_open)
-        .groupBy(week.alias("week_start"))
+        .groupBy(week.alias("week_start"), outlook.alias("outlook"))
         .agg(F.count("*").alias("invoice_count"), total("total_amount").alias("expected_amount"))
     )
 
 
 def _with_predicted_days(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
-    """Every dated invoice with its credit period times the pace at which its vendor is usually paid.
+    """Every invoice with its credit period times the pace at which its vendor is usually paid.
 
     The pace is the median percentage of the credit period that payments took. A median minimises the
-    absolute error, and as a percentage it carries over when terms change. Whole percentages in a fixed
-    range keep each exact median to a bounded table of counts.
+    absolute error, and as a percentage it carries over when terms change. Both are whole days, which keeps
+    each exact median to a table of counts that the calendar bounds.
+
+    The overall pace counts as one more payment of every vendor. That steadies a short record, and unlike
+    a weighted mean it can't pull a consistent one away from its own pace.
     """
     credit_days = f"""CASE WHEN due_date > invoice_date THEN datediff(due_date, invoice_date)
                            WHEN payment_terms_days > 0 THEN payment_terms_days
                            ELSE {STANDARD.late_after_days} END AS credit_days"""
-    dated = invoices.dropna(subset=["invoice_id", "invoice_date"])
     bills = materialize(
-        lookup(dated, vendors.select("vendor_id", "payment_terms_days"), "vendor_id").selectExpr(
+        lookup(invoices, vendors.select("vendor_id", "payment_terms_days"), "vendor_id").selectExpr(
             "invoice_id", "vendor_id", "invoice_date", "payment_date", "days_to_payment", "total_amount", credit_days
         )
     )
-    pace = clip(F.expr("rint(100D * days_to_payment / credit_days)"), -100, 2000)
     paces = (
         bills.where((F.col("invoice_date") < F.lit(cutoff)) & (F.col("payment_date") < F.lit(cutoff)))
-        .groupBy("vendor_id", pace.alias("pace"))
+        .groupBy("vendor_id", F.expr("rint(100D * days_to_payment / credit_days) AS pace"))
         .agg(F.count("*").alias("payments"))
     )
     median = F.expr("percentile(pace, 0.5, payments)")
     overall = F.lit(paces.agg(F.coalesce(median, F.lit(100.0))).first()[0])
-    payments = F.sum("payments")
-    blended = (median * payments + overall * _PRIOR_PAYMENTS) / (payments + _PRIOR_PAYMENTS)
+    priors = paces.select("vendor_id").distinct().withColumns({"pace": overall, "payments": F.lit(1)})
+    by_vendor = stack(paces, priors).groupBy("vendor_id").agg(median.alias("pace"))
     predicted = F.coalesce("pace", overall) * F.col("credit_days") / 100
-    by_vendor = paces.groupBy("vendor_id").agg(blended.alias("pace"))
     return lookup(bills, by_vendor, "vendor_id").withColumn("predicted_days", predicted).drop("pace", "credit_days")

@@ -87,34 +87,33 @@ def amount_outliers(invoices: DataFrame, max_deviations: float = 10, min_invoice
 
 
 def first_digit_deviations(invoices: DataFrame, vendors: DataFrame, min_invoices: int = 100) -> DataFrame:
-    """Per category and leading digit of the invoice total: how its share compares with Benford's law.
+    """Per category and first significant digit of the invoice total: how its share compares with Benford's law.
 
-    Invented or split amounts show as a digit with a large `z_score`. Totals under 10 rupees don't
-    follow the law and aren't counted, and neither are categories with too few invoices to judge.
+    Invented or split amounts show as a digit with a large `z_score`, which says little where the category
+    `is_small_sample`, with fewer than `min_invoices` digits. Totals of any size and sign count. Those that are
+    zero or null have no digit, and each category's number of them is given as `without_digit`.
     """
-    digit = F.expr("int(left(string(floor(total_amount)), 1))").alias("digit")
+    digit = F.expr("int(left(string(floor(abs(total_amount) * 100)), 1))").alias("digit")
     counts = (
-        invoices.where("total_amount >= 10")
-        .groupBy("vendor_id", digit)
+        invoices.groupBy("vendor_id", digit)
         .count()
         .join(vendors.select("vendor_id", "category"), "vendor_id", "left")
         .groupBy("category")
         .agg(
-            F.sum("count").alias("all_digits"),
+            F.sum("count").alias("all_invoices"),
+            total("count", where=F.col("digit") > 0).alias("all_digits"),
             F.array(*(total("count", where=F.col("digit") == n) for n in range(1, 10))).alias("per_digit"),
         )
     )
-    return (
-        counts.where(F.col("all_digits") >= min_invoices)
-        .selectExpr("category", "all_digits", "posexplode(per_digit) AS (place, invoice_count)")
-        .selectExpr(
-            "category",
-            "place + 1 AS digit",
-            "invoice_count",
-            "invoice_count / all_digits AS share",
-            "log10(1 + 1 / digit) AS expected_share",
-            "(share - expected_share) / sqrt(expected_share * (1 - expected_share) / all_digits) AS z_score",
-        )
+    return counts.selectExpr("*", "posexplode(per_digit) AS (place, invoice_count)").selectExpr(
+        "category",
+        "place + 1 AS digit",
+        "invoice_count",
+        "try_divide(invoice_count, all_digits) AS share",
+        "log10(1 + 1 / digit) AS expected_share",
+        "(share - expected_share) * sqrt(all_digits / (expected_share * (1 - expected_share))) AS z_score",
+        f"all_digits < {min_invoices:d} AS is_small_sample",
+        "all_invoices - all_digits AS without_digit",
     )
 
 

@@ -127,13 +127,16 @@ def reversals_for_non_payment(
 
 
 def claim_deadlines(recon: DataFrame, as_of: date, urgent_days: int = 90) -> DataFrame:
-    """Per vendor and deadline, the credit at risk that is lost for good unless it is put right by then."""
+    """Per vendor and deadline, the credit at risk that is lost for good unless it is put right by then.
+
+    Every unmatched invoice counts, so a vendor's rows add up to its credit at risk: credit notes are netted,
+    and invoices without a date are `Undated`, under a null deadline.
+    """
     days_left = F.datediff("claim_deadline", F.lit(as_of))
-    urgency = F.when(days_left < 0, "Lapsed").when(days_left <= urgent_days, "Urgent").otherwise("Open")
+    dated = F.when(days_left < 0, "Lapsed").when(days_left <= urgent_days, "Urgent").otherwise("Open")
     return (
-        recon.where("itc_risk_amount > 0")
-        .where(F.col("invoice_date") <= F.lit(as_of))
+        recon.where(~has_status(MATCHED))
         .groupBy("vendor_id", claim_deadline("invoice_date").alias("claim_deadline"))
-        .agg(F.count("*").alias("invoice_count"), F.sum("itc_risk_amount").alias("itc_at_risk"))
-        .withColumns({"days_left": days_left, "urgency": urgency})
+        .agg(count_invoices(recon).alias("invoice_count"), total("itc_risk_amount").alias("itc_at_risk"))
+        .withColumns({"days_left": days_left, "urgency": F.when(days_left.isNull(), "Undated").otherwise(dated)})
     )

@@ -108,7 +108,7 @@ def category_concentration(
 
 
 def alternative_vendors(scores: DataFrame, vendors: DataFrame, spend: DataFrame, per_vendor: int = 3) -> DataFrame:
-    """For each vendor of the lowest tier that has spend, the best vendors of its category and state.
+    """For each vendor of the lowest tier, with its spend or 0, the best vendors of its category and state.
 
     An alternative is in one of the two top tiers and has a valid GSTIN. A vendor without any keeps one
     row with nulls, since that dependence is worth knowing.
@@ -118,7 +118,7 @@ def alternative_vendors(scores: DataFrame, vendors: DataFrame, spend: DataFrame,
     best = leading_rows(sound, per_vendor, "choice", best_first(), within=market).selectExpr(
         *market, "choice", "vendor_id AS alternative_id", "composite_score AS alternative_score"
     )
-    weak = scores.where(F.col("tier") == TIERS[-1]).join(spend.where("spend > 0"), "vendor_id")
+    weak = scores.where(F.col("tier") == TIERS[-1]).join(spend, "vendor_id", "left").fillna({"spend": 0})
     return lookup(weak.select("vendor_id", *market, "composite_score", "spend"), best, *market)
 
 

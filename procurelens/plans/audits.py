@@ -32,10 +32,10 @@ def invoice_amount_outliers(spark: SparkSession, folder: str, max_deviations: fl
     return as_report(audits.amount_outliers(open_books(spark, folder).invoices, max_deviations))
 
 
-def first_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
+def first_digit_audit(spark: SparkSession, folder: str, min_invoices: int = 100) -> DataFrame:
     """The leading digits of each category's invoice totals against Benford's law."""
     books = open_books(spark, folder)
-    return audits.first_digit_deviations(books.invoices, books.vendors)
+    return audits.first_digit_deviations(books.invoices, books.vendors, min_invoices)
 
 
 def invoice_delivery_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,4 +38,4 @@ def itc_reversal_unpaid(spark: SparkSession, folder: str, as_of: date = YEAR_END
 
 def itc_claim_deadlines(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Each vendor's credit at risk by the day on which it lapses for good."""
-    return as_report(credit.claim_deadlines(open_books(spark, folder).gst_recon, as_of))
+    return as_report(credit.claim_deadlines(open_books(spark, folder).recon_subtotals("invoice_date"), as_of))

@@ -34,10 +34,12 @@ def payment_days_model(spark: SparkSession, folder: str, cutoff: date = SECOND_H
     return payment_days.predict_payment_days(books.invoices, books.vendors, cutoff)
 
 
-def cash_needs_forecast(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
-    """The cash that open invoices are expected to take, week by week."""
+def cash_needs_forecast(
+    spark: SparkSession, folder: str, as_of: date = YEAR_END, stale_days: int | None = 30
+) -> DataFrame:
+    """The cash that all open invoices are expected to take: week by week, and what is stale or undated."""
     books = open_books(spark, folder)
-    return as_report(payment_days.forecast_cash_needs(books.invoices, books.vendors, as_of))
+    return as_report(payment_days.forecast_cash_needs(books.invoices, books.vendors, as_of, stale_days))
 
 
 def spend_forecast(spark: SparkSession, folder: str, first_month: date = LAST_QUARTER, months: int = 3) -> DataFrame:

@@ -1,12 +1,12 @@
 -- uses: reconciled
 SELECT category, digit, len(list_filter(digits, lambda seen: seen = digit)) AS invoice_count,
-    invoice_count / len(digits) AS share, log10(digit + 1) - log10(digit) AS expected_share,
-    (invoice_count - len(digits) * expected_share) / sqrt(len(digits) * expected_share * (1 - expected_share))
-        AS z_score
+    invoice_count / nullif(counted, 0) AS share, log10(digit + 1) - log10(digit) AS expected_share,
+    (invoice_count - counted * expected_share) / sqrt(nullif(counted, 0) * expected_share * (1 - expected_share))
+        AS z_score,
+    counted < 100 AS is_small_sample, len(digits) - counted AS without_digit
 FROM (
-    SELECT category, list(left(total_amount::VARCHAR, 1)::INTEGER) AS digits, unnest(range(1, 10))::INTEGER AS digit
-    FROM reconciled
-    WHERE total_amount >= 10
+    SELECT category, list(first_digit) AS digits, count(first_digit) AS counted,
+        unnest(range(1, 10))::INTEGER AS digit
+    FROM (SELECT *, try_cast(regexp_extract(total_amount::VARCHAR, '[1-9]') AS INTEGER) AS first_digit FROM reconciled)
     GROUP BY category
-    HAVING count(*) >= 100
 )

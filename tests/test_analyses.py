@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+
+import pytest
 
 from procurelens.plans import audits, changes, credit, data_quality, reconciliation, scores, spend
+from procurelens.policy import YEAR_END
 from procurelens.sources.store import TableStore
 from procurelens.sources.tables import QUARANTINED_INVOICES
 from tests.builders import GSTIN, OTHER_GSTIN, delivery, filing, invoice, vendor, vendor_update
@@ -159,3 +162,99 @@ def test_entries_of_one_seller_pass_the_withholding_threshold_together(spark, ex
             (None, "unknown", date(2024, 4, 1), 5_000_100.0, date(2024, 5, 1), 5.0),
         ],
     )
+
+
+def test_claim_deadlines_add_up_to_each_vendors_credit_at_risk(spark, awkward_folder):
+    reports = (credit.itc_claim_deadlines, reconciliation.itc_summary)
+    totals = (report(spark, awkward_folder).groupBy("vendor_id").sum("itc_at_risk").collect() for report in reports)
+    by_deadline, summary = ({name: round(risk, 2) for name, risk in rows if risk} for rows in totals)
+    assert by_deadline == pytest.approx(summary)
+
+
+def test_a_profile_tells_missing_from_unreadable_values(spark, exports):
+    values = [("2024-02-29", "1e14"), ("2023-02-29", "1e15"), ("NA", None), ("2024-02-29", " 1e14")]
+    folder = exports(invoices=[invoice(due_date=day, gst_rate=rate) for day, rate in values])
+    profile = {row[:2]: row[2:] for row in data_quality.feed_quality_profile(spark, folder).collect()}
+    assert len(profile) == 39 and profile["vendors", "gstin"] == (0, 0, 0, 0)
+    assert (profile["invoices", "due_date"], profile["invoices", "gst_rate"]) == ((4, 1, 1, 2), (4, 1, 1, 3))
+
+
+def test_repeated_keys_show_whether_their_rows_differ(spark, exports):
+    rows = [invoice("I1"), invoice("i1"), invoice("I1", status="Late")]
+    rows += [invoice(missing, po_number=missing) for missing in ("NA", None)]
+    repeats = data_quality.duplicate_key_audit(spark, exports(invoices=rows))
+    assert_same_rows(repeats, [("invoices", "I1", 2, 2, 1, 3), ("invoices", None, 2, 1, 4, 5)])
+
+
+def test_unbooked_filings_are_totalled_per_supplier_and_matched_by_canonical_number(spark, exports):
+    retyped = filing("ab/24/007 ", supplier_gstin=GSTIN.lower(), gst_amount=None, invoice_date="2024-04-30")
+    filed = [filing("I1"), retyped, filing(None), filing("--"), filing("AB247", supplier_gstin=None)]
+    booked = [invoice(number) for number in ("I1", "AB-24-7", "//")]
+    folder = exports(vendors=[vendor("V1"), vendor("V2")], invoices=booked, gstr2a=filed)
+    assert_same_rows(
+        reconciliation.filings_not_in_books(spark, folder),
+        [(GSTIN, "V1", 3, 360.0, date(2024, 4, 30)), (None, None, 1, 180.0, date(2024, 5, 1))],
+    )
+    matches = reconciliation.invoice_number_near_matches(spark, folder)
+    assert_same_rows(matches, [("AB-24-7", "ab/24/007 ", "V1", "AB247", 180.0, None)])
+
+
+def test_a_filing_is_late_from_the_twelfth_of_the_next_month(spark, exports):
+    days = ["2024-06-11", "2024-06-12", "2024-04-30", "2024-05-01", None]
+    folder = exports(gstr2a=[filing(number, filing_date=day) for number, day in enumerate(days)])
+    assert_same_rows(reconciliation.filing_timeliness(spark, folder), [(GSTIN, 4, 1, 180.0, 20.5, 42)])
+
+
+def test_aging_bands_include_their_bounds(spark, exports):
+    due = [*(YEAR_END - timedelta(age) for age in (-1, 0, 30, 31, 60, 61, 90, 91)), None]
+    rows = [invoice(n, None, due_date=day, payment_date=None, total_amount=2**n) for n, day in enumerate(due)]
+    aging = spend.payables_aging(spark, exports(invoices=[*rows, invoice("paid")]))
+    assert_same_rows(aging, [(None, 9, 511.0, 1.0, 6.0, 24.0, 96.0, 128.0, 256.0)])
+
+
+def test_an_invoice_is_open_from_its_date_until_the_day_before_payment(spark, exports):
+    rows = [
+        invoice("three days", due_date="2024-05-03", payment_date="2024-05-04"),
+        invoice("paid at once", payment_date="2024-05-01"),
+        invoice("undated", invoice_date=None, payment_date=None),
+    ]
+    balances = spend.daily_open_payables(spark, exports(invoices=rows)).collect()
+    expected = [(date(2024, 5, day), 1, 1180.0, int(day == 3), 1180.0 * (day == 3)) for day in (1, 2, 3)]
+    assert len(balances) == 731
+    assert_same_rows([row for row in balances if row.open_count], expected)
+
+
+def test_each_order_gets_the_first_status_that_fits(spark, exports):
+    billed = [invoice(n, po_number=order) for n, order in enumerate(["full", "full", "short", "waiting", "bare", None])]
+    received = [
+        delivery(po_number="full", quantity_delivered=90),
+        delivery(po_number="full", quantity_delivered="109.9999995"),
+        delivery(po_number="short", quantity_delivered="99.99999"),
+        delivery(po_number="waiting", actual_date=None, quantity_delivered=None),
+        delivery(po_number="gift"),
+    ]
+    orders = audits.invoice_delivery_match(spark, exports(invoices=billed, deliveries=received))
+    assert_same_rows(
+        orders.select("po_number", "billed_amount", "delivery_count", "match_status"),
+        [
+            ("full", 2360.0, 2, "Complete"),
+            ("short", 1180.0, 1, "Short"),
+            ("waiting", 1180.0, 1, "Undelivered"),
+            ("bare", 1180.0, 0, "No receipt"),
+            ("gift", 0.0, 1, "Not billed"),
+        ],
+    )
+
+
+def test_the_check_character_follows_from_the_other_fourteen(spark, exports):
+    # 4 + 2 + 10 + 22 + 12 + 26 + 14 + 2 + 2 + 6 + 4 + 30 + 1 + (1 + 34) = 170, which 10 (A) takes to a multiple of 36.
+    mistyped = GSTIN[:14] + "B"
+    vendors = [vendor("right"), vendor("V1", gstin=mistyped), vendor(None, gstin=mistyped), vendor("cut", gstin="41")]
+    failures = audits.gstin_checksum_audit(spark, exports(vendors=vendors, invoices=[invoice(), invoice("I2", None)]))
+    assert_same_rows(failures, [("V1", mistyped, "A", 1, 180.0), (None, mistyped, "A", 0, 0.0)])
+
+
+def test_small_and_negative_totals_have_a_first_digit(spark, exports):
+    folder = exports(invoices=[invoice(amount, total_amount=amount) for amount in ("0.09", "9.99", -900, 10, 0)])
+    digits = audits.first_digit_audit(spark, folder, min_invoices=4).where("invoice_count > 0")
+    assert_same_rows(digits.select("digit", "share", "is_small_sample"), [(1, 0.25, False), (9, 0.75, False)])

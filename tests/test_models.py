@@ -80,17 +80,42 @@ def test_spend_forecast_beats_last_years_mean(spark, sample_folder):
 def test_cash_needs_cover_what_is_open_and_beat_the_due_dates(spark, sample):
     as_of = date(2024, 12, 1)
     open_then = sample.invoices.where(
-        f"invoice_id IS NOT NULL AND invoice_date <= '{as_of}' AND NOT coalesce(payment_date <= '{as_of}', false)"
+        f"coalesce(invoice_date <= '{as_of}', true) AND NOT coalesce(payment_date <= '{as_of}', false)"
     )
     paid = dict(open_then.groupBy(F.trunc("payment_date", "week")).count().collect())
     due = dict(open_then.groupBy(F.trunc("due_date", "week")).count().collect())
-    expected = dict(predictions.cash_needs_forecast(spark, sample.folder, as_of).drop("expected_amount").collect())
+    rows = predictions.cash_needs_forecast(spark, sample.folder, as_of).collect()
+    expected = {row.week_start: row.invoice_count for row in rows}
     weeks = [as_of + timedelta(days=1, weeks=n) for n in range(10)]
     error, baseline_error = (sum(abs(plan.get(w, 0) - paid.get(w, 0)) for w in weeks) for plan in (expected, due))
-    assert sum(expected.values()) == open_then.count()
+    count, amount = open_then.selectExpr("count(*)", "double(sum(total_amount))").first()
+    assert sum(row.invoice_count for row in rows) == count
+    assert sum(row.expected_amount for row in rows) == pytest.approx(amount, abs=0.001)
     assert error < baseline_error
 
 
+def test_stale_and_undated_cash_needs_are_labelled(spark, exports):
+    unpaid = {"payment_date": None, "invoice_date": "2025-01-01"}
+    behind = [invoice(None, due_date="2025-03-01", **unpaid), invoice("31 days", due_date="2025-02-28", **unpaid)]
+    folder, undated = exports(invoices=[*behind, invoice(payment_date=None, invoice_date=None)]), (None, "Undated", 1)
+    limited, unlimited = (predictions.cash_needs_forecast(spark, folder, stale_days=days) for days in (30, None))
+    assert_same_rows(limited.drop("expected_amount"), [(YEAR_END, "Expected", 1), (None, "Stale", 1), undated])
+    assert_same_rows(unlimited.drop("expected_amount"), [(YEAR_END, "Expected", 2), undated])
+
+
+def test_payment_long_after_a_one_day_credit_period_is_learned(spark, exports):
+    chance, rows = random.Random(4), []
+    for number in range(2400):
+        day, seller = SECOND_HALF + timedelta(chance.choice([-200, 20]) + chance.randrange(99)), number % 40
+        due, paid = day + timedelta(1 if seller < 15 else 40), day + timedelta(chance.randint(43, 47))
+        rows.append(invoice(number, f"V{seller}", invoice_date=day, due_date=due, payment_date=paid))
+    books = Books(spark, exports(invoices=rows))
+    held_out = predictions.payment_days_model(spark, books.folder).toPandas()
+    training = books.invoices.where(F.col("payment_date") < SECOND_HALF).select("vendor_id", "days_to_payment")
+    actual, baseline = held_out.days_to_payment, per_vendor_baseline(training, held_out, "median")
+    assert (actual - held_out.predicted_days).abs().mean() <= 1.15 * (actual - baseline).abs().mean()
+
+
 def test_filing_model_never_sees_held_out_filings(awkward):
     held_out = awkward.invoices.where(F.col("invoice_date") >= SECOND_HALF).selectExpr("invoice_id AS invoice_number")
     versions = (awkward.gstr2a, awkward.gstr2a.join(held_out, "invoice_number", "left_anti"))
@@ -195,3 +220,10 @@ def test_planted_frauds_head_the_anomaly_ranking(spark, exports):
     assert worst.invoice_id == "everything"
     assert all(row.main_reason == row.invoice_id for row in planted)
     assert best_ordinary.anomaly_score < planted[-1].anomaly_score
+
+
+def test_a_stronger_signal_scores_higher_however_strong_both_are(spark, exports):
+    rows = [invoice(f"{order} {n}", po_number=order) for order, times in [("A", 70), ("B", 700)] for n in range(times)]
+    scored = predictions.invoice_anomaly_scores(spark, exports(invoices=[invoice("C"), *rows]))
+    by_order = dict(scored.selectExpr("left(invoice_id, 1)", "billed_again").distinct().collect())
+    assert by_order["C"] < by_order["A"] < by_order["B"]
