@@ -49,6 +49,8 @@ _WORD_LEVEL = {
 }
 # Lower-case Latin letters, which those settings neither change nor split.
 _PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
+# The first bytes of U+0300 to U+037F.
+_COMBINING_ACCENTS = (b"\xcc", b"\xcd")
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 
@@ -106,14 +108,15 @@ class WordEncoder(Encoder):
     """Asks the library about each different word once, which is some ten times faster on natural text.
 
     Texts are cut only where no token or normalisation can reach across: before white space, and between an
-    ASCII letter and a comma or full stop. A text that may hold a special token goes to the library whole.
+    ASCII letter and a comma or full stop. A text that may hold a special token goes to the library whole. So does
+    one with combining accents, some of which merge with a small letter but not with its capital.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         super().__init__(tokenizer, end_id)
         self._known: dict[bytes, bytes] = {}
         added = tokenizer.get_added_tokens_decoder().values()
-        self._special = [token.content.encode().translate(LOWER_CASE) for token in added]
+        self._unsafe = [*_COMBINING_ACCENTS, *(token.content.encode().translate(LOWER_CASE) for token in added)]
         self._model_only = Tokenizer(tokenizer.model)
         self._model_only.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -135,7 +138,7 @@ class WordEncoder(Encoder):
         first_words = np.searchsorted(cuts, bounds_of([len(text) + 1 for text in texts]))
         encoded = [ids[start:end] for start, end in pairwise(np.frombuffer(offsets, np.int64)[first_words].tolist())]
         for row, text in enumerate(folded):
-            if any(token in text for token in self._special):
+            if any(part in text for part in self._unsafe):
                 encoded[row] = super()._encode_texts([texts[row]])[0]
         return encoded
 

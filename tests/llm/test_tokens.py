@@ -22,7 +22,7 @@ from procurelens.llm.tokens import Encoder, WordEncoder, make_encoder, read_defi
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, prose, sample_rows
 
-AWKWARD = [*" \n\x1c\x85\xa0,.'<1ßÉΣİ̸́", "'s", "'LL", "Word", "e", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*" \n\x1c\x85\xa0,.'<1ßÉΣİe\u0301\u0338", "J\u030c", "'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=20).map("".join))
 
 
