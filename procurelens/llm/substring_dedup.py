@@ -34,7 +34,9 @@ _PROBES = "bucket long, shard long, keys binary"
 _HITS = "bucket long, shard long, is_hit binary"
 _EXTENSIONS = "bucket long, shard long, digests binary, doc_ids binary, starts binary, repeats binary"
 _REPEATS = "shard long, repeats binary"
-_RESULT = "doc_id long, text binary, n_words long, n_removed long, spans array<struct<first_word: long, n_words: long>>"
+_SPANS = "array<struct<first_word: long, n_words: long>>"
+_RESULT = f"doc_id long, text binary, n_words long, n_removed long, spans {_SPANS}, copies long"
+_COPIES_PER_ROW = 1 << 22
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes: int = 6 << 20) -> DataFrame:
@@ -49,8 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.select(doc_id(), "text")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    texts, size = _counted_texts(docs, shard_bytes)
     search = _Search(min_words, block_words=(min_words + 1) // 2, buckets=size // shard_bytes + 1)
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.buckets))).groupBy("shard")
 
@@ -62,7 +63,24 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
     extensions = with_answers(hits, search.extend, _EXTENSIONS)
     repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, _REPEATS)
     result = with_answers(repeats, search.cut, _RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
+    rows = result.withColumn("text", F.col("text").cast("string"))
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _counted_texts(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each standing for some `copies` of itself, and the size of the input in bytes.
+
+    Repeats of a row share its shard, so they are merged first if any would fill one.
+    """
+    texts = docs.select(doc_id(), "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    by_row = texts.groupBy("doc_id", F.xxhash64("text"), size.alias("size")).count()
+    total, most_repeated = by_row.selectExpr("sum(size * count)", "max(size * (count - 1))").fillna(0).first()
+    if most_repeated <= shard_bytes:
+        return texts.withColumn("copies", F.lit(1).cast("long")), total
+    portions = f"explode(sequence(count, 1, -{_COPIES_PER_ROW})) AS to_go"
+    merged = texts.groupBy("doc_id", "text").count().selectExpr("doc_id", "text", portions)
+    return merged.selectExpr("doc_id", "text", f"least(to_go, {_COPIES_PER_ROW}) AS copies"), total
 
 
 class _Search(NamedTuple):
@@ -121,6 +139,7 @@ class _Search(NamedTuple):
                 "n_words": np.diff(words.bounds),
                 "n_removed": np.bincount(rows, ends - firsts, len(shard)).astype(np.int64),
                 "spans": to_lists(bounds, first_word=firsts - words.bounds[rows], n_words=ends - firsts),
+                "copies": shard["copies"],
             }
         )
 

@@ -56,6 +56,7 @@ def test_many_shards_and_a_dominant_passage(documents, as_on_a_cluster, width, v
     dice = random.Random(width)
     passage = prose(dice, 20)
     docs = [(n // 2, " ".join(prose(dice, dice.randrange(60), vocabulary) + passage * (n % 3))) for n in range(200)]
+    docs += [docs[100]] * (100 if width == 4 else 1)
     rows = remove_repeated_passages(documents(docs), width, shard_bytes=4000).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, row.text.strip()) for row in rows]
     assert_same_rows(found, brute_force(docs, width))
