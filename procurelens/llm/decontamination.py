@@ -21,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.llm.arrays import ROW_BYTES, bounds_of, multipliers, owners, ranges, run_bounds, text_function, to_lists
+from procurelens.llm.arrays import (
+    ROW_BYTES,
+    bounds_of,
+    multipliers,
+    owners,
+    ranges,
+    run_bounds,
+    text_function,
+    to_lists,
+)
 from procurelens.llm.documents import KEY, boxed, key_columns, with_results
 from procurelens.llm.words import WITHOUT_PUNCTUATION, Words, split_words
 from procurelens.operators.keyed import stack

@@ -34,6 +34,7 @@ _CLOSES = {
 }
 # Elements nested deeper than this still separate blocks of text, but add no level.
 _MAX_DEPTH = 100
+_LONGEST_FORM = 1000
 
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -169,14 +170,18 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 def _clear_page_frames(block: Block) -> None:
-    """A form, or an element with a name like `content-sidebar`, that holds the title and more is just a frame."""
+    """A form, or a titled element named like `content-sidebar`, that holds most of the text is just a frame."""
     for child in block.children:
-        if child.holds_title and child.tag not in _FURNITURE_TAGS:
+        if (child.holds_title or _is_page_form(child)) and child.tag not in _FURNITURE_TAGS:
             if child.is_furniture and 2 * child.chars > block.chars and _has_body_text(child):
                 child.is_furniture = False
             _clear_page_frames(child)
 
 
+def _is_page_form(block: Block) -> bool:
+    return block.tag == "form" and block.chars > _LONGEST_FORM
+
+
 def _has_body_text(block: Block) -> bool:
     if block.tag == TEXT:
         return 2 * block.link_chars < block.chars
