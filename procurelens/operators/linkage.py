@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from procurelens.functions.gstin import holder
 from procurelens.functions.numbers import total
 from procurelens.functions.text import ascii_lower
 from procurelens.operators.keyed import lookup
-from procurelens.sources.checkpoints import materialize, materialize_sized
+from procurelens.sources.checkpoints import materialize, materialize_sized, working_folder
 
 
 def linked_groups(vendors: DataFrame, spend: DataFrame) -> DataFrame:
@@ -44,9 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Long chains halve in each pass, the number of edges never grows, and
     a node's neighbours are only ever aggregated, never gathered.
     """
-    edges = materialize_sized(edges.distinct())
+    # A pass needs only the one before it, so two folders take turns.
+    folders = cycle([working_folder(edges.sparkSession, "edges") for _ in range(2)])
+    edges = materialize_sized(edges.distinct(), next(folders))
     while not _is_forest_of_stars(edges):
-        edges = materialize_sized(_small_star(_large_star(edges)))
+        edges = materialize_sized(_small_star(_large_star(edges)), next(folders))
     return edges
 
 
