@@ -162,10 +162,14 @@ def _update_reconciliation(load: _Load, touched: _Touched) -> None:
 
 
 def _update_itc_summary(load: _Load, touched: _Touched) -> None:
-    """Total the touched vendors' reconciled invoices again."""
+    """Total the touched vendors' reconciled invoices again.
+
+    The vendors are picked after totalling, so a dominant one's invoices never meet in one task. While they are few
+    enough to broadcast, Spark moves that filter down to the scan by itself.
+    """
     store = load.store
     before = rows_with_keys(store.read(ITC_SUMMARY), touched.vendor_ids)
-    after = reconciliation.itc_summary(rows_with_keys(store.read(GST_RECON), touched.vendor_ids))
+    after = rows_with_keys(reconciliation.itc_summary(store.read(GST_RECON)), touched.vendor_ids)
     store.upsert(ITC_SUMMARY, difference(before, after, ITC_SUMMARY.key))
 
 
@@ -180,16 +184,17 @@ def _update_scorecard(load: _Load, touched: _Touched) -> None:
 
 
 def _invoice_dimensions(load: _Load, vendor_ids: DataFrame) -> DataFrame:
-    """Some vendors' payment and compliance scores after the load.
+    """Some vendors' payment and compliance scores after the load, picked as in `_update_itc_summary`.
 
     A stored reconciliation has every invoice's filed amount, which spares joining all filings again.
     """
-    invoices = rows_with_keys(load.applied_to(INVOICES), vendor_ids)
+    invoices = load.applied_to(INVOICES)
     if not load.store.exists(GST_RECON):
-        return scoring.invoice_dimensions(invoices, load.applied_to(GSTR2A), policy=load.policy)
-    reconciled = rows_with_keys(load.store.read(GST_RECON), vendor_ids)
-    compliance = reconciled.groupBy("vendor_id").agg(*scoring.gst_measures(load.policy))
-    return scoring.payment_score(invoices, load.policy).join(compliance, "vendor_id")
+        dimensions = scoring.invoice_dimensions(invoices, load.applied_to(GSTR2A), policy=load.policy)
+        return rows_with_keys(dimensions, vendor_ids)
+    payment = scoring.payment_score(invoices, load.policy)
+    compliance = load.store.read(GST_RECON).groupBy("vendor_id").agg(*scoring.gst_measures(load.policy))
+    return rows_with_keys(payment, vendor_ids).join(rows_with_keys(compliance, vendor_ids), "vendor_id")
 
 
 def _update_flags(load: _Load) -> None:

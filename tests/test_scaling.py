@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from procurelens.books import Books
 from procurelens.operators.keyed import keep_first, lookup, spread_join
-from procurelens.operators.patches import as_patch
+from procurelens.operators.patches import as_patch, rows_with_keys
 from procurelens.plans import changes, dashboard, reconciliation, risk, scores, spend
 from procurelens.session import temporary_settings
 from procurelens.sources.csv_feeds import read_feed
@@ -71,10 +71,18 @@ def test_a_report_and_its_checkpoints_scan_each_feed_once(spark, awkward_folder,
 
 def test_a_key_that_both_sides_repeat_is_joined_in_many_tasks(spark):
     left, right = (spark.range(600).selectExpr("if(id < 599, 'hot', NULL) AS key", f"id AS {side}") for side in "ab")
-    pairs = spread_join(left, right, "key", block_rows=50).selectExpr("spark_partition_id() AS task", "a * 599 + b AS n")
-    per_task = pairs.groupBy("task").agg(F.count("*").alias("pairs"), F.sum("n").alias("total")).collect()
-    assert sum(row.total for row in per_task) == sum(range(599**2))
-    assert max(row.pairs for row in per_task) < 599**2 / 4
+    pairs = spread_join(left, right, "key", block_rows=50).selectExpr("a * 599 + b AS n")
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n")).collect()
+    assert sum(total for _, _, total in per_task) == sum(range(599**2))
+    assert max(count for _, count, _ in per_task) < 599**2 / 4
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_vendors_are_picked_before_totalling_only_by_broadcast(spark, configure, plan_of, can_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k" if can_broadcast else "-1"})
+    totals = spark.range(50_000).selectExpr("id % 999 AS vendor_id").groupBy("vendor_id").count()
+    plan = plan_of(rows_with_keys(totals, spark.range(3).toDF("vendor_id")))
+    assert (plan.index("partial_count") < plan.index("LeftSemi")) == can_broadcast
 
 
 def test_a_small_batch_shuffles_only_its_own_keys(spark, store, configure, plan_of, tmp_path):
