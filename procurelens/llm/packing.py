@@ -1,8 +1,8 @@
 """Packing documents into sequences of a fixed capacity by best-fit decreasing, cutting only those that can't fit.
 
 The method is that of Ding et al., "Fewer Truncations Improve Language Modeling" (2024). It is sequential, so the
-pieces are dealt by hash into *pools* that are packed independently. Every pool has the corpus's mix of lengths
-and is large enough that splitting costs about one partly filled sequence per pool.
+documents are dealt by hash into *pools* of bounded size, each of which one task tokenises and packs. Every pool has
+the corpus's mix of lengths, and is large enough that splitting costs about one partly filled sequence per pool.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.llm.arrays import bounds_of, owners, ranges, text_batches, to_blobs
-from procurelens.llm.documents import doc_id
+from procurelens.llm.arrays import ROW_BYTES, bounds_of, owners, ranges, text_batches, to_blobs
+from procurelens.llm.documents import key_columns, key_order
 from procurelens.llm.tokens import BATCH_BYTES, make_encoder, read_definition
 
-_PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, pool_documents: int = 20_000
+    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, pool_bytes: int = 32 << 20
 ) -> DataFrame:
     """One row per piece: `doc_id`, `piece`, `start`, `length`, its `ids`, and its `sequence_id` and `offset` there.
 
@@ -34,18 +34,19 @@ def pack_documents(
 
     Every row is packed, also a repeated one or one without an id. Equally long pieces are placed in id order, so
     the result doesn't depend on partitioning. Other columns are ignored, and no rows give no rows.
+    `pool_bytes` is about how much text is packed together.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    texts = docs.select(doc_id(), "text")
-    pools = texts.count() // pool_documents + 1
+    texts = docs.select(*key_columns(), "text")
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    pools = size // pool_bytes + 1
     cut = partial(_cut_pieces, definition=read_definition(tokenizer_path), end_id=end_id, capacity=capacity)
     return (
-        texts.mapInArrow(cut, _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)))
-        .repartition("pool")
-        .sortWithinPartitions(F.col("pool") * capacity - F.col("length"), "doc_id", "piece", "ids")
-        .mapInArrow(partial(_pack_pools, capacity=capacity), f"{_PIECE}, sequence_id long, offset long")
+        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
+        .sortWithinPartitions(*key_order())
+        .mapInArrow(lambda batches: _pack_pool(cut(batches), capacity, max_tokens=pool_bytes), _PIECE)
     )
 
 
@@ -122,19 +123,33 @@ def _cut_pieces(
                 "start": pieces * capacity,
                 "length": np.diff(cuts),
                 "ids": to_blobs(ids, cuts),
+                "pool": batch["pool"].take(rows),
             }
         )
 
 
-def _pack_pools(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Place pieces as they stream by, pool after pool and longest first. Only the open bins are held."""
-    current_pool, bins = None, None
+def _pack_pool(batches: Iterable[pa.RecordBatch], capacity: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Place a pool's pieces, longest first. A pool that repeated rows have swollen is packed in several loads."""
+    used = 0
+    for load in _loads(batches, max_tokens):
+        lengths = np.concatenate([batch["length"] for batch in load])
+        bins, places = BestFitBins(capacity), np.empty((2, len(lengths)), np.int64)
+        for piece in np.argsort(-lengths, kind="stable").tolist():
+            places[:, piece] = bins.place(int(lengths[piece]))
+        places[0] += (load[0]["pool"][0].as_py() << 32) + used
+        used += bins.count
+        for batch, start in zip(load, bounds_of([len(batch) for batch in load])):
+            sequence_ids, offsets = map(pa.array, places[:, start : start + len(batch)])
+            yield batch.drop_columns("pool").append_column("sequence_id", sequence_ids).append_column("offset", offsets)
+
+
+def _loads(batches: Iterable[pa.RecordBatch], max_tokens: int) -> Iterator[list[pa.RecordBatch]]:
+    load, tokens = [], 0
     for batch in batches:
-        places = np.empty((2, len(batch)), np.int64)
-        for row, (pool, length) in enumerate(zip(batch["pool"].to_pylist(), batch["length"].to_pylist())):
-            if pool != current_pool:
-                current_pool, bins = pool, BestFitBins(capacity)
-            number, offset = bins.place(length)
-            places[:, row] = pool << 32 | number, offset
-        pieces = batch.drop_columns("pool")
-        yield pieces.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
+        if tokens > max_tokens:
+            yield load
+            load, tokens = [], 0
+        load.append(batch)
+        tokens += batch["length"].sum().as_py()
+    if load:
+        yield load

@@ -91,7 +91,7 @@ def test_only_long_documents_are_cut_and_odd_rows_are_packed(spark, corpus):
 def test_pools_waste_little_and_do_not_depend_on_partitioning(documents, as_on_a_cluster):
     dice, path = random.Random(7), tokenizer_file(queries.TOKENIZER)
     docs = [(n, "a " * int(dice.expovariate(1 / 20))) for n in range(1500)]
-    packed = [pack_documents(documents(docs, files=files), path, capacity=64, pool_documents=400) for files in (1, 3)]
+    packed = [pack_documents(documents(docs, files=files), path, capacity=64, pool_bytes=40_000) for files in (1, 3)]
     pieces = packed[0].collect()
     lengths = sequence_lengths(pieces, 64)
     assert len(lengths) <= sum(lengths) / 64 + 4
@@ -100,6 +100,12 @@ def test_pools_waste_little_and_do_not_depend_on_partitioning(documents, as_on_a
     assert all(assembled[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
 
 
+def test_a_row_that_repeats_beyond_its_pool_is_packed_in_loads(documents):
+    docs = documents([(1, "a " * 999)] * 2500)
+    pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER), pool_bytes=1 << 20).drop("ids").collect()
+    assert len(pieces) == 2500 and len(sequence_lengths(pieces, 4096)) in (625, 626)
+
+
 def test_files_hold_equal_sequences_that_are_read_without_copying(spark, documents, tmp_path, as_on_a_cluster):
     dice, folder = random.Random(8), str(tmp_path / "token files")
     docs = [(n, " ".join(prose(dice, dice.choice([0, 3, 10, 150])))) for n in range(120)] + [(None, "last"), (-1, None)]
