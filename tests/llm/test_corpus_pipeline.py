@@ -12,7 +12,7 @@ from procurelens.llm.documents import read_table
 from procurelens.sources.checkpoints import materialize_sized
 from tests.comparison import assert_same_rows
 from tests.interruptions import losing_executors
-from tests.llm.test_languages import speak
+from tests.llm.corpora import speak
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, corpus):

@@ -10,17 +10,7 @@ import pytest
 from procurelens.llm import queries
 from procurelens.llm.languages import identify_languages, keep_identified, train_language_model
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, sample_rows
-
-SYLLABLES = {"aa": "ka ki ku ta ti na ni ma", "bb": "sch ung ber eit ö ach ge ti", "cc": "ción ue os ar ñ la do na"}
-
-
-def speak(dice: random.Random, lang: str, size: int) -> str:
-    """About `size` bytes of a made-up language."""
-    text = ""
-    while len(text.encode()) < size:
-        text += "".join(dice.choices(SYLLABLES[lang].split(), k=dice.randint(1, 3))) + " "
-    return text
+from tests.llm.corpora import ODD_ROWS, SYLLABLES, sample_rows, speak
 
 
 @pytest.fixture
