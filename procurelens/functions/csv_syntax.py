@@ -19,15 +19,14 @@ _UNFINISHED = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
-def raw_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+def fields_of(record: Column) -> Column:
+    """The texts of a record's fields, without their quotes."""
 
+    def unquote(field: Column) -> Column:
+        return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """A field's text."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
 
 
 def opens_quote(line: Column) -> Column:

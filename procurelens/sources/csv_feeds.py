@@ -19,7 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelens.functions.csv_syntax import opens_quote, raw_fields, stays_in_quote, unquote
+from procurelens.functions.csv_syntax import fields_of, opens_quote, stays_in_quote
 from procurelens.operators.keyed import stack
 from procurelens.session import temporary_settings
 from procurelens.sources import files
@@ -65,7 +65,7 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords |
 
     Empty lines are skipped, empty fields are null, short records are padded and long ones cut. An extra column
     without a name is called `_c<position>`, and one whose name is taken, in any case, gets the prefix `source_`.
-    Damaged files, files with different headers and quotes that are never closed raise `UnreadableFeed`.
+    Damaged files, different headers, unclosed quotes and records that end in CR alone raise `UnreadableFeed`.
 
     This call and the reading of its rows must share a `fixed_splits` block; the reading fails if splits moved.
     """
@@ -91,10 +91,15 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords |
         headers = records.where("line_no = header_no").select("value").distinct().collect()
 
     names = _column_names(feed, {header.value for header in headers})
+    if any(summary.fields_with_cr > len(names) for summary in summaries):
+        raise UnreadableFeed("some records end in CR alone, and not in LF or CRLF")
     text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    fields = records.where(_is_filled() & F.expr("NOT line_no <=> header_no")).withColumn("raw", raw_fields(text))
-    columns = (F.nullif(unquote(F.get("raw", place)), F.lit("")).alias(name) for place, name in enumerate(names))
-    return FeedRecords(fields.select("line_no", *columns), count)
+    rows = (
+        records.where(_is_filled() & F.expr("NOT line_no <=> header_no"))
+        .select("line_no", fields_of(text).alias("fields"))
+        .selectExpr("line_no", *(f"nullif(get(fields, {place}), '')" for place in range(len(names))))
+    )
+    return FeedRecords(rows.toDF("line_no", *names), count)
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -115,18 +120,21 @@ def _summarise_files(lines: DataFrame) -> list[Row]:
         step = "CASE WHEN since IS NULL THEN if(line.opens, line.place, NULL) WHEN line.stays THEN since END"
         return F.expr(f"aggregate(turns, bigint({at_start}), (since, line) -> {step})")
 
+    has_lone_cr = F.col("value").contains("\r") & F.col("value").rlike(r"\r(?!\z)")
     chunks = _with_quote_effects(lines).groupBy(*_CHUNK).agg(
         F.min("place").alias("first"),
         F.max("place").alias("last"),
         F.count_if(_is_filled()).alias("filled"),
         F.min(F.when(_is_filled(), F.struct("split", "place", "value", "opens"))).alias("top"),
         F.bool_or("opens").alias("has_breaks"),
+        F.max(F.when(has_lone_cr, F.size(fields_of(F.col("value")))).otherwise(0)).alias("fields_with_cr"),
         F.expr("sort_array(collect_list(if(opens OR NOT stays, struct(place, opens, stays), NULL))) AS turns"),
     )
     endings = unfinished("NULL").alias("from_outside"), unfinished(str(_EARLIER)).alias("from_inside")
     summaries = chunks.groupBy("file").agg(
         F.min("top").alias("header"),
         F.bool_or("has_breaks").alias("has_breaks"),
+        F.max("fields_with_cr").alias("fields_with_cr"),
         F.sort_array(F.collect_list(F.struct(*_CHUNK[1:], "first", "last", "filled", *endings))).alias("chunks"),
     )
     try:
@@ -140,7 +148,7 @@ def _summarise_files(lines: DataFrame) -> list[Row]:
 def _chain_chunks(summaries: Iterable[Row]) -> Iterator[dict]:
     """For each chunk: the `shift` from places to line numbers, and the numbers of its header and of any open record."""
     line_count = 0
-    for file, header, _, chunks in summaries:
+    for file, header, *_, chunks in summaries:
         header_no = open_no = None
         for chunk in chunks:
             shift = line_count + 1 - chunk.first
@@ -161,7 +169,7 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
 
     A line either settles whether a quote is open after it, whatever came before, or flips that, or leaves it.
     """
-    in_chunk = Window.partitionBy(*_CHUNK).orderBy("line_no")
+    in_chunk = Window.partitionBy("first").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(before)
     is_inside = (F.coalesce(settled, F.expr("int(open_no IS NOT NULL)")) + F.col("flips")) % 2 == 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.functions.csv_syntax import RECORD, raw_fields, unquote
+from procurelens.functions.csv_syntax import RECORD, fields_of
 from procurelens.functions.parsing import read_text
 from procurelens.sources.feeds import FEEDS
 
@@ -44,9 +44,9 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
         .select("file_id", "feed", "content", F.expr(places).alias("places"))
         .select("file_id", "feed", "places", F.posexplode(_records()).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", raw_fields(F.col("record")))
+        .withColumn("fields", fields_of(F.col("record")))
         .select("file_id", "feed", "record_no", "fields", F.inline("places"))
-        .withColumn("field", unquote(F.expr("get(fields, int(place) - 1)")))
+        .withColumn("field", F.expr("get(fields, int(place) - 1)"))
         .select(
             "file_id",
             "feed",
@@ -65,7 +65,7 @@ def _with_header(uploads: DataFrame) -> DataFrame:
                      ELSE 'ok' END"""
     return (
         uploads.withColumns({"required": required, "first_record": F.regexp_extract("content", RECORD, 1)})
-        .withColumn("header", F.transform(raw_fields(F.col("first_record")), unquote))
+        .withColumn("header", fields_of(F.col("first_record")))
         .withColumn("absent", F.sort_array(F.array_except("required", "header")))
         .withColumn("status", F.expr(status))
     )

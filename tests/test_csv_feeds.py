@@ -12,7 +12,7 @@ import pytest
 
 from procurelens.jobs.ingest import ingest_feeds
 from procurelens.policy import YEAR_END
-from procurelens.sources.csv_feeds import read_feed
+from procurelens.sources.csv_feeds import UnreadableFeed, read_feed
 from procurelens.sources.feeds import DELIVERIES, FEEDS, GSTR2A, INVOICES, VENDORS
 from procurelens.sources.tables import clean_table
 from tests.builders import delivery, filing, invoice, vendor, write_csv_file, write_drop
@@ -89,6 +89,13 @@ def test_unreadable_feeds_are_reported_and_keep_their_tables(spark, store, tmp_p
     assert [store.read(clean_table(feed)).count() for feed in FEEDS] == [2, 1, 1, 1]
 
 
+@pytest.mark.parametrize("content", [b"a,b\r1,2\r3,4\r", b"a,b\n1,2\r3,4\r"])
+def test_records_that_end_in_cr_alone_are_refused_rather_than_merged(spark, tmp_path, content):
+    (tmp_path / "invoices.csv").write_bytes(content)
+    with pytest.raises(UnreadableFeed):
+        read_feed(spark, str(tmp_path), INVOICES)
+
+
 def test_a_day_first_feed_loads_when_its_format_is_given(spark, store, tmp_path):
     days = {" 01/05/2024": date(2024, 5, 1), "13/05/2024 17:45": date(2024, 5, 13), "2024-05-02": date(2024, 5, 2)}
     days |= {"30/02/2024": None, "NA": None}
