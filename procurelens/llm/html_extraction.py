@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -65,7 +65,7 @@ def main_text(source: str | None, wrapper: Term | None) -> str:
     scores = {}
     _weigh([page], terms, scores)
     path = max(scores, key=scores.get, default=None)
-    return " ".join(text for block in _article_at(path) for text in _prose(block, terms)) if path else ""
+    return " ".join(_prose(_article_at(path), page, terms)) if path else ""
 
 
 def _host() -> Column:
@@ -136,16 +136,26 @@ def _weigh(path: list[Block], terms: dict[Block, Term], scores: dict[tuple[Block
 
 
 def _article_at(path: tuple[Block, ...]) -> list[Block]:
-    """The blocks of the article whose best element ends `path`: a whole `article`, or it with its title and twins."""
-    declared = [block for block in path if block.tag == "article"]
-    if declared or len(path) == 1:
-        return declared[-1:] or [path[0]]
-    best, is_named = path[-1], "." in path[-1].label
-    return [
-        block
-        for block in path[-2].children
-        if block is best or block is _title_before(path) or is_named and block.label == best.label
-    ]
+    """The blocks of the article whose best element ends `path`.
+
+    That is all of an `article` element around it, whose own header gives just the title. Without one, it is the
+    element, a title just before it, and its twins: siblings of the same name, or nameless like ones next to it.
+    """
+    if declared := [block for block in path if block.tag == "article"]:
+        parts = declared[-1].children
+        return [block for part in parts for block in (_titles(part) if part.tag == "header" else [part])]
+    if len(path) == 1:
+        return list(path)
+    best, title = path[-1], _title_before(path)
+    siblings = (block for block in path[-2].children if not block.is_furniture)
+    runs = [list(run) for _, run in groupby(siblings, lambda block: block.label)]
+    is_named = "." in best.label
+    chosen = (run for run in runs if best in run or title in run or is_named and run[0].label == best.label)
+    return [block for run in chosen for block in run]
+
+
+def _titles(header: Block) -> list[Block]:
+    return [block for block in header.children if block.tag == "h1"]
 
 
 def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
@@ -154,12 +164,12 @@ def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
     return next((title for title, block in pairwise(siblings) if title.tag == "h1" and block is path[-1]), None)
 
 
-def _prose(block: Block, terms: dict[Block, Term]) -> Iterator[str]:
-    for child in () if block.is_furniture else block.children:
-        if child.tag != TEXT:
-            yield from _prose(child, terms)
-        elif _is_content(block, terms[child]):
-            yield child.text
+def _prose(blocks: list[Block], parent: Block, terms: dict[Block, Term]) -> Iterator[str]:
+    for block in blocks:
+        if block.tag != TEXT:
+            yield from () if block.is_furniture else _prose(block.children, block, terms)
+        elif _is_content(parent, terms[block]):
+            yield block.text
 
 
 def _is_content(parent: Block, slot: Term) -> bool:

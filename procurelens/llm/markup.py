@@ -20,8 +20,11 @@ _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar header masthead banner footer
     contentinfo copyright sidebar aside complementary widget related recommended share sharing social notice cookie
     cookies consent alert popup modal dialog newsletter subscribe signup login search ad ads advert adverts
-    advertisement advertising sponsor sponsored promo comment comments reply replies discussion""".split()
+    advertisement advertising sponsor sponsored promo comment comments reply replies discussion respond topbar topnav
+    subnav sidenav rail gdpr paywall disclaimer adbox adslot""".split()
 )
+# Words that make a name such as `has-sidebar` say what an element comes with, not what it is.
+_QUALIFIERS = frozenset("has with without no free tag category".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 # For a start tag, the open elements that it closes besides a paragraph.
 _CLOSES = {
@@ -163,7 +166,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     names = [name for source in sources for name in values.get(source, "").split()]
     for name in names:
         words = [part.lower().rstrip("0123456789") for part in _NAME_PART.findall(name)]
-        if words and words[0] not in ("has", "with", "no", "tag", "category") and tag != "main":
+        if _QUALIFIERS.isdisjoint(words) and tag != "main":
             is_furniture |= not _FURNITURE_WORDS.isdisjoint(words)
     is_furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return (f"{tag}.{re.sub('[^A-Za-z]+', '', names[0])[:40]}" if names else tag), is_furniture

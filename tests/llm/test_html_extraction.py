@@ -95,12 +95,15 @@ def test_a_wrapper_stays_bounded_on_a_host_without_a_template():
         ("<p>1 < 2, <a href='/'>a link</a><span hidden>not shown</span>", "1 < 2, a link"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end</footer>", ""),
         ("<pre>x = 1 <span class=comment># highlighted</span></pre>", "x = 1 # highlighted"),
+        ("<article><header><h1>Title</h1><p>by someone</header>lead<p>body</article>", "Title lead body"),
+        ("<h1>Title</h1><div><p>first part</div><aside>x</aside><div><p>second</div>", "Title first part second"),
+        ("<div class='post ad-free'><p>text<table><tr><td>1<td>2</table><ul><li>3</ul></div>", "text 1 2 3"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 5000 + "deep" + "</p>" * 5000, "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(source, text):
     assert main_text(source, None) == text
