@@ -13,6 +13,8 @@ from procurelens.operators.keyed import join_null_safe
 
 KEY = ("doc_id", "text_hash")
 WHITE_SPACE = " \t\n\v\f\r"
+# The most 64-bit words that a broadcast sieve can have.
+_SIEVE_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,15 @@ def boxed(docs: DataFrame) -> DataFrame:
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The `boxed` documents, each with the columns of its row in `results`, or with nulls."""
     return join_null_safe(boxed(docs), results, KEY)
+
+
+def pick_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join keyed `texts` to the `wanted` keys, without shuffling the texts that aren't wanted.
+
+    The wanted hashes each set a bit in a sieve of bounded size, which is broadcast and applied at the scan. The
+    fuller it gets, the more texts pass it needlessly, but the join behind it is exact.
+    """
+    word, bit = f"shiftright(text_hash, 6) & {_SIEVE_WORDS - 1}", "shiftleft(1L, int(text_hash & 63))"
+    sieve = wanted.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    passed = texts.join(F.broadcast(sieve), F.expr(f"word = ({word}) AND (bits & {bit}) != 0"), "left_semi")
+    return join_null_safe(passed, wanted, KEY, "inner")

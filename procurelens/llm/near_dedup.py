@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.llm.arrays import bounds_of, mix, multipliers, owners, text_batches
-from procurelens.llm.documents import KEY, boxed, key_columns, key_order
+from procurelens.llm.documents import KEY, boxed, key_columns, key_order, pick_texts
 from procurelens.llm.words import LOWER_CASE, split_words
 from procurelens.operators.keyed import join_null_safe, keep_first, stack
 from procurelens.operators.linkage import connected_components
@@ -115,8 +115,7 @@ def _circles(nodes: DataFrame) -> DataFrame:
 
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges from a `high` to a `low` node that connect whatever the confirmed links within the circles connect."""
-    wanted = circles.select("node", *KEY).distinct()
-    node_texts = join_null_safe(texts, wanted, KEY, "inner").select("node", "text")
+    node_texts = pick_texts(texts, circles.select("node", *KEY).distinct()).select("node", "text")
     node_texts = materialize_sized(keep_first(node_texts, ["node"], ["node"]))
 
     def compare(tiles: DataFrame) -> DataFrame:
