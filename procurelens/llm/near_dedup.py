@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelens.functions.numbers import clip
 from procurelens.llm.arrays import bounds_of, mix, multipliers, owners, text_batches
 from procurelens.llm.documents import KEY, boxed, key_columns, key_order, pick_texts
 from procurelens.llm.words import LOWER_CASE, split_words
@@ -37,7 +38,7 @@ from procurelens.sources.checkpoints import materialize_sized
 
 _SKETCH = "doc_id long, text_hash long, node binary, n_shingles long, buckets array<long>"
 _FOREST = "centre binary, node binary, n_shingles long, leader binary, is_central boolean"
-_SHINGLES_PER_PRODUCT = 4096
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 class Similarity(NamedTuple):
@@ -151,8 +152,8 @@ def _crossing_tiles(forests: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks_for(is_counted: Column, similarity: Similarity) -> Column:
-    """The aggregate number of blocks that the counted nodes fill."""
-    weight = F.greatest("n_shingles", F.lit(similarity.block_shingles // similarity.block_nodes))
+    """The aggregate number of blocks that the counted nodes fill. No node fills more than one."""
+    weight = clip(F.col("n_shingles"), similarity.block_shingles // similarity.block_nodes, similarity.block_shingles)
     return F.ceil(F.sum(F.when(is_counted, weight).otherwise(0)) / similarity.block_shingles)
 
 
@@ -211,8 +212,8 @@ def _intersections(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_shared = np.bincount(codes) > 1
     entries = np.flatnonzero(is_shared[codes])
     rows = owners(bounds)[entries]
-    parts, columns = np.divmod((np.cumsum(is_shared) - 1)[codes[entries]], _SHINGLES_PER_PRODUCT)
     common = np.zeros((len(bounds) - 1,) * 2, np.int64)
+    parts, columns = np.divmod((np.cumsum(is_shared) - 1)[codes[entries]], _CELLS_PER_PRODUCT // len(common))
     for part in range(parts.max(initial=-1) + 1):
         in_part = parts == part
         incidence = np.zeros((len(common), columns[in_part].max() + 1), np.float32)
