@@ -45,6 +45,9 @@ _PAIR = pa.schema(
     }
 )
 _PAIRS_PER_BATCH = 10_000
+# A task takes two items of each cell of a tied chain up to this length, however low the limit on its items.
+_MAX_CHAIN_CELLS = 50_000
+_TASK_COLUMNS = (*_CELL, "id", "vendor_id", "is_cut", "only_gaps")
 
 
 class _Reach(NamedTuple):
@@ -107,27 +110,33 @@ def _pair_small_lots(items: DataFrame, reach: _Reach) -> DataFrame:
         .selectExpr("id AS invoice_id", "filed.id AS invoice_number", "vendor_id", *gaps)
         .where(F.col("paise_gap") <= reach.paise)
     )
-    contested = items.where("candidates > 1").withColumns({"lot": F.concat_ws(" ", *piece), "is_cut": F.lit(False)})
+    whole_pieces = {"lot": F.concat_ws(" ", *piece), "is_cut": F.lit(False), "only_gaps": F.lit(None)}
+    contested = items.where("candidates > 1").withColumns(whole_pieces)
     return stack(uncontested, _pair_in_tasks(contested, reach))
 
 
 def _connected_lots(items: DataFrame, reach: _Reach) -> DataFrame:
     """The items with each connected group of cells as a lot of its own."""
+    return _with_groups(items.withColumn("cell", F.struct(*_CELL)), _cell_links(items, reach)).select(*items.columns)
 
-    def name_of(cell: Column | str) -> Column:
-        return F.md5(F.to_json(cell))
 
-    ends = name_of("cell"), name_of("partner")
-    links = _cell_links(items, reach).where("cell.is_invoice").select(F.greatest(*ends), F.least(*ends))
-    groups = connected_components(links.toDF("high", "low"))
-    named = lookup(items.withColumn("high", name_of(F.struct(*_CELL))), groups, "high")
-    return named.withColumn("lot", F.coalesce("low", "high")).select(*items.columns)
+def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each row, as its `lot`, a name for the group of cells to which the links connect its `cell`."""
+    ends = _name_of("cell"), _name_of("partner")
+    edges = links.where("cell.is_invoice").select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    named = lookup(rows.withColumn("high", _name_of("cell")), connected_components(edges), "high")
+    return named.withColumn("lot", F.coalesce("low", "high")).drop("high", "low")
+
+
+def _name_of(cell: Column | str) -> Column:
+    return F.md5(F.to_json(cell))
 
 
 def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
     """Pair each lot's items in one task, from a heap that holds every invoice cell's best candidate.
 
-    An item that `is_cut` stands for the unseen rest of its queue; pairing stops when its turn comes.
+    An item that `is_cut` stands for the unseen rest of its queue; pairing stops when its turn comes. An
+    invoice with `only_gaps` has just the candidates with those gaps.
     Most lots have a handful of items, so they stream through Python in shared batches.
     """
     width, days = reach.paise + 1, reach.day + 1
@@ -146,6 +155,8 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
                 for at, filings in filing_grid.get((paise // width + across, day // days + down), {}).items()
                 if filings and abs(paise - at[0]) < width and abs(day - at[1]) < days
             ]
+            if only_gaps := invoices[paise, day][0]["only_gaps"]:
+                candidates = [candidate for candidate in candidates if candidate[:2] == tuple(only_gaps.values())]
             if candidates:
                 heapq.heappush(heap, (*min(candidates), (paise, day)))
 
@@ -168,7 +179,7 @@ def _pair_in_tasks(items: DataFrame, reach: _Reach) -> DataFrame:
         while chunk := list(islice(pairs, _PAIRS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=_PAIR)
 
-    by_lot = items.select(*_CELL, "id", "vendor_id", "is_cut").repartition("lot")
+    by_lot = items.select(*_TASK_COLUMNS).repartition("lot")
     return by_lot.sortWithinPartitions("lot", "id").mapInArrow(pair_partition, from_arrow_schema(_PAIR))
 
 
@@ -177,9 +188,11 @@ def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[Da
 
     Where two cells are each other's first choice, a join pairs their queues off front to front. That
     stalls where equally close cells take turns, so as much of each queue's front as fits one task is
-    paired there too. An item further back than all its partners have items can never be reached.
+    paired there too: for the whole lot if it has few cells, and else for each of its tied chains. An item
+    further back than all its partners have items can never be reached.
     """
-    cells = materialize(_cell_choices(items, reach))
+    links = materialize_sized(_cell_links(items, reach))
+    cells = materialize(_cell_choices(links))
     depths = cells.groupBy("lot").agg(F.floor(max_task_items / F.count("*")).alias("depth"))
     cells = lookup(cells, depths, "lot")
     queued = number_rows(lookup(items, cells, *_CELL, how="inner"), "turn", ["id"], within=_CELL)
@@ -191,13 +204,43 @@ def _wear_down(items: DataFrame, reach: _Reach, max_task_items: int) -> tuple[Da
         "id AS invoice_id", "invoice_number", "vendor_id", "gaps.*"
     )
     heads = queued.where("turn <= depth AND depth > 1").withColumn("is_cut", F.expr("turn = depth"))
-    pairs = materialize(stack(joined, _pair_in_tasks(heads, reach)).distinct())
+    sprawling = lookup(links.select("*", "cell.lot"), depths.where("depth <= 1"), "lot", how="left_semi")
+    chains = _tied_chains(sprawling, queued, max_task_items)
+    pairs = materialize(stack(joined, _pair_in_tasks(stack(heads, chains), reach)).distinct())
 
     taken = pairs.selectExpr("stack(2, true, invoice_id, false, invoice_number) AS (is_invoice, id)")
     return pairs, queued.select(*items.columns).join(taken, ["is_invoice", "id"], "left_anti")
 
 
-def _cell_choices(items: DataFrame, reach: _Reach) -> DataFrame:
+def _tied_chains(links: DataFrame, queued: DataFrame, max_task_items: int) -> DataFrame:
+    """The fronts of the queues in each chain of cells that are among each other's closest, as a lot of its own.
+
+    Nothing touches a chain before the candidates with its gaps have their turn, so those can be settled now.
+    A neighbour that has a closer partner may or may not be free by then, and so takes part as a cut item.
+    """
+    closest = links.withColumn("only_gaps", F.min("gaps").over(Window.partitionBy("cell"))).where("gaps = only_gaps")
+    returned = closest.selectExpr("partner AS cell", "cell AS partner", "true AS is_returned")
+    closest = materialize_sized(closest.join(returned, ["cell", "partner"], "left"))
+    tied = closest.where("is_returned")
+    members = materialize_sized(_with_groups(tied.select("cell", "only_gaps").distinct(), tied))
+    depths = members.groupBy("lot").count().where(F.col("count") <= _MAX_CHAIN_CELLS)
+    members = lookup(members, depths.selectExpr("lot", f"greatest({max_task_items} div count, 2) AS depth"), "lot")
+
+    fronts = lookup(
+        queued.select(_name_of(F.struct(*_CELL)).alias("name"), *_CELL[1:], "id", "vendor_id", "turn"),
+        members.withColumn("name", _name_of("cell")),
+        "name",
+        how="inner",
+    )
+    neighbours = closest.where("is_returned IS NULL").select("cell", "partner", "partner_head").join(members, "cell")
+    places = (f"partner.{name}" for name in _CELL[1:])
+    return stack(
+        fronts.where("turn <= depth").withColumn("is_cut", F.expr("turn = depth")),
+        neighbours.dropna().selectExpr("lot", *places, "partner_head AS id", "true AS is_cut", "only_gaps"),
+    ).select(*_TASK_COLUMNS)
+
+
+def _cell_choices(links: DataFrame) -> DataFrame:
     """Each cell that has partners, with its first choice (`partner`, `gaps`) and all `partner_items`.
 
     If that choice `is_mutual`, the partner takes this cell's items up to `rival_head`: the lowest id of
@@ -211,7 +254,7 @@ def _cell_choices(items: DataFrame, reach: _Reach) -> DataFrame:
         "tied_head": F.when(is_tied, F.lead("partner_head").over(preference)),
         "partner_items": F.sum("partner_size").over(partners),
     }
-    first = _cell_links(items, reach).withColumns(ranking).where("choice = 1")
+    first = links.withColumns(ranking).where("choice = 1")
     chosen = first.selectExpr("partner AS cell", "cell AS partner", "tied_head AS rival_head", "true AS is_mutual")
     return first.join(chosen, ["cell", "partner"], "left").select(
         "cell.*", "partner", "gaps", "partner_items", "is_mutual", "rival_head"

@@ -121,3 +121,14 @@ def test_uncontested_pairs_never_reach_python(spark, monkeypatch):
     items = as_items(spark, side("I", 10, 20, 30, 30), side("F", 11, 25, 30))
     assert_same_rows(pair_open_items(items), walk_all_candidates(items))
     assert sorted(row.id for rows in sent for row in rows.collect()) == ["F2", "I2", "I3"]
+
+
+def test_tied_chains_that_are_too_long_and_all_connected_take_three_passes(spark, caplog):
+    def side(prefix: str, first_day: int) -> list[tuple]:
+        steps = [(chain, step) for chain in range(12) for step in range(12)]
+        return [(f"{prefix}{s:02d}{c:02d}", "A", Decimal(c) / 2, date(2024, 5, first_day + 2 * s)) for c, s in steps]
+
+    items = as_items(spark, side("I", 1), side("F", 2))
+    with caplog.at_level("INFO", "procurelens.operators.pairing"):
+        assert_same_rows(pair_open_items(items, max_task_items=8), walk_all_candidates(items))
+    assert "in 3 passes" in caplog.text
