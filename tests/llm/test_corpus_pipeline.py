@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import random
-from functools import partial
+
+import pytest
 
 import corpus_pipeline
-from procurelens.jobs.running import concurrently
 from procurelens.llm import queries
 from procurelens.llm.documents import read_table
 from procurelens.sources.checkpoints import materialize_sized
 from tests.comparison import assert_same_rows
-from tests.interruptions import losing_executors
 from tests.llm.corpora import speak
 
 
@@ -52,11 +51,17 @@ def test_no_documents(spark, corpus):
     assert corpus_pipeline.run(spark, corpus()).collect() == []
 
 
-def test_results_are_the_same_when_executors_are_lost(spark, sample_folder, as_on_a_cluster):
-    reports = (queries.exact_dedup, queries.substring_dedup, queries.best_fit_packing, queries.token_output)
-    jobs = [partial(lambda report: report(spark, sample_folder("sf0.001")).collect(), report) for report in reports]
-    undisturbed = concurrently(spark, jobs)
-    with losing_executors(spark):
-        disturbed = concurrently(spark, jobs)
-    for ours, theirs in zip(disturbed, undisturbed):
-        assert_same_rows(ours, theirs)
+@pytest.mark.parametrize(
+    "report", [queries.exact_dedup, queries.substring_dedup, queries.best_fit_packing, queries.token_output]
+)
+def test_results_are_the_same_when_all_shuffle_output_is_lost(spark, sample_folder, as_on_a_cluster, report):
+    result = report(spark, sample_folder("sf0.001"))
+    undisturbed = result.collect()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    assert_same_rows(result, undisturbed)
+    context.listenerBus().waitUntilEmpty()
+    stages = map(tracker.getStageInfo, tracker.getJobInfo(context.dagScheduler().numTotalJobs() - 1).stageIds)
+    assert sum(bool(stage and stage.numCompletedTasks) for stage in stages) > 1, "no stage was run again"
