@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,8 @@ _MERGE_TASKS_PER_HOST = 256
 # How much more an element's prose counts inside `article` or `main`, or beside the title; how much less in records.
 _DECLARED_BONUS, _TITLE_BONUS, _RECORD_DISCOUNT = 4.0, 3.0, 0.25
 _MENU_LINK_SHARE = 0.7
+# Elements that name what follows them, often in the same words on every page.
+_CAPTIONS = HEADINGS - {"h1"} | {"caption", "thead", "th", "dt", "summary"}
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -65,7 +67,11 @@ def main_text(source: str | None, wrapper: Term | None) -> str:
     scores = {}
     _weigh([page], terms, scores)
     path = max(scores, key=scores.get, default=None)
-    return " ".join(_prose(_article_at(path), page, terms)) if path else ""
+    if not path:
+        return ""
+    if declared := [block for block in path if block.tag == "article"]:
+        return " ".join(_prose(declared[-1].children, declared[-1], terms, in_article=True))
+    return " ".join(_prose(_article_around(path, terms), page, terms, in_article=False))
 
 
 def _host() -> Column:
@@ -135,27 +141,55 @@ def _weigh(path: list[Block], terms: dict[Block, Term], scores: dict[tuple[Block
     return weight * _RECORD_DISCOUNT * term.is_repeated
 
 
-def _article_at(path: tuple[Block, ...]) -> list[Block]:
-    """The blocks of the article whose best element ends `path`.
+def _article_around(path: tuple[Block, ...], terms: dict[Block, Term]) -> list[Block]:
+    """The blocks of an undeclared article whose best element ends `path`.
 
-    That is all of an `article` element around it, whose own header gives just the title. Without one, it is the
-    element, a title just before it, and its twins: siblings of the same name, or nameless like ones next to it.
+    Those are the element, the other parts under its title, and its twins: siblings of the same name, or nameless
+    like ones next to it.
     """
-    if declared := [block for block in path if block.tag == "article"]:
-        parts = declared[-1].children
-        return [block for part in parts for block in (_titles(part) if part.tag == "header" else [part])]
     if len(path) == 1:
         return list(path)
-    best, title = path[-1], _title_before(path)
-    siblings = (block for block in path[-2].children if not block.is_furniture)
+    best, parent = path[-1], path[-2]
+    siblings = [block for block in parent.children if not block.is_furniture or _has_own_title(block, terms)]
     runs = [list(run) for _, run in groupby(siblings, lambda block: block.label)]
     is_named = "." in best.label
-    chosen = (run for run in runs if best in run or title in run or is_named and run[0].label == best.label)
-    return [block for run in chosen for block in run]
+    chosen = {block for run in runs if best in run or is_named and run[0].label == best.label for block in run}
+
+    place = siblings.index(best)
+    titles = [number for number, block in enumerate(siblings[:place]) if block.holds_title]
+    if titles and not best.holds_title and _is_title(siblings[titles[-1]], terms):
+        chosen.update([siblings[titles[-1]], *filter(_is_running_text, siblings[titles[-1] : place])])
+        if titles[-1] == 0 and len(path) > 2:
+            # Unlike comments, a later part is there whenever the best one is.
+            is_part = {block: terms[block].pages >= terms[best].pages for block in siblings if _is_running_text(block)}
+            chosen.update(takewhile(is_part.get, siblings[place + 1 :]))
+    return [block for block in parent.children if block in chosen]
+
+
+def _is_title(block: Block, terms: dict[Block, Term]) -> bool:
+    """Whether a block is an `h1`, a mere box around one, or the header of this article."""
+    while block.tag != "h1" and len(block.children) == 1 and not block.is_furniture:
+        block = block.children[0]
+    return block.tag == "h1" or _has_own_title(block, terms)
+
 
+def _has_own_title(block: Block, terms: dict[Block, Term]) -> bool:
+    """Whether a block is a header whose title changes from page to page, as a site's name doesn't."""
+    return any(terms[text].digest is None for title in _header_titles(block) for text in _texts(title))
 
-def _titles(header: Block) -> list[Block]:
-    return [block for block in header.children if block.tag == "h1"]
+
+def _header_titles(block: Block) -> list[Block]:
+    def titles(outer: Block) -> list[Block]:
+        inner = (title for child in outer.children if child.holds_title for title in titles(child))
+        return [outer] if outer.tag == "h1" else list(inner)
+
+    return titles(block) if block.holds_title and "header" in block.label.lower() else []
+
+
+def _is_running_text(block: Block) -> bool:
+    """Whether a block is prose, or a box of nothing else that opens as a part of an article does."""
+    tags = [child.tag for child in block.children if not child.is_furniture]
+    return block.tag in PROSE or bool(tags) and tags[0] in ("p", "h2", "blockquote") and PROSE.issuperset(tags)
 
 
 def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
@@ -164,12 +198,36 @@ def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
     return next((title for title, block in pairwise(siblings) if title.tag == "h1" and block is path[-1]), None)
 
 
-def _prose(blocks: list[Block], parent: Block, terms: dict[Block, Term]) -> Iterator[str]:
-    for block in blocks:
-        if block.tag != TEXT:
-            yield from () if block.is_furniture else _prose(block.children, block, terms)
-        elif _is_content(parent, terms[block]):
-            yield block.text
+def _prose(blocks: list[Block], parent: Block, terms: dict[Block, Term], in_article: bool) -> list[str]:
+    """The article's texts in these blocks, in page order.
+
+    A header gives just its title. A caption stays if what it names does, even where it is part of the template.
+    An `article` inside another is a comment or a teaser.
+    """
+    backwards = [[]]
+    for block in reversed(blocks):
+        if block.tag == TEXT:
+            texts = [block.text] if _is_content(parent, terms[block]) else []
+        elif block.is_furniture:
+            titles = _header_titles(block) if in_article or _has_own_title(block, terms) else []
+            texts = [text.text for title in titles for text in _texts(title)]
+        elif in_article and block.tag == "article":
+            texts = []
+        elif backwards[-1] and _is_caption(block) or in_article and block.tag == "h1":
+            texts = [text.text for text in _texts(block)]
+        else:
+            texts = _prose(block.children, block, terms, in_article)
+        backwards.append(texts)
+    return [text for texts in reversed(backwards) for text in texts]
+
+
+def _is_caption(block: Block) -> bool:
+    return block.tag in _CAPTIONS or block.tag == "tr" and all(cell.tag == "th" for cell in block.children)
+
+
+def _texts(block: Block) -> list[Block]:
+    inner = (text for child in block.children if not child.is_furniture for text in _texts(child))
+    return [block] if block.tag == TEXT else list(inner)
 
 
 def _is_content(parent: Block, slot: Term) -> bool:

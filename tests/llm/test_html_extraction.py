@@ -109,6 +109,38 @@ def test_markup_is_read_as_a_browser_would(source, text):
     assert main_text(source, None) == text
 
 
+@pytest.mark.parametrize(
+    "layout, article",
+    [
+        (
+            "<div class=x><h1>{title}</h1><div class=lead><p>{short}</div><div class=one><p>{long}</div>"
+            "<div class=ad>{other}</div><div class=two><h2>More</h2><p>{rest}</div>{remarks}</div>",
+            "{title} {short} {long} More {rest}",
+        ),
+        (
+            "<header><h1>Site</h1></header><div class=x><div class=post-header><h1>{title}</h1><p>{other}</div>"
+            "<div class=y><p>{long}</div><div class=z><h3>About</h3><p>{short}</div></div>",
+            "{title} {long}",
+        ),
+        ("<div id=page><header><h1>Site</h1></header><div class=y><p>{long}</div><div><p>{short}</div>", "{long}"),
+        (
+            "<article><h1>{title}</h1><h2>Method</h2><p>{long}<table><tr><th>Part<th>Use<tr><td>{short}<td>{rest}"
+            "</table><h2>Your views</h2><section><article><p>{other}</article></section></article>",
+            "{title} Method {long} Part Use {short} {rest}",
+        ),
+        ("<article><div class=entry-header><div><h1>Diary</h1></div>{other}</div><p>{long}</article>", "Diary {long}"),
+    ],
+    ids=["named parts", "own header", "site header", "fixed captions", "fixed title"],
+)
+def test_the_wrapper_tells_the_parts_of_an_article_from_their_neighbours(layout, article):
+    dice, sizes = random.Random(18), {"title": 4, "short": 12, "long": 150, "rest": 30, "other": 20}
+    fills = [{name: " ".join(prose(dice, size)) for name, size in sizes.items()} for _ in range(6)]
+    remarks = [f"<div class=r><p>{fill['other']}</div>" * (number % 2) for number, fill in enumerate(fills)]
+    pages = [layout.format(**fill, remarks=remark) for fill, remark in zip(fills, remarks)]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [article.format(**fill) for fill in fills]
+
+
 def test_articles_of_several_layouts_and_a_dominant_host(spark, corpus, as_on_a_cluster):
     dice = random.Random(15)
     hosts = [*LAYOUTS, "mixed", "mixed"] * 30
