@@ -10,6 +10,8 @@ that agree in a band share a *bucket*. No pair of documents is ever a row:
 3. A circle is compared in *tiles* of bounded size, each of which includes the centre and returns a spanning forest.
 4. Where a circle needed several tiles, the nodes that stayed apart from the centre meet all the others, block by
    block. That loses no link, and costs a group of true copies nothing, however large it is.
+5. Pages of one template can be a crowd of such outsiders. There, each node's *private* shingles are counted first,
+   and a node with too many of them to reach the threshold with anyone is spared the meeting.
 """
 
 from __future__ import annotations
@@ -38,7 +40,10 @@ from procurelens.sources.checkpoints import materialize_sized
 
 _SKETCH = "doc_id long, text_hash long, node binary, n_shingles long, buckets array<long>"
 _FOREST = "centre binary, node binary, n_shingles long, leader binary, is_central boolean"
+_HELD = "shingle long, holder long"
 _CELLS_PER_PRODUCT = 1 << 22
+# With more blocks of outsiders than this, counting a circle's shingles costs less than crossing its blocks.
+_CROWDED_BLOCKS = 4
 
 
 class Similarity(NamedTuple):
@@ -64,6 +69,11 @@ class Similarity(NamedTuple):
         agreement = self.threshold ** (2 * self.band_permutations)
         return 1 if agreement == 1 else math.ceil(math.log(self.miss_rate) / math.log(1 - agreement))
 
+    def links(self, intersection: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether these sizes reach the threshold, in whole numbers so that the threshold itself does."""
+        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        return intersection * threshold.denominator >= union * threshold.numerator
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -117,33 +127,68 @@ def _circles(nodes: DataFrame) -> DataFrame:
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges from a `high` to a `low` node that connect whatever the confirmed links within the circles connect."""
     node_texts = pick_texts(texts, circles.select("node", *KEY).distinct()).select("node", "text")
-    node_texts = materialize_sized(keep_first(node_texts, ["node"], ["node"]))
+    numbered = keep_first(node_texts, ["node"], ["node"]).withColumn("holder", F.monotonically_increasing_id())
+    node_texts = materialize_sized(numbered)
 
     def compare(tiles: DataFrame) -> DataFrame:
-        loaded = join_null_safe(tiles.select("centre", "tile", "node"), node_texts, ["node"], "inner")
+        loaded = join_null_safe(tiles.select("centre", "tile", "node"), node_texts.drop("holder"), ["node"], "inner")
         return loaded.groupBy("centre", "tile").applyInArrow(lambda tile: _forest(tile, similarity), _FOREST)
 
     sizes = circles.groupBy("centre").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
     own_tiles = "IF(node = centre, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     tiles = join_null_safe(circles, sizes, ["centre"], "inner").withColumn("tile", F.explode(F.expr(own_tiles)))
     forests = materialize_sized(compare(tiles))
-    crossings = materialize_sized(_crossing_tiles(forests, similarity))
-    if not crossings.isEmpty():
-        forests = stack(forests, compare(crossings))
+    unsettled = materialize_sized(_unsettled(forests, similarity))
+    most_outer = unsettled.agg(F.max("outer")).first()[0] or 0
+    if most_outer > _CROWDED_BLOCKS:
+        loners = _out_of_reach(unsettled.where(F.col("outer") > _CROWDED_BLOCKS), node_texts, similarity)
+        unsettled = materialize_sized(unsettled.join(loners, ["centre", "node"], "left_anti"))
+    if most_outer:
+        forests = stack(forests, compare(materialize_sized(_crossing_tiles(unsettled.drop("outer"), similarity))))
     return forests.where("node != leader").selectExpr("node AS high", "leader AS low")
 
 
-def _crossing_tiles(forests: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the circles that were split: a tile for each block of outsiders with each other block."""
+def _unsettled(forests: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the circles that were split and have outsiders, with the `outer` blocks that those fill."""
     members = forests.drop("leader").distinct()
     sizes = members.groupBy("centre").agg(
         _blocks_for(F.lit(True), similarity).alias("blocks"),
+        _blocks_for(~F.col("is_central"), similarity).alias("outer"),
+    )
+    return join_null_safe(members, sizes.where("blocks > 1 AND outer > 0").drop("blocks"), ["centre"], "inner")
+
+
+def _out_of_reach(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `centre` and `node` of outsiders that provably link to no member of that circle.
+
+    An intersection has none of a node's private shingles. And to the union, the other node adds at least its own
+    private ones, and at least all that it has beyond that intersection.
+    """
+    texts = node_texts.join(members.select("node"), "node", "left_semi")
+    held = texts.select("holder", "text").mapInArrow(partial(_holders, similarity=similarity), _HELD)
+    sole = held.groupBy("shingle").agg(F.expr("IF(count(*) = 1, max(holder), NULL) AS holder")).dropna()
+    private = sole.groupBy("holder").count().join(node_texts.drop("text"), "holder")
+    counted = materialize_sized(
+        members.where("node != centre")
+        .join(private, "node", "left")
+        .selectExpr("centre", "node", "is_central", "n_shingles", "coalesce(count, 0) AS private")
+    )
+    least = counted.groupBy("centre").agg(F.min("private").alias("least_private"), F.min("n_shingles").alias("smallest"))
+    most_common = F.col("n_shingles") - F.col("private")
+    least_union = F.col("n_shingles") + F.greatest("least_private", F.col("smallest") - most_common)
+    bounded = join_null_safe(counted.where("NOT is_central"), least, ["centre"], "inner")
+    return bounded.where(~similarity.links(most_common, least_union)).select("centre", "node")
+
+
+def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each circle, a tile for each block of outsiders with each other block."""
+    sizes = members.groupBy("centre").agg(
         _blocks_for(F.col("is_central"), similarity).alias("inner"),
         _blocks_for(~F.col("is_central"), similarity).alias("outer"),
     )
     block = "IF(is_central, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
     return (
-        join_null_safe(members, sizes.where("blocks > 1 AND outer > 0"), ["centre"], "inner")
+        join_null_safe(members, sizes.where("outer > 0"), ["centre"], "inner")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0L, IF(is_central, outer, outer + inner) - 1))"))
         .where("block != other")
@@ -187,13 +232,21 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
+def _holders(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a batch once, with the `holder` of the text that has it, or with null if several do."""
+    for batch in text_batches(batches):
+        shingles, bounds = split_words(batch["text"], LOWER_CASE).shingle_sets(similarity.shingle_words)
+        distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+        holders = batch["holder"].take(pa.array(owners(bounds)[firsts], mask=counts > 1))
+        yield pa.record_batch({"shingle": distinct.view(np.int64), "holder": holders})
+
+
 def _forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Each node of a tile with the lowest one that links within the tile lead to, and whether they reach the centre."""
     tile = tile.sort_by("node")
     shingles, bounds = split_words(tile["text"], LOWER_CASE).shingle_sets(similarity.shingle_words)
     sizes, common = np.diff(bounds), _intersections(shingles, bounds)
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    is_linked = common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+    is_linked = similarity.links(common, sizes[:, None] + sizes - common)
 
     leaders = np.full(len(tile), -1)
     for node in range(len(tile)):

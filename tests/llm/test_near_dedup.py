@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from procurelens.llm import queries
+from procurelens.llm import near_dedup, queries
 from procurelens.llm.near_dedup import Similarity, drop_near_duplicates, min_max_signatures, near_duplicates
 from tests.comparison import assert_agrees_with_sql, assert_same_rows
 from tests.llm.corpora import ODD_ROWS, Docs, ascii_lower, prose, windows, words_of
@@ -67,6 +67,27 @@ def test_chains_and_a_crowded_group_in_small_blocks(documents):
     assert_same_rows(near_duplicates(documents(docs), Similarity(block_nodes=15)), expected)
 
 
+def test_pages_of_one_template_are_not_crossed_but_keep_their_links(documents, monkeypatch):
+    dice = random.Random(17)
+    template = prose(dice, 150)
+    texts = [template + prose(dice, dice.randint(21, 30)) for _ in range(300)]
+    texts += [text[:-1] for text in texts[:5]] + [template + prose(dice, size) for size in (15, 16, 18, 20)]
+    docs = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(docs, 80)
+    assert 200 < sum(kept for *_, kept in expected) < 290
+
+    crossed, cross = set(), near_dedup._crossing_tiles
+
+    def watched(members, similarity):
+        crossed.update(bytes(row.node) for row in members.where("NOT is_central").collect())
+        return cross(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "_crossing_tiles", watched)
+    monkeypatch.setattr(near_dedup, "_CROWDED_BLOCKS", 0)
+    assert_same_rows(near_duplicates(documents(docs), Similarity(block_nodes=15)), expected)
+    assert 0 < len(crossed) < 70
+
+
 def test_exactly_one_row_of_each_group_stays(documents):
     copies = [(1, "same words"), (1, "Same  words"), (1, "same words"), (2, "SAME WORDS"), (None, "same words")]
     docs = documents([*ODD_ROWS, *copies])
