@@ -13,11 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.arrays import ROW_BYTES, bounds_of, owners, ranges, text_batches, to_blobs
-from procurelens.llm.documents import key_columns, key_order
+from procurelens.llm.documents import KEY, key_columns, key_order
 from procurelens.llm.tokens import BATCH_BYTES, make_encoder, read_definition
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -38,16 +38,9 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    texts = docs.select(*key_columns(), "text")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    pools = size // pool_bytes + 1
     cut = partial(_cut_pieces, definition=read_definition(tokenizer_path), end_id=end_id, capacity=capacity)
-    return (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(pools)).cast("int"))
-        .repartitionById(pools, "pool")
-        .sortWithinPartitions(*key_order())
-        .mapInArrow(lambda batches: _pack_pool(cut(batches), capacity, max_tokens=pool_bytes), _PIECE)
-    )
+    pools = _pools(docs.select(*key_columns(), "text"), pool_bytes)
+    return pools.mapInArrow(lambda batches: _pack_pool(cut(batches), capacity, max_tokens=pool_bytes), _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -106,6 +99,29 @@ class BestFitBins:
             most, node = max(most, tree[node ^ 1]), node // 2
 
 
+def _pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows with their `pool`, one partition for each and in id order there.
+
+    Repeats of a row hash to one pool. If any would fill it, they are counted and dealt evenly over all pools.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    by_row = texts.groupBy(*KEY, size.alias("size")).count()
+    total, most_repeated = by_row.selectExpr("sum(size * count)", "max(size * (count - 1))").fillna(0).first()
+    pools = total // pool_bytes + 1
+    home = F.pmod(F.xxhash64(*KEY), F.lit(pools))
+
+    def dealt(rows: DataFrame, pool: Column) -> DataFrame:
+        pooled = rows.withColumn("pool", pool.cast("int"))
+        return pooled.repartitionById(pools, "pool").sortWithinPartitions(*key_order())
+
+    if most_repeated <= pool_bytes:
+        return dealt(texts, home)
+    counted = texts.groupBy(*KEY, "text").count()
+    shares = counted.withColumn("turn", F.expr(f"explode(sequence(0L, least(count, {pools}) - 1))"))
+    copies = F.expr(f"explode(sequence(turn, count - 1, {pools}))")
+    return dealt(shares, (home + F.col("turn")) % pools).withColumn("copy", copies).select(*KEY, "text", "pool")
+
+
 def _cut_pieces(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
@@ -129,7 +145,7 @@ def _cut_pieces(
 
 
 def _pack_pool(batches: Iterable[pa.RecordBatch], capacity: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Place a pool's pieces, longest first. A pool that repeated rows have swollen is packed in several loads."""
+    """Place a pool's pieces, longest first. A pool that very long texts have swollen is packed in several loads."""
     used = 0
     for load in _loads(batches, max_tokens):
         lengths = np.concatenate([batch["length"] for batch in load])

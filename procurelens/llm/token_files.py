@@ -83,7 +83,9 @@ def write_token_files(
     id_type = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
     writer = _Writer(files.full_path(spark, folder), definition, end_id, sequence_length, id_type, file_tokens)
 
-    in_order = docs.select(*key_columns(), "text").orderBy(*key_order())
+    # Repeats of a row are interchangeable, so ordering them by origin lets several tasks share them.
+    texts = docs.select(*key_columns(), "text", F.spark_partition_id().alias("origin"))
+    in_order = texts.orderBy(*key_order(), "origin").drop("origin")
     written = materialize_sized(in_order.mapInArrow(writer.write_partition, _WRITTEN))
     sizes = {"tokens": F.col("n_tokens"), "sequences": F.col("n_sequences")}
     running_totals(written, sizes, ["task", "part"], slice_by=F.shiftright("task", 12)).selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 
@@ -100,10 +100,28 @@ def test_pools_waste_little_and_do_not_depend_on_partitioning(documents, as_on_a
     assert all(assembled[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
 
 
-def test_a_row_that_repeats_beyond_its_pool_is_packed_in_loads(documents):
+def test_a_row_that_repeats_beyond_its_pool_is_dealt_over_all_pools(documents):
     docs = documents([(1, "a " * 999)] * 2500)
     pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER), pool_bytes=1 << 20).drop("ids").collect()
     assert len(pieces) == 2500 and len(sequence_lengths(pieces, 4096)) in (625, 626)
+    assert sorted(Counter(piece.sequence_id >> 32 for piece in pieces).values()) == [500] * 5
+
+
+def test_a_swollen_pool_is_packed_in_loads_and_keeps_every_copy(documents):
+    docs = [*ODD_ROWS, (0, "a " * 1_500_000), *[(1, "b " * 499)] * 1201, *((n, "c " * n) for n in range(2, 40))]
+    pieces = pack_documents(documents(docs), tokenizer_file(queries.TOKENIZER), pool_bytes=1 << 20).collect()
+    tokens = sum(len(ids_of(text)) for _, text in ODD_ROWS) + sum(len(text) // 2 + 1 for _, text in docs[-1240:])
+    assert sum(sequence_lengths(pieces, 4096)) == tokens
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(doc_id for doc_id, _ in docs)
+
+
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, documents, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs, folder = [(0, "first"), *[(1, "a a")] * 900, (2, "last")], str(tmp_path / "tokens")
+    manifest = write_token_files(documents(docs), folder, tokenizer_file(queries.TOKENIZER))
+    assert max(file.n_documents for file in manifest.collect()) < 700
+    stored = read_token_files(spark, folder).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in docs]
 
 
 def test_files_hold_equal_sequences_that_are_read_without_copying(spark, documents, tmp_path, as_on_a_cluster):
