@@ -173,7 +173,7 @@ def _out_of_reach(members: DataFrame, node_texts: DataFrame, similarity: Similar
         .join(private, "node", "left")
         .selectExpr("centre", "node", "is_central", "n_shingles", "coalesce(count, 0) AS private")
     )
-    least = counted.groupBy("centre").agg(F.min("private").alias("least_private"), F.min("n_shingles").alias("smallest"))
+    least = counted.groupBy("centre").min("private", "n_shingles").toDF("centre", "least_private", "smallest")
     most_common = F.col("n_shingles") - F.col("private")
     least_union = F.col("n_shingles") + F.greatest("least_private", F.col("smallest") - most_common)
     bounded = join_null_safe(counted.where("NOT is_central"), least, ["centre"], "inner")
