@@ -20,14 +20,20 @@ from procurelens.operators.keyed import join_null_safe, keep_first, stack
 from procurelens.operators.ordering import running_totals
 from procurelens.sources.checkpoints import materialize_sized
 
+# Mere punctuation, such as `}`, belongs to the lines around it, unless there is this much of it in a row.
+_PUNCTUATION_CHARS = 50
+
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, runs_column: str | None = None
+    docs: DataFrame, min_lines: int = 1, min_chars: int | None = None, runs_column: str | None = None
 ) -> DataFrame:
     """Every row and column, with the `text` rid of each run of lines that occurs earlier in the input.
 
-    A run counts if it has at least `min_lines` lines and `min_chars` characters, so a short line such as `}` goes
-    only as part of a longer repeat. Lines end at line feeds and are compared without the white space around them.
+    A run of at least `min_lines` lines counts however short it is, if it has a letter or a digit. Mere punctuation
+    counts from 50 characters, so a line such as `}` goes only as part of a longer repeat. If `min_chars` is given,
+    every run needs that many characters instead, which in source code also spares lines such as `else:`.
+
+    Lines end at line feeds and are compared without the white space around them.
     Blank lines neither count nor interrupt a run, and go only from between two deleted lines. Earlier means further
     up in the same text or in a document with a smaller id; null comes last, and a hash orders texts that share an id.
 
@@ -37,8 +43,10 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
+    worded_chars = _PUNCTUATION_CHARS if min_chars is None else 0
+    min_chars = _PUNCTUATION_CHARS if min_chars is None else min_chars
     stretches = materialize_sized(
-        _stretches(docs)
+        _stretches(docs, worded_chars)
         .where(f"size(symbols) >= {min_lines} AND element_at(chars_before, -1) - chars_before[0] >= {min_chars}")
         .withColumn("sequence", F.monotonically_increasing_id())
     )
@@ -55,16 +63,21 @@ def remove_repeated_lines(
     return marked.select(row.alias("row")).select("row.*")
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
+def _stretches(docs: DataFrame, worded_chars: int) -> DataFrame:
     """The maximal stretches of repeated lines: their ids (`symbols`), their numbers, and running character counts.
 
-    A `place` is counted in lines that aren't blank.
+    A `place` is counted in lines that aren't blank. A line with a letter or digit counts as at least `worded_chars`.
     """
+
+    def chars(line: Column) -> Column:
+        is_raised = (F.length(line) < worded_chars) & line.rlike(r"[\p{L}\p{N}]")
+        return F.when(is_raised, worded_chars).otherwise(F.length(line))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     described = F.transform(
         trimmed,
         lambda line, number: F.struct(
-            number.alias("line"), F.length(line).alias("chars"), F.unhex(F.md5(line)).alias("digest")
+            number.alias("line"), chars(line).alias("chars"), F.unhex(F.md5(line)).alias("digest")
         ),
     )
     digested = docs.select(*key_columns(), F.filter(described, lambda line: line["chars"] > 0).alias("lines"))

@@ -15,16 +15,18 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, Docs, sample_rows
 
 
-def brute_force(docs: Docs, min_lines: int = 1, min_chars: int = 50) -> Docs:
+def brute_force(docs: Docs, min_lines: int = 1, min_chars: int | None = None) -> Docs:
     seen, result = {}, []
     for doc_id, text in sorted(docs):
         lines, deleted = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         for start, (first, _) in enumerate(filled):
-            known, chars = seen, 0
+            known, chars, has_word = seen, 0, False
             for count, (last, line) in enumerate(filled[start:], 1):
                 chars += len(line)
-                if line in known and count >= min_lines and chars >= min_chars:
+                has_word = has_word or any(map(str.isalnum, line))
+                is_enough = (has_word or chars >= 50) if min_chars is None else chars >= min_chars
+                if line in known and count >= min_lines and is_enough:
                     deleted.update(range(first, last + 1))
                 known = known.setdefault(line, {})
         for (above, _), (below, _) in zip(filled, filled[1:]):
@@ -55,6 +57,17 @@ def test_later_copies_go(documents, min_lines, min_chars):
     assert_same_rows(result.select("doc_id", "text"), brute_force(docs, min_lines, min_chars))
 
 
+def test_short_repeated_lines_go_but_a_lone_brace_stays(documents):
+    # All of this boilerplate is made up for the test.
+    hot, rule = "Sign up for our weekly letter.", "-" * 50
+    docs = [(n, f"top {n}\n{hot}\nmiddle {n}\n}}\nend {n}") for n in range(40)]
+    left = [docs[0], *((n, f"top {n}\nmiddle {n}\n}}\nend {n}") for n in range(1, 40))]
+    for n, run in enumerate(["Ad.", "广告", "7", "done()\n}", rule]):
+        docs += [(100 + n, f"first {n}\n{run}"), (200 + n, f"second {n}\n{run}")]
+        left += [docs[-2], (200 + n, f"second {n}")]
+    assert_same_rows(remove_repeated_lines(documents(docs)).select("doc_id", "text"), left)
+
+
 def test_odd_rows_and_other_columns_pass_and_no_python_runs(documents, plan_of):
     notice = "This made-up notice is long enough to count as a run by itself."
     many_lines = "\n".join(f"line {n}\n{notice}" for n in range(20_000))
