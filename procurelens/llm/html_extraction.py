@@ -5,11 +5,15 @@ changing prose over the whole site. So a short article is still told from a long
 
 Each task first folds its own pages into one wrapper per host, and those are merged in two steps. Learning thus
 shuffles no page, and a host with most of the pages costs no more than any other.
+
+The pages of a host whose wrapper is split are read again to learn it term by term, and each is then joined to just
+the terms that it has. So no task holds all of a large wrapper, and none of it is forgotten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import lru_cache
 from itertools import groupby, pairwise, takewhile
 
@@ -18,12 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.markup import HEADINGS, PROSE, TEXT, Block, parse_page
-from procurelens.llm.wrappers import Term, bind, dump_wrapper, generalise, load_wrapper, page_expression
-from procurelens.operators.keyed import lookup
+from procurelens.llm.wrappers import (
+    Term,
+    bind,
+    dump_wrapper,
+    generalise,
+    load_wrapper,
+    page_expression,
+    terms_by_place,
+)
+from procurelens.operators.keyed import lookup, stack
 from procurelens.sources.checkpoints import materialize_sized
 
-_WRAPPER = "host string, wrapper binary"
-_HOSTS_IN_MEMORY = 128
+_WRAPPER = "host string, place string, wrapper binary, is_split boolean"
+_TERMS = "array<struct<place: string, wrapper: binary>>"
+_WHOLE_PAGE = ""
+_HOSTS_IN_MEMORY, _TERMS_IN_MEMORY = 128, 50_000
 _MERGE_TASKS_PER_HOST = 256
 # How much more an element's prose counts inside `article` or `main`, or beside the title; how much less in records.
 _DECLARED_BONUS, _TITLE_BONUS, _RECORD_DISCOUNT = 4.0, 3.0, 0.25
@@ -43,25 +57,31 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     usable URL count as one host, and repeated pages don't make their article look like a template. Other columns
     are ignored, and no rows give no rows.
     """
-    wrappers = materialize_sized(infer_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", _host(), F.make_valid_utf8("html").alias("html"))
+    wrapped = lookup(hosted, wrappers.where(F.col("place") == _WHOLE_PAGE).select("host", "wrapper"), "host")
+    if wrappers.where("is_split").isEmpty():
+        wrapped = wrapped.withColumn("terms", F.lit(None).cast(_TERMS))
+    else:
+        wrapped = lookup(wrapped.select("*", _page_hash()), _terms_of_pages(hosted, wrappers), "host", "page_hash")
     extract = F.arrow_udf(_extract_batch, "string")
-    return lookup(hosted, wrappers.select("host", "wrapper"), "host").select(
-        "page_id", "url", extract("html", "wrapper").alias("text")
-    )
+    return wrapped.select("page_id", "url", extract("html", "wrapper", "terms").alias("text"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """From `url` and `html`: each `host` with its `wrapper`, which `wrappers.load_wrapper` reads."""
-    learned = pages.select(_host(), F.make_valid_utf8("html").alias("html")).mapInArrow(_learn, _WRAPPER)
-    for spread in ([F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_TASKS_PER_HOST))], []):
-        learned = learned.repartition("host", *spread).sortWithinPartitions("host", "wrapper")
-        learned = learned.mapInArrow(_merge, _WRAPPER)
-    return learned
+    """From `url` and `html`: each `host` with an empty `place` and its `wrapper`, which `wrappers.load_wrapper` reads.
+
+    Where that `is_split`, the host has a further row for each of its terms, under the term's `place`.
+    """
+    hosted = pages.select(_host(), F.make_valid_utf8("html").alias("html"))
+    wrappers = _merged(hosted.mapInArrow(_learn, _WRAPPER))
+    if wrappers.where("is_split").isEmpty():
+        return wrappers
+    return stack(wrappers, _merged(_of_split_hosts(hosted, wrappers).mapInArrow(_learn_terms, _WRAPPER)))
 
 
-def main_text(source: str | None, wrapper: Term | None) -> str:
-    """The article of one page."""
+def main_text(source: str | None, wrapper: Term | dict[str, Term] | None) -> str:
+    """The article of one page. A split wrapper is given as its terms by place."""
     page = parse_page(source)
     terms = bind(page_expression(page), wrapper)
     scores = {}
@@ -79,26 +99,67 @@ def _host() -> Column:
     return F.coalesce(F.lower(host), F.lit("")).alias("host")
 
 
+def _page_hash() -> Column:
+    return F.sha2(F.coalesce("html", F.lit("")), 256).alias("page_hash")
+
+
+def _merged(learned: DataFrame) -> DataFrame:
+    for spread in ([F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_TASKS_PER_HOST))], []):
+        learned = learned.repartition("host", "place", *spread).sortWithinPartitions("host", "place", "wrapper")
+        learned = learned.mapInArrow(_merge, _WRAPPER)
+    return materialize_sized(learned)
+
+
+def _of_split_hosts(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    return lookup(hosted, wrappers.where("is_split").select("host"), "host", how="left_semi")
+
+
+def _terms_of_pages(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each different page of a host with a split wrapper, the `terms` at that page's places."""
+    pages = _of_split_hosts(hosted, wrappers).select("host", _page_hash(), "html")
+    places = pages.mapInArrow(_list_places, "host string, page_hash string, place string")
+    found = lookup(places, wrappers, "host", "place", how="inner")
+    return found.groupBy("host", "page_hash").agg(F.collect_set(F.struct("place", "wrapper")).alias("terms"))
+
+
+def _list_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for host, page_hash, source in _rows(batches):
+        places = list(terms_by_place(page_expression(parse_page(source))))
+        yield pa.record_batch({"host": [host] * len(places), "page_hash": [page_hash] * len(places), "place": places})
+
+
 def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _fold_by_host((host, page_expression(parse_page(source))) for host, source in _rows(batches))
+    expressions = (((host, _WHOLE_PAGE), page_expression(parse_page(source))) for host, source in _rows(batches))
+    return _fold(expressions, _HOSTS_IN_MEMORY)
+
+
+def _learn_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms = (
+        ((host, place), replace(term, children=[]))
+        for host, source in _rows(batches)
+        for place, term in terms_by_place(page_expression(parse_page(source))).items()
+    )
+    return _fold(terms, _TERMS_IN_MEMORY)
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _fold_by_host((host, load_wrapper(wrapper)) for host, wrapper in _rows(batches))
+    wrappers = (((host, place), load_wrapper(wrapper)) for host, place, wrapper, _ in _rows(batches))
+    return _fold(wrappers, _HOSTS_IN_MEMORY)
 
 
-def _fold_by_host(expressions: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per host if the hosts come in order; otherwise a host may be sent on more than once."""
+def _fold(expressions: Iterable[tuple[tuple[str, str], Term]], in_memory: int) -> Iterator[pa.RecordBatch]:
+    """One wrapper per host and place if those come in order; otherwise one may be sent on more than once."""
     wrappers = {}
 
     def send_on() -> pa.RecordBatch:
-        return pa.record_batch({"host": list(wrappers), "wrapper": [dump_wrapper(term) for term in wrappers.values()]})
+        rows = [(*key, dump_wrapper(term), term.is_split) for key, term in wrappers.items()]
+        return pa.record_batch(dict(zip(("host", "place", "wrapper", "is_split"), map(list, zip(*rows)))))
 
-    for host, expression in expressions:
-        if host not in wrappers and len(wrappers) >= _HOSTS_IN_MEMORY:
+    for key, expression in expressions:
+        if key not in wrappers and len(wrappers) >= in_memory:
             yield send_on()
             wrappers.clear()
-        wrappers[host] = generalise(wrappers.get(host), expression)
+        wrappers[key] = generalise(wrappers.get(key), expression)
     if wrappers:
         yield send_on()
 
@@ -107,9 +168,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
 
 
-def _extract_batch(sources: pa.Array, wrappers: pa.Array) -> pa.Array:
+def _extract_batch(sources: pa.Array, wrappers: pa.Array, terms: pa.Array) -> pa.Array:
     load = lru_cache(_HOSTS_IN_MEMORY)(lambda stored: stored and load_wrapper(stored))
-    texts = (main_text(source.as_py(), load(wrapper.as_py())) for source, wrapper in zip(sources, wrappers))
+    load_term = lru_cache(_TERMS_IN_MEMORY)(load_wrapper)
+    placed = ({term["place"]: load_term(term["wrapper"]) for term in own.as_py() or ()} for own in terms)
+    known = (by_place or load(wrapper.as_py()) for by_place, wrapper in zip(placed, wrappers))
+    texts = (main_text(source.as_py(), wrapper) for source, wrapper in zip(sources, known))
     return pa.array(texts, pa.string(), size=len(sources))
 
 

@@ -8,12 +8,17 @@ it is aligned with the wrapper and the two disagree, the wrapper is widened just
 - any other token that one side lacks becomes *optional*.
 
 Two wrappers are merged in the same way, so tasks can each learn from their own pages.
+
+A wrapper too large to align and to send along with every page is *split*. Terms are then matched by their place in
+the page, so that each can be learned and looked up on its own, with the same outcome in any order of the pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -23,9 +28,7 @@ from procurelens.llm.markup import TEXT, Block
 # Text is a constant of the template once it has come unchanged with this many different articles.
 _ARTICLES_FOR_CONSTANT = 3
 _LONGEST_PERIOD = 4
-# A longer row of siblings has no regular order, and becomes one repeated group.
-_MAX_SIBLINGS = 100
-# A larger wrapper forgets its rarest terms. Those parts of a page are then judged by that page alone.
+# A larger wrapper is split into its terms.
 MAX_TERMS = 2000
 
 
@@ -50,6 +53,7 @@ class Term:
     is_optional: bool = False
     is_repeated: bool = False
     is_joined: bool = False
+    is_split: bool = False
     blocks: list[Block] = field(default_factory=list)
 
     def is_constant(self) -> bool:
@@ -87,21 +91,40 @@ def page_expression(page: Block) -> Term:
 
 
 def generalise(wrapper: Term | None, other: Term) -> Term:
-    """Widen `wrapper` to accept the pages of `other` too. Both are used up."""
-    for term in other.walk():
+    """Widen `wrapper` to accept the pages of `other` too. Both are used up.
+
+    Beyond `MAX_TERMS` the result is a bare root that `is_split`: all its pages must be learned by `terms_by_place`.
+    """
+    terms = other.walk()
+    for term in terms:
         term.blocks = []
-    if wrapper is not None:
+    fits = len(terms) <= MAX_TERMS and not (other.is_split or wrapper and wrapper.is_split)
+    if fits and wrapper is not None:
         _absorb(wrapper, other, is_same_page=False)
-    terms = (wrapper or other).walk()
-    if len(terms) > MAX_TERMS:
-        common = set(sorted(terms, key=lambda term: -term.pages)[: MAX_TERMS // 2])
-        for term in common:
-            term.children = [child for child in term.children if child in common]
-    return terms[0]
+        fits = len(wrapper.walk()) <= MAX_TERMS
+    return (wrapper or other) if fits else Term(other.tag, other.label, [], is_split=True)
+
+
+def terms_by_place(expression: Term) -> dict[str, Term]:
+    """All terms, each by a hash of the labels that lead to it, with siblings of one label numbered in order."""
+    placed = [(expression.label, expression)]
+    for place, term in placed:
+        numbers = Counter()
+        for child in term.children:
+            numbers[child.label] += 1
+            path = f"{place} {numbers[child.label]} {child.label}"
+            placed.append((hashlib.blake2b(path.encode(), digest_size=16).hexdigest(), child))
+    return dict(placed)
 
 
-def bind(expression: Term, wrapper: Term | None) -> dict[Block, Term]:
-    """For each block of a page's expression, the wrapper's term that matches it, or else its own."""
+def bind(expression: Term, wrapper: Term | dict[str, Term] | None) -> dict[Block, Term]:
+    """For each block of a page's expression, the wrapper's term that matches it, or else its own.
+
+    A split wrapper is given as its terms by place.
+    """
+    if isinstance(wrapper, dict):
+        placed = terms_by_place(expression)
+        return {block: wrapper.get(place, own) for place, own in placed.items() for block in own.blocks}
     terms, waiting = {}, [(wrapper, expression)]
     while waiting:
         known, own = waiting.pop()
@@ -125,7 +148,7 @@ def _term_of(block: Block) -> Term:
     for child in block.children:
         children.append(_term_of(child))
         _fold_square(children)
-    return Term(block.tag, block.label, _bounded(children, True), block.chars, block.link_chars, blocks=[block])
+    return Term(block.tag, block.label, children, block.chars, block.link_chars, blocks=[block])
 
 
 def _fold_square(terms: list[Term]) -> None:
@@ -141,18 +164,6 @@ def _fold_square(terms: list[Term]) -> None:
             return
 
 
-def _bounded(terms: list[Term], is_same_page: bool) -> list[Term]:
-    """The same row if it is short, or else one repeated group with each of its labels once."""
-    if len(terms) <= _MAX_SIBLINGS:
-        return terms
-    by_label = {}
-    for term in terms:
-        if by_label.setdefault(term.label, term) is not term:
-            _absorb(by_label[term.label], term, is_same_page)
-        term.is_joined, term.is_repeated = term is not terms[0], True
-    return list(by_label.values())
-
-
 def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
     """Merge a term into one with the same label, resolving each mismatch between their children."""
     ours.chars += theirs.chars
@@ -169,22 +180,23 @@ def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
     if ours.tag == TEXT:
         return
 
-    merged, after_their_last = [], 0
+    merged, kept, after_their_last = [], set(), 0
     for own, other in list(_align(ours.children, theirs.children)):
         if own and other:
             _absorb(own, other, is_same_page)
         else:
             (own or other).is_optional = True
-        if own is None or own not in merged:
+        if own is None or own not in kept:
             merged.append(own or other)
+            kept.add(own)
         if other:
             for term in merged[after_their_last:] if other.is_joined else ():
                 term.is_joined = True
             after_their_last = len(merged)
     if len(merged) > len(ours.children):
         for earlier, later in reversed(list(zip(merged, merged[1:]))):
-            earlier.is_joined |= later.is_joined and earlier not in ours.children and earlier is not merged[0]
-    ours.children = _bounded(merged, is_same_page)
+            earlier.is_joined |= later.is_joined and earlier not in kept and earlier is not merged[0]
+    ours.children = merged
 
 
 def _align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:

@@ -150,6 +150,30 @@ def test_articles_of_several_layouts_and_a_dominant_host(spark, corpus, as_on_a_
     assert sorted(queries.html_extraction(spark, corpus(pages=pages)).collect()) == expected
 
 
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_host_with_more_layouts_than_one_wrapper_holds_keeps_all_its_templates(spark, corpus, files):
+    dice, made = random.Random(19), []
+    for _ in range(60):
+        frame, *names = ("".join(dice.choices("bcdfgh", k=9)) for _ in range(21))
+        template = "".join(f"<p class={name}>Fixed words of {name}</p>" for name in names)
+        made += [make_page(dice, f"<div class={frame}><h1>{{title}}</h1>{{body}}{template}</div>") for _ in range(3)]
+    made += [make_page(dice, layout) for layout in [*LAYOUTS.values()] * 30]
+    dice.shuffle(made)
+    cases = [("large", *case) for case in [*made, made[0], (None, "")]]
+    cases += [("small", *make_page(dice, LAYOUTS["soup"])) for _ in range(30)]
+    pages = [(n, f"https://{host}.example.com/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    result = queries.html_extraction(spark, corpus(pages=pages, files=files))
+    assert_same_rows(result.select("page_id", "text"), [(n, text) for n, (_, _, text) in enumerate(cases)])
+
+
+def test_constants_and_slots_stay_apart_in_a_long_row_of_siblings():
+    def page(number: int) -> str:
+        texts = (f"fixed {n}" if n % 2 else f"own {number} {n}" for n in range(150))
+        return "".join(f"<p class={'bcdfg'[n % 5]}>{text}</p>" for n, text in enumerate(texts))
+
+    assert main_text(page(0), wrapper_of(*map(page, range(4)))) == " ".join(f"own 0 {n}" for n in range(0, 150, 2))
+
+
 def test_odd_rows_and_no_rows(spark, corpus):
     long = [f"paragraph {n} 😀" for n in range(30_000)]
     cases = [
