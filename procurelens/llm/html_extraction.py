@@ -84,9 +84,7 @@ def main_text(source: str | None, wrapper: Term | dict[str, Term] | None) -> str
     """The article of one page. A split wrapper is given as its terms by place."""
     page = parse_page(source)
     terms = bind(page_expression(page), wrapper)
-    scores = {}
-    _weigh([page], terms, scores)
-    path = max(scores, key=scores.get, default=None)
+    path = _best_path(page, terms)
     if not path:
         return ""
     if declared := [block for block in path if block.tag == "article"]:
@@ -177,32 +175,47 @@ def _extract_batch(sources: pa.Array, wrappers: pa.Array, terms: pa.Array) -> pa
     return pa.array(texts, pa.string(), size=len(sources))
 
 
-def _weigh(path: list[Block], terms: dict[Block, Term], scores: dict[tuple[Block, ...], float]) -> float:
-    """Score each layout element by the prose that its slots hold on the host's average page.
+def _best_path(page: Block, terms: dict[Block, Term]) -> tuple[Block, ...]:
+    """The blocks from the page down to the layout element whose slots hold the most prose on the host's average page.
 
-    Returns what the last block of `path` adds to the element around it. Paragraphs add all their prose, and so do
-    sections and plain `div`s that repeat like paragraphs. Repeated records, such as comments, add only a part.
+    Paragraphs add all their prose to the element around them, and so do sections and plain `div`s that repeat like
+    paragraphs. Repeated records, such as comments, add only a part.
     """
-    block, term = path[-1], terms[path[-1]]
-    by_term = {}
-    for child in block.children:
-        slot = terms[child]
-        if child.tag == TEXT:
-            by_term[slot] = slot.chars / slot.pages * _is_content(block, slot)
-        elif not child.is_furniture:
-            by_term[slot] = max(by_term.get(slot, 0), _weigh([*path, child], terms, scores))
-    weight = sum(by_term.values())
-    if block.tag in PROSE or not weight:
-        is_record = block.tag == "li" and len(by_term) > 1
-        return weight * (_RECORD_DISCOUNT if is_record else 1)
-
-    score = weight * term.pages / term.occurrences
-    score *= _DECLARED_BONUS if any(outer.tag in ("article", "main") for outer in path) else 1
-    score *= _TITLE_BONUS if len(path) > 1 and (block.holds_title or _title_before(path)) else 1
-    scores[tuple(path)] = score
-    if block.tag == "section" or term.is_repeated and all(child.tag == TEXT for child in block.children):
-        return weight
-    return weight * _RECORD_DISCOUNT * term.is_repeated
+    parents, declared, waiting = {}, set(), [(None, page)]
+    while waiting:
+        parent, block = waiting.pop()
+        parents[block] = parent
+        if parent in declared or block.tag in ("article", "main"):
+            declared.add(block)
+        inner = [child for child in block.children if not child.is_furniture]
+        waiting.extend((block, child) for child in inner if child.tag != TEXT)
+
+    scores, added = {}, {}
+    for block, parent in reversed(parents.items()):
+        term, by_term = terms[block], {}
+        for child in block.children:
+            slot = terms[child]
+            if child.tag == TEXT:
+                by_term[slot] = slot.chars / slot.pages * _is_content(block, slot)
+            elif not child.is_furniture:
+                by_term[slot] = max(by_term.get(slot, 0), added[child])
+        weight = sum(by_term.values())
+        if block.tag in PROSE or not weight:
+            is_record = block.tag == "li" and len(by_term) > 1
+            added[block] = weight * (_RECORD_DISCOUNT if is_record else 1)
+            continue
+
+        score = weight * term.pages / term.occurrences
+        score *= _DECLARED_BONUS if block in declared else 1
+        score *= _TITLE_BONUS if parent and (block.holds_title or _title_before([parent, block])) else 1
+        scores[block] = score
+        adds_all = block.tag == "section" or term.is_repeated and all(child.tag == TEXT for child in block.children)
+        added[block] = weight if adds_all else weight * _RECORD_DISCOUNT * term.is_repeated
+
+    upwards = [max(scores, key=scores.get, default=None)]
+    while upwards[-1]:
+        upwards.append(parents[upwards[-1]])
+    return tuple(reversed(upwards[:-1]))
 
 
 def _article_around(path: tuple[Block, ...], terms: dict[Block, Term]) -> list[Block]:
@@ -243,11 +256,14 @@ def _has_own_title(block: Block, terms: dict[Block, Term]) -> bool:
 
 
 def _header_titles(block: Block) -> list[Block]:
-    def titles(outer: Block) -> list[Block]:
-        inner = (title for child in outer.children if child.holds_title for title in titles(child))
-        return [outer] if outer.tag == "h1" else list(inner)
-
-    return titles(block) if block.holds_title and "header" in block.label.lower() else []
+    titles, waiting = [], [block] if block.holds_title and "header" in block.label.lower() else []
+    while waiting:
+        outer = waiting.pop()
+        if outer.tag == "h1":
+            titles.append(outer)
+        else:
+            waiting.extend(child for child in reversed(outer.children) if child.holds_title)
+    return titles
 
 
 def _is_running_text(block: Block) -> bool:
@@ -262,14 +278,17 @@ def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
     return next((title for title, block in pairwise(siblings) if title.tag == "h1" and block is path[-1]), None)
 
 
-def _prose(blocks: list[Block], parent: Block, terms: dict[Block, Term], in_article: bool) -> list[str]:
+def _prose(blocks: list[Block], outer: Block, terms: dict[Block, Term], in_article: bool) -> list[str]:
     """The article's texts in these blocks, in page order.
 
     A header gives just its title. A caption stays if what it names does, even where it is part of the template.
     An `article` inside another is a comment or a teaser.
     """
-    backwards = [[]]
-    for block in reversed(blocks):
+    backwards, counts_at_sibling, waiting = [], {}, [(outer, block) for block in blocks]
+    while waiting:
+        parent, block = waiting.pop()
+        next_stays = len(backwards) > counts_at_sibling.get(parent, len(backwards))
+        counts_at_sibling[parent] = len(backwards)
         if block.tag == TEXT:
             texts = [block.text] if _is_content(parent, terms[block]) else []
         elif block.is_furniture:
@@ -277,12 +296,13 @@ def _prose(blocks: list[Block], parent: Block, terms: dict[Block, Term], in_arti
             texts = [text.text for title in titles for text in _texts(title)]
         elif in_article and block.tag == "article":
             texts = []
-        elif backwards[-1] and _is_caption(block) or in_article and block.tag == "h1":
+        elif next_stays and _is_caption(block) or in_article and block.tag == "h1":
             texts = [text.text for text in _texts(block)]
         else:
-            texts = _prose(block.children, block, terms, in_article)
-        backwards.append(texts)
-    return [text for texts in reversed(backwards) for text in texts]
+            texts = []
+            waiting.extend((block, child) for child in block.children)
+        backwards.extend(reversed(texts))
+    return backwards[::-1]
 
 
 def _is_caption(block: Block) -> bool:
@@ -290,8 +310,13 @@ def _is_caption(block: Block) -> bool:
 
 
 def _texts(block: Block) -> list[Block]:
-    inner = (text for child in block.children if not child.is_furniture for text in _texts(child))
-    return [block] if block.tag == TEXT else list(inner)
+    texts, waiting = [], [block]
+    while waiting:
+        outer = waiting.pop()
+        if outer.tag == TEXT:
+            texts.append(outer)
+        waiting.extend(child for child in reversed(outer.children) if not child.is_furniture)
+    return texts
 
 
 def _is_content(parent: Block, slot: Term) -> bool:

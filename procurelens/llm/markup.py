@@ -1,6 +1,7 @@
 """A page's HTML as a nested stream of tokens: block elements and the runs of text between their tags.
 
 Inline markup dissolves into the text around it. Any input gives a result, and the time is linear in its length.
+Unclosed tags can nest blocks to any depth, so whatever walks them must not recurse.
 """
 
 from __future__ import annotations
@@ -35,8 +36,6 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements nested deeper than this still separate blocks of text, but add no level.
-_MAX_DEPTH = 100
 _LONGEST_FORM = 1000
 
 _MARKUP = re.compile(
@@ -55,7 +54,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Block:
     """An element with its `children`, or a run of `text`. Blocks with equal labels count as the same token."""
 
-    __slots__ = ("tag", "label", "is_furniture", "children", "text", "chars", "link_chars", "holds_title")
+    __slots__ = ("tag", "label", "is_furniture", "children", "text", "chars", "link_chars", "holds_title", "has_prose")
 
     def __init__(self, tag: str, label: str, is_furniture: bool = False, text: str = "", link_chars: int = 0):
         self.tag = tag
@@ -66,6 +65,7 @@ class Block:
         self.chars = len(text)
         self.link_chars = link_chars
         self.holds_title = tag in ("h1", "main")
+        self.has_prose = 2 * link_chars < self.chars
 
 
 def parse_page(source: str | None) -> Block:
@@ -110,10 +110,9 @@ class _Builder:
                 self.close(self._blocks[-1].tag)
         elif attributes.endswith("/") and tag != "a":
             return
-        if is_block or is_furniture:
-            self._end_run()
-        has_block = (is_block or is_furniture) and len(self._blocks) < _MAX_DEPTH
+        has_block = is_block or is_furniture
         if has_block:
+            self._end_run()
             self._blocks.append(Block(tag, label, is_furniture))
         self._open.append((tag, has_block))
         self._open_counts[tag] += 1
@@ -153,6 +152,7 @@ class _Builder:
         parent.chars += block.chars
         parent.link_chars += block.link_chars
         parent.holds_title |= block.holds_title
+        parent.has_prose |= block.has_prose and block.tag not in HEADINGS
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
@@ -172,20 +172,16 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     return (f"{tag}.{re.sub('[^A-Za-z]+', '', names[0])[:40]}" if names else tag), is_furniture
 
 
-def _clear_page_frames(block: Block) -> None:
+def _clear_page_frames(page: Block) -> None:
     """A form, or a titled element named like `content-sidebar`, that holds most of the text is just a frame."""
-    for child in block.children:
-        if (child.holds_title or _is_page_form(child)) and child.tag not in _FURNITURE_TAGS:
-            if child.is_furniture and 2 * child.chars > block.chars and _has_body_text(child):
-                child.is_furniture = False
-            _clear_page_frames(child)
+    frames = [page]
+    for block in frames:
+        for child in block.children:
+            if (child.holds_title or _is_page_form(child)) and child.tag not in _FURNITURE_TAGS:
+                if child.is_furniture and 2 * child.chars > block.chars and child.has_prose:
+                    child.is_furniture = False
+                frames.append(child)
 
 
 def _is_page_form(block: Block) -> bool:
     return block.tag == "form" and block.chars > _LONGEST_FORM
-
-
-def _has_body_text(block: Block) -> bool:
-    if block.tag == TEXT:
-        return 2 * block.link_chars < block.chars
-    return any(_has_body_text(child) for child in block.children if child.tag not in HEADINGS)

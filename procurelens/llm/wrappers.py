@@ -22,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import islice
 
 from procurelens.llm.markup import TEXT, Block
 
@@ -69,22 +70,37 @@ class Term:
 
     def expression(self) -> str:
         """The wrapper in regular-expression notation, with `#text` for slots and `#fixed` for constants."""
-        if self.tag == TEXT:
-            return "#fixed" if self.is_constant() else TEXT
-        parts = []
-        for group in _groups(self.children):
-            members = [_quantified(term, term.is_optional or len(group) > 1) for term in group]
-            parts.append(f"({''.join(members)})+" if len(group) > 1 else members[0])
-        return f"<{self.label}>{''.join(parts)}</{self.tag}>"
+        written = {}
+        for term in reversed(self.walk()):
+            if term.tag == TEXT:
+                written[term] = "#fixed" if term.is_constant() else TEXT
+                continue
+            parts = []
+            for group in _groups(term.children):
+                members = [_quantified(written.pop(one), one, one.is_optional or len(group) > 1) for one in group]
+                parts.append(f"({''.join(members)})+" if len(group) > 1 else members[0])
+            written[term] = f"<{term.label}>{''.join(parts)}</{term.tag}>"
+        return written[self]
 
 
 def page_expression(page: Block) -> Term:
     """The narrowest wrapper for one page."""
-    root = _term_of(page)
+    blocks, made, longest = [page], {}, {}
+    for block in blocks:
+        blocks.extend(block.children)
+    for block in reversed(blocks):
+        children, longest[block] = [], block.text
+        for child in block.children:
+            children.append(made.pop(child))
+            _fold_square(children)
+            if not child.is_furniture and len(longest[child]) > len(longest[block]):
+                longest[block] = longest[child]
+        made[block] = Term(block.tag, block.label, children, block.chars, block.link_chars, blocks=[block])
+    root = made[page]
     terms = root.walk()
     # Titles and the longest text tell one article from another, whatever the furniture around them.
     titles = [block for term in terms if term.tag == "h1" for block in term.blocks]
-    article = zlib.crc32(" ".join(map(_longest_text, [page, *titles])).encode())
+    article = zlib.crc32(" ".join(dict.fromkeys(longest[block] for block in [page, *titles])).encode())
     for term in (term for term in terms if term.tag == TEXT):
         term.digest, term.articles = zlib.crc32(" ".join(block.text for block in term.blocks).encode()), [article]
     return root
@@ -134,21 +150,18 @@ def bind(expression: Term, wrapper: Term | dict[str, Term] | None) -> dict[Block
 
 
 def dump_wrapper(wrapper: Term) -> bytes:
-    """A wrapper as compressed JSON, for storing and joining to pages."""
-    return zlib.compress(json.dumps(wrapper, default=lambda term: {"term": list(vars(term).values())}).encode())
+    """A wrapper as compressed JSON, for storing and joining to pages: a flat list, with counts for the children."""
+    rows = [list({**vars(term), "children": len(term.children)}.values()) for term in wrapper.walk()]
+    return zlib.compress(json.dumps(rows).encode())
 
 
 def load_wrapper(dumped: bytes) -> Term:
     """The wrapper that `dump_wrapper` wrote."""
-    return json.loads(zlib.decompress(dumped), object_hook=lambda stored: Term(*stored["term"]))
-
-
-def _term_of(block: Block) -> Term:
-    children = []
-    for child in block.children:
-        children.append(_term_of(child))
-        _fold_square(children)
-    return Term(block.tag, block.label, children, block.chars, block.link_chars, blocks=[block])
+    terms = [Term(*row) for row in json.loads(zlib.decompress(dumped))]
+    below = iter(terms[1:])
+    for term in terms:
+        term.children = list(islice(below, term.children))
+    return terms[0]
 
 
 def _fold_square(terms: list[Term]) -> None:
@@ -166,6 +179,13 @@ def _fold_square(terms: list[Term]) -> None:
 
 def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
     """Merge a term into one with the same label, resolving each mismatch between their children."""
+    waiting = [(ours, theirs)]
+    while waiting:
+        waiting.extend(reversed(_absorb_level(*waiting.pop(), is_same_page)))
+
+
+def _absorb_level(ours: Term, theirs: Term, is_same_page: bool) -> list[tuple[Term, Term]]:
+    """Merge two terms and their rows of children. Returns the pairs of children that are still to be merged."""
     ours.chars += theirs.chars
     ours.link_chars += theirs.link_chars
     ours.occurrences += theirs.occurrences
@@ -178,12 +198,12 @@ def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
         articles = () if ours.digest is None else {*ours.articles, *theirs.articles}
         ours.articles = sorted(articles)[:_ARTICLES_FOR_CONSTANT]
     if ours.tag == TEXT:
-        return
+        return []
 
-    merged, kept, after_their_last = [], set(), 0
+    pairs, merged, kept, after_their_last = [], [], set(), 0
     for own, other in list(_align(ours.children, theirs.children)):
         if own and other:
-            _absorb(own, other, is_same_page)
+            pairs.append((own, other))
         else:
             (own or other).is_optional = True
         if own is None or own not in kept:
@@ -197,6 +217,7 @@ def _absorb(ours: Term, theirs: Term, is_same_page: bool) -> None:
         for earlier, later in reversed(list(zip(merged, merged[1:]))):
             earlier.is_joined |= later.is_joined and earlier not in kept and earlier is not merged[0]
     ours.children = merged
+    return pairs
 
 
 def _align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
@@ -232,11 +253,6 @@ def _groups(terms: list[Term]) -> list[list[Term]]:
     return groups
 
 
-def _quantified(term: Term, is_optional: bool) -> str:
+def _quantified(expression: str, term: Term, is_optional: bool) -> str:
     quantifier = ("*" if is_optional else "+") if term.is_repeated else "?" * is_optional
-    return f"({term.expression()}){quantifier}" if quantifier else term.expression()
-
-
-def _longest_text(block: Block) -> str:
-    inner = (_longest_text(child) for child in block.children if not child.is_furniture)
-    return max(inner, key=len, default=block.text)
+    return f"({expression}){quantifier}" if quantifier else expression

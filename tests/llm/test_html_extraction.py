@@ -174,6 +174,23 @@ def test_constants_and_slots_stay_apart_in_a_long_row_of_siblings():
     assert main_text(page(0), wrapper_of(*map(page, range(4)))) == " ".join(f"own 0 {n}" for n in range(0, 150, 2))
 
 
+@pytest.mark.parametrize("depth", [150, 5000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    inner = "<nav>menu</nav><p>the article</p><div class=ad>buy</div><footer>end</footer>"
+    assert main_text("<div>" * depth + inner, None) == "the article"
+    framed = f"<div class=content-sidebar><article><header><h1>Title</h1>by someone</header>{inner}</article></div>"
+    assert main_text("<div>" * depth + framed, None) == "Title the article"
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_templates_are_learned_at_any_depth(layout):
+    dice = random.Random(20)
+    pages, articles = zip(*(make_page(dice, "<div>" * 1200 + LAYOUTS[layout]) for _ in range(10)))
+    wrapper = load_wrapper(dump_wrapper(wrapper_of(*pages)))
+    assert wrapper.expression().count("<div") >= 1200
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
 def test_odd_rows_and_no_rows(spark, corpus):
     long = [f"paragraph {n} 😀" for n in range(30_000)]
     cases = [
