@@ -181,13 +181,14 @@ def _best_path(page: Block, terms: dict[Block, Term]) -> tuple[Block, ...]:
     Paragraphs add all their prose to the element around them, and so do sections and plain `div`s that repeat like
     paragraphs. Repeated records, such as comments, add only a part.
     """
-    parents, declared, waiting = {}, set(), [(None, page)]
+    parents, declared, after_title, waiting = {}, set(), set(), [(None, page)]
     while waiting:
         parent, block = waiting.pop()
         parents[block] = parent
         if parent in declared or block.tag in ("article", "main"):
             declared.add(block)
         inner = [child for child in block.children if not child.is_furniture]
+        after_title.update(child for before, child in pairwise(inner) if before.tag == "h1")
         waiting.extend((block, child) for child in inner if child.tag != TEXT)
 
     scores, added = {}, {}
@@ -207,7 +208,7 @@ def _best_path(page: Block, terms: dict[Block, Term]) -> tuple[Block, ...]:
 
         score = weight * term.pages / term.occurrences
         score *= _DECLARED_BONUS if block in declared else 1
-        score *= _TITLE_BONUS if parent and (block.holds_title or _title_before([parent, block])) else 1
+        score *= _TITLE_BONUS if parent and (block.holds_title or block in after_title) else 1
         scores[block] = score
         adds_all = block.tag == "section" or term.is_repeated and all(child.tag == TEXT for child in block.children)
         added[block] = weight if adds_all else weight * _RECORD_DISCOUNT * term.is_repeated
@@ -272,12 +273,6 @@ def _is_running_text(block: Block) -> bool:
     return block.tag in PROSE or bool(tags) and tags[0] in ("p", "h2", "blockquote") and PROSE.issuperset(tags)
 
 
-def _title_before(path: list[Block] | tuple[Block, ...]) -> Block | None:
-    """The `h1` among the first siblings of the last block of `path`, if only furniture lies between the two."""
-    siblings = [block for block in path[-2].children[:10] if not block.is_furniture]
-    return next((title for title, block in pairwise(siblings) if title.tag == "h1" and block is path[-1]), None)
-
-
 def _prose(blocks: list[Block], outer: Block, terms: dict[Block, Term], in_article: bool) -> list[str]:
     """The article's texts in these blocks, in page order.
 

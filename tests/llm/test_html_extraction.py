@@ -191,6 +191,13 @@ def test_templates_are_learned_at_any_depth(layout):
     assert tuple(main_text(page, wrapper) for page in pages) == articles
 
 
+@pytest.mark.parametrize("before, between", [(9, 0), (0, 9), (300, 300)])
+def test_a_title_marks_its_body_after_any_number_of_siblings(before, between):
+    notice, body, beside = "<div class=notice>note</div>", "the article itself", "a longer text that stands beside it"
+    page = f"{notice * before}<h1>Title</h1>{notice * between}<div class=x><p>{body}</div><div><p>{beside}</div>"
+    assert main_text(page, None) == f"Title {body}"
+
+
 def test_odd_rows_and_no_rows(spark, corpus):
     long = [f"paragraph {n} 😀" for n in range(30_000)]
     cases = [
