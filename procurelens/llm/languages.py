@@ -62,28 +62,32 @@ def train_language_model(docs: DataFrame, bucket_bits: int = 17) -> LanguageMode
     return LanguageModel(rows["lang"].to_pylist(), log_odds)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_mixed: int = 3, penalty: float = 2.0) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, max_mixed: int | None = None, penalty: float = 2.0
+) -> DataFrame:
     """Add a struct `language`, in place of any column of that name. Each row is judged by its whole `text` alone.
 
-    It holds the `mixture` of up to `max_mixed` languages with their shares, the leading `lang`, and that one's
+    It holds the `mixture` of any number of languages with their shares, the leading `lang`, and that one's
     share as the `score`. The share of text in no learned language is left out, so such text scores 0. Ties go
     to the language that sorts first. A text that is null or has no letter is `und` with score 0, as is every text
     if the model has no language. `penalty` is the log-likelihood that a language must add beyond the BIC term.
+    If `max_mixed` is given, a mixture has no more components than that.
     """
     return docs.withColumn("language", _guess(docs, model, max_mixed, penalty))
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, max_mixed: int = 3, penalty: float = 2.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, max_mixed: int | None = None, penalty: float = 2.0
 ) -> DataFrame:
-    """The rows, unchanged, whose score in `identify_languages` exceeds `min_score`.
+    """The rows, unchanged, in which the learned languages together have a share of more than `min_score`.
 
-    The default keeps any mixture of three learned languages, and rejects `und` and text mostly in none.
+    The default keeps any mixture of learned languages, and rejects `und` and text of which 70% or more is in none.
     """
-    return docs.where(_guess(docs, model, max_mixed, penalty)["score"] > min_score)
+    shares = _guess(docs, model, max_mixed, penalty)["mixture"]["share"]
+    return docs.where(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) > min_score)
 
 
-def _guess(docs: DataFrame, model: LanguageModel, max_mixed: int, penalty: float) -> Column:
+def _guess(docs: DataFrame, model: LanguageModel, max_mixed: int | None, penalty: float) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_GUESS)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -103,7 +107,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.R
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})
 
 
-def _infer(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: float) -> pa.Array:
+def _infer(texts: pa.Array, model: LanguageModel, max_mixed: int | None, penalty: float) -> pa.Array:
     letters, counts = _segments(texts)
     evidence = _segment_evidence(letters, model.log_odds)
     likelihoods = np.exp(np.maximum(evidence - evidence.max(axis=0), -30))
@@ -119,16 +123,21 @@ def _infer(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: float
     return pa.StructArray.from_arrays(columns, ["lang", "score", "mixture"])
 
 
-def _select_mixture(likelihoods: np.ndarray, counts: np.ndarray, max_mixed: int, penalty: float) -> np.ndarray:
+def _select_mixture(likelihoods: np.ndarray, counts: np.ndarray, max_mixed: int | None, penalty: float) -> np.ndarray:
     """Each component's share of each text, in the best of the mixtures of its 1, 2, ... largest components."""
     ranking = np.argsort(-_fit_shares(likelihoods, counts)[0], axis=0, kind="stable")[:max_mixed]
     ranked = np.take_along_axis(likelihoods, np.repeat(ranking, counts, axis=1), axis=0)
     best, best_fit = np.zeros(ranking.shape), np.full(len(counts), -np.inf)
+    cost = penalty + np.log(counts) / 2
     for size in range(1, len(ranking) + 1):
-        shares, log_likelihood = _fit_shares(ranked[:size], counts)
-        fit = log_likelihood - size * (penalty + np.log(counts) / 2)
-        best[:size] = np.where(fit > best_fit, shares, best[:size])
-        best_fit = np.maximum(fit, best_fit)
+        # No likelihood exceeds 1, so a mixture can't win where its cost alone is worse than the best fit so far.
+        may_win = best_fit < -size * cost
+        if not may_win.any():
+            continue
+        shares, log_likelihood = _fit_shares(ranked[:size].compress(may_win.repeat(counts), axis=1), counts[may_win])
+        fit = log_likelihood - size * cost[may_win]
+        best[:size, may_win] = np.where(fit > best_fit[may_win], shares, best[:size, may_win])
+        best_fit[may_win] = np.maximum(fit, best_fit[may_win])
     chosen = np.zeros((len(likelihoods), len(counts)))
     np.put_along_axis(chosen, ranking, best.round(4), axis=0)
     return chosen

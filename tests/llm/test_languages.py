@@ -39,6 +39,19 @@ def test_mixtures_get_their_languages_and_proportions(documents, labelled):
     assert_same_rows(keep_identified(docs, model).drop("text"), docs.where("doc_id < 5").drop("text"))
 
 
+def test_even_mixtures_of_many_components_keep_every_share_and_stay(documents, labelled):
+    # A fourth language, and one that is never learned, both made up for the test.
+    dice, fourth, unknown = random.Random(11), "wyx pyv fyp wyj vyx " * 100, "жыщ фюц " * 143
+    three = "".join(speak(dice, lang, 2000) for lang in SYLLABLES)
+    model = train_language_model(documents([*labelled, (1000, fourth, "dd")]))
+    docs = documents(list(enumerate([three + fourth, three + unknown, three + fourth + unknown, three + unknown * 9])))
+    mixtures = [dict.fromkeys([*SYLLABLES, "dd"], 1 / 4), dict.fromkeys(SYLLABLES, 1 / 4)]
+    mixtures += [dict.fromkeys([*SYLLABLES, "dd"], 1 / 5), dict.fromkeys(SYLLABLES, 1 / 12)]
+    guesses = [row.language for row in sorted(identify_languages(docs, model).select("doc_id", "language").collect())]
+    assert [dict(guess.mixture) for guess in guesses] == [pytest.approx(shares, abs=0.02) for shares in mixtures]
+    assert_same_rows(keep_identified(docs, model).select("doc_id"), [(0,), (1,), (2,)])
+
+
 def test_odd_rows(spark, corpus, labelled):
     unlabelled = [(doc_id, text, None) for doc_id, text in [*ODD_ROWS, (8000, "12 + 3 = 15 €")]]
     rows = queries.language_id(spark, corpus([*labelled, *unlabelled])).collect()
