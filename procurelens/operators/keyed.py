@@ -51,7 +51,8 @@ def spread_join(left: DataFrame, right: DataFrame, *key: str, block_rows: int =
     """An inner join, on a key as in `lookup`, where both sides may repeat a key many times. Both are read twice.
 
     Such a key's output is large while its input is too small for Spark to notice. So each side's rows of a key are
-    cut into blocks of about `block_rows`, and every pair of blocks is joined on its own.
+    cut into blocks of about `block_rows`, and every pair of blocks is joined on its own. Nothing is broadcast:
+    there is a row of block counts for every key, and Spark's size estimates miss the copies made for the blocks.
     """
     counted = stack(*(rows.select(*key, F.lit(1).alias(side)) for side, rows in (("_left", left), ("_right", right))))
     blocks = counted.groupBy(*key).agg(
@@ -63,9 +64,9 @@ def spread_join(left: DataFrame, right: DataFrame, *key: str, block_rows: int =
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")).alias(own)
         other_blocks = F.expr(f"explode(sequence(0L, {other}_blocks - 1)) AS {other}")
-        return lookup(rows, blocks, *key, how="inner").select(*rows.columns, own_block, other_blocks)
+        return lookup(rows, blocks.hint("merge"), *key, how="inner").select(*rows.columns, own_block, other_blocks)
 
-    sides = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    sides = tiled(left, "_left", "_right"), tiled(right, "_right", "_left").hint("merge")
     return sides[0].repartition(tasks, *tile).join(sides[1].repartition(tasks, *tile), tile).drop("_left", "_right")
 
 

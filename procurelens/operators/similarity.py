@@ -2,6 +2,9 @@
 
 Candidates come from MinHash bands (Broder 1997; Indyk and Motwani 1998) and are then checked
 exactly, so no false pair is returned. Names with equal trigrams are handled once, as one spelling.
+
+Spark's size estimates ignore that a name explodes into dozens of trigrams and bands, so it would take these tables
+for small and collect them on the driver. Every join with one that grows with the names is therefore a merge join.
 """
 
 from __future__ import annotations
@@ -49,7 +52,8 @@ def similar_names(
     repeated = named.groupBy("spelling").count().where("count > 1")
     same = repeated.selectExpr("spelling AS spelling_a", "spelling AS spelling_b", "1D AS similarity")
     entries = named.drop("trigrams")
-    with_first = materialize(lookup(_as_side(entries, "a"), stack(near, same), "spelling_a", how="inner"))
+    links = stack(near, same).hint("merge")
+    with_first = materialize(lookup(_as_side(entries, "a"), links, "spelling_a", how="inner"))
     return (
         spread_join(with_first, _as_side(entries, "b"), "spelling_b")
         .where("spelling_a != spelling_b OR vendor_id_a < vendor_id_b")
@@ -84,15 +88,15 @@ def _candidates(spellings: DataFrame, names: int, threshold: float, miss_rate: f
     signed = materialize(spellings.select("spelling", band_keys.alias("band_keys")))
     members = signed.selectExpr("spelling", "explode(band_keys) AS key").selectExpr("spelling", "hex(key) AS bucket")
     sizes = members.groupBy("bucket").count().where("count > 1")
-    shared = materialize(lookup(members, sizes, "bucket", how="inner"))
+    shared = materialize(lookup(members, sizes.hint("merge"), "bucket", how="inner"))
     is_crowded = F.col("count") > crowded_above
     keys = shared.where(~is_crowded).select("spelling", "bucket")
-    pairs = keys.toDF("spelling_a", "bucket").join(keys.toDF("spelling_b", "bucket"), "bucket")
+    pairs = keys.toDF("spelling_a", "bucket").join(keys.toDF("spelling_b", "bucket").hint("merge"), "bucket")
     crowded = shared.where(is_crowded)
     if not crowded.isEmpty():
-        rarest = _rarest_trigrams(spellings.join(crowded, "spelling", "left_semi"), threshold)
-        split = crowded.join(rarest, "spelling").select("spelling", F.concat("bucket", "trigram").alias("bucket"))
-        keys = materialize(split)
+        rarest = _rarest_trigrams(spellings.join(crowded.hint("merge"), "spelling", "left_semi"), threshold)
+        split = crowded.join(rarest.hint("merge"), "spelling")
+        keys = materialize(split.select("spelling", F.concat("bucket", "trigram").alias("bucket")))
         sides = (keys.toDF(f"spelling_{side}", "bucket") for side in "ab")
         pairs = stack(pairs, spread_join(*sides, "bucket"))
     return pairs.where("spelling_a < spelling_b").drop("bucket").distinct()
@@ -128,7 +132,7 @@ def _band_keys(hashed_trigrams: Column, bands: int, band_size: int) -> Column:
 def _with_both_sides(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
     """Look up each side of pairs of spellings in a table with one row per spelling."""
     for side in "ab":
-        pairs = lookup(pairs, _as_side(spellings, side), f"spelling_{side}", how="inner")
+        pairs = lookup(pairs, _as_side(spellings, side).hint("merge"), f"spelling_{side}", how="inner")
     return pairs
 
 

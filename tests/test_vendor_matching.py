@@ -76,6 +76,15 @@ def test_similar_names_among_many_with_a_common_phrase(spark, exports, crowded_a
     assert_finds_the_similar_pairs(vendors, crowded_above=crowded_above)
 
 
+def test_similar_names_broadcast_only_the_trigram_counts(spark, exports, plan_of, monkeypatch):
+    rows = [vendor(f"V{n}", vendor_name=f"Lantern Trading Company Branch {n}") for n in range(40)]
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda table: plans.append(plan_of(table)) or checkpoint(table))
+    plans.append(plan_of(similar_names(Books(spark, exports(vendors=rows)).vendors, crowded_above=4)))
+    assert re.findall(r"Broadcast\w+Join \W*(\w+)", "".join(plans)) == ["trigram"]
+
+
 def test_pairs_right_on_the_threshold_are_hardly_ever_missed(spark, exports):
     chance, rows = random.Random(9), []
     for number in range(3000):
