@@ -85,7 +85,9 @@ def ingest_feeds(
         if isinstance(records, FeedReport):
             return records
         raw = records.rows if feed.key else records.rows.drop("line_no")
-        clean = clean_feed(feed, feed.with_iso_dates(raw, date_format) if date_format else raw, as_of, policy)
+        dated = feed.with_iso_dates(raw, date_format) if date_format else raw
+        # Records that span lines cost a shuffle at every reading, so a second reading would save nothing.
+        clean = clean_feed(feed, dated, as_of, policy, in_place=not records.span_lines)
         write = partial(_store_feed, store, feed, clean, as_of, buckets)
         figures, rows_read = concurrently(spark, [write, records.count]) if feed.key else (write(), None)
         rows_stored = figures.pop("rows")

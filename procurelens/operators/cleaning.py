@@ -1,6 +1,7 @@
 """From raw feeds to clean tables: type every value, keep one row per key, add the derived columns.
 
 Extra columns pass through. Values are typed before the shuffle, where they take less room than text.
+`in_place` changes only what is shuffled; see `first_rows`.
 """
 
 from __future__ import annotations
@@ -12,23 +13,24 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.gstin import is_well_formed, tidy_gstin
 from procurelens.operators.keyed import keep_first
+from procurelens.operators.line_marks import keep_first_lines
 from procurelens.policy import STANDARD, Policy
 from procurelens.sources.feeds import DELIVERIES, GSTR2A, INVOICES, VENDORS, Feed
 
 
-def clean_vendors(raw: DataFrame) -> DataFrame:
+def clean_vendors(raw: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The first row of each vendor, with its GSTIN tidied and checked."""
-    return with_gstin_check(first_rows(VENDORS.typed(raw), VENDORS))
+    return with_gstin_check(first_rows(VENDORS.typed(raw), VENDORS, in_place))
 
 
-def clean_invoices(raw: DataFrame, as_of: date, policy: Policy = STANDARD) -> DataFrame:
+def clean_invoices(raw: DataFrame, as_of: date, policy: Policy = STANDARD, *, in_place: bool = False) -> DataFrame:
     """The first row of each invoice, with its payment record as it stands on `as_of`."""
-    return with_payment_record(first_rows(INVOICES.typed(raw), INVOICES), as_of, policy)
+    return with_payment_record(first_rows(INVOICES.typed(raw), INVOICES, in_place), as_of, policy)
 
 
-def clean_gstr2a(raw: DataFrame) -> DataFrame:
+def clean_gstr2a(raw: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The first filing of each invoice number, even where a later one amends it or is another supplier's."""
-    return first_rows(GSTR2A.typed(raw), GSTR2A)
+    return first_rows(GSTR2A.typed(raw), GSTR2A, in_place)
 
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
@@ -48,16 +50,24 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_feed(feed: Feed, raw: DataFrame, as_of: date, policy: Policy = STANDARD) -> DataFrame:
+def clean_feed(
+    feed: Feed, raw: DataFrame, as_of: date, policy: Policy = STANDARD, *, in_place: bool = False
+) -> DataFrame:
     """The clean table of any of the four feeds."""
     if feed is INVOICES:
-        return clean_invoices(raw, as_of, policy)
-    return {VENDORS: clean_vendors, GSTR2A: clean_gstr2a, DELIVERIES: clean_deliveries}[feed](raw)
+        return clean_invoices(raw, as_of, policy, in_place=in_place)
+    if feed is DELIVERIES:
+        return clean_deliveries(raw)
+    return {VENDORS: clean_vendors, GSTR2A: clean_gstr2a}[feed](raw, in_place=in_place)
 
 
-def first_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The earliest row of each key in a feed. Keys compare exactly, and all missing ones count as one."""
-    return keep_first(rows, [feed.key], ["line_no"])
+def first_rows(rows: DataFrame, feed: Feed, in_place: bool = False) -> DataFrame:
+    """The earliest row of each key in a feed. Keys compare exactly, and all missing ones count as one.
+
+    The rows come partitioned by key, which serves a join that follows. `in_place` is for rows that go straight to
+    storage: it reads the feed twice, and shuffles only keys and line numbers.
+    """
+    return keep_first_lines(rows, feed.key) if in_place else keep_first(rows, [feed.key], ["line_no"])
 
 
 def with_gstin_check(vendors: DataFrame) -> DataFrame:

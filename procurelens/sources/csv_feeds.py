@@ -45,6 +45,11 @@ class FeedRecords(NamedTuple):
     rows: DataFrame
     known_count: int | None
 
+    @property
+    def span_lines(self) -> bool:
+        """Whether some records may take several lines."""
+        return self.known_count is None
+
     def count(self) -> int:
         """The number of records."""
         return self.rows.count() if self.known_count is None else self.known_count
@@ -56,8 +61,13 @@ def feed_path(raw_folder: str, feed: Feed) -> str:
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """A block in which Spark cuts files into tasks the same way every time, even as executors come and go."""
-    return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    """A block in which Spark cuts files into tasks the same way every time, even as executors come and go.
+
+    Tasks get a quarter of Spark's usual bytes, since gzipped files hold about four times their size in text.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.files.minPartitionNum": tasks, "spark.sql.files.maxPartitionBytes": "32m"}
+    return temporary_settings(spark, settings)
 
 
 def read_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords | None:
@@ -102,11 +112,13 @@ def read_feed(spark: SparkSession, raw_folder: str, feed: Feed) -> FeedRecords |
     return FeedRecords(rows.toDF("line_no", *names), count)
 
 
-def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of header CSV files from which spaces, quotes and line breaks read back unchanged."""
-    table.write.csv(
-        path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", *, gzip_every: int | None = None) -> None:
+    """Write a folder of header CSV files from which spaces, quotes and line breaks read back unchanged.
+
+    With `gzip_every`, files are gzipped. Those can't be split between tasks, so a new one begins after that many rows.
+    """
+    writer = table.write.options(compression="gzip", maxRecordsPerFile=gzip_every) if gzip_every else table.write
+    writer.csv(path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _summarise_files(lines: DataFrame) -> list[Row]:
