@@ -19,10 +19,10 @@ from procurelens.sources import files
 _MARKER = "_BUCKETS_"
 
 
-def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int, codec: str) -> None:
     """Replace a folder with one file per bucket, sorted by the key."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("compression", codec)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=files.full_path(spark, folder))
     if files.holds_data(spark, folder):

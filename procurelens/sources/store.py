@@ -1,7 +1,8 @@
 """The processed folder: one Parquet folder per table.
 
 A full write is made under `_staging` and swapped in once it is committed; the earlier table moves to
-`_replaced`. So a failed write loses nothing, and a table can be rewritten from itself.
+`_replaced`. So a failed write loses nothing, and a table can be rewritten from itself. It is compressed with
+Zstandard, unless the session names a codec in `spark.sql.parquet.compression.codec`.
 
 Parquet files can't be edited, and rewriting a large table for every small load would cost far more than the
 load, so `upsert` puts just the changed rows in a numbered patch inside the folder and `read` lays the patches
@@ -157,10 +158,11 @@ class TableStore:
 
     def _stage(self, table: Table, rows: DataFrame, buckets: int | None) -> str:
         staged = f"{self.folder}/_staging/{table.name}-{uuid.uuid4().hex}"
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         if buckets:
-            write_bucketed(rows, staged, *table.key, buckets)
+            write_bucketed(rows, staged, *table.key, buckets, codec)
         else:
-            rows.write.parquet(staged)
+            rows.write.parquet(staged, compression=codec)
         files.mark_complete(self.spark, staged)
         return staged
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from procurelens.sources.buckets import bucket_count
@@ -130,3 +131,13 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+@pytest.mark.parametrize(("named", "expected"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_use_zstandard_unless_the_session_names_a_codec(store, prices, configure, buckets, named, expected):
+    configure({"spark.sql.parquet.compression.codec": named} if named else {})
+    store.write(PRICES, prices(("bolt", 1), ("nut", 2)), buckets)
+    footers = [pq.read_metadata(path) for path in Path(store.path(PRICES)).glob("part-*")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {expected}
+    assert_same_rows(store.read(PRICES), [("bolt", 1), ("nut", 2)])
