@@ -86,8 +86,8 @@ def ingest_feeds(
             return records
         raw = records.rows if feed.key else records.rows.drop("line_no")
         dated = feed.with_iso_dates(raw, date_format) if date_format else raw
-        # Buckets need the rows shuffled by key anyway, and records that span lines cost a shuffle at every reading.
-        clean = clean_feed(feed, dated, as_of, policy, in_place=not (buckets or records.span_lines))
+        # Buckets need the rows shuffled by key anyway.
+        clean = clean_feed(feed, dated, as_of, policy, in_place=not buckets)
         write = partial(_store_feed, store, feed, clean, as_of, buckets)
         figures, rows_read = concurrently(spark, [write, records.count]) if feed.key else (write(), None)
         rows_stored = figures.pop("rows")

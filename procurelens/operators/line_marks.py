@@ -1,4 +1,4 @@
-"""Deduplication of a file's records that leaves them where they were read."""
+"""Picking and deduplicating a file's lines while leaving them where they were read."""
 
 from __future__ import annotations
 
@@ -11,22 +11,32 @@ from procurelens.sources.checkpoints import materialize
 _WORDS = "transform(sequence(0, 511), word -> bigint(conv(hex(substring(bitmap, 8 * word + 1, 8)), 16, -10)))"
 # A word's first byte is its highest, hence the `^ 56`.
 _IS_MARKED = "getbit(marks.words[int(shiftright(line_no, 6) & 511)], int(line_no & 63) ^ 56) = 1"
+_BROADCAST_BLOCKS = 2**14
 
 
-def keep_first_lines(rows: DataFrame, key: str, broadcast_blocks: int = 2**14) -> DataFrame:
+def keep_first_lines(rows: DataFrame, key: str, broadcast_blocks: int = _BROADCAST_BLOCKS) -> DataFrame:
     """The row with the lowest `line_no` of each key; null counts as a key. `rows` are read twice.
 
-    Line numbers must be unique, never null and the same in both readings. Only they and the keys are shuffled. The
-    lines that stay come back as one bit each, in blocks of 32,768 lines and 4 KB. Up to `broadcast_blocks` of those
-    are broadcast, by default half a billion lines; beyond that the rows are shuffled to their blocks.
+    Line numbers must be unique, never null and the same in both readings. Only they and the keys are shuffled.
+    """
+    firsts = rows.groupBy(key).agg(F.min("line_no").alias("line_no"))
+    return split_lines(rows, firsts, broadcast_blocks)[0]
+
+
+def split_lines(
+    rows: DataFrame, picked: DataFrame, broadcast_blocks: int = _BROADCAST_BLOCKS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `line_no` is also in `picked`, and the others.
+
+    The picked lines are computed once and kept as one bit each, in blocks of 32,768 lines and 4 KB. Up to
+    `broadcast_blocks` of those are broadcast, by default half a billion lines; beyond that the rows are shuffled to
+    their blocks.
     """
     marks = materialize(
-        rows.groupBy(key)
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy(F.shiftright("line_no", 15).alias("block"))
+        picked.groupBy(F.shiftright("line_no", 15).alias("block"))
         .agg(F.expr("bitmap_construct_agg(line_no & 32767) AS bitmap"))
         .selectExpr("block", f"{_WORDS} AS words")
     )
     marks = marks.hint("broadcast" if marks.count() <= broadcast_blocks else "merge").alias("marks")
-    is_first = f"shiftright(line_no, 15) = marks.block AND {_IS_MARKED}"
-    return rows.join(marks, F.expr(is_first), "left_semi")
+    is_picked = F.expr(f"shiftright(line_no, 15) = marks.block AND {_IS_MARKED}")
+    return rows.join(marks, is_picked, "left_semi"), rows.join(marks, is_picked, "left_anti")

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.csv_syntax import fields_of, opens_quote, stays_in_quote
 from procurelens.operators.keyed import stack
+from procurelens.operators.line_marks import split_lines
 from procurelens.session import temporary_settings
 from procurelens.sources import files
+from procurelens.sources.checkpoints import materialize_sized
 from procurelens.sources.feeds import Feed
 
 # The columns that the jobs add to a feed's rows.
@@ -45,11 +47,6 @@ class FeedRecords(NamedTuple):
     rows: DataFrame
     known_count: int | None
 
-    @property
-    def span_lines(self) -> bool:
-        """Whether some records may take several lines."""
-        return self.known_count is None
-
     def count(self) -> int:
         """The number of records."""
         return self.rows.count() if self.known_count is None else self.known_count
@@ -179,26 +176,40 @@ def _chain_chunks(summaries: Iterable[Row]) -> Iterator[dict]:
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Put the lines of each record together, under the number of its first.
 
+    Only records of several lines are shuffled, and only once, however often the result is read.
+    """
+    lines = _with_quote_effects(lines)
+    turns = _with_record_starts(lines.where("opens OR NOT stays"))
+    spanned = turns.where("is_inside AND NOT stays").selectExpr("explode(sequence(first_no, line_no)) AS line_no")
+    broken, whole = split_lines(lines, spanned)
+    placed = _with_record_starts(broken)
+    joined = (
+        placed.where("is_inside OR opens")
+        .groupBy("first_no", "header_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"))
+        .withColumnRenamed("first_no", "line_no")
+    )
+    # A header and the empty lines above it share their numbers with other lines, so some whole lines get picked too.
+    joined = stack(joined, placed.where("NOT (is_inside OR opens)").select(*joined.columns))
+    return stack(whole.select(*joined.columns), materialize_sized(joined))
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add whether each line `is_inside` a quoted value at its start, and the `first_no` of its record.
+
     A line either settles whether a quote is open after it, whatever came before, or flips that, or leaves it.
+    Lines that change nothing about it may be left out.
     """
     in_chunk = Window.partitionBy("first").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(before)
     is_inside = (F.coalesce(settled, F.expr("int(open_no IS NOT NULL)")) + F.col("flips")) % 2 == 1
     first_no = F.coalesce(F.max(F.expr("if(is_inside, NULL, line_no)")).over(in_chunk), "open_no")
-    placed = (
-        _with_quote_effects(lines)
-        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(before))
+    return (
+        lines.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(before))
         .withColumn("is_inside", is_inside)
         .withColumn("first_no", first_no)
     )
-    joined = (
-        placed.where("is_inside OR opens")
-        .groupBy("first_no", "header_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"))
-        .withColumnRenamed("first_no", "line_no")
-    )
-    return stack(placed.where("NOT (is_inside OR opens)").select(*joined.columns), joined)
 
 
 def _with_quote_effects(lines: DataFrame) -> DataFrame:

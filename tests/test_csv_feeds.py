@@ -33,6 +33,7 @@ def random_file(seed: int) -> str:
 FILES = {
     "single lines": ["\N{BOM}a,b,c\r\n1,2,3\n4,5,PO0\r\n   \n\r\n6\n", "", '\n\n"a",b,c\n7,"8,9",10,11\r\n"",,""""'],
     "broken values": ['a,b,c\r\n1,"x\r\ny",3\r\n"' + "long\n\n" * 40 + '",2,"\n"\r\n', random_file(1), "a,b,c"],
+    "broken ends": ['a,b,c\n1,2,"x\n\ny"\n', '\n\na,b,c\n"4\n",5,6\n7,8,"\n"', "\n" * 99 + 'a,b,c\n"\n\n9"\n10\n'],
     "broken header": ['a,"b\nb",c\n1,2,3\n', 'a,"b\nb",c\r\n4,5,6'],
 }
 

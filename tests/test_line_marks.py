@@ -6,11 +6,12 @@ import pytest
 
 from procurelens.jobs.ingest import ingest_feeds
 from procurelens.operators.keyed import keep_first
-from procurelens.operators.line_marks import keep_first_lines
+from procurelens.operators.line_marks import keep_first_lines, split_lines
 from procurelens.policy import YEAR_END
 from procurelens.sources.csv_feeds import feed_path, read_feed, write_csv
 from procurelens.sources.feeds import DELIVERIES, GSTR2A, INVOICES, VENDORS
 from procurelens.sources.store import TableStore
+from procurelens.sources.tables import clean_table
 from tests.builders import delivery, filing, invoice, vendor, write_drop
 from tests.comparison import assert_same_rows
 
@@ -34,6 +35,30 @@ def test_ingest_stores_rows_without_shuffling_them(spark, store, plan_of, monkey
     assert [plan_of(table).count("Exchange hashpartitioning") for table in written] == [0, 0, 0, 0]
 
 
+def test_line_breaks_in_values_do_not_make_ingest_shuffle_the_feed(spark, store, plan_of, monkeypatch, tmp_path):
+    # Broken values, made up for the test.
+    orders = [(1, "P\n\n1"), (1, "P2"), (2, "P,3"), (2, "P\n4"), (3, "P5")]
+    invoices = [invoice(number, po_number=order) for number, order in orders]
+    deliveries = [delivery(po_number=order) for _, order in orders]
+    drop = write_drop(tmp_path / "raw", {INVOICES: invoices, DELIVERIES: deliveries})
+    written, write = [], TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda *args: written.append(args[2]) or write(*args))
+    assert [report.rows_read for report in ingest_feeds(spark, drop, store.folder, YEAR_END)] == [None, 5, None, 5]
+    stored = store.read(clean_table(INVOICES)).select("line_no", "po_number")
+    assert_same_rows(stored, [(1, "P\n\n1"), (5, "P,3"), (8, "P5")])
+    assert_same_rows(store.read(clean_table(DELIVERIES)).select("po_number"), [(order,) for _, order in orders])
+    assert [plan_of(table).count("Exchange hashpartitioning") for table in written] == [0, 0]
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 100])
+def test_every_line_is_on_one_side_of_a_split(spark, broadcast_blocks):
+    numbers = range(-70, 100_000, 7)
+    rows = spark.range(numbers.start, numbers.stop, numbers.step).toDF("line_no")
+    picked, others = split_lines(rows, spark.range(0, 40_000, 3).toDF("line_no"), broadcast_blocks)
+    assert sorted(row.line_no for row in picked.collect()) == [n for n in numbers if n in range(0, 40_000, 3)]
+    assert sorted(row.line_no for row in others.collect()) == [n for n in numbers if n not in range(0, 40_000, 3)]
+
+
 def test_gzipped_files_are_bounded_and_keep_the_order_of_rows(spark, tmp_path):
     rows = spark.range(1, 25, numPartitions=2).toDF("invoice_id")
     write_csv(rows, feed_path(str(tmp_path), INVOICES), gzip_every=5)
